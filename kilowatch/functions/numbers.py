@@ -17,8 +17,18 @@ def is_finite(number: Column | str) -> Column:
 
 
 def rounded(number: Column, decimals: int | None = METER_DECIMALS) -> Column:
-    """``number`` rounded to ``decimals`` places, or as it is for ``None``."""
-    return number if decimals is None else F.round(number, decimals)
+    """``number`` rounded half up to ``decimals`` places, or as it is for ``None``.
+
+    Spark's ``round`` goes through decimal text, which costs a quarter of a usage aggregation.
+    Plain arithmetic gives the same double unless the number is huge or close to a tie.
+    """
+    if decimals is None:
+        return number
+    unit = 10.0**decimals
+    scaled = number * unit
+    whole = F.rint(scaled)
+    is_plain = (F.abs(scaled - whole) < 0.49) & (F.abs(whole) < 1e12)
+    return F.when(is_plain, whole.try_cast("long") / unit).otherwise(F.round(number, decimals))
 
 
 def rounded_sum(number: Column | str, decimals: int | None = METER_DECIMALS) -> Column:

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 from kilowatch.functions.numbers import is_finite
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
-_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_MINUTES = rf"{_DATE}[T ]\d\d:\d\d"
+_SECONDS = rf"{_MINUTES}:\d\d(?:\.\d+)?"
+
+# The accepted ways to write a time, commonest first, each with what makes it a full instant.
+_TIME_SHAPES = {
+    _SECONDS: "Z",
+    rf"{_SECONDS}(?:Z|[+-]\d\d(?::?\d\d)?)": "",
+    _DATE: "T00:00:00Z",
+    _MINUTES: ":00Z",
+}
 
 # Epoch seconds of the first and last second of the years 1 to 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
@@ -45,28 +53,27 @@ def iso_time(text: Column) -> Column:
     The shape is checked first because a plain cast also takes digits for a year and a bare
     clock time for today. One such reading would push a stream's watermark past every window.
     """
-    with_zone = (
-        F.when(text.rlike(rf"\A{_DATE}{_CLOCK}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"\A{_DATE}{_CLOCK}{_ZONE}\z"), text)
-        .when(text.rlike(rf"\A{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    return with_zone.try_cast("timestamp")
+    completed = [
+        F.when(text.rlike(rf"\A{shape}\z"), F.concat(text, F.lit(rest)))
+        for shape, rest in _TIME_SHAPES.items()
+    ]
+    return F.coalesce(*completed).try_cast("timestamp")
 
 
-def epoch_time(text: Column, field: str) -> Column:
-    """The decoded ``field`` as an instant, if the payload ``text`` holds it as integer seconds."""
+def epoch_time(value: Column, field: str) -> Column:
+    """The decoded ``field`` as an instant, if the payload ``value`` holds it as integer seconds."""
     seconds = F.when(F.col(field).rlike(r"\A-?\d{1,12}\z"), F.col(field)).cast("long")
-    is_epoch = F.when(seconds.between(*_EPOCH_RANGE), _is_unquoted(text, field))
+    is_epoch = F.when(seconds.between(*_EPOCH_RANGE), _is_unquoted(value, field))
     return F.when(is_epoch, F.timestamp_seconds(seconds))
 
 
-def json_number(text: Column, field: str) -> Column:
-    """The decoded ``field``, if the payload ``text`` holds it as a number.
+def json_number(value: Column, field: str) -> Column:
+    """The decoded ``field``, if the payload ``value`` holds it as a number.
 
     Spark rejects quoted digits but would take the strings "NaN" and "Infinity" for numbers.
     """
-    return F.when(is_finite(field), F.col(field)).when(_is_unquoted(text, field), F.col(field))
+    return F.when(is_finite(field), F.col(field)).when(_is_unquoted(value, field), F.col(field))
 
 
-def _is_unquoted(text: Column, field: str) -> Column:
-    return text.rlike(rf'"{field}"\s*:\s*[^"\s]')
+def _is_unquoted(value: Column, field: str) -> Column:
+    return value.cast("string").rlike(rf'"{field}"\s*:\s*[^"\s]')

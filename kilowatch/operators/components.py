@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.operators.joins import with_group_measures
-from kilowatch.workspace import materialize
+from kilowatch.workspace import materialize, scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     never grows, and no node's neighbours are gathered in one task.
     """
     one, other = links.columns
-    edges = materialize(_downward(links.select(F.greatest(one, other), F.least(one, other))))
+    edges = scratch_table(_downward(links.select(F.greatest(one, other), F.least(one, other))))
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = scratch_table(_small_star(materialize(_large_star(edges))))
     roots = edges.select(F.col("root").alias("node"), "root").distinct()
     return edges.unionByName(roots)
 

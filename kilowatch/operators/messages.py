@@ -32,17 +32,17 @@ def flatten(rows: DataFrame, struct: Column, keep: list[str] | None = None) -> D
 
 
 def payload_fields(messages: DataFrame, schema: str) -> DataFrame:
-    """Add the fields that ``schema`` declares, as sent. Unreadable ones are null."""
-    return flatten(messages, F.from_json(payload_text(F.col("value")), schema))
+    """Add the fields that ``schema`` declares, as sent. Unreadable and mistyped ones are null."""
+    value = F.col("value")
+    fields = flatten(messages, F.from_json(payload_text(value), schema))
+    numbers = [name for name, kind in fields.dtypes[len(messages.columns) :] if kind == "double"]
+    return fields.withColumns({name: json_number(value, name) for name in numbers})
 
 
 def decode_meter_messages(messages: DataFrame) -> DataFrame:
     """Add ``event_time``, ``household_id``, ``energy_kwh`` and ``is_valid`` to each message."""
-    reading = F.struct(
-        iso_time(F.col("timestamp")).alias("event_time"),
-        "household_id",
-        json_number(F.col("value").cast("string"), "energy_kwh").alias("energy_kwh"),
-    )
+    event_time = iso_time(F.col("timestamp"))
+    reading = F.struct(event_time.alias("event_time"), "household_id", "energy_kwh")
     decoded = flatten(payload_fields(messages, schemas.METER_PAYLOAD), reading, messages.columns)
     return decoded.withColumn("is_valid", is_complete("household_id", "energy_kwh"))
 
@@ -52,12 +52,8 @@ def decode_appliance_messages(messages: DataFrame) -> DataFrame:
 
     Unlike meters, appliances may send their time as epoch seconds.
     """
-    text = F.col("value").cast("string")
-    record = F.struct(
-        F.coalesce(iso_time(F.col("timestamp")), epoch_time(text, "timestamp")).alias("event_time"),
-        "appliance",
-        json_number(text, "consumption").alias("consumption"),
-    )
+    event_time = F.coalesce(iso_time(F.col("timestamp")), epoch_time(F.col("value"), "timestamp"))
+    record = F.struct(event_time.alias("event_time"), "appliance", "consumption")
     return flatten(payload_fields(messages, schemas.APPLIANCE_PAYLOAD), record, messages.columns)
 
 

@@ -13,6 +13,7 @@ from kilowatch.operators.messages import is_complete
 from kilowatch.rules import DEFAULT_RULES, UsageRules
 from kilowatch.schemas import WINDOW_KEY
 
+WINDOW = ("window", "_lift")
 WATERMARK_PRECISION = timedelta(milliseconds=1)
 
 
@@ -26,15 +27,6 @@ def finite_readings(readings: DataFrame) -> DataFrame:
     return complete_readings(readings).where(is_finite("energy_kwh"))
 
 
-def with_watermark(records: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataFrame:
-    """Let a stream close windows once the newest ``event_time`` is ``rules.delay`` past them.
-
-    All senders share one watermark, so a single clock that runs ahead closes everybody's
-    windows. ``kilowatch.streaming.guarded_usage`` has a job that prevents it.
-    """
-    return records.withWatermark("event_time", interval_text(rules.delay))
-
-
 def watermark_reached(rules: UsageRules = DEFAULT_RULES) -> Column:
     """The aggregate that gives the watermark of a stream after it has seen the records."""
     return shifted(period_start(F.max("event_time"), WATERMARK_PRECISION), -rules.delay)
@@ -56,21 +48,36 @@ def is_closed(watermark: Column, rules: UsageRules = DEFAULT_RULES) -> Column:
     return F.coalesce(window_end(rules) <= watermark, F.lit(False))
 
 
-def time_window(rules: UsageRules = DEFAULT_RULES) -> Column:
-    """The ``window`` struct of an ``event_time``; several rows if windows overlap."""
+def with_windows(records: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataFrame:
+    """Add the ``WINDOW`` columns to group by; a record gives several rows if windows overlap.
+
+    A stream closes a window once the newest ``event_time`` is ``rules.delay`` past its end. All
+    senders share that watermark, so a single clock that runs ahead closes everybody's windows.
+    ``kilowatch.streaming.guarded_usage`` has a job that prevents it.
+
+    Spark's watermark starts at 1970, which would lose the readings of a reset clock even in the
+    first batch. Earlier times are therefore lifted past it by a whole number of windows.
+    """
     slide = rules.slide or rules.window
-    return F.window("event_time", interval_text(rules.window), interval_text(slide))
+    lift = F.greatest(-F.unix_micros(period_start("event_time", slide)), F.lit(0))
+    lifted_time = F.timestamp_micros(F.unix_micros("event_time") + lift)
+    window = F.window("_lifted_time", interval_text(rules.window), interval_text(slide))
+    return (
+        records.withColumns({"_lift": lift, "_lifted_time": lifted_time})
+        .withWatermark("_lifted_time", interval_text(rules.delay))
+        .select(*records.columns, window, "_lift")
+    )
 
 
 def window_bounds(rows: DataFrame) -> DataFrame:
-    """Replace the ``window`` struct, in its place, with ``window_start`` and ``window_end``."""
+    """Replace the ``WINDOW`` columns, in their place, with ``window_start`` and ``window_end``."""
+    bounds = [
+        F.timestamp_micros(F.unix_micros(f"window.{side}") - F.col("_lift")).alias(f"window_{side}")
+        for side in ("start", "end")
+    ]
+    others = [name for name in rows.columns if name not in WINDOW]
     place = rows.columns.index("window")
-    return rows.select(
-        *rows.columns[:place],
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        *rows.columns[place + 1 :],
-    )
+    return rows.select(*others[:place], *bounds, *others[place:])
 
 
 def aggregate_windows(
@@ -83,8 +90,7 @@ def aggregate_windows(
     shuffle, so a sender with a large share of them does not load one task.
     """
     if records.isStreaming or rules.slide:
-        grouped = with_watermark(records, rules).groupBy(sender, time_window(rules))
-        return window_bounds(grouped.agg(*measures))
+        return window_bounds(with_windows(records, rules).groupBy(sender, *WINDOW).agg(*measures))
     # Tables need no watermark, and a plain timestamp is a cheaper key than the window struct.
     totals = records.groupBy(sender, window_start(rules)).agg(*measures)
     return totals.select(sender, "window_start", window_end(rules), *totals.columns[2:])

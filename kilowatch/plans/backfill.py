@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from kilowatch.operators.usage import (
     complete_readings,
     over_limit,
-    time_window,
     usage_alerts,
     usage_windows,
     window_bounds,
+    with_windows,
 )
 from kilowatch.plans import shared_sql as sql
 from kilowatch.sources.tables import METER_READINGS
@@ -28,7 +28,7 @@ COMPLETE_READINGS_SQL = f"WITH {sql.ARCHIVE_READINGS} SELECT * EXCLUDE (window_s
 
 def archive_reading_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of those readings with the bounds of the quarter hour in which it counts."""
-    return window_bounds(archive_complete_readings(spark, data_dir).select("*", time_window()))
+    return window_bounds(with_windows(archive_complete_readings(spark, data_dir)))
 
 
 READING_WINDOWS_SQL = f"""

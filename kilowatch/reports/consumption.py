@@ -135,9 +135,9 @@ def load_profile(usage: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataFra
     slot = slot_of_day("window_start", rules.window)
     return usage.groupBy("household_id", day_type.alias("day_type"), slot.alias("slot")).agg(
         F.count("*").alias("window_count"),
-        F.round(F.avg(total), DERIVED_DECIMALS).alias("mean_kwh"),
-        F.round(F.median(total), DERIVED_DECIMALS).alias("median_kwh"),
-        F.round(F.max(total), DERIVED_DECIMALS).alias("max_kwh"),
+        rounded(F.avg(total), DERIVED_DECIMALS).alias("mean_kwh"),
+        rounded(F.median(total), DERIVED_DECIMALS).alias("median_kwh"),
+        rounded(F.max(total), DERIVED_DECIMALS).alias("max_kwh"),
     )
 
 
@@ -153,7 +153,7 @@ def fill_gaps(usage: DataFrame, longest: int = 4, rules: UsageRules = DEFAULT_RU
             "steps": F.when(distance <= longest + 1, distance).otherwise(1),
         }
     )
-    estimate = F.round(total + (F.col("next_total") - total) * step / steps, DERIVED_DECIMALS)
+    estimate = rounded(total + (F.col("next_total") - total) * step / steps, DERIVED_DECIMALS)
     return measured.withColumn("step", F.explode(F.sequence(F.lit(0), steps - 1))).select(
         "household_id",
         F.timestamp_micros((number + step) * micros(rules.window)).alias("window_start"),

@@ -34,6 +34,8 @@ class UsageRules:
             raise ValueError(f"slide must be positive and at most the window, not {self.slide}")
         if self.delay < timedelta(0):
             raise ValueError(f"delay must not be negative, not {self.delay}")
+        if self.decimals is not None and not 0 <= self.decimals <= 15:
+            raise ValueError(f"decimals must be from 0 to 15, not {self.decimals}")
 
     def require_tumbling(self) -> None:
         """Refuse overlapping windows for a job that puts each reading in exactly one window."""

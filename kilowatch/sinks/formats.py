@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.filesystem import Location
 
+_SINGLE_BYTES = "ISO-8859-1"
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -37,6 +39,16 @@ class FileFormat:
         return reader.load(path, self.name, schema)
 
 
+class _HeaderlessCsv(FileFormat):
+    """CSV that begins with data, where the parser would take U+FEFF for a byte-order mark."""
+
+    def read(self, spark: SparkSession, paths: str | list[str], schema: str, **options) -> DataFrame:
+        """Split the files as single bytes, and only then read the text fields as UTF-8."""
+        rows = super().read(spark, paths, schema, encoding=_SINGLE_BYTES, **options)
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        return rows.withColumns({name: F.encode(name, _SINGLE_BYTES).cast("string") for name in texts})
+
+
 def csv_format(header: bool = True, timestamp_format: str | None = None) -> FileFormat:
     """RFC 4180 CSV with times in UTC, by default as ISO text to the millisecond.
 
@@ -46,6 +58,7 @@ def csv_format(header: bool = True, timestamp_format: str | None = None) -> File
     shared = {
         "header": str(header).lower(),
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -57,7 +70,7 @@ def csv_format(header: bool = True, timestamp_format: str | None = None) -> File
     writing = {**shared, "maxRecordsPerFile": "2000000"}
     # A null marker that no file holds leaves only the unquoted empty field to mean null.
     reading = {**shared, "multiLine": "true", "nullValue": uuid4().hex, "mode": "FAILFAST"}
-    return FileFormat("csv", writing, reading)
+    return (FileFormat if header else _HeaderlessCsv)("csv", writing, reading)
 
 
 CSV = csv_format()

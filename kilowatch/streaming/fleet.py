@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from kilowatch.functions.numbers import rounded_sum
 from kilowatch.operators.messages import timed_appliance_records
 from kilowatch.operators.usage import (
+    WINDOW,
     is_over_limit,
-    time_window,
     usage_measures,
     window_bounds,
-    with_watermark,
+    with_windows,
 )
 from kilowatch.rules import DEFAULT_RULES, UsageRules
 from kilowatch.sinks.formats import PARQUET
@@ -36,12 +36,9 @@ ALERT_CONTEXT = (
 
 def fleet_load(readings: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataFrame:
     """Per window: the energy of all households, how many report and how many are over the limit."""
-    usage = (
-        with_watermark(readings, rules)
-        .groupBy("household_id", time_window(rules))
-        .agg(*usage_measures(rules))
-    )
-    fleet = usage.groupBy("window").agg(
+    households = with_windows(readings, rules).groupBy("household_id", *WINDOW)
+    usage = households.agg(*usage_measures(rules))
+    fleet = usage.groupBy(*WINDOW).agg(
         rounded_sum("total_energy_kwh", rules.decimals).alias("total_energy_kwh"),
         F.sum("reading_count").alias("reading_count"),
         F.count("*").alias("households"),
@@ -73,30 +70,30 @@ def alert_context(
     join state. Each keeps its own watermark, and a window closes when both have passed it.
     """
 
-    def stacked(rows: DataFrame, sender: str, amount: str) -> DataFrame:
-        return with_watermark(rows, rules).select(
-            F.lit(rows is readings).alias("is_household"),
+    def stacked(rows: DataFrame, sender: str, amount: str, is_household: bool) -> DataFrame:
+        return with_windows(rows, rules).select(
+            F.lit(is_household).alias("is_household"),
             F.col(sender).alias("sender"),
-            "event_time",
+            *WINDOW,
             F.col(amount).alias("amount"),
         )
 
     totals = (
-        stacked(readings, "household_id", "energy_kwh")
-        .union(stacked(records, "appliance", "consumption"))
-        .groupBy("is_household", "sender", time_window(rules))
+        stacked(readings, "household_id", "energy_kwh", is_household=True)
+        .union(stacked(records, "appliance", "consumption", is_household=False))
+        .groupBy("is_household", "sender", *WINDOW)
         .agg(rounded_sum("amount", rules.decimals).alias("total"))
     )
     total = F.col("total")
     alert_energy = F.when(F.col("is_household") & is_over_limit(rules, total), total)
     appliance = F.when(~F.col("is_household"), F.struct((-total).alias("order"), "sender", total))
-    windows = totals.groupBy("window").agg(
+    windows = totals.groupBy(*WINDOW).agg(
         F.count(alert_energy).alias("alert_households"),
         rounded_sum(alert_energy, rules.decimals).alias("alert_energy_kwh"),
         F.min(appliance).alias("top"),
     )
-    return windows.where(F.col("alert_households") > 0).select(
-        F.col("window.start").alias("window_start"),
+    return window_bounds(windows.where(F.col("alert_households") > 0)).select(
+        "window_start",
         "alert_households",
         "alert_energy_kwh",
         F.col("top.sender").alias("top_appliance"),
@@ -112,7 +109,11 @@ def start_alert_context_job(
     launch: Launch,
     rules: UsageRules = DEFAULT_RULES,
 ) -> RunningJob:
-    """Append the alert context of each window that both topics have closed."""
+    """Append the alert context of each window that both topics have closed.
+
+    Spark checkpoints only the joint watermark, so after a restart it moves again once both topics
+    have brought a new record.
+    """
     readings = reading_stream(spark, meter_topic, launch.branch("meter_topic"))
     messages = appliance_stream(spark, appliance_topic, launch.branch("appliance_topic"))
     context = alert_context(readings, timed_appliance_records(messages), rules)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from kilowatch import schemas
 from kilowatch.functions.times import shifted
 from kilowatch.operators.usage import (
-    time_window,
+    WINDOW,
     usage_measures,
     usage_windows,
     window_bounds,
-    with_watermark,
+    with_windows,
 )
 from kilowatch.rules import DEFAULT_RULES, UsageRules
 from kilowatch.sinks.formats import CSV, PARQUET
@@ -31,13 +31,9 @@ def distinct_usage_windows(readings: DataFrame, rules: UsageRules = DEFAULT_RULE
     Repeats are merged by an aggregation rather than ``dropDuplicates``. That combines a flood of
     copies before the shuffle, and it still accepts an old reading while its window is open.
     """
-    instant = F.unix_micros("event_time").alias("instant")
-    distinct = (
-        with_watermark(readings, rules)
-        .groupBy("household_id", time_window(rules), instant, "energy_kwh")
-        .count()
-    )
-    return window_bounds(distinct.groupBy("household_id", "window").agg(*usage_measures(rules)))
+    key = ["household_id", *WINDOW]
+    distinct = with_windows(readings, rules).groupBy(*key, "event_time", "energy_kwh").count()
+    return window_bounds(distinct.groupBy(*key).agg(*usage_measures(rules)))
 
 
 def start_distinct_usage_job(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch import schemas
+from kilowatch.filesystem import Location
 from kilowatch.functions.numbers import rounded
 from kilowatch.operators.usage import usage_alerts, usage_windows, window_bounds
 from kilowatch.rules import DEFAULT_RULES, UsageRules
@@ -100,7 +101,9 @@ def start_alert_watch(
 
 def read_usage(spark: SparkSession, output: str, file_format: FileFormat = CSV) -> DataFrame:
     """The closed windows in the usage folder, whichever usage job wrote it."""
-    return file_format.read(spark, HouseholdOutput(output).usage.path, schemas.USAGE).drop("batch")
+    path = HouseholdOutput(output).usage.path
+    written = [path] if Location(spark, path).exists() else []
+    return file_format.read(spark, written, schemas.USAGE).drop("batch")
 
 
 def read_open_windows(
@@ -109,8 +112,7 @@ def read_open_windows(
     """Usage so far of the windows that the watermark still holds back, from a job's checkpoint."""
     state = spark.read.format("statestore").load(checkpoint)
     open_windows = state.select(
-        "key.household_id",
-        "key.window",
+        "key.*",
         rounded(F.col("value.sum"), rules.decimals).alias("total_energy_kwh"),
         F.col("value.count").alias("reading_count"),
     )

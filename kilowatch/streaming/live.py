@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.rules import DEFAULT_RULES, UsageRules
@@ -18,10 +21,11 @@ def start_live_system(
     appliance_topic: Topic,
     output: str,
     launch: Launch,
-    readings: DataFrame | None = None,
+    readings: DataFrame,
+    send_interval: timedelta | None = None,
     rules: UsageRules = DEFAULT_RULES,
 ) -> RunningJob:
-    """Start both consumers and then, if there is a stream of ``readings``, its publisher.
+    """Start both consumers, and then a publisher of ``readings`` that sends every ``send_interval``.
 
     The publisher waits until the consumers have taken their positions. A consumer that starts at
     the latest offset would otherwise skip the first readings as backlog.
@@ -30,8 +34,7 @@ def start_live_system(
         lambda: start_household_job(spark, meter_topic, output, launch.branch("household"), rules),
         lambda: start_appliance_job(spark, appliance_topic, output, launch.branch("appliance")),
     )
-    if readings is None:
-        return consumers
+    sending = replace(launch.branch("publisher"), interval=send_interval)
     with consumers.stopping_on_error():
         consumers.wait_until_subscribed()
-        return start_publisher(readings, meter_topic, launch.branch("publisher")) + consumers
+        return start_publisher(readings, meter_topic, sending) + consumers

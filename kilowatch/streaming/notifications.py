@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from datetime import timedelta
 
@@ -45,7 +46,8 @@ def notifications(alerts: DataFrame, cooldown: timedelta = COOLDOWN) -> DataFram
         if chosen:
             yield household.take(list(chosen)).assign(suppressed_before=list(chosen.values()))
 
-    # Times cross into pandas as plain numbers, which no time zone or year can distort.
+    # Times cross into pandas as plain numbers, which no time zone or year can distort. A NaN total
+    # comes back as null, because pandas does not tell the two apart.
     return (
         alerts.drop("alert_type")
         .withColumns({bound: F.unix_micros(bound) for bound in _BOUNDS})
@@ -58,6 +60,7 @@ def notifications(alerts: DataFrame, cooldown: timedelta = COOLDOWN) -> DataFram
             GroupStateTimeout.NoTimeout,
         )
         .withColumns({bound: F.timestamp_micros(bound) for bound in _BOUNDS})
+        .fillna({"total_energy_kwh": math.nan})
     )
 
 

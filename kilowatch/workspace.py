@@ -16,30 +16,34 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints.
+    """The application's checkpoint folder, which lies in the one that the cluster names.
 
-    Only a session that runs on a single machine may go without one and use local disk.
+    Only a session that runs on a single machine may go without that setting and use local disk.
     """
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return f"file:{Path(tempfile.gettempdir()).as_posix()}"
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _local_folder(spark))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create an empty folder in the shared folder. It lasts until the application ends."""
-    path = f"{shared_folder(spark)}/kilowatch-{purpose}-{uuid4().hex}"
-    Location(spark, path).make_temporary_folder()
-    return path
+    return _temporary_folder(spark, shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table.
+    """Compute ``rows`` now, into a checkpoint, because the result is read several times.
+
+    Unlike a cache, a checkpoint survives the loss of executors and cuts the lineage.
+    """
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for loops that join their own result.
 
-    Use it before a result is read several times. Unlike a cache, the table survives the loss of
-    executors, cuts the lineage and tells the optimizer its true size.
+    A checkpoint hands its estimated size on, which each join then squares. A table has a real one.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
@@ -54,3 +58,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _local_folder(spark: SparkSession) -> str:
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return _temporary_folder(spark, f"file:{Path(tempfile.gettempdir()).as_posix()}", "kilowatch")
+
+
+def _temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    path = f"{parent}/{purpose}-{uuid4().hex}"
+    Location(spark, path).make_temporary_folder()
+    return path
