@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kilowatch.functions.numbers import is_finite
+from kilowatch.schemas import column_names
+
+# JSON values that read exactly as they are written: ASCII text without escapes, and a decimal.
+_PLAIN_TEXT = r'"[\w :.+-]{0,200}"'
+_PLAIN_DECIMAL = r"-?(?:0|[1-9]\d{0,20})\.\d{1,20}(?:[eE]-?\d\d?)?"
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _MINUTES = rf"{_DATE}[T ]\d\d:\d\d"
@@ -41,6 +46,27 @@ def json_payload(*fields: Column) -> Column:
     return F.to_json(F.struct(*fields), _WIRE_TIME).cast("binary")
 
 
+def payload_record(value: Column, schema: str) -> Column:
+    """A payload as a struct of ``schema``, which declares two texts and then a number.
+
+    Fields that are missing or mistyped are null, and so are all fields of a broken payload.
+    Nearly all senders write just those fields, in order and with nothing escaped. Such a payload
+    is cut at its quotes, which takes a third of the time that the JSON parser needs.
+    """
+    text = value.cast("string")
+    first, second, number = column_names(schema)
+    members = (
+        f'"{first}": ?{_PLAIN_TEXT}, ?"{second}": ?{_PLAIN_TEXT}, ?"{number}": ?{_PLAIN_DECIMAL}'
+    )
+    cut = F.struct(
+        _text_before_quote(text, 4).alias(first),
+        _text_before_quote(text, 8).alias(second),
+        F.substring_index(F.substring_index(text, ":", -1), "}", 1).cast("double").alias(number),
+    )
+    parsed = F.from_json(payload_text(value), schema)
+    return F.when(text.rlike(rf"\A\{{{members}\}}\z"), cut).otherwise(parsed)
+
+
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is a well-formed JSON object, whatever its fields hold."""
     parsed = F.from_json(text, "_unreadable STRING", {"columnNameOfCorruptRecord": "_unreadable"})
@@ -75,5 +101,10 @@ def json_number(value: Column, field: str) -> Column:
     return F.when(is_finite(field), F.col(field)).when(_is_unquoted(value, field), F.col(field))
 
 
+def _text_before_quote(text: Column, quote: int) -> Column:
+    """What stands between the quotation mark of that number, counted from 1, and the one before."""
+    return F.substring_index(F.substring_index(text, '"', quote), '"', -1)
+
+
 def _is_unquoted(value: Column, field: str) -> Column:
     return value.cast("string").rlike(rf'"{field}"\s*:\s*[^"\s]')

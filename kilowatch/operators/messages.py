@@ -18,6 +18,7 @@ from kilowatch.functions.payloads import (
     json_number,
     json_payload,
     payload_bytes,
+    payload_record,
     payload_text,
 )
 
@@ -34,9 +35,9 @@ def flatten(rows: DataFrame, struct: Column, keep: list[str] | None = None) -> D
 def payload_fields(messages: DataFrame, schema: str) -> DataFrame:
     """Add the fields that ``schema`` declares, as sent. Unreadable and mistyped ones are null."""
     value = F.col("value")
-    fields = flatten(messages, F.from_json(payload_text(value), schema))
-    numbers = [name for name, kind in fields.dtypes[len(messages.columns) :] if kind == "double"]
-    return fields.withColumns({name: json_number(value, name) for name in numbers})
+    measure = schemas.column_names(schema)[-1]
+    fields = flatten(messages, payload_record(value, schema))
+    return fields.withColumn(measure, json_number(value, measure))
 
 
 def decode_meter_messages(messages: DataFrame) -> DataFrame:

@@ -28,3 +28,8 @@ APPLIANCE_AVERAGE = "appliance STRING, avg_consumption DOUBLE"
 MESSAGE_KEY = ("partition_id", "msg_offset")
 ARRIVAL_ORDER = ("arrived_at", *MESSAGE_KEY)
 WINDOW_KEY = ("household_id", "window_start")
+
+
+def column_names(schema: str) -> list[str]:
+    """The names in one of the schemas above, in order."""
+    return [column.split()[0] for column in schema.split(",")]
