@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kilowatch.functions.numbers import is_finite
-from kilowatch.schemas import column_names
-
-# JSON values that read exactly as they are written: ASCII text without escapes, and a decimal.
-_PLAIN_TEXT = r'"[\w :.+-]{0,200}"'
-_PLAIN_DECIMAL = r"-?(?:0|[1-9]\d{0,20})\.\d{1,20}(?:[eE]-?\d\d?)?"
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _MINUTES = rf"{_DATE}[T ]\d\d:\d\d"
@@ -24,6 +19,10 @@ _TIME_SHAPES = {
     _MINUTES: ":00Z",
 }
 
+# JSON values that read exactly as they are written: ASCII text without escapes, and a decimal.
+_PLAIN_TEXT = r'"[\w .-]{0,200}"'
+_PLAIN_DECIMAL = r"-?(?:0|[1-9]\d{0,20})\.\d{1,20}(?:[eE]-?\d\d?)?"
+
 # Epoch seconds of the first and last second of the years 1 to 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
@@ -46,25 +45,27 @@ def json_payload(*fields: Column) -> Column:
     return F.to_json(F.struct(*fields), _WIRE_TIME).cast("binary")
 
 
-def payload_record(value: Column, schema: str) -> Column:
-    """A payload as a struct of ``schema``, which declares two texts and then a number.
+def json_fields(value: Column, schema: str) -> Column:
+    """A payload as a struct of ``schema``. Missing, mistyped and unreadable fields are null."""
+    return F.from_json(payload_text(value), schema)
+
+
+def plain_record(value: Column, sender: str, measure: str) -> Column:
+    """``event_time``, ``sender`` and ``measure`` of a payload in the usual form, or else null.
 
-    Fields that are missing or mistyped are null, and so are all fields of a broken payload.
-    Nearly all senders write just those fields, in order and with nothing escaped. Such a payload
-    is cut at its quotes, which takes a third of the time that the JSON parser needs.
+    Nearly all senders write just a zoneless time, a name and a decimal, in that order and with
+    nothing escaped. Cutting such a payload at its quotes takes half the time of parsing it.
     """
     text = value.cast("string")
-    first, second, number = column_names(schema)
     members = (
-        f'"{first}": ?{_PLAIN_TEXT}, ?"{second}": ?{_PLAIN_TEXT}, ?"{number}": ?{_PLAIN_DECIMAL}'
+        f'"timestamp": ?"{_SECONDS}", ?"{sender}": ?{_PLAIN_TEXT}, ?"{measure}": ?{_PLAIN_DECIMAL}'
     )
-    cut = F.struct(
-        _text_before_quote(text, 4).alias(first),
-        _text_before_quote(text, 8).alias(second),
-        F.substring_index(F.substring_index(text, ":", -1), "}", 1).cast("double").alias(number),
+    record = F.struct(
+        F.concat(_text_before_quote(text, 4), F.lit("Z")).try_cast("timestamp").alias("event_time"),
+        _text_before_quote(text, 8).alias(sender),
+        F.substring_index(F.substring_index(text, ":", -1), "}", 1).cast("double").alias(measure),
     )
-    parsed = F.from_json(payload_text(value), schema)
-    return F.when(text.rlike(rf"\A\{{{members}\}}\z"), cut).otherwise(parsed)
+    return F.when(text.rlike(rf"\A\{{{members}\}}\z"), record)
 
 
 def is_json_object(text: Column) -> Column:
@@ -86,19 +87,20 @@ def iso_time(text: Column) -> Column:
     return F.coalesce(*completed).try_cast("timestamp")
 
 
-def epoch_time(value: Column, field: str) -> Column:
-    """The decoded ``field`` as an instant, if the payload ``value`` holds it as integer seconds."""
-    seconds = F.when(F.col(field).rlike(r"\A-?\d{1,12}\z"), F.col(field)).cast("long")
-    is_epoch = F.when(seconds.between(*_EPOCH_RANGE), _is_unquoted(value, field))
+def epoch_time(value: Column, fields: Column, name: str) -> Column:
+    """That one of ``fields`` as an instant, if the payload ``value`` has it as integer seconds."""
+    seconds = F.when(fields[name].rlike(r"\A-?\d{1,12}\z"), fields[name]).cast("long")
+    is_epoch = F.when(seconds.between(*_EPOCH_RANGE), _is_unquoted(value, name))
     return F.when(is_epoch, F.timestamp_seconds(seconds))
 
 
-def json_number(value: Column, field: str) -> Column:
-    """The decoded ``field``, if the payload ``value`` holds it as a number.
+def json_number(value: Column, fields: Column, name: str) -> Column:
+    """That one of ``fields``, if the payload ``value`` has it as a number.
 
     Spark rejects quoted digits but would take the strings "NaN" and "Infinity" for numbers.
     """
-    return F.when(is_finite(field), F.col(field)).when(_is_unquoted(value, field), F.col(field))
+    number = fields[name]
+    return F.when(is_finite(number), number).when(_is_unquoted(value, name), number)
 
 
 def _text_before_quote(text: Column, quote: int) -> Column:
@@ -106,5 +108,5 @@ def _text_before_quote(text: Column, quote: int) -> Column:
     return F.substring_index(F.substring_index(text, '"', quote), '"', -1)
 
 
-def _is_unquoted(value: Column, field: str) -> Column:
-    return value.cast("string").rlike(rf'"{field}"\s*:\s*[^"\s]')
+def _is_unquoted(value: Column, name: str) -> Column:
+    return value.cast("string").rlike(rf'"{name}"\s*:\s*[^"\s]')

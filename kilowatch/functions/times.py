@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECOND = timedelta(seconds=1)
@@ -79,6 +79,12 @@ def calendar_periods(time: Column | str) -> Column:
     )
 
 
+def constant_time(rows: DataFrame, time: Column | str) -> Column:
+    """The ``time`` of a single row, or an aggregate of many, computed now. Null without rows."""
+    (instant,) = rows.select(F.unix_micros(time)).first() or (None,)
+    return F.timestamp_micros(F.lit(instant).cast("long"))
+
+
 def _floor_micros(time: Column | str, length: timedelta) -> Column:
     instant = F.unix_micros(time)
     return instant - F.pmod(instant, F.lit(micros(length)))

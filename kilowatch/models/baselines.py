@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kilowatch.functions.binding import flatten, let
 from kilowatch.functions.times import DAY, HOUR, period_number, slot_of_day
 from kilowatch.functions.vectors import array_sum
-from kilowatch.operators.messages import flatten
 
 # Keeps a constant series from being flagged for the rounding error in its own mean.
 _NOISE_KWH = 1e-7
@@ -50,8 +50,8 @@ def clipped_baselines(
     """
 
     def clip(state: Column, _: Column) -> Column:
-        kept = F.filter(state.kept, lambda total: ~_is_outlying(total, state.mean, state.sd, deviations))
-        return F.when(state.is_settled, state).otherwise(_let(kept, lambda kept: after(state, kept)))
+        kept = F.filter(state.kept, lambda x: ~_is_outlying(x, state.mean, state.sd, deviations))
+        return F.when(state.is_settled, state).otherwise(let(kept, lambda kept: after(state, kept)))
 
     def after(state: Column, kept: Column) -> Column:
         settled = state.withField("is_settled", F.lit(True))
@@ -91,9 +91,4 @@ def _described(kept: Column, passes: Column) -> Column:
             F.lit(False).alias("is_settled"),
         )
 
-    return _let(F.try_divide(array_sum(kept), F.size(kept)), with_mean)
-
-
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once, which Spark does not see to inside a lambda."""
-    return F.transform(F.array(value), body)[0]
+    return let(F.try_divide(array_sum(kept), F.size(kept)), with_mean)

@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kilowatch.functions.binding import flatten
 from kilowatch.functions.numbers import clamped, rounded
 from kilowatch.functions.times import HOUR, HOURS_PER_DAY, slot_of_day
 from kilowatch.functions.vectors import array_sum
-from kilowatch.operators.messages import flatten
 from kilowatch.operators.usage import is_over_limit
 from kilowatch.reports.power import SECONDS_PER_HOUR, held_power
 from kilowatch.rules import DEFAULT_RULES, UsageRules

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilowatch.functions.binding import flatten
 from kilowatch.functions.numbers import is_finite
 from kilowatch.functions.times import HOURS_PER_DAY, utc_date
 from kilowatch.functions.vectors import array_sum, squared_distance, vector_by, vectors_literal
-from kilowatch.operators.messages import flatten
 
 LEARNED_SHAPE = "cluster INT, shape ARRAY<DOUBLE>"
 

@@ -16,12 +16,18 @@ from kilowatch.workspace import materialize
 MAX_BROADCAST_KEYS = 100_000
 
 
+def broadcast_if_small(keys: DataFrame, size: int) -> DataFrame:
+    """A table of at most ``size`` narrow rows, marked for broadcast if that is few enough."""
+    return F.broadcast(keys) if size <= MAX_BROADCAST_KEYS else keys
+
+
 class KeyLookup:
     """A table with one narrow row per key, stored once and ready to be joined to many rows.
 
     Args:
         weight: The column that says how many rows have the key.
         max_broadcast: No more keys than this are ever broadcast.
+        size: The number of keys, if ``per_key`` has already been stored and counted.
     """
 
     def __init__(
@@ -30,11 +36,12 @@ class KeyLookup:
         keys: Sequence[str],
         weight: str,
         max_broadcast: int = MAX_BROADCAST_KEYS,
+        size: int | None = None,
     ) -> None:
-        self.table = materialize(per_key)
+        self.table = materialize(per_key) if size is None else per_key
         self._keys = list(keys)
         self._heaviest = self.table.orderBy(F.desc(weight), *keys).limit(max_broadcast)
-        self._is_small = self.table.count() <= max_broadcast
+        self._is_small = (self.table.count() if size is None else size) <= max_broadcast
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join of ``rows`` with the table.
@@ -50,6 +57,6 @@ class KeyLookup:
 
 
 def with_group_measures(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """Add aggregates over each row's group, and its size as ``group_rows``. Reads ``rows`` twice."""
+    """Add each row's group size as ``group_rows``, and its ``measures``. Reads ``rows`` twice."""
     groups = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"), *measures)
     return KeyLookup(groups, keys, "group_rows").attach(rows)

@@ -6,45 +6,41 @@ the ones that a job does not use.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch import schemas
+from kilowatch.functions.binding import flatten, let
 from kilowatch.functions.numbers import is_finite
 from kilowatch.functions.payloads import (
     epoch_time,
     is_json_object,
     iso_time,
+    json_fields,
     json_number,
     json_payload,
     payload_bytes,
-    payload_record,
     payload_text,
+    plain_record,
 )
 
 
-def flatten(rows: DataFrame, struct: Column, keep: list[str] | None = None) -> DataFrame:
-    """Add the fields of ``struct`` as columns after those in ``keep`` (by default, all).
-
-    With ``select("struct.*")`` Catalyst copies the struct's expression into every filter on its
-    fields, which parses a payload up to five times. A one-row generator evaluates it once.
-    """
-    return rows.select(*(rows.columns if keep is None else keep), F.inline(F.array(struct)))
-
-
 def payload_fields(messages: DataFrame, schema: str) -> DataFrame:
     """Add the fields that ``schema`` declares, as sent. Unreadable and mistyped ones are null."""
     value = F.col("value")
     measure = schemas.column_names(schema)[-1]
-    fields = flatten(messages, payload_record(value, schema))
-    return fields.withColumn(measure, json_number(value, measure))
+
+    def checked(fields: Column) -> Column:
+        return fields.withField(measure, json_number(value, fields, measure))
+
+    return flatten(messages, let(json_fields(value, schema), checked))
 
 
 def decode_meter_messages(messages: DataFrame) -> DataFrame:
     """Add ``event_time``, ``household_id``, ``energy_kwh`` and ``is_valid`` to each message."""
-    event_time = iso_time(F.col("timestamp"))
-    reading = F.struct(event_time.alias("event_time"), "household_id", "energy_kwh")
-    decoded = flatten(payload_fields(messages, schemas.METER_PAYLOAD), reading, messages.columns)
+    decoded = _decode(messages, schemas.METER_PAYLOAD, lambda fields: iso_time(fields["timestamp"]))
     return decoded.withColumn("is_valid", is_complete("household_id", "energy_kwh"))
 
 
@@ -53,14 +49,18 @@ def decode_appliance_messages(messages: DataFrame) -> DataFrame:
 
     Unlike meters, appliances may send their time as epoch seconds.
     """
-    event_time = F.coalesce(iso_time(F.col("timestamp")), epoch_time(F.col("value"), "timestamp"))
-    record = F.struct(event_time.alias("event_time"), "appliance", "consumption")
-    return flatten(payload_fields(messages, schemas.APPLIANCE_PAYLOAD), record, messages.columns)
+
+    def time_of(fields: Column) -> Column:
+        as_epoch = epoch_time(F.col("value"), fields, "timestamp")
+        return F.coalesce(iso_time(fields["timestamp"]), as_epoch)
+
+    return _decode(messages, schemas.APPLIANCE_PAYLOAD, time_of)
 
 
 def is_complete(sender: str, measure: str) -> Column:
     """Whether a record has its time, its sender and a measure that is not NaN."""
-    return F.isnotnull("event_time") & F.isnotnull(sender) & F.isnotnull(measure) & ~F.isnan(measure)
+    has_measure = F.isnotnull(measure) & ~F.isnan(measure)
+    return F.isnotnull("event_time") & F.isnotnull(sender) & has_measure
 
 
 def valid_readings(messages: DataFrame) -> DataFrame:
@@ -98,3 +98,21 @@ def encode_readings(readings: DataFrame) -> DataFrame:
     """One unkeyed message ``value`` per reading, which decodes to that reading again."""
     fields = (F.col("event_time").alias("timestamp"), F.col("household_id"), F.col("energy_kwh"))
     return readings.select(json_payload(*fields).alias("value"))
+
+
+def _decode(messages: DataFrame, schema: str, time_of: Callable[[Column], Column]) -> DataFrame:
+    """Add ``event_time`` and the sender and measure of ``schema``. Only odd payloads are parsed."""
+    value = F.col("value")
+    _, sender, measure = schemas.column_names(schema)
+
+    def typed(fields: Column) -> Column:
+        return F.struct(
+            time_of(fields).alias("event_time"),
+            fields[sender].alias(sender),
+            json_number(value, fields, measure).alias(measure),
+        )
+
+    # A step of its own, because Spark generates no code for the one that holds the JSON parser.
+    cut = messages.withColumn("_plain", plain_record(value, sender, measure))
+    record = F.coalesce("_plain", let(json_fields(value, schema), typed))
+    return flatten(cut, record, messages.columns)

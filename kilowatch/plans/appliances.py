@@ -31,7 +31,7 @@ from kilowatch.workspace import scratch_folder
 
 def appliance_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean consumption of every appliance over the stored messages, uncleaned."""
-    return appliance_averages(decode_appliance_messages(APPLIANCE_MESSAGES.read(spark, data_dir)))
+    return appliance_averages(decode_appliance_messages(APPLIANCE_MESSAGES.read_spread(spark, data_dir)))
 
 
 def appliance_average_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ GROUP BY ALL
 
 def appliance_daily_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the appliances by each day's consumption, with their mean and share of the day."""
-    return daily_ranking(timed_appliance_records(APPLIANCE_MESSAGES.read(spark, data_dir)))
+    return daily_ranking(timed_appliance_records(APPLIANCE_MESSAGES.read_spread(spark, data_dir)))
 
 
 DAILY_RANKING_SQL = f"""
@@ -119,7 +119,7 @@ FROM days
 
 def appliance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appliance messages, such as those in a wrong unit, that lie far from the usual value."""
-    return outliers(measured_appliance_records(APPLIANCE_MESSAGES.read(spark, data_dir)))
+    return outliers(measured_appliance_records(APPLIANCE_MESSAGES.read_spread(spark, data_dir)))
 
 
 OUTLIERS_SQL = f"""
@@ -135,4 +135,4 @@ FROM centred QUALIFY round(abs(consumption - median_consumption), 6) > round(10
 
 def appliance_robust_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each appliance's plain mean beside one that a few wild values cannot drag away."""
-    return robust_averages(measured_appliance_records(APPLIANCE_MESSAGES.read(spark, data_dir)))
+    return robust_averages(measured_appliance_records(APPLIANCE_MESSAGES.read_spread(spark, data_dir)))

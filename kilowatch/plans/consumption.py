@@ -74,7 +74,7 @@ FROM days QUALIFY place <= 10
 
 def fleet_peak_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's quarter hour of highest overall load, and every household's part in it."""
-    return consumption.peak_contributors(usable_windows(spark, data_dir))
+    return consumption.peak_contributors(usable_readings(spark, data_dir))
 
 
 PEAK_CONTRIBUTORS_SQL = f"""

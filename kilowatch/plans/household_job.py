@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.functions.times import HOUR
+from kilowatch.functions.times import HOUR, constant_time
 from kilowatch.operators.usage import usage_alerts, usage_windows, with_alert_type
 from kilowatch.plans import shared_sql as sql
 from kilowatch.plans.inputs import STOPS, Stops, meter_replay, topic_readings
@@ -209,15 +209,15 @@ def live_broker_run(spark: SparkSession, data_dir: str, broker: str | None = Non
     meters, appliances = (
         topic_at(f"{broker or replay.output}/{name}") for name in (METER_TOPIC, APPLIANCE_TOPIC)
     )
-    traffic = METER_MESSAGES.read(spark, data_dir)
-    (begins,) = traffic.agg(F.unix_micros(F.min("arrived_at"))).first()
-    past = METER_READINGS.stream(spark, data_dir).where(F.unix_micros("event_time") < F.lit(begins))
+    traffic = METER_MESSAGES.read_spread(spark, data_dir)
+    begins = constant_time(METER_MESSAGES.read(spark, data_dir), F.min("arrived_at"))
+    past = METER_READINGS.stream(spark, data_dir).where(F.col("event_time") < begins)
 
     launch = replace(
         replay.launch, from_latest=True, until_caught_up=False, interval=timedelta(seconds=0.1)
     )
     with start_live_system(spark, meters, appliances, replay.output, launch, past) as system:
-        appliances.send(APPLIANCE_MESSAGES.read(spark, data_dir))
+        appliances.send(APPLIANCE_MESSAGES.read_spread(spark, data_dir))
         system.catch_up()
         meters.send(traffic)
         system.catch_up()

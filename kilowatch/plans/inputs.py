@@ -20,7 +20,7 @@ Stops = Sequence[datetime]
 
 def topic_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid readings of the stored meter topic."""
-    return valid_readings(METER_MESSAGES.read(spark, data_dir))
+    return valid_readings(METER_MESSAGES.read_spread(spark, data_dir))
 
 
 def usable_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,5 +102,5 @@ def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appliance_disaggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the energy of each logged high-usage quarter hour among the likely appliances."""
-    records = timed_appliance_records(APPLIANCE_MESSAGES.read(spark, data_dir))
+    records = timed_appliance_records(APPLIANCE_MESSAGES.read_spread(spark, data_dir))
     return disaggregation.disaggregate(POWER_SAMPLES.read(spark, data_dir), records)

@@ -24,7 +24,7 @@ from kilowatch.plans.inputs import meter_replay, usable_readings
 from kilowatch.reports.topics import readable_messages
 from kilowatch.schemas import MESSAGE_KEY
 from kilowatch.sources.synthetic import roster_readings
-from kilowatch.sources.tables import APPLIANCE_MESSAGES, HOUSEHOLDS, METER_MESSAGES
+from kilowatch.sources.tables import APPLIANCE_MESSAGES, HOUSEHOLDS, METER_MESSAGES, METER_READINGS
 from kilowatch.sources.topics import FolderTopic
 from kilowatch.streaming.mirror import read_mirror, start_mirror_job
 from kilowatch.streaming.publisher import publish_readings
@@ -41,7 +41,7 @@ def topic_mirror_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the meter topic from its beginning as readable text."""
-    return readable_messages(FolderTopic(METER_MESSAGES.path(data_dir)).replay(spark))
+    return readable_messages(METER_MESSAGES.read(spark, data_dir))
 
 
 READABLE_METER_MESSAGES_SQL = f"SELECT {_READABLE} FROM meter_messages"
@@ -49,7 +49,7 @@ READABLE_METER_MESSAGES_SQL = f"SELECT {_READABLE} FROM meter_messages"
 
 def appliance_topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the appliance topic from its beginning as readable text."""
-    return readable_messages(FolderTopic(APPLIANCE_MESSAGES.path(data_dir)).replay(spark))
+    return readable_messages(APPLIANCE_MESSAGES.read(spark, data_dir))
 
 
 READABLE_APPLIANCE_MESSAGES_SQL = f"SELECT {_READABLE} FROM appliance_messages"
@@ -57,7 +57,7 @@ READABLE_APPLIANCE_MESSAGES_SQL = f"SELECT {_READABLE} FROM appliance_messages"
 
 def meter_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three fields of every meter message as sent, before its time is read."""
-    fields = payload_fields(METER_MESSAGES.read(spark, data_dir), schemas.METER_PAYLOAD)
+    fields = payload_fields(METER_MESSAGES.read_spread(spark, data_dir), schemas.METER_PAYLOAD)
     return fields.drop("arrived_at", "value")
 
 
@@ -69,7 +69,7 @@ SELECT partition_id, msg_offset, sent_time AS timestamp, household_id, energy_kw
 
 def appliance_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three fields of every appliance message as sent, before its time is read."""
-    fields = payload_fields(APPLIANCE_MESSAGES.read(spark, data_dir), schemas.APPLIANCE_PAYLOAD)
+    fields = payload_fields(APPLIANCE_MESSAGES.read_spread(spark, data_dir), schemas.APPLIANCE_PAYLOAD)
     return fields.drop("arrived_at", "value")
 
 
@@ -94,7 +94,7 @@ WITH {sql.TOPIC_READINGS} SELECT partition_id, msg_offset, sent_time, event_time
 
 def meter_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every meter message into a typed reading, and mark the valid ones."""
-    return decode_meter_messages(METER_MESSAGES.read(spark, data_dir)).drop("arrived_at", "value")
+    return decode_meter_messages(METER_MESSAGES.read_spread(spark, data_dir)).drop("arrived_at", "value")
 
 
 DECODED_METER_MESSAGES_SQL = f"""
@@ -105,7 +105,7 @@ SELECT partition_id, msg_offset, event_time, household_id, energy_kwh, is_valid
 
 def appliance_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every appliance message into a typed record, dropping none."""
-    records = decode_appliance_messages(APPLIANCE_MESSAGES.read(spark, data_dir))
+    records = decode_appliance_messages(APPLIANCE_MESSAGES.read_spread(spark, data_dir))
     return records.drop("arrived_at", "value")
 
 
@@ -118,7 +118,7 @@ SELECT partition_id, msg_offset, event_time, appliance, consumption FROM records
 def meter_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the meter messages that cleaning drops in a quarantine folder, each with its reason."""
     output = scratch_folder(spark, "quarantine")
-    quarantine_messages(METER_MESSAGES.read(spark, data_dir), output)
+    quarantine_messages(METER_MESSAGES.read_spread(spark, data_dir), output)
     rejected = message_quarantine(output).read(spark)
     return rejected.withColumn("payload_bytes", payload_bytes(F.col("value"))).drop("value")
 
@@ -182,5 +182,5 @@ FROM ticks JOIN roster ON number = floor({_DRAW.format("household")} * enrolled)
 
 def _published_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    publish_readings(usable_readings(spark, data_dir), topic)
+    publish_readings(METER_READINGS.read_spread(spark, data_dir), topic)
     return topic.replay(spark)

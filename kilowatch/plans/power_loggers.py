@@ -25,7 +25,7 @@ _VOLTAGE = _SAMPLES.format(choose="min", measure="voltage")
 def power_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded logger files into typed samples, setting bad lines aside."""
     store = PowerStore(scratch_folder(spark, "power"))
-    store.load(POWER_FILES.read(spark, data_dir))
+    store.load(POWER_FILES.read_spread(spark, data_dir))
     return store.read_lines(spark)
 
 

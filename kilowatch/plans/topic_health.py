@@ -8,12 +8,11 @@ from kilowatch.plans import shared_sql as sql
 from kilowatch.plans.inputs import topic_readings
 from kilowatch.reports import lateness, topics
 from kilowatch.sources.tables import APPLIANCE_MESSAGES, HOUSEHOLDS, METER_MESSAGES
-from kilowatch.sources.topics import FolderTopic
 
 
 def retained_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far back each partition of the meter topic can be replayed, and how much that is."""
-    return topics.partition_extents(FolderTopic(METER_MESSAGES.path(data_dir)).replay(spark))
+    return topics.partition_extents(METER_MESSAGES.read(spark, data_dir))
 
 
 RETAINED_PARTITIONS_SQL = """
@@ -27,10 +26,9 @@ FROM meter_messages GROUP BY 1
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that either topic has lost, as gaps in the offsets of its partitions."""
-    meters, appliances = (
-        FolderTopic(dump.path(data_dir)).replay(spark) for dump in (METER_MESSAGES, APPLIANCE_MESSAGES)
+    return topics.missing_offsets(
+        METER_MESSAGES.read(spark, data_dir), APPLIANCE_MESSAGES.read(spark, data_dir)
     )
-    return topics.missing_offsets(meters, appliances)
 
 
 OFFSET_GAPS_SQL = """
@@ -50,7 +48,7 @@ QUALIFY missing_messages > 0
 def topic_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's traffic per hour, and how much of it is incomplete or sent twice."""
     return topics.hourly_health(
-        METER_MESSAGES.read(spark, data_dir), APPLIANCE_MESSAGES.read(spark, data_dir)
+        METER_MESSAGES.read_spread(spark, data_dir), APPLIANCE_MESSAGES.read_spread(spark, data_dir)
     )
 
 

@@ -20,7 +20,7 @@ from kilowatch.functions.times import (
     slot_of_day,
     utc_date,
 )
-from kilowatch.operators.usage import is_over_limit
+from kilowatch.operators.usage import is_over_limit, usage_measures, usage_windows, window_start
 from kilowatch.rules import DEFAULT_RULES, UsageRules
 
 # Means and interpolations have more digits than the meters, and are rounded to this many.
@@ -53,20 +53,24 @@ def rollup(readings: DataFrame, roster: DataFrame) -> DataFrame:
         .groupBy("household_id", "grain", "period_start")
         .agg(*totals)
     )
-    scopes = F.create_map(
-        *(F.lit("HOUSEHOLD"), "household_id"),
-        *(F.lit("DISTRICT"), "district"),
-        *(F.lit("FLEET"), F.lit(None)),
+    period = ["grain", "period_start"]
+    scopes = [[*period, "household_id"], [*period, "district"], period]
+    scope = (
+        F.when(F.grouping("household_id") == 0, "HOUSEHOLD")
+        .when(F.grouping("district") == 0, "DISTRICT")
+        .otherwise("FLEET")
     )
     return (
         periods.join(roster, "household_id", "left")
-        .select("*", F.explode(scopes).alias("scope", "scope_id"))
-        .groupBy("grain", "period_start", "scope", "scope_id")
+        .groupingSets(scopes, *period, "household_id", "district")
         .agg(
+            scope.alias("scope"),
+            F.coalesce("household_id", "district").alias("scope_id"),
             rounded_sum("energy_kwh").alias("total_energy_kwh"),
             F.sum("reading_count").alias("reading_count"),
             F.count("*").alias("households"),
         )
+        .drop("household_id", "district")
     )
 
 
@@ -111,14 +115,21 @@ def top_consumers(readings: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def peak_contributors(usage: DataFrame) -> DataFrame:
-    """Each day's window of highest fleet load, and what every household used in it."""
+def peak_contributors(readings: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataFrame:
+    """Each day's window of highest fleet load, and what every household used in it.
+
+    The peaks are found first, so the second pass shuffles only the readings that lie in one.
+    """
     fleet_kwh = F.col("fleet_kwh")
-    fleet = usage.groupBy("window_start").agg(rounded_sum("total_energy_kwh").alias("fleet_kwh"))
+    windows = usage_windows(readings, rules).groupBy("window_start")
+    fleet = windows.agg(rounded_sum("total_energy_kwh").alias("fleet_kwh"))
     peaks = fleet.groupBy(_usage_date()).agg(
         _start_of_greatest(fleet_kwh).alias("window_start"), F.max(fleet_kwh).alias("fleet_kwh")
     )
-    return usage.join(peaks, "window_start").select(
+    # One short row per date, however many households there are.
+    in_peaks = readings.select("*", window_start(rules)).join(F.broadcast(peaks), "window_start")
+    usage = in_peaks.groupBy("household_id", *peaks.columns).agg(*usage_measures(rules))
+    return usage.select(
         "usage_date",
         "household_id",
         F.col("window_start").alias("peak_start"),

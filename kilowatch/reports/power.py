@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.functions.numbers import is_finite, rounded, rounded_sum
 from kilowatch.functions.times import HOUR, SECOND, micros, period_number, seconds_between, shifted
-from kilowatch.operators.sequences import Aggregate, SlicedOrder, find_runs
+from kilowatch.operators.joins import broadcast_if_small
+from kilowatch.operators.sequences import Aggregate, find_runs
 from kilowatch.operators.usage import is_over_limit, window_end
 from kilowatch.rules import DEFAULT_RULES, UsageRules
 from kilowatch.schemas import WINDOW_KEY
+from kilowatch.workspace import materialize
 
 LONGEST_HOLD = timedelta(seconds=10)
 # An interval is covered well enough to compare if it has one sample per this much time.
@@ -66,22 +68,31 @@ def meter_against_logger(readings: DataFrame, samples: DataFrame) -> DataFrame:
     """Per household, what meter and logger counted between readings that the logger covers.
 
     Readings and samples go on one timeline, where each learns the time of the reading before it.
-    That names its interval without a range join.
+    That names its interval without a range join. The timeline is ordered hour by hour, and only
+    for the hours around logger runs.
     """
-    logged = samples.select("household_id").distinct()
-    metered = readings.join(logged, "household_id", "left_semi").select(
-        "household_id", F.col("event_time").alias("sampled_at"), "energy_kwh"
+    metered = readings.withColumnRenamed("event_time", "sampled_at")
+    entries = (
+        _usable(metered, "energy_kwh")
+        .unionByName(_usable(samples, "power_kw"), allowMissingColumns=True)
+        .withColumn("hour", period_number("sampled_at", HOUR))
+        .withColumn("is_sample", F.isnotnull("power_kw"))
     )
-    timeline = _one_per_instant(metered, "energy_kwh", F.max).unionByName(
-        _one_per_instant(samples, "power_kw", F.max), allowMissingColumns=True
+    hours = materialize(_hours_around_samples(entries))
+    timeline = (
+        entries.join(broadcast_if_small(hours, hours.count()), ["household_id", "hour"])
+        .groupBy("household_id", "sampled_at", "is_sample", "read_before")
+        .agg(*(F.max(measure).alias(measure) for measure in ("energy_kwh", "power_kw")))
     )
-    is_sample = F.isnotnull("power_kw")
-    read_at = F.when(~is_sample, F.col("sampled_at"))
-    by_time = SlicedOrder(
-        ["household_id"], ["sampled_at", is_sample], [period_number("sampled_at", HOUR)]
+    read_at = _read_at()
+    earlier_in_hour = (
+        Window.partitionBy("household_id", period_number("sampled_at", HOUR))
+        .orderBy("sampled_at", "is_sample")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    opened_at = F.coalesce(F.max(read_at).over(earlier_in_hour), "read_before")
     intervals = (
-        by_time.max_before(timeline, opened_at=read_at)
+        timeline.withColumn("opened_at", opened_at)
         .groupBy("household_id", "opened_at")
         .agg(
             seconds_between("opened_at", F.max(read_at)).alias("seconds"),
@@ -129,7 +140,35 @@ def excursions(
     )
 
 
+def _usable(rows: DataFrame, measure: str) -> DataFrame:
+    """The household, time and ``measure`` of the rows that have both and a finite measure."""
+    known = rows.dropna(subset=["household_id", "sampled_at"])
+    return known.where(is_finite(measure)).select("household_id", "sampled_at", measure)
+
+
 def _one_per_instant(samples: DataFrame, measure: str, choose: Aggregate) -> DataFrame:
     """One finite ``measure`` per household and time; overlapping logger runs give several."""
-    usable = samples.dropna(subset=["household_id", "sampled_at"]).where(is_finite(measure))
-    return usable.groupBy("household_id", "sampled_at").agg(choose(measure).alias(measure))
+    instants = _usable(samples, measure).groupBy("household_id", "sampled_at")
+    return instants.agg(choose(measure).alias(measure))
+
+
+def _read_at() -> Column:
+    return F.when(~F.col("is_sample"), F.col("sampled_at"))
+
+
+def _hours_around_samples(entries: DataFrame) -> DataFrame:
+    """The hours with samples and the nearest others, where their intervals may begin and end.
+
+    ``read_before`` is the time of the household's last reading in any earlier hour.
+    """
+    hours = entries.groupBy("household_id", "hour").agg(
+        F.max("is_sample").alias("is_logged"), F.max(_read_at()).alias("last_read_at")
+    )
+    by_hour = Window.partitionBy("household_id").orderBy("hour")
+    earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
+    is_near = F.greatest(*(F.lag("is_logged", back).over(by_hour) for back in (-1, 0, 1)))
+    return (
+        hours.withColumns({"is_near": is_near, "read_before": F.max("last_read_at").over(earlier)})
+        .where("is_near")
+        .select("household_id", "hour", "read_before")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.functions.payloads import payload_bytes, payload_text
@@ -17,6 +17,7 @@ from kilowatch.operators.messages import (
 )
 from kilowatch.operators.sequences import SlicedOrder
 from kilowatch.schemas import MESSAGE_KEY
+from kilowatch.workspace import materialize
 
 # A task sorts at most 2^16 messages of a partition, or 2^20 summaries of such blocks.
 _OFFSET_BLOCK_BITS = (16, 36)
@@ -47,13 +48,25 @@ def partition_extents(messages: DataFrame) -> DataFrame:
 
 
 def missing_offsets(meter_messages: DataFrame, appliance_messages: DataFrame) -> DataFrame:
-    """Each range of offsets that is absent between two messages of a partition."""
+    """Each range of offsets that is absent between two messages of a partition.
+
+    Blocks of offsets are sorted independently. Only the messages that lack a direct neighbour
+    within their block go on to be put in order across blocks.
+    """
     messages = _both_topics(meter_messages.drop("value"), appliance_messages.drop("value"))
-    blocks = [F.shiftright("msg_offset", bits) for bits in _OFFSET_BLOCK_BITS]
-    by_offset = SlicedOrder(["topic", "partition_id"], ["msg_offset"], blocks)
-    pairs = by_offset.max_before(messages, previous=F.struct("msg_offset", "arrived_at"))
-    lower, higher = F.col("previous.msg_offset"), F.col("msg_offset")
-    return pairs.where(higher > lower + 1).select(
+    log, offset = ["topic", "partition_id"], F.col("msg_offset")
+    blocks = [F.shiftright(offset, bits) for bits in _OFFSET_BLOCK_BITS]
+    in_block = Window.partitionBy(*log, blocks[0]).orderBy(offset)
+    neighbours = {
+        "follows": F.lag(offset).over(in_block).eqNullSafe(offset - 1),
+        "is_followed": F.lead(offset).over(in_block).eqNullSafe(offset + 1),
+    }
+    ends = messages.withColumns(neighbours).where(~(F.col("follows") & F.col("is_followed")))
+
+    by_offset = SlicedOrder(log, [offset], blocks)
+    pairs = by_offset.max_before(materialize(ends), previous=F.struct(offset, "arrived_at"))
+    lower, higher = F.col("previous.msg_offset"), offset
+    return pairs.where(~F.col("follows") & (higher > lower + 1)).select(
         "topic",
         "partition_id",
         (lower + 1).alias("first_missing"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.operators.messages import flatten
+from kilowatch.functions.binding import flatten
 
 # The header line of a logger file, and the names that its three measures get.
 HEADER = "datetime,power_kW,voltage,intensity"

@@ -12,9 +12,15 @@ from kilowatch.filesystem import Location
 from kilowatch.sinks.formats import PARQUET
 from kilowatch.sources.topics import FolderTopic
 
-# Compressed bytes of messages: the least worth a task of their own, and a usual row group.
+# Stored bytes: the least that are worth a task of their own, and the least that Spark gives one.
 SMALLEST_TASK_BYTES = 256 << 10
-ROW_GROUP_BYTES = 16 << 20
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
+
+def busy_cores(spark: SparkSession, stored_bytes: int) -> int:
+    """How many of the cores a table of that size has work for, if each row needs decoding."""
+    worthwhile = math.ceil(stored_bytes / SMALLEST_TASK_BYTES)
+    return max(1, min(spark.sparkContext.defaultParallelism, worthwhile))
 
 
 @dataclass(frozen=True)
@@ -30,9 +36,20 @@ class Table:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return PARQUET.read(spark, self.path(data_dir), self.schema)
 
+    def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Like ``read``, for costly work on each row: a small table is spread over the cores."""
+        rows, tasks = self.read(spark, data_dir), self._spread_tasks(spark, data_dir)
+        return rows.repartition(tasks, *rows.columns) if tasks else rows
+
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return PARQUET.stream(spark, self.path(data_dir), self.schema)
 
+    def _spread_tasks(self, spark: SparkSession, data_dir: str) -> int | None:
+        """The tasks that the table can keep busy, if its scan would leave half of them idle."""
+        size = Location(spark, self.path(data_dir)).size()
+        scanning, wanted = max(1, size / _SMALLEST_SPLIT_BYTES), busy_cores(spark, size)
+        return wanted if scanning <= wanted / 2 else None
+
 
 @dataclass(frozen=True)
 class TopicDump(Table):
@@ -41,15 +58,13 @@ class TopicDump(Table):
     schema: str = schemas.MESSAGE
 
     def topic(self, spark: SparkSession, data_dir: str) -> FolderTopic:
-        """The dump as a topic. One with fewer row groups than there are cores is spread out."""
-        path = self.path(data_dir)
-        size = Location(spark, path).size()
-        cores = spark.sparkContext.defaultParallelism
-        if SMALLEST_TASK_BYTES < size < cores * ROW_GROUP_BYTES // 2:
-            return FolderTopic(path, spread=min(cores, math.ceil(size / SMALLEST_TASK_BYTES)))
-        return FolderTopic(path)
+        """The dump as a topic, spread over the cores if it is small."""
+        return FolderTopic(self.path(data_dir), self._spread_tasks(spark, data_dir))
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return FolderTopic(self.path(data_dir)).replay(spark)
+
+    def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return self.topic(spark, data_dir).replay(spark)
 
 

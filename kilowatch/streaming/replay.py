@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 from kilowatch.filesystem import Location
 from kilowatch.session import ROCKSDB_STATE
 from kilowatch.sinks.formats import PARQUET
-from kilowatch.sources.tables import ROW_GROUP_BYTES, SMALLEST_TASK_BYTES
+from kilowatch.sources.tables import busy_cores
 from kilowatch.sources.topics import FolderTopic
 from kilowatch.streaming.launch import Launch, RunningJob
 from kilowatch.workspace import scratch_folder
 
-# Compressed bytes of messages per core up to which the state of a whole replay fits the heap.
+# Stored bytes of messages per state partition, and per core up to which all state fits the heap.
+_PARTITION_BYTES = 16 << 20
 _HEAP_STATE_BYTES = 32 << 20
 
+# A replay adds no jars of its own. Without a class loader per query, a restarted job reuses the
+# code that was generated and compiled for the run before.
+_SHARED_CLASS_LOADER = {"spark.sql.artifact.isolation.enabled": "false"}
+
 # On a local disk Hadoop keeps checksums itself, and a plain rename is atomic. Spark's defaults
 # would add a second checksum file and start several shell commands for every state file.
 _LOCAL_DISK_CHECKPOINTS = {
@@ -95,11 +100,9 @@ def replay_settings(spark: SparkSession, input_bytes: int, checkpoint: str) -> d
 
     Spark does not adapt the partitions of a stateful query, and each costs files in every batch.
     """
-    cores = spark.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(input_bytes / SMALLEST_TASK_BYTES))
-    partitions = max(1, busy_cores, math.ceil(input_bytes / ROW_GROUP_BYTES))
-    settings = {"spark.sql.shuffle.partitions": str(partitions)}
-    if input_bytes > cores * _HEAP_STATE_BYTES:
+    partitions = max(busy_cores(spark, input_bytes), math.ceil(input_bytes / _PARTITION_BYTES))
+    settings = {"spark.sql.shuffle.partitions": str(partitions), **_SHARED_CLASS_LOADER}
+    if input_bytes > spark.sparkContext.defaultParallelism * _HEAP_STATE_BYTES:
         settings |= ROCKSDB_STATE
     if Location(spark, checkpoint).is_on_local_disk():
         settings |= _LOCAL_DISK_CHECKPOINTS

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 import math
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
+from kilowatch.functions.payloads import plain_record
 from kilowatch.operators.messages import (
     decode_appliance_messages,
     decode_meter_messages,
@@ -83,6 +86,25 @@ def test_a_mistyped_field_nulls_only_itself(spark):
     assert tuples(decoded, *READING) == [("H1", TEN, None), ("H1", None, 0.5)]
 
 
+def test_cutting_a_plain_payload_gives_what_parsing_it_gives(spark):
+    dates = ["2025-02-10T", "2025-02-10 ", "2025-02-30T", "0000-01-01T", "9999-12-31T"]
+    clocks = ["10:00:00", "23:59:59.9999999", "10:00:60", "24:00:00", "10:00:00.", "10:00:00Z"]
+    names = ["H1", "", " h-1. ", "a:b}", "H\\u0031"]
+    numbers = ["0.1", "-0.0", "1.5e-7", "1.0E22", "01.5", ".5", "1.", "0.30000000000000004"]
+    plain = [
+        sent(f'"{date}{clock}"', f'"{name}"', number)
+        for date, clock, name, number in product(dates, clocks, names, numbers)
+    ]
+    cut = plain_record(F.col("value"), "household_id", "energy_kwh")
+    assert 0 < messages(spark, *plain).where(F.isnotnull(cut)).count() < len(plain)
+
+    def decoded(payloads: list[bytes]) -> list[tuple]:
+        return tuples(decode_meter_messages(messages(spark, *payloads)), "msg_offset", *READING)
+
+    # A leading space means nothing in JSON, but sends the payload to the parser.
+    assert decoded(plain) == decoded([b" " + payload for payload in plain])
+
+
 def test_a_large_or_deeply_nested_payload_does_not_stop_the_job(spark):
     large = sent(energy=f'1,"log":"{"x" * 500_000}"')
     nested = sent(energy=f'1,"log":{"[" * 50_000}')
