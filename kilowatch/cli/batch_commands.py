@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from kilowatch.cli import options
 from kilowatch.cli.options import add_command, option, rules_from, summary
 from kilowatch.maintenance.archive import archive_table, create_archive, merge_messages
-from kilowatch.maintenance.compaction import compact_outputs
+from kilowatch.maintenance.compaction import alert_table, compact_outputs, usage_table
 from kilowatch.maintenance.intake import PowerStore, quarantine_messages
 from kilowatch.maintenance.rebuild import rebuild_usage
 from kilowatch.maintenance.repair import repair_usage
@@ -18,18 +18,30 @@ from kilowatch.reports.topics import readable_messages
 from kilowatch.session import build_session
 from kilowatch.sinks.formats import PARQUET
 from kilowatch.sources.tables import METER_READINGS, POWER_FILES
+from kilowatch.streaming import current_tables
 from kilowatch.streaming.household import HouseholdOutput
 from kilowatch.streaming.publisher import publish_readings
 
+# Every keyed table that a job may keep under an output folder.
+_KEYED_TABLES = (
+    usage_table,
+    alert_table,
+    archive_table,
+    current_tables.current_usage_table,
+    current_tables.status_table,
+    current_tables.arrival_delay_table,
+)
+
 
 def add_to(commands) -> None:
     meters, data, output = options.meters, options.data, options.output
-    save = option("--save", help="write the result to this new Parquet folder, instead of showing it")
+    save = option("--save", help="write the result to this new Parquet folder, not the console")
     name = option("name", choices=named_queries(), metavar="NAME", help="see the command queries")
     add_command(commands, "publish", publish, data, meters)
     add_command(commands, "replay", replay, meters, save)
     add_command(commands, "rebuild", rebuild, meters, output, options.rules)
     add_command(commands, "compact", compact, output)
+    add_command(commands, "consolidate", consolidate, output)
     add_command(commands, "repair", repair, meters, output, save, options.rules)
     add_command(commands, "merge", merge, data, meters, output)
     add_command(commands, "quarantine", quarantine, meters, output)
@@ -40,7 +52,7 @@ def add_to(commands) -> None:
 
 def publish(given: Namespace) -> None:
     """Send the table meter_readings to the meter topic."""
-    publish_readings(METER_READINGS.read(build_session(), given.data), given.meters)
+    publish_readings(METER_READINGS.read_spread(build_session(), given.data), given.meters)
 
 
 def replay(given: Namespace) -> None:
@@ -58,6 +70,12 @@ def compact(given: Namespace) -> None:
     compact_outputs(build_session(), HouseholdOutput(given.output), tables=given.output)
 
 
+def consolidate(given: Namespace) -> None:
+    """Merge the batches of each keyed table under an output folder, to keep reading it fast."""
+    for table_under in _KEYED_TABLES:
+        table_under(given.output).consolidate(build_session())
+
+
 def repair(given: Namespace) -> None:
     """Compact a household job's output, and correct the tables with the readings it dropped."""
     compact(given)
@@ -79,7 +97,7 @@ def quarantine(given: Namespace) -> None:
 
 def load_power(given: Namespace) -> None:
     """Load the new uploads in the table power_files into typed samples."""
-    PowerStore(given.output).load(POWER_FILES.read(build_session(), given.data))
+    PowerStore(given.output).load(POWER_FILES.read_spread(build_session(), given.data))
 
 
 def run_query(given: Namespace) -> None:

@@ -42,5 +42,6 @@ def merge_messages(messages: DataFrame, archive: UpsertTable) -> None:
         changed = incoming.join(stored, list(READING_KEY), "left").where(
             ~F.col("energy_kwh").eqNullSafe(F.col("stored"))
         )
-        outcome = F.when(F.isnull("stored"), "INSERTED").otherwise("UPDATED")
-        archive.upsert(changed.select(*READING_KEY, "energy_kwh", outcome.alias("outcome")))
+        is_new = F.isnull("stored")
+        outcome = F.when(is_new, "INSERTED").otherwise("UPDATED")
+        archive.upsert(changed.withColumn("outcome", outcome), is_new=is_new)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch import schemas
+from kilowatch.filesystem import Location
 from kilowatch.functions.numbers import rounded_sum
 from kilowatch.functions.times import utc_date
 from kilowatch.schemas import WINDOW_KEY
+from kilowatch.sinks.batch_folder import BatchFolder, folder_numbers
 from kilowatch.sinks.formats import CSV
 from kilowatch.sinks.upsert_table import UpsertTable
 from kilowatch.streaming.household import HouseholdOutput
@@ -34,8 +36,8 @@ def compact_usage(spark: SparkSession, csv_folder: str, tables: str) -> None:
 
 def compact_outputs(spark: SparkSession, published: HouseholdOutput, tables: str) -> None:
     """Load what a household job has published since the last time, usage and alerts alike."""
-    alert_table(tables).insert_new(published.alerts.read(spark))
-    usage_table(tables).insert_new(published.usage.read(spark))
+    _load_new_batches(spark, published.alerts, alert_table(tables))
+    _load_new_batches(spark, published.usage, usage_table(tables))
 
 
 def daily_control_totals(usage: DataFrame) -> DataFrame:
@@ -47,3 +49,13 @@ def daily_control_totals(usage: DataFrame) -> DataFrame:
         rounded_sum("total_energy_kwh").alias("total_energy_kwh"),
         F.sum("reading_count").alias("reading_count"),
     )
+
+
+def _load_new_batches(spark: SparkSession, published: BatchFolder, table: UpsertTable) -> None:
+    """The last loaded id is noted afterwards. A crash before that only repeats the reading."""
+    marks = f"{table.path}/_loaded"
+    loaded = max(folder_numbers(spark, marks, "through"), default=-1)
+    new_ids = [batch_id for batch_id in published.batch_ids(spark) if batch_id > loaded]
+    if new_ids:
+        table.insert_new(published.read(spark, new_ids))
+        Location(spark, f"{marks}/through={new_ids[-1]}").make_folder()

@@ -94,8 +94,11 @@ class BatchFolder:
         """Like ``read``, with each row's id in a last column ``batch``."""
         wanted = self.batch_ids(spark) if batch_ids is None else batch_ids
         paths = [self.batch_path(batch_id) for batch_id in wanted]
-        options = {"basePath": self.path} if paths else {}
-        rows = self.file_format.read(spark, paths, self.schema, **options)
+        if paths:
+            rows = self.file_format.read(spark, paths, self.schema, basePath=self.path)
+        else:
+            # The limit tells Catalyst that there are no rows, so it drops the joins with them.
+            rows = self.file_format.read(spark, [], self.schema).limit(0)
         if "batch" not in rows.columns:
             return rows.withColumn("batch", F.lit(None).cast("long"))
         return rows.select(*rows.drop("batch").columns, F.col("batch").cast("long"))

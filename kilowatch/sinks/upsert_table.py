@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.functions.times import utc_date
+from kilowatch.operators.joins import broadcast_if_small
+from kilowatch.schemas import column_names
 from kilowatch.sinks.batch_folder import BatchFolder
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Batches of changed rows, of which the newest row per key is the current one.
+    """Batches of changed rows, of which the newest version per key is the current one.
 
     An upsert writes only what changed, so one late reading does not rewrite a day of data, and a
-    crash leaves the table as it was.
+    crash leaves the table as it was. ``consolidate`` keeps reads fast as the batches pile up.
 
     Attributes:
         key: Columns that identify a row. They are never null.
         dated_by: A timestamp column of the key. Files are laid out by its UTC date, which lets
-            ``lookup`` skip the dates that it is not asked about.
+            ``lookup`` and ``insert_new`` skip the dates that they are not asked about.
     """
 
     path: str
@@ -31,23 +33,30 @@ class UpsertTable:
 
     @property
     def changes(self) -> BatchFolder:
-        """The stored batches, whose rows also say whether they are a removal."""
-        schema = f"{self.schema}, is_removed BOOLEAN"
+        """The stored batches, whose rows also say if their key is known to be new, or removed."""
+        schema = f"{self.schema}, is_new BOOLEAN, is_removed BOOLEAN"
         if self.dated_by:
             return BatchFolder(self.path, f"{schema}, day DATE", partition_by=("day",))
         return BatchFolder(self.path, schema)
 
     def upsert(
-        self, rows: DataFrame, batch_id: int | None = None, remove: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        remove: DataFrame | None = None,
+        is_new: Column | bool = False,
     ) -> bool:
         """Store ``rows`` and drop the keys in ``remove``, all in one step.
 
         A key may occur once among the two. A ``batch_id`` that has been stored before is
-        skipped; the result says whether anything was written.
+        skipped; the result says whether anything was written. ``is_new`` promises that the table
+        has no current row with the key, which spares readers the search for one.
         """
-        changed = rows.withColumn("is_removed", F.lit(False))
+        flags = (F.lit(is_new).alias("is_new"), F.lit(False).alias("is_removed"))
+        changed = rows.select(*column_names(self.schema), *flags)
         if remove is not None:
-            removals = remove.select(*self.key, F.lit(True).alias("is_removed"))
+            flags = (F.lit(False).alias("is_new"), F.lit(True).alias("is_removed"))
+            removals = remove.select(*self.key, *flags)
             changed = changed.unionByName(removals, allowMissingColumns=True)
         if self.dated_by:
             changed = changed.withColumn("day", utc_date(self.dated_by))
@@ -57,34 +66,64 @@ class UpsertTable:
 
     def insert_new(self, rows: DataFrame) -> None:
         """Store those of ``rows`` whose key the table has never had. A removed key stays out."""
-        self.upsert(self.changes.without_stored(rows, self.key))
+        self.upsert(rows.join(self._versions_near(rows), list(self.key), "left_anti"), is_new=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows.
+        """The current rows."""
+        return self._present(self._newest_versions(spark, self.changes.batch_ids(spark)))
 
-        The first batch is usually the bulk of the table. It is only checked against the keys of
-        later batches and not aggregated with them.
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows that have one of the given keys. Reads ``keys`` twice."""
+        versions = self._versions_near(keys).join(keys, list(self.key), "left_semi")
+        values = versions.drop(*self.key, "batch").columns
+        newest = (F.max_by(name, "batch").alias(name) for name in values)
+        return self._present(versions.groupBy(*self.key).agg(*newest))
+
+    def consolidate(self, spark: SparkSession) -> None:
+        """Write the batches so far as one, from which readers start. Upserts may go on meanwhile.
+
+        The batches before it are no longer read. Nothing is deleted.
         """
         batch_ids = self.changes.batch_ids(spark)
-        first = self.changes.read(spark, batch_ids[:1]).where(~F.col("is_removed"))
-        first = first.drop("is_removed", "day")
-        if len(batch_ids) < 2:
-            return first
-        later = self.changes.read_numbered(spark, batch_ids[1:])
-        untouched = first.join(later, list(self.key), "left_anti")
-        return untouched.unionByName(self._newest(later)).select(first.columns)
+        if len(batch_ids) > 1:
+            self._consolidated.publish(self._newest_versions(spark, batch_ids), batch_ids[-1])
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that have one of the given keys."""
-        stored = self.changes.read_numbered(keys.sparkSession)
-        if self.dated_by:
-            days = keys.agg(F.collect_set(utc_date(self.dated_by))).scalar()
-            stored = stored.where(F.array_contains(days, F.col("day")))
-        return self._newest(stored.join(keys, list(self.key), "left_semi"))
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        values = changes.drop(*self.key, "batch", "day").columns
-        newest = changes.groupBy(*self.key).agg(
-            *(F.max_by(name, "batch").alias(name) for name in values)
+    @property
+    def _consolidated(self) -> BatchFolder:
+        return replace(self.changes, path=f"{self.path}/_consolidated")
+
+    def _base(self, spark: SparkSession, batch_ids: list[int]) -> tuple[DataFrame, list[int]]:
+        """The last consolidated batch, or else the first one, and the ids that come after it."""
+        consolidated = self._consolidated.batch_ids(spark)[-1:]
+        if consolidated:
+            later = [batch_id for batch_id in batch_ids if batch_id > consolidated[0]]
+            return self._consolidated.read_numbered(spark, consolidated), later
+        return self.changes.read_numbered(spark, batch_ids[:1]), batch_ids[1:]
+
+    def _newest_versions(self, spark: SparkSession, batch_ids: list[int]) -> DataFrame:
+        """The last version of each key. Unless many have been replaced, no row is shuffled."""
+        base, later_ids = self._base(spark, batch_ids)
+        if not later_ids:
+            return base.drop("batch")
+        later = self.changes.read_numbered(spark, later_ids)
+        replacing = later.where(~F.col("is_new"))
+        replaced = replacing.groupBy(*self.key).agg(F.max("batch").alias("last_batch"))
+        return (
+            base.unionByName(later)
+            .join(broadcast_if_small(replaced, replacing.count()), list(self.key), "left")
+            .where(F.isnull("last_batch") | (F.col("batch") >= F.col("last_batch")))
+            .select(base.drop("batch").columns)
         )
-        return newest.where(~F.col("is_removed")).drop("is_removed")
+
+    def _versions_near(self, keys: DataFrame) -> DataFrame:
+        """All stored versions on the dates of ``keys``."""
+        spark = keys.sparkSession
+        base, later_ids = self._base(spark, self.changes.batch_ids(spark))
+        versions = base.unionByName(self.changes.read_numbered(spark, later_ids))
+        if not self.dated_by:
+            return versions
+        days = keys.agg(F.collect_set(utc_date(self.dated_by))).scalar()
+        return versions.where(F.array_contains(days, F.col("day")))
+
+    def _present(self, versions: DataFrame) -> DataFrame:
+        return versions.where(~F.col("is_removed")).select(column_names(self.schema))

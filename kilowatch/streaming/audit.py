@@ -9,20 +9,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch import schemas
+from kilowatch.functions.times import constant_time
 from kilowatch.operators.messages import decode_meter_messages
 from kilowatch.operators.usage import is_closed, watermark_reached, window_start
 from kilowatch.rules import DEFAULT_RULES, UsageRules
+from kilowatch.schemas import TRACED_READING, column_names
 from kilowatch.sinks.batch_folder import BatchFolder
 from kilowatch.sources.topics import Topic
 from kilowatch.streaming.household import HouseholdOutput, start_household_job
 from kilowatch.streaming.inputs import meter_stream
 from kilowatch.streaming.launch import Launch, RunningJob, start_together
+from kilowatch.workspace import cached
 
-LATE_READING = f"{schemas.TRACED_READING}, window_start TIMESTAMP"
+LATE_READING = f"{TRACED_READING}, window_start TIMESTAMP"
 TALLY = "messages BIGINT, invalid_messages BIGINT, late_readings BIGINT, watermark TIMESTAMP"
 ACCOUNT = (
     f"{TALLY}, usage_rows BIGINT, written_readings BIGINT, pending_readings BIGINT, "
@@ -59,26 +61,20 @@ def start_audit_job(
     folders = AuditOutput(output)
 
     def deliver(messages: DataFrame, batch_id: int) -> None:
-        watermark = folders.tallies.read_previous(spark, batch_id).select("watermark").scalar()
-        judged = messages.withColumn("is_late", F.col("is_valid") & is_closed(watermark, rules))
-        folders.late_readings.publish(judged.where("is_late").drop("is_valid", "is_late"), batch_id)
-        tally = judged.agg(
-            F.count("*").alias("messages"),
-            F.count_if(~F.col("is_valid")).alias("invalid_messages"),
-            F.count_if("is_late").alias("late_readings"),
-            watermark_reached(rules).alias("watermark"),
-        )
-        folders.tallies.publish(
-            tally.withColumn("watermark", F.greatest("watermark", watermark)), batch_id
-        )
-
-    decoded = (
-        decode_meter_messages(meter_stream(spark, topic, launch))
-        .withColumn("event_time", F.when(F.col("is_valid"), F.col("event_time")))
-        .select("*", window_start(rules))
-        .drop("value")
-    )
-    return launch.to_batches(decoded, deliver, [folders.late_readings, folders.tallies])
+        watermark = constant_time(folders.tallies.read_previous(spark, batch_id), "watermark")
+        with cached(_late_and_rest(messages, watermark, rules)) as groups:
+            late = groups.where(F.isnotnull("late")).select("late.*")
+            tally = groups.agg(
+                F.coalesce(F.sum("messages"), F.lit(0)).alias("messages"),
+                F.coalesce(F.sum("invalid"), F.lit(0)).alias("invalid_messages"),
+                F.count("late").alias("late_readings"),
+                F.greatest(watermark_reached(rules), watermark).alias("watermark"),
+            )
+            folders.late_readings.publish(late, batch_id)
+            folders.tallies.publish(tally, batch_id)
+
+    decoded = decode_meter_messages(meter_stream(spark, topic, launch)).drop("value")
+    return launch.to_lazy_batches(decoded, deliver, [folders.late_readings, folders.tallies])
 
 
 def run_with_account(
@@ -106,6 +102,21 @@ def read_accounts(spark: SparkSession, output: str) -> DataFrame:
     return accounts.select((F.col("batch") + 1).cast("int").alias("run"), *figures)
 
 
+def _late_and_rest(messages: DataFrame, watermark: Column, rules: UsageRules) -> DataFrame:
+    """A batch reduced in one pass: a row for each ``late`` reading, and one for all the rest."""
+    is_valid = F.col("is_valid")
+    late = F.when(is_valid & is_closed(watermark, rules), F.struct(*column_names(LATE_READING)))
+    return (
+        messages.select("*", window_start(rules))
+        .groupBy(late.alias("late"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(~is_valid).alias("invalid"),
+            F.max(F.when(is_valid, F.col("event_time"))).alias("event_time"),
+        )
+    )
+
+
 def _next_account(spark: SparkSession, output: str) -> DataFrame:
     tallies, usage = AuditOutput(output).tallies, HouseholdOutput(output).usage
     last = AuditOutput(output).accounts.read_latest(spark)

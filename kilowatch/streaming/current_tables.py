@@ -57,14 +57,16 @@ def start_current_usage_job(
             F.lit(1).alias("reading_count"),
             number.alias("first_delivery"),
             number.alias("last_delivery"),
+            F.lit(True).alias("is_new"),
         )
         with cached(_added_up(parts)) as added:
-            table.upsert(_added_up(added.unionByName(table.lookup(added))), batch_id)
+            stored = table.lookup(added).withColumn("is_new", F.lit(False))
+            table.upsert(_added_up(added.unionByName(stored)), batch_id, is_new=F.col("is_new"))
 
     readings = reading_stream(spark, topic, launch).select(
         "household_id", window_start(rules), "energy_kwh", "arrived_at"
     )
-    return launch.to_batches(readings, deliver, [table.changes])
+    return launch.to_lazy_batches(readings, deliver, [table.changes])
 
 
 def read_current_usage(
@@ -114,7 +116,7 @@ def read_status(spark: SparkSession, output: str, silence: timedelta = SILENCE)
     A meter falls silent by sending nothing, so the flag is worked out on reading, not stored.
     """
     status = status_table(output).read(spark)
-    newest_arrival = status_table(output).changes.read(spark).agg(F.max("last_arrived_at")).scalar()
+    newest_arrival = status.agg(F.max("last_arrived_at")).scalar()
     return status.withColumn("is_silent", shifted("last_arrived_at", silence) < newest_arrival)
 
 
@@ -154,4 +156,5 @@ def _added_up(parts: DataFrame) -> DataFrame:
         F.sum("reading_count").alias("reading_count"),
         F.min("first_delivery").alias("first_delivery"),
         F.max("last_delivery").alias("last_delivery"),
+        F.every("is_new").alias("is_new"),
     )

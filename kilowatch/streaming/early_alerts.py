@@ -1,7 +1,7 @@
 """Alerts raised by the reading that takes a window over the limit, before the window closes.
 
 Finding that reading needs a window's readings in arrival order. A stateful function would get them
-all in one task, so the running totals live in a table and each batch is ordered in slices.
+all in one task, so the running totals live in a table and a large window is ordered in slices.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from kilowatch.filesystem import Location, RecentFolders
 from kilowatch.functions.numbers import rounded
-from kilowatch.functions.times import MINUTE, period_number
+from kilowatch.functions.times import SECOND, constant_time, period_number
+from kilowatch.operators.joins import KeyLookup
 from kilowatch.operators.sequences import SlicedOrder
 from kilowatch.operators.usage import is_closed, is_over_limit, watermark_reached, window_start
 from kilowatch.rules import DEFAULT_RULES, UsageRules
@@ -26,7 +27,12 @@ from kilowatch.workspace import cached
 
 _KEY = "household_id STRING, window_start TIMESTAMP"
 EARLY_ALERT = f"{_KEY}, raised_at TIMESTAMP, energy_so_far_kwh DOUBLE, readings_so_far BIGINT"
-OPEN_WINDOW = f"{_KEY}, earlier_kwh DOUBLE, earlier_readings BIGINT, has_alerted BOOLEAN"
+OPEN_WINDOW = (
+    f"{_KEY}, event_time TIMESTAMP, earlier_kwh DOUBLE, earlier_readings BIGINT, "
+    "has_alerted BOOLEAN"
+)
+
+MAX_SORTED_READINGS = 1_000_000
 
 # A repeated batch starts from the totals before it, so the last two sets must stay.
 _TOTALS_KEPT = 2
@@ -46,39 +52,44 @@ class EarlyAlertOutput:
 
     @property
     def open_windows(self) -> BatchFolder:
-        """The running totals after each batch, of the windows that can still get readings."""
-        return BatchFolder(f"{self.path}/open_windows", OPEN_WINDOW)
+        """The running totals after each batch, of the windows that can still get readings.
 
-    @property
-    def watermarks(self) -> BatchFolder:
-        return BatchFolder(f"{self.path}/watermarks", "watermark TIMESTAMP")
+        Each has its newest ``event_time``. The newest of all lies in an open window, so these
+        rows also give the watermark.
+        """
+        return BatchFolder(f"{self.path}/open_windows", OPEN_WINDOW)
 
 
 def start_early_alert_job(
-    spark: SparkSession, topic: Topic, output: str, launch: Launch, rules: UsageRules = DEFAULT_RULES
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    launch: Launch,
+    rules: UsageRules = DEFAULT_RULES,
+    max_sorted: int = MAX_SORTED_READINGS,
 ) -> RunningJob:
-    """Write one alert per window, in the batch that raises it. Nothing later withdraws it."""
+    """Write one alert per window, in the batch that raises it. Nothing later withdraws it.
+
+    If a batch brings one window more than ``max_sorted`` readings, it is ordered second by second.
+    """
     folders = EarlyAlertOutput(output)
     recent_totals = RecentFolders(_TOTALS_KEPT)
 
     def deliver(readings: DataFrame, batch_id: int) -> None:
-        before = folders.watermarks.read_previous(spark, batch_id)
-        reached = readings.agg(watermark_reached(rules).alias("watermark")).union(before)
-        folders.watermarks.publish(reached.agg(F.max("watermark").alias("watermark")), batch_id)
-        after = folders.watermarks.read(spark, [batch_id])
-
-        accepted = readings.where(~is_closed(before.scalar(), rules))
         carried = folders.open_windows.read_previous(spark, batch_id)
-        with cached(_window_progress(accepted, carried)) as progress:
-            folders.alerts.publish(_first_crossings(accepted, progress, rules), batch_id)
-            still_open = progress.where(~is_closed(after.scalar(), rules))
-            totals = _totals_after(still_open, folders.alerts.read(spark, [batch_id]))
+        with (
+            cached(_still_open(readings, carried, rules)) as accepted,
+            cached(_window_progress(accepted, carried)) as progress,
+        ):
+            crossings = _first_crossings(accepted, progress, rules, max_sorted)
+            folders.alerts.publish(crossings, batch_id)
+            raised = folders.alerts.read(spark, [batch_id])
+            totals = _totals_after(_still_open(progress, progress, rules), raised)
             if folders.open_windows.publish(totals, batch_id):
                 recent_totals.add(Location(spark, folders.open_windows.batch_path(batch_id)))
 
     readings = reading_stream(spark, topic, launch).select("*", window_start(rules)).drop("value")
-    outputs = [folders.alerts, folders.open_windows, folders.watermarks]
-    return launch.to_batches(readings, deliver, outputs)
+    return launch.to_lazy_batches(readings, deliver, [folders.alerts, folders.open_windows])
 
 
 def read_early_alerts(spark: SparkSession, output: str) -> DataFrame:
@@ -86,12 +97,18 @@ def read_early_alerts(spark: SparkSession, output: str) -> DataFrame:
     return EarlyAlertOutput(output).alerts.read(spark)
 
 
+def _still_open(rows: DataFrame, seen: DataFrame, rules: UsageRules) -> DataFrame:
+    """The rows whose window the event times in ``seen`` have not closed."""
+    return rows.where(~is_closed(constant_time(seen, watermark_reached(rules)), rules))
+
+
 def _window_progress(readings: DataFrame, carried: DataFrame) -> DataFrame:
     """Per window, the totals of earlier batches beside those of this one."""
-    entries = readings.select(*WINDOW_KEY, "energy_kwh").unionByName(
+    entries = readings.select(*WINDOW_KEY, "event_time", "energy_kwh").unionByName(
         carried, allowMissingColumns=True
     )
     return entries.groupBy(*WINDOW_KEY).agg(
+        F.max("event_time").alias("event_time"),
         F.coalesce(F.max("earlier_kwh"), F.lit(0.0)).alias("earlier_kwh"),
         F.coalesce(F.max("earlier_readings"), F.lit(0)).alias("earlier_readings"),
         F.coalesce(F.max("has_alerted"), F.lit(False)).alias("has_alerted"),
@@ -101,16 +118,19 @@ def _window_progress(readings: DataFrame, carried: DataFrame) -> DataFrame:
     )
 
 
-def _first_crossings(readings: DataFrame, progress: DataFrame, rules: UsageRules) -> DataFrame:
+def _first_crossings(
+    readings: DataFrame, progress: DataFrame, rules: UsageRules, max_sorted: int
+) -> DataFrame:
     """The new alerts. Only windows that could reach the limit have their readings ordered."""
     highest_possible = F.col("earlier_kwh") + F.col("new_positive_kwh") + _SUMMING_SLACK_KWH
     could_alert = is_over_limit(rules, rounded(highest_possible, rules.decimals))
     suspects = progress.where(could_alert & ~F.col("has_alerted")).select(
-        *WINDOW_KEY, "earlier_kwh", "earlier_readings"
+        *WINDOW_KEY, "earlier_kwh", "earlier_readings", "new_readings"
     )
-    by_arrival = SlicedOrder(WINDOW_KEY, ARRIVAL_ORDER, [period_number("arrived_at", MINUTE)])
-    ordered = by_arrival.sum_before(
-        readings.join(suspects, list(WINDOW_KEY)),
+    windows, largest = suspects.agg(F.count("*"), F.max("new_readings")).first()
+    slices = [period_number("arrived_at", SECOND)] if (largest or 0) > max_sorted else []
+    ordered = SlicedOrder(WINDOW_KEY, ARRIVAL_ORDER, slices).sum_before(
+        KeyLookup(suspects, WINDOW_KEY, "new_readings", size=windows).attach(readings),
         kwh_before=F.col("energy_kwh"),
         readings_before=F.lit(1),
     )
@@ -135,6 +155,7 @@ def _first_crossings(readings: DataFrame, progress: DataFrame, rules: UsageRules
 def _totals_after(progress: DataFrame, raised: DataFrame) -> DataFrame:
     return progress.join(raised, list(WINDOW_KEY), "left").select(
         *WINDOW_KEY,
+        "event_time",
         (F.col("earlier_kwh") + F.col("new_kwh")).alias("earlier_kwh"),
         (F.col("earlier_readings") + F.col("new_readings")).alias("earlier_readings"),
         (F.col("has_alerted") | F.isnotnull("raised_at")).alias("has_alerted"),

@@ -141,8 +141,21 @@ class Launch:
                 if batch.count():
                     deliver(batch, batch_id)
 
+        return self.to_lazy_batches(rows, compute_and_deliver, outputs, mode)
+
+    def to_lazy_batches(
+        self,
+        rows: DataFrame,
+        deliver: Callable[[DataFrame, int], object],
+        outputs: Sequence[BatchFolder] = (),
+        mode: str = "append",
+    ) -> RunningJob:
+        """Like ``to_batches``, but a batch is neither stored nor checked for rows first.
+
+        This is for queries without state whose ``deliver`` reads the batch once.
+        """
         self._refuse_foreign_batches(rows.sparkSession, outputs)
-        writer = rows.writeStream.outputMode(mode).foreachBatch(compute_and_deliver)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(deliver)
         return self._start(rows.sparkSession, writer)
 
     def _refuse_foreign_batches(self, spark: SparkSession, outputs: Sequence[BatchFolder]) -> None:

@@ -17,4 +17,4 @@ def publish_readings(readings: DataFrame, topic: Topic) -> None:
 
 def start_publisher(readings: DataFrame, topic: Topic, launch: Launch) -> RunningJob:
     """Send a stream of readings. Like a meter that retries, a crash may send a batch twice."""
-    return launch.to_batches(readings, lambda batch, _: publish_readings(batch, topic))
+    return launch.to_lazy_batches(readings, lambda batch, _: publish_readings(batch, topic))

@@ -67,6 +67,7 @@ def test_streaming_a_dump_and_repairing_its_output(spark, rig, tiny_dir):
     meters = ["--meters", METER_MESSAGES.path(tiny_dir)]
     run_once(rig, "household", *meters)
     main(["repair", *meters, "--output", rig.output])
+    main(["consolidate", "--output", rig.output])
     assert_matches_sql(usage_table(rig.output).read(spark), CLOSED_USAGE_SQL, tiny_dir)
 
 

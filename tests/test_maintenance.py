@@ -75,6 +75,17 @@ def test_compaction_leaves_one_file_per_date_and_doubles_nothing(spark, tmp_path
     assert days == ["day=2025-02-10", "day=2025-02-11"]
 
 
+def test_compaction_reads_only_the_batches_published_since_the_last_time(spark, tmp_path):
+    published = HouseholdOutput(str(tmp_path))
+    for household in ("H1", "H2"):
+        published.usage.append(usage_windows(readings(spark, (household, at("10:00"), 1.0))))
+        compact_outputs(spark, published, str(tmp_path))
+        for file in Path(published.usage.path).glob("*/*.csv"):
+            # Deliberately corrupted, so that reading it again would fail the test.
+            file.write_text("not a usage file")
+    assert tuples(usage_table(str(tmp_path)).read(spark), *TOTAL) == [("H1", 1), ("H2", 1)]
+
+
 def test_a_repair_raises_updates_and_withdraws_alerts_once(spark, rig):
     on_time = {"raised": 1.5, "withdrawn": 3, "updated": 3, "untouched": 4}
     late = {"raised": 1, "withdrawn": -1, "updated": 2, "unpublished": 0.5}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from pathlib import Path
+from random import Random
 from unittest import mock
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kilowatch import schemas, workspace
+from kilowatch.operators import joins
 from kilowatch.sinks.batch_folder import BatchFolder
 from kilowatch.sinks.formats import CSV, HEADERLESS_CSV, csv_format
 from kilowatch.sinks.upsert_table import UpsertTable
@@ -20,6 +22,7 @@ from tests.awkward_tables import ODD_IDS
 from tests.rows import at, frame, readings, tuples
 
 NAMED = "name STRING, number BIGINT"
+READING_KEY = ("household_id", "event_time")
 hard_text = st.text(st.sampled_from(' \t,"\\\n\r#\x00\ufeffNé'), max_size=5) | st.text() | st.none()
 
 
@@ -78,7 +81,7 @@ def test_a_failed_write_is_invisible_even_to_a_plain_reader(spark, tmp_path):
 
 @pytest.mark.parametrize("dated_by", [None, "event_time"])
 def test_upserts_insert_update_and_remove(spark, tmp_path, dated_by):
-    table = UpsertTable(str(tmp_path), schemas.READING, ("household_id", "event_time"), dated_by)
+    table = UpsertTable(str(tmp_path), schemas.READING, READING_KEY, dated_by)
     a, b, c, d = (("H1", at("10:00", day)) for day in range(4))
     table.upsert(readings(spark, (*a, 1.0), (*b, 1.0), (*c, 1.0)))
     table.upsert(readings(spark, (*b, 2.0), (*d, 2.0)), remove=readings(spark, (*c, None)))
@@ -90,8 +93,44 @@ def test_upserts_insert_update_and_remove(spark, tmp_path, dated_by):
     assert tuples(table.lookup(readings(spark, (*b, 0.0), (*c, 0.0)))) == [(*b, 2.0)]
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_any_history_of_changes_reads_as_its_last_state(spark, tmp_path, max_broadcast):
+    table = UpsertTable(str(tmp_path), schemas.READING, READING_KEY, "event_time")
+    keys = [(household, at("10:00", day)) for household in "abcd" for day in range(3)]
+    random, state = Random(11), {}
+    for step in range(6):
+        *written, removed = random.sample(keys, 5)
+        rows = [(*key, float(step), int(key not in state)) for key in written]
+        table.upsert(
+            frame(spark, f"{schemas.READING}, absent INT", rows),
+            remove=readings(spark, (*removed, None)),
+            is_new=F.col("absent") == 1,
+        )
+        state |= dict.fromkeys(written, step)
+        state.pop(removed, None)
+        if step in (1, 3):
+            table.consolidate(spark)
+
+    expected = sorted((*key, energy) for key, energy in state.items())
+    with mock.patch.object(joins, "MAX_BROADCAST_KEYS", max_broadcast):
+        assert tuples(table.read(spark)) == expected
+    assert tuples(table.lookup(readings(spark, *((*key, None) for key in keys)))) == expected
+
+
+def test_consolidated_batches_are_no_longer_read(spark, tmp_path):
+    table = UpsertTable(str(tmp_path), NAMED, ("name",))
+    table.upsert(frame(spark, NAMED, [("kept", 1), ("removed", 1)]))
+    table.upsert(frame(spark, NAMED, [("kept", 2)]), remove=frame(spark, NAMED, [("removed", 0)]))
+    table.consolidate(spark)
+    for file in tmp_path.glob("batch=*/*.parquet"):
+        # Deliberately corrupted, so that reading it would fail the test.
+        file.write_bytes(b"not a Parquet file")
+    table.insert_new(frame(spark, NAMED, [("kept", 3), ("removed", 3), ("new", 3)]))
+    assert tuples(table.read(spark)) == [("kept", 2), ("new", 3)]
+
+
 def test_a_lookup_does_not_open_the_files_of_other_dates(spark, tmp_path):
-    table = UpsertTable(str(tmp_path), schemas.READING, ("household_id", "event_time"), "event_time")
+    table = UpsertTable(str(tmp_path), schemas.READING, READING_KEY, "event_time")
     wanted = ("H1", at("10:00"), 1.0)
     table.upsert(readings(spark, wanted, ("H1", at("10:00", 1), 2.0)))
     [other_day] = tmp_path.glob("*/day=2025-02-11/*.parquet")
