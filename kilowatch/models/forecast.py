@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.functions.numbers import is_finite
-from kilowatch.functions.times import HOUR, is_weekend, slot_of_day
+from kilowatch.functions.times import DAY, HOUR, HOURS_PER_DAY, is_weekend, slot_of_day
 from kilowatch.functions.vectors import sorted_median
 from kilowatch.workspace import materialize
 
@@ -96,3 +96,13 @@ def backtest_forecast(hourly: DataFrame, train_until: datetime, test_until: date
         "baseline_kwh",
         F.when(is_finite(forecast), forecast).otherwise(0.0).alias("predicted_kwh"),
     )
+
+
+def forecast_day(hourly: DataFrame, midnight: datetime) -> DataFrame:
+    """The 24 hours from ``midnight`` for every household that has readings before it."""
+    known = hourly.where(F.col("window_start") < midnight)
+    hours = F.array(*(F.lit(midnight + hour * HOUR) for hour in range(HOURS_PER_DAY)))
+    coming = known.select("household_id").distinct().withColumn("window_start", F.explode(hours))
+    timeline = known.unionByName(coming, allowMissingColumns=True)
+    predicted = backtest_forecast(timeline, midnight, midnight + DAY)
+    return predicted.select("household_id", "hour_start", "predicted_kwh")

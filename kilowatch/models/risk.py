@@ -127,3 +127,14 @@ def backtest_risk(
     model = fit_risk(features.where(F.col("window_start") <= train_until - rules.window))
     held_out = features.where(F.col("window_start") >= train_until)
     return held_out.withColumn("risk", model.risk()).drop(*FEATURES)
+
+
+def coming_risk(
+    readings: DataFrame, start: datetime, rules: UsageRules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``risk`` of the window from ``start``, for the households that reported just before."""
+    known = readings.where(F.col("event_time") < start)
+    reporting = known.where(F.col("event_time") >= start - rules.window)
+    coming = reporting.select("household_id", F.lit(start).alias("event_time"))
+    timeline = known.unionByName(coming, allowMissingColumns=True)
+    return backtest_risk(timeline, start, start + rules.window, rules).drop("alerted")

@@ -19,6 +19,8 @@ from kilowatch.workspace import materialize, scratch_folder
 # By default, predictions are tested on the week from this day, which training never sees.
 HELD_OUT_FROM = datetime(2025, 2, 3, tzinfo=UTC)
 HELD_OUT_LENGTH = 7 * DAY
+# Predictions that are not tested are by default for the time right after that week.
+PREDICT_FROM = HELD_OUT_FROM + HELD_OUT_LENGTH
 
 
 def baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +89,13 @@ def usage_forecast_day_ahead(
     return forecast.backtest_forecast(hourly, held_out_from, held_out_from + HELD_OUT_LENGTH)
 
 
+def usage_forecast_coming_day(
+    spark: SparkSession, data_dir: str, midnight: datetime = PREDICT_FROM
+) -> DataFrame:
+    """Forecast the 24 hours of a day that has no readings yet, for every known household."""
+    return forecast.forecast_day(hourly_usage(usable_readings(spark, data_dir)), midnight)
+
+
 def alert_risk_next_window(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
@@ -95,6 +104,13 @@ def alert_risk_next_window(
     return risk.backtest_risk(readings, held_out_from, held_out_from + HELD_OUT_LENGTH)
 
 
+def alert_risk_coming_window(
+    spark: SparkSession, data_dir: str, start: datetime = PREDICT_FROM
+) -> DataFrame:
+    """Each reporting household's chance of an alert in a quarter hour that has not begun yet."""
+    return risk.coming_risk(usable_readings(spark, data_dir), start)
+
+
 def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every household day for signs of faults or tampering that raise no alert."""
     return unusual_days.score_days(usable_windows(spark, data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from datetime import timedelta
 from random import Random
 
@@ -127,6 +128,23 @@ def test_risk_does_not_see_its_own_window(spark, tiny_dir):
     assert before[unaffected:] != after[unaffected:]
 
 
+def test_a_forecast_made_before_its_day_is_the_one_that_is_backtested(spark, sample_dir):
+    columns, midnight = ("household_id", "hour_start", "predicted_kwh"), learning.HELD_OUT_FROM
+    ahead = tuples(learning.usage_forecast_coming_day(spark, sample_dir, midnight), *columns)
+    backtest = learning.usage_forecast_day_ahead(spark, sample_dir)
+    tested = tuples(backtest.where(F.col("hour_start") < midnight + timedelta(days=1)), *columns)
+    assert tested and set(tested) <= set(ahead)
+    assert set(Counter(household for household, _, _ in ahead).values()) == {24}
+
+
+def test_a_risk_given_before_its_window_is_the_one_that_is_backtested(spark, sample_dir):
+    columns, start = ("household_id", "risk"), learning.HELD_OUT_FROM
+    ahead = dict(tuples(learning.alert_risk_coming_window(spark, sample_dir, start), *columns))
+    backtest = learning.alert_risk_next_window(spark, sample_dir)
+    tested = dict(tuples(backtest.where(F.col("window_start") == start), *columns))
+    assert tested and {name: ahead[name] for name in tested} == pytest.approx(tested, rel=1e-3)
+
+
 def test_planted_faults_get_the_highest_scores_without_alerting(spark):
     random = Random(9)
     faults = {
