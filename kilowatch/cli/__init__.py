@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from kilowatch.cli import batch_commands, stream_commands
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="kilowatch", description="Usage, alerts and analytics for household electricity meters."
-    )
+    about = "Usage, alerts and analytics for household electricity meters."
+    parser = argparse.ArgumentParser(prog="kilowatch", description=about)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     stream_commands.add_to(commands)
     batch_commands.add_to(commands)
@@ -21,4 +21,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Master and Spark settings come from ``spark-submit``."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("kilowatch").setLevel(logging.INFO)
     arguments.run(arguments)

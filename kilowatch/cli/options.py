@@ -10,6 +10,7 @@ from datetime import timedelta
 from functools import partial
 
 from kilowatch.rules import DEFAULT_RULES, UsageRules
+from kilowatch.session import SHUFFLE_PARTITIONS
 from kilowatch.sources.topics import APPLIANCE_TOPIC, METER_TOPIC, topic_at
 from kilowatch.streaming.launch import Launch
 
@@ -48,7 +49,7 @@ def duration(text: str) -> timedelta:
 
 
 def _topic(flag: str, default_name: str) -> Options:
-    about = f"a folder, or kafka://HOST:PORT[/NAME] with NAME {default_name} by default"
+    about = f"a folder, or kafka://HOST:PORT[/NAME][?OPTION=VALUE] (NAME: {default_name})"
     read = partial(topic_at, default_name=default_name)
     return option(flag, required=True, type=read, metavar="TOPIC", help=about)
 
@@ -78,13 +79,16 @@ def launch(parser: ArgumentParser) -> None:
     add("--until-caught-up", action="store_true", help="process what is there, then stop")
     add("--interval", type=duration, help="time between batches")
     add("--batch-limit", type=int, help="most messages (broker) or files (folder) in a batch")
+    add("--state-partitions", type=int, help="tasks that hold the state; fixed at the first start")
 
 
 def launch_from(arguments: Namespace) -> Launch:
+    partitions = arguments.state_partitions
     return Launch(
         arguments.checkpoint,
         from_latest=not arguments.from_earliest,
         until_caught_up=arguments.until_caught_up,
         interval=arguments.interval,
         batch_limit=arguments.batch_limit,
+        settings={SHUFFLE_PARTITIONS: str(partitions)} if partitions else {},
     )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import signal
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +32,9 @@ from kilowatch.streaming import (
     publisher,
 )
 from kilowatch.streaming.launch import RunningJob
+from kilowatch.streaming.progress import logged_progress
+
+Starter = Callable[[SparkSession, Namespace], RunningJob]
 
 # The jobs that need no more than one topic, an output folder and perhaps the rules.
 _PLAIN_JOBS = {
@@ -50,31 +56,29 @@ _PLAIN_JOBS = {
 
 
 def add_to(commands) -> None:
-    job = (options.output, options.launch)
+    def add_job(name: str, start: Starter, *own: options.Options, about: str = "") -> None:
+        run = partial(run_job, start)
+        add_command(commands, name, run, *own, options.launch, about=about or summary(start))
+
     for name, (start, *own) in _PLAIN_JOBS.items():
-        add_command(commands, name, partial(run_plain_job, start), *own, *job, about=summary(start))
+        add_job(name, partial(start_plain_job, start), *own, options.output, about=summary(start))
 
-    meter_job = (options.meters, options.rules, *job)
+    meter_job = (options.meters, options.rules, options.output)
     cooldown = option("--cooldown", type=options.duration, default=notifications.COOLDOWN)
-    add_command(commands, "watch", watch, options.meters, options.rules, options.launch)
-    add_command(commands, "accounted", run_accounted, *meter_job)
-    add_command(commands, "own-limits", run_own_limits, options.data, *meter_job)
-    add_command(commands, "alert-context", run_alert_context, options.appliances, *meter_job)
-    add_command(commands, "notify", notify, cooldown, *job)
-    add_command(commands, "generate", generate, options.meters, _load_options, options.launch)
-    add_command(commands, "live", run_live, options.appliances, _load_options, *meter_job)
-
-
-def run_plain_job(start: Callable[..., RunningJob], given: Namespace) -> None:
-    topic = given.meters if "meters" in given else given.appliances
-    rules = {"rules": rules_from(given)} if "window" in given else {}
-    start(build_session(), topic, given.output, launch_from(given), **rules).wait()
+    add_job("watch", start_watch, options.meters, options.rules)
+    add_job("own-limits", start_own_limits, options.data, *meter_job)
+    add_job("alert-context", start_alert_context, options.appliances, *meter_job)
+    add_job("notify", start_notifier, cooldown, options.output)
+    add_job("generate", start_generator, options.meters, _load_options)
+    add_job("live", start_live, options.appliances, _load_options, *meter_job)
+    add_command(commands, "accounted", run_accounted, *meter_job, options.launch)
 
 
-def watch(given: Namespace) -> None:
-    """Print alerts on the console, and write nothing."""
+def run_job(start: Starter, given: Namespace) -> None:
+    """Start a job and log its batches until it ends, fails or is told to stop."""
     spark = build_session()
-    household.start_alert_watch(spark, given.meters, launch_from(given), rules_from(given)).wait()
+    with logged_progress(spark), _stop_request() as stop:
+        start(spark, given).wait(stop.is_set)
 
 
 def run_accounted(given: Namespace) -> None:
@@ -84,10 +88,22 @@ def run_accounted(given: Namespace) -> None:
     audit.read_accounts(spark, given.output).orderBy("run", ascending=False).show(truncate=False)
 
 
-def run_own_limits(given: Namespace) -> None:
+def start_plain_job(
+    start: Callable[..., RunningJob], spark: SparkSession, given: Namespace
+) -> RunningJob:
+    topic = given.meters if "meters" in given else given.appliances
+    rules = {"rules": rules_from(given)} if "window" in given else {}
+    return start(spark, topic, given.output, launch_from(given), **rules)
+
+
+def start_watch(spark: SparkSession, given: Namespace) -> RunningJob:
+    """Print alerts on the console, and write nothing."""
+    return household.start_alert_watch(spark, given.meters, launch_from(given), rules_from(given))
+
+
+def start_own_limits(spark: SparkSession, given: Namespace) -> RunningJob:
     """Alert against each household's own limit, from the tables alert_limits and households."""
-    spark = build_session()
-    own_limits.start_own_limit_job(
+    return own_limits.start_own_limit_job(
         spark,
         given.meters,
         given.output,
@@ -95,33 +111,30 @@ def run_own_limits(given: Namespace) -> None:
         load_changes=partial(ALERT_LIMITS.read, spark, given.data),
         load_roster=partial(HOUSEHOLDS.read, spark, given.data),
         rules=rules_from(given),
-    ).wait()
+    )
 
 
-def run_alert_context(given: Namespace) -> None:
+def start_alert_context(spark: SparkSession, given: Namespace) -> RunningJob:
     """Append, for each window with alerts, the appliance that consumed most."""
-    launch, rules = launch_from(given), rules_from(given)
-    fleet.start_alert_context_job(
-        build_session(), given.meters, given.appliances, given.output, launch, rules
-    ).wait()
+    return fleet.start_alert_context_job(
+        spark, given.meters, given.appliances, given.output, launch_from(given), rules_from(given)
+    )
 
 
-def notify(given: Namespace) -> None:
+def start_notifier(spark: SparkSession, given: Namespace) -> RunningJob:
     """Follow a job's alert folder and write at most one notification per household per cooldown."""
-    launch = launch_from(given)
-    notifications.start_notifier(build_session(), given.output, launch, given.cooldown).wait()
+    return notifications.start_notifier(spark, given.output, launch_from(given), given.cooldown)
 
 
-def generate(given: Namespace) -> None:
+def start_generator(spark: SparkSession, given: Namespace) -> RunningJob:
     """Publish generated readings: by default one every 15 seconds, for one of eight households."""
     launch = replace(launch_from(given), interval=given.interval or synthetic.DEFAULT_STEP)
-    publisher.start_publisher(_generated(build_session(), given), given.meters, launch).wait()
+    return publisher.start_publisher(_generated(spark, given), given.meters, launch)
 
 
-def run_live(given: Namespace) -> None:
+def start_live(spark: SparkSession, given: Namespace) -> RunningJob:
     """Run the generator, the household job and the appliance job in one application."""
-    spark = build_session()
-    live.start_live_system(
+    return live.start_live_system(
         spark,
         given.meters,
         given.appliances,
@@ -130,7 +143,22 @@ def run_live(given: Namespace) -> None:
         readings=_generated(spark, given),
         send_interval=given.interval or synthetic.DEFAULT_STEP,
         rules=rules_from(given),
-    ).wait()
+    )
+
+
+@contextmanager
+def _stop_request() -> Iterator[Event]:
+    """An event that Ctrl-C and SIGTERM set during the block, instead of ending the process."""
+    stop = Event()
+    before = {
+        number: signal.signal(number, lambda *_: stop.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        yield stop
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)
 
 
 def _load_options(parser: ArgumentParser) -> None:

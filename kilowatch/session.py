@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Keeps streaming state off the heap and checkpoints only what changed in a batch.
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -14,6 +16,12 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Lets Spark free a checkpoint of an intermediate result once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -31,12 +39,21 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Get or create a session. Whatever the cluster or ``settings`` state beats the defaults."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    """Get or create a session. ``settings`` beat all others; the cluster's beat the defaults."""
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for name, value in DEFAULT_SETTINGS.items():
+    defaults = dict(DEFAULT_SETTINGS)
+    if is_single_machine(spark):
+        # Each of Spark's 200 partitions would open a state store and write files in every batch.
+        defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

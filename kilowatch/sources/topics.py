@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ PRODUCER_DEFAULTS = {
     "kafka.compression.type": "gzip",
     "kafka.security.protocol": "PLAINTEXT",
 }
+# A partition with more unread messages than this is read by several tasks.
+CONSUMER_DEFAULTS = {"maxRecordsPerPartition": "2000000"}
 
 
 @dataclass(frozen=True)
@@ -78,13 +81,19 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "latest" if subscription.from_latest else "earliest",
             "failOnDataLoss": str(not subscription.tolerate_loss).lower(),
+            **CONSUMER_DEFAULTS,
         }
         if subscription.batch_limit:
             options["maxOffsetsPerTrigger"] = str(subscription.batch_limit)
         return _as_messages(spark.readStream.load(format="kafka", **self._connect(options)))
 
     def replay(self, spark: SparkSession) -> DataFrame:
-        options = {"subscribe": self.name, "startingOffsets": "earliest", "endingOffsets": "latest"}
+        options = {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "endingOffsets": "latest",
+            **CONSUMER_DEFAULTS,
+        }
         return _as_messages(spark.read.load(format="kafka", **self._connect(options)))
 
     def send(self, messages: DataFrame) -> None:
@@ -157,13 +166,14 @@ class FolderTopic:
 
 
 def topic_at(address: str, default_name: str = METER_TOPIC) -> Topic:
-    """The topic at ``kafka://host:port[,host:port][/name]``, or else at a folder path."""
+    """The topic at ``kafka://host:port[,host:port][/name][?option=value]``, or at a folder path."""
     if not address.startswith("kafka://"):
         return FolderTopic(address.rstrip("/"))
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    if not servers:
+    url = urlsplit(address)
+    if not url.netloc:
         raise ValueError(f"{address} names no broker")
-    return KafkaTopic(servers, name or default_name)
+    options = dict(parse_qsl(url.query, strict_parsing=True))
+    return KafkaTopic(url.netloc, url.path.strip("/") or default_name, options)
 
 
 def _as_messages(records: DataFrame) -> DataFrame:

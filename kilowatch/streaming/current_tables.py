@@ -130,7 +130,7 @@ def arrival_delay_table(output: str) -> UpsertTable:
 def start_arrival_delay_job(
     spark: SparkSession, topic: Topic, output: str, launch: Launch, rules: UsageRules = DEFAULT_RULES
 ) -> RunningJob:
-    """Track estimated delay quantiles, and count exactly the delays above ``rules.delay``.
+    """Track estimated delay quantiles, and count exactly the delays above the allowed one.
 
     The state is one mergeable sketch per hour, whatever the number of readings.
     """

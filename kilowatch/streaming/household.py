@@ -86,7 +86,7 @@ def start_usage_job(
     rules: UsageRules = DEFAULT_RULES,
     file_format: FileFormat = CSV,
 ) -> RunningJob:
-    """Feed only the usage folder. ``read_usage`` loads it."""
+    """Feed only the usage folder, with each household's energy per closed window."""
     usage = usage_windows(reading_stream(spark, topic, launch), rules)
     return launch.to_folder(usage, HouseholdOutput(output).usage.path, file_format)
 

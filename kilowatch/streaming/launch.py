@@ -38,11 +38,14 @@ class RunningJob:
     def __exit__(self, *error) -> None:
         self.stop()
 
-    def wait(self) -> None:
-        """Block until all queries end. The first to fail stops the rest and raises its error."""
+    def wait(self, should_stop: Callable[[], bool] = lambda: False) -> None:
+        """Block until all queries end or ``should_stop``, and stop those that still run.
+
+        The first query to fail stops the rest and raises its error.
+        """
         with self:
             running = self.queries
-            while running:
+            while running and not should_stop():
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
     def wait_until_subscribed(self) -> None:
@@ -114,8 +117,8 @@ class Launch:
 
     def to_folder(self, rows: DataFrame, path: str, file_format: FileFormat) -> RunningJob:
         """Append each final row exactly once to a folder, with Spark's own file sink."""
-        writer = rows.writeStream.format(file_format.name).outputMode("append")
-        return self._start(rows.sparkSession, writer.options(path=path, **file_format.write_options))
+        writer = rows.writeStream.format(file_format.name).outputMode("append").option("path", path)
+        return self._start(rows.sparkSession, writer.options(**file_format.write_options))
 
     def to_console(self, rows: DataFrame, shown: int = CONSOLE_ROWS) -> RunningJob:
         """Print up to ``shown`` untruncated final rows per batch."""
@@ -176,7 +179,8 @@ class Launch:
             writer = writer.trigger(processingTime=interval_text(self.interval))
         # A query copies the session's settings as it starts and keeps them afterwards.
         with _SETTINGS_LOCK, _overridden(spark, self.settings):
-            return RunningJob((writer.start(checkpointLocation=self.checkpoint),))
+            query = writer.start(queryName=self.checkpoint, checkpointLocation=self.checkpoint)
+        return RunningJob((query,))
 
 
 @contextmanager

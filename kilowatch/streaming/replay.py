@@ -10,7 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.filesystem import Location
-from kilowatch.session import ROCKSDB_STATE
+from kilowatch.session import ROCKSDB_STATE, SHUFFLE_PARTITIONS
 from kilowatch.sinks.formats import PARQUET
 from kilowatch.sources.tables import busy_cores
 from kilowatch.sources.topics import FolderTopic
@@ -101,7 +101,7 @@ def replay_settings(spark: SparkSession, input_bytes: int, checkpoint: str) -> d
     Spark does not adapt the partitions of a stateful query, and each costs files in every batch.
     """
     partitions = max(busy_cores(spark, input_bytes), math.ceil(input_bytes / _PARTITION_BYTES))
-    settings = {"spark.sql.shuffle.partitions": str(partitions), **_SHARED_CLASS_LOADER}
+    settings = {SHUFFLE_PARTITIONS: str(partitions), **_SHARED_CLASS_LOADER}
     if input_bytes > spark.sparkContext.defaultParallelism * _HEAP_STATE_BYTES:
         settings |= ROCKSDB_STATE
     if Location(spark, checkpoint).is_on_local_disk():

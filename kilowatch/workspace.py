@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.filesystem import Location
+from kilowatch.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -22,7 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _local_folder(spark))
+        named = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        context.setCheckpointDir(named or _local_folder(spark))
     return context.getCheckpointDir()
 
 
@@ -61,7 +63,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _local_folder(spark: SparkSession) -> str:
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _temporary_folder(spark, f"file:{Path(tempfile.gettempdir()).as_posix()}", "kilowatch")
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import signal
+from argparse import Namespace
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
-from kilowatch.cli import build_parser, main, options
+from kilowatch.cli import build_parser, main, options, stream_commands
 from kilowatch.maintenance.compaction import usage_table
 from kilowatch.plans.household_job import CLOSED_USAGE_SQL
 from kilowatch.plans.meter_faults import OUTAGES_SQL
@@ -15,7 +18,7 @@ from kilowatch.session import DEFAULT_SETTINGS
 from kilowatch.sources.tables import METER_MESSAGES
 from kilowatch.sources.topics import KafkaTopic
 from kilowatch.streaming.appliances import read_appliance_averages
-from kilowatch.streaming.household import HouseholdOutput
+from kilowatch.streaming.household import HouseholdOutput, start_usage_job
 from kilowatch.streaming.launch import Launch
 from tests.comparing import assert_matches_sql
 from tests.rows import appliance, at, meter, tuples
@@ -36,7 +39,8 @@ def run_once(rig, *words: str) -> None:
 
 
 def test_by_default_a_job_runs_on_from_the_latest_offsets():
-    given = build_parser().parse_args("household --meters kafka://b:9092 --output o --checkpoint c".split())
+    command = "household --meters kafka://b:9092 --output o --checkpoint c"
+    given = build_parser().parse_args(command.split())
     assert given.meters == KafkaTopic("b:9092", "energy_usage")
     assert options.rules_from(given) == DEFAULT_RULES
     assert options.launch_from(given) == Launch("c", from_latest=True, until_caught_up=False)
@@ -63,6 +67,20 @@ def test_the_appliance_job(spark, rig):
     assert tuples(read_appliance_averages(spark, rig.output)) == [("oven", 1.5)]
 
 
+@pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
+def test_a_signal_stops_an_endless_job_cleanly(spark, rig, number):
+    def start_and_signal(session, _):
+        endless = replace(rig.launch, until_caught_up=False)
+        job = start_usage_job(session, rig.topic, rig.output, endless)
+        signal.raise_signal(number)
+        return job
+
+    handler = signal.getsignal(number)
+    stream_commands.run_job(start_and_signal, Namespace())
+    assert rig.launch.checkpoint not in [query.name for query in spark.streams.active]
+    assert signal.getsignal(number) == handler
+
+
 def test_streaming_a_dump_and_repairing_its_output(spark, rig, tiny_dir):
     meters = ["--meters", METER_MESSAGES.path(tiny_dir)]
     run_once(rig, "household", *meters)

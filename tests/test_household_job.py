@@ -17,6 +17,7 @@ from kilowatch.streaming import household, inputs
 from kilowatch.streaming.audit import AuditOutput, read_accounts, run_with_account, start_audit_job
 from kilowatch.streaming.household import HouseholdOutput, read_open_windows, read_usage
 from kilowatch.streaming.launch import start_together
+from kilowatch.streaming.progress import batch_summary
 from kilowatch.streaming.publisher import start_publisher
 from tests.rig import Crash, crash_after_writes
 from tests.rows import at, meter, tuples
@@ -86,6 +87,16 @@ def test_watching_sends_alerts_to_the_console_and_nowhere_else(spark, rig):
     assert not Path(rig.output).exists()
 
 
+def test_the_progress_log_shows_state_and_dropped_readings(spark, rig):
+    rig.run(household.start_usage_job, CLOSER)
+    rig.send(meter("H1", "10:00", 1), meter("H1", "11:59", 1))
+    job = household.start_usage_job(spark, rig.topic, rig.output, rig.launch)
+    job.wait()
+    line = batch_summary(job.queries[0].recentProgress[0])
+    assert line.startswith("batch 2: 2 rows in")
+    assert line.endswith("2 in state, 1 late, watermark 2025-02-10T11:55:00.000Z")
+
+
 def test_only_the_first_start_skips_the_backlog(spark, rig):
     rig.launch = replace(rig.launch, from_latest=True)
     rig.run(household.start_usage_job, meter("backlog", "10:00", 1), meter("backlog", "22:00", 1))

@@ -19,12 +19,15 @@ from tests.rows import at, frame, messages, readings, tuples
 # The broker's address is made up; nothing connects to it.
 BROKER = KafkaTopic("broker:9092", "energy_usage")
 CONNECTION = {"format": "kafka", "kafka.bootstrap.servers": "broker:9092"}
+READER = {**CONNECTION, "subscribe": "energy_usage", "maxRecordsPerPartition": "2000000"}
 CONNECTOR_ROW = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
 
 
 def test_addresses_name_brokers_or_folders():
     assert topic_at("kafka://broker:9092") == BROKER
     assert topic_at("kafka://a:1,b:2/other") == KafkaTopic("a:1,b:2", "other")
+    secured = KafkaTopic("b:1", "energy_usage", {"kafka.security.protocol": "SSL"})
+    assert topic_at("kafka://b:1?kafka.security.protocol=SSL") == secured
     assert topic_at("hdfs:///topics/meters/") == FolderTopic("hdfs:///topics/meters")
     with pytest.raises(ValueError):
         topic_at("kafka:///other")
@@ -36,15 +39,20 @@ def test_addresses_name_brokers_or_folders():
         (Subscription("unused"), {"startingOffsets": "latest", "failOnDataLoss": "true"}),
         (
             Subscription("unused", from_latest=False, tolerate_loss=True, batch_limit=50),
-            {"startingOffsets": "earliest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "50"},
+            {
+                "startingOffsets": "earliest",
+                "failOnDataLoss": "false",
+                "maxOffsetsPerTrigger": "50",
+            },
         ),
     ],
 )
 def test_subscribing_to_a_broker(spark, subscription, options):
     session = mock.Mock()
-    session.readStream.load.return_value = frame(spark, CONNECTOR_ROW, [(None, b"x", 3, 9, at("10:00"))])
+    record = (None, b"x", 3, 9, at("10:00"))
+    session.readStream.load.return_value = frame(spark, CONNECTOR_ROW, [record])
     assert tuples(BROKER.subscribe(session, subscription)) == [(3, 9, at("10:00"), b"x")]
-    session.readStream.load.assert_called_once_with(**CONNECTION, subscribe="energy_usage", **options)
+    session.readStream.load.assert_called_once_with(**READER, **options)
 
 
 def test_replaying_a_broker_is_bounded(spark):
@@ -52,7 +60,7 @@ def test_replaying_a_broker_is_bounded(spark):
     session.read.load.return_value = frame(spark, CONNECTOR_ROW, [])
     assert BROKER.replay(session).dtypes == messages(spark).dtypes
     session.read.load.assert_called_once_with(
-        **CONNECTION, subscribe="energy_usage", startingOffsets="earliest", endingOffsets="latest"
+        **READER, startingOffsets="earliest", endingOffsets="latest"
     )
 
 
@@ -79,7 +87,8 @@ def test_a_folder_keeps_gzipped_messages_under_gapless_offsets(spark, tmp_path):
         publish_readings(readings(spark, *rows, ("H1", None, 1.0)), topic)
 
     stored = topic.replay(spark)
-    assert tuples(valid_readings(stored), "household_id", "event_time", "energy_kwh") == sorted(rows * 2)
+    decoded = tuples(valid_readings(stored), "household_id", "event_time", "energy_kwh")
+    assert decoded == sorted(rows * 2)
     assert len(set(tuples(stored, "partition_id", "msg_offset"))) == 40
     assert missing_offsets(stored, messages(spark)).isEmpty()
     files = [pq.read_metadata(path) for path in tmp_path.glob("*/*.parquet")]
