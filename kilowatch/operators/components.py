@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.operators.joins import with_group_measures
+from kilowatch.operators.joins import KeyLookup
 from kilowatch.workspace import materialize, scratch_table
 
 
@@ -18,8 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     edges = scratch_table(_downward(links.select(F.greatest(one, other), F.least(one, other))))
+    most_nodes = 2 * edges.count()
     while not _is_star_forest(edges):
-        edges = scratch_table(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_large_star(edges, most_nodes))
+        edges = scratch_table(_small_star(edges, most_nodes))
     roots = edges.select(F.col("root").alias("node"), "root").distinct()
     return edges.unionByName(roots)
 
@@ -33,17 +35,25 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("root", "node")).toDF("centre", "neighbour")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _with_least(pairs: DataFrame, most_nodes: int) -> DataFrame:
+    """Add to each ``centre`` and ``neighbour`` the ``least`` id that the centre is or knows."""
+    centres = pairs.groupBy("centre").agg(
+        F.count("*").alias("degree"), F.min(F.least("centre", "neighbour")).alias("least")
+    )
+    return KeyLookup(centres, ["centre"], "degree", size=most_nodes).attach(pairs)
+
+
+def _large_star(edges: DataFrame, most_nodes: int) -> DataFrame:
     """Point each node's greater neighbours at the least id that it knows."""
-    least = F.min(F.least("centre", "neighbour")).alias("least")
-    around = with_group_measures(_both_ways(edges), ["centre"], least)
-    return _downward(around.where(F.col("neighbour") > F.col("centre")).select("neighbour", "least"))
+    around = _with_least(_both_ways(edges), most_nodes)
+    greater = around.where(F.col("neighbour") > F.col("centre"))
+    return _downward(greater.select("neighbour", "least"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, most_nodes: int) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
-    below = with_group_measures(edges, ["node"], F.min("root").alias("least"))
-    return _downward(below.select(F.explode(F.array("node", "root")), "least"))
+    below = _with_least(edges.toDF("centre", "neighbour"), most_nodes)
+    return _downward(below.select(F.explode(F.array("centre", "neighbour")), "least"))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

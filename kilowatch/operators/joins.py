@@ -21,13 +21,20 @@ def broadcast_if_small(keys: DataFrame, size: int) -> DataFrame:
     return F.broadcast(keys) if size <= MAX_BROADCAST_KEYS else keys
 
 
+def counted_side(keys: DataFrame) -> DataFrame:
+    """A narrow table, stored and counted, and marked for broadcast if it turns out small."""
+    keys = materialize(keys)
+    return broadcast_if_small(keys, keys.count())
+
+
 class KeyLookup:
     """A table with one narrow row per key, stored once and ready to be joined to many rows.
 
     Args:
         weight: The column that says how many rows have the key.
         max_broadcast: No more keys than this are ever broadcast.
-        size: The number of keys, if ``per_key`` has already been stored and counted.
+        size: A known bound on the number of keys. With one, ``per_key`` is neither stored nor
+            counted, so it should be cheap to compute again.
     """
 
     def __init__(

@@ -14,10 +14,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilowatch.functions.times import HOUR, period_number, shifted
+from kilowatch.functions.times import DAY, micros, period_number, shifted
+from kilowatch.operators.joins import KeyLookup
 
 Aggregate = Callable[[Column | str], Column]
 
+MAX_SLICE_ROWS = 200_000
 # A rank slice holds the values within about a 256th of a doubling.
 _RANK_SLICES_PER_DOUBLING = 256
 
@@ -102,15 +104,32 @@ def with_rank(rows: DataFrame, name: str, value: str, keys: Sequence[str] = ())
     return rows.join(ranks, [*keys, value]).select(*rows.columns, name)
 
 
+def with_time_slice(
+    rows: DataFrame, key: str, time: str, max_rows: int = MAX_SLICE_ROWS
+) -> DataFrame:
+    """Add ``time_slice``, which rises with ``time``. Reads ``rows`` twice.
+
+    A slice is a day. On a day on which a key has more than ``max_rows`` rows, its slices are
+    shortened until they hold that many on average.
+    """
+    dated = rows.withColumn("_day", period_number(time, DAY))
+    days = dated.groupBy(key, "_day").agg(F.count("*").alias("_rows"))
+    crowded = KeyLookup(days.where(F.col("_rows") > max_rows), [key, "_day"], "_rows")
+    length = F.ceil(micros(DAY) / F.coalesce(F.col("_rows") / max_rows, F.lit(1)))
+    instant = F.unix_micros(time)
+    start = instant - F.pmod(instant, F.lit(micros(DAY))) % length
+    return crowded.attach(dated, "left").select(*rows.columns, start.alias("time_slice"))
+
+
 def find_runs(
     rows: DataFrame,
     key: str,
     time: str,
     label: str,
-    keep: Column,
-    measures: Mapping[str, tuple[Aggregate, str]] | None = None,
+    time_slice: Column,
+    min_rows: int = 1,
     max_step: timedelta | None = None,
-    slice_length: timedelta = HOUR,
+    measures: Mapping[str, tuple[Aggregate, str]] | None = None,
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive rows that have the same ``label``.
 
@@ -118,10 +137,10 @@ def find_runs(
     the key, the label, ``first_at``, ``last_at``, ``row_count`` and the ``measures``.
 
     Args:
-        keep: A condition on the result's columns. Runs that fail it and lie inside one slice
-            are dropped before the second shuffle.
-        measures: Result names, each with ``F.min``, ``F.max`` or ``F.sum`` and its column.
+        time_slice: Never falls with ``time``. A task sorts one slice of a key's rows.
+        min_rows: Shorter runs are left out, most of them before they are aggregated.
         max_step: A longer time between two rows ends the run as well.
+        measures: Result names, each with ``F.min``, ``F.max`` or ``F.sum`` and its column.
     """
     measures = {
         "first_at": (F.min, time),
@@ -129,6 +148,7 @@ def find_runs(
         "row_count": (F.sum, F.lit(1)),
         **(measures or {}),
     }
+    is_long = F.col("row_count") >= min_rows
 
     def continues(window: Window, start: str, previous_end: str) -> Column:
         joined = F.col(label) == F.lag(label).over(window)
@@ -136,23 +156,27 @@ def find_runs(
             joined &= F.col(start) <= shifted(F.lag(previous_end).over(window), max_step)
         return F.coalesce(joined, F.lit(False))
 
-    def numbered(window: Window, is_continued: Column) -> Column:
+    def numbered(window: Window) -> Column:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.count_if(~is_continued).over(so_far)
+        return F.count_if(~F.col("_continues")).over(so_far)
 
     in_slice = Window.partitionBy(key, "_slice").orderBy(time, label)
+    before, after = F.col("_before"), F.col("_after")
+    is_on_edge = F.isnull(before) | F.isnull(after)
     pieces = (
-        rows.withColumn("_slice", period_number(time, slice_length))
+        rows.withColumn("_slice", time_slice)
         .withColumns(
             {
                 "_continues": continues(in_slice, time, time),
-                "_ends_slice": F.isnull(F.lead(time).over(in_slice)),
+                "_before": F.lag(label).over(in_slice),
+                "_after": F.lead(label).over(in_slice),
             }
         )
-        .withColumn("_piece", numbered(in_slice, F.col("_continues")))
+        .where(is_on_edge | F.col(label).isin(before, after) | (min_rows <= 1))
+        .withColumn("_piece", numbered(in_slice))
         .groupBy(key, "_slice", "_piece", label)
         .agg(
-            F.max("_ends_slice").alias("_ends_slice"),
+            F.max(is_on_edge).alias("_on_edge"),
             *(aggregate(column).alias(name) for name, (aggregate, column) in measures.items()),
         )
     )
@@ -160,16 +184,15 @@ def find_runs(
     # Only a slice's first and last piece can be part of a longer run. They meet in the key's
     # null lane, at most two per slice. The other pieces are whole runs and keep to their slice.
     opens_slice = F.col("_piece") == 1
-    is_on_edge = opens_slice | F.col("_ends_slice")
     in_lane = Window.partitionBy(key, "_lane").orderBy("_slice", "_piece")
     return (
-        pieces.where(is_on_edge | keep)
-        .withColumn("_lane", F.when(~is_on_edge, F.col("_slice")))
+        pieces.where(F.col("_on_edge") | is_long)
+        .withColumn("_lane", F.when(~F.col("_on_edge"), F.col("_slice")))
         .withColumn("_continues", opens_slice & continues(in_lane, "first_at", "last_at"))
-        .withColumn("_run", numbered(in_lane, F.col("_continues")))
+        .withColumn("_run", numbered(in_lane))
         .groupBy(key, "_lane", "_run", label)
         .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in measures.items()))
-        .where(keep)
+        .where(is_long)
         .drop("_lane", "_run")
     )
 

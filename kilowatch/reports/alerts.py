@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from kilowatch.functions.numbers import rounded_sum, share_of
 from kilowatch.functions.times import DAY, period_number
+from kilowatch.operators.joins import KeyLookup
 from kilowatch.operators.sequences import with_rank
-from kilowatch.operators.usage import aggregate_windows, is_over_limit, over_limit
+from kilowatch.operators.usage import is_over_limit, over_limit, usage_windows, window_start
 from kilowatch.rules import DEFAULT_RULES, UsageRules
+from kilowatch.schemas import WINDOW_KEY
 from kilowatch.workspace import materialize
 
 CANDIDATE_LIMITS_KWH = tuple(step / 2 for step in range(1, 11))
@@ -37,23 +39,26 @@ def episodes(usage: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataFrame:
 
 
 def causes(readings: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataFrame:
-    """Each alert with its ``cause``: REPEATS of rows, a SINGLE_READING, or ACCUMULATED use."""
-    energy, copies = F.col("energy_kwh"), F.col("count")
-    measures = [
-        rounded_sum(energy * copies, rules.decimals).alias("total_energy_kwh"),
-        F.sum(copies).alias("reading_count"),
+    """Each alert with its ``cause``: REPEATS of rows, a SINGLE_READING, or ACCUMULATED use.
+
+    The alerts are found first, so that only their readings are searched for repeats.
+    """
+    alerts = over_limit(usage_windows(readings, rules), rules).drop("window_end")
+    traced = KeyLookup(alerts, WINDOW_KEY, "reading_count").attach(
+        readings.select("household_id", window_start(rules), "event_time", "energy_kwh")
+    )
+    energy = F.col("energy_kwh")
+    explained = traced.distinct().groupBy(alerts.columns).agg(
         rounded_sum(energy, rules.decimals).alias("distinct_total_kwh"),
         F.max(energy).alias("largest_kwh"),
         F.min_by("event_time", F.struct(-energy, "event_time")).alias("largest_at"),
-    ]
-    distinct = readings.groupBy("household_id", "event_time", "energy_kwh").count()
-    alerts = over_limit(aggregate_windows(distinct, "household_id", measures, rules), rules)
+    )
     cause = (
         F.when(~is_over_limit(rules, "distinct_total_kwh"), "REPEATS")
         .when(is_over_limit(rules, "largest_kwh"), "SINGLE_READING")
         .otherwise("ACCUMULATED")
     )
-    return alerts.drop("window_end").withColumn("cause", cause)
+    return explained.withColumn("cause", cause)
 
 
 def limit_sweep(usage: DataFrame, limits: Sequence[float] = CANDIDATE_LIMITS_KWH) -> DataFrame:

@@ -26,7 +26,8 @@ def daily_ranking(records: DataFrame) -> DataFrame:
     sums = materialize(sums)
     days = sums.groupBy("usage_date").agg(rounded_sum("consumption").alias("day_total"))
     ranked = with_rank(sums, "day_rank", "total_consumption", ["usage_date"])
-    return ranked.join(days, "usage_date").select(
+    # One short row per date, however many appliances there are.
+    return ranked.join(F.broadcast(days), "usage_date").select(
         "usage_date",
         "appliance",
         "record_count",

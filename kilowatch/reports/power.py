@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from kilowatch.functions.numbers import is_finite, rounded, rounded_sum
 from kilowatch.functions.times import HOUR, SECOND, micros, period_number, seconds_between, shifted
-from kilowatch.operators.joins import broadcast_if_small
+from kilowatch.operators.joins import counted_side
 from kilowatch.operators.sequences import Aggregate, find_runs
 from kilowatch.operators.usage import is_over_limit, window_end
 from kilowatch.rules import DEFAULT_RULES, UsageRules
 from kilowatch.schemas import WINDOW_KEY
-from kilowatch.workspace import materialize
 
 LONGEST_HOLD = timedelta(seconds=10)
 # An interval is covered well enough to compare if it has one sample per this much time.
@@ -44,8 +43,8 @@ def held_power(
     held_until = F.least(F.lead("sampled_at").over(by_time), latest_end, window_end(rules))
     return (
         _one_per_instant(samples, "power_kw", F.max)
-        .withColumn("window_number", F.explode(reach))
-        .withColumn("window_start", F.timestamp_micros(F.col("window_number") * micros(rules.window)))
+        .withColumn("number", F.explode(reach))
+        .withColumn("window_start", F.timestamp_micros(F.col("number") * micros(rules.window)))
         .select(*WINDOW_KEY, "power_kw", seconds_between(held_from, held_until).alias("seconds"))
         .where(F.col("seconds") > 0)
     )
@@ -78,9 +77,8 @@ def meter_against_logger(readings: DataFrame, samples: DataFrame) -> DataFrame:
         .withColumn("hour", period_number("sampled_at", HOUR))
         .withColumn("is_sample", F.isnotnull("power_kw"))
     )
-    hours = materialize(_hours_around_samples(entries))
     timeline = (
-        entries.join(broadcast_if_small(hours, hours.count()), ["household_id", "hour"])
+        entries.join(counted_side(_hours_around_samples(entries)), ["household_id", "hour"])
         .groupBy("household_id", "sampled_at", "is_sample", "read_before")
         .agg(*(F.max(measure).alias(measure) for measure in ("energy_kwh", "power_kw")))
     )
@@ -108,7 +106,8 @@ def meter_against_logger(readings: DataFrame, samples: DataFrame) -> DataFrame:
         F.sum(F.col("mean_kw") * F.col("seconds") / SECONDS_PER_HOUR).alias("logger_kwh"),
     )
     meter, logger = F.col("meter_kwh"), F.col("logger_kwh")
-    return households.withColumn("meter_ratio", F.when(logger > SMALLEST_LOGGER_KWH, meter / logger))
+    ratio = F.when(logger > SMALLEST_LOGGER_KWH, meter / logger)
+    return households.withColumn("meter_ratio", ratio)
 
 
 def excursions(
@@ -125,12 +124,12 @@ def excursions(
         key="household_id",
         time="sampled_at",
         label="kind",
-        keep=F.col("kind") != "NORMAL",
+        time_slice=period_number("sampled_at", HOUR),
         measures={"lowest": (F.min, "voltage"), "highest": (F.max, "voltage")},
         max_step=max_step,
     )
     extreme = F.when(F.col("kind") == "SAG", F.col("lowest")).otherwise(F.col("highest"))
-    return runs.select(
+    return runs.where(F.col("kind") != "NORMAL").select(
         "household_id",
         "first_at",
         "last_at",

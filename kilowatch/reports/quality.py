@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.functions.times import DAY, HOUR, period_number, seconds_between, shifted
 from kilowatch.operators.components import connected_components
-from kilowatch.operators.joins import KeyLookup
-from kilowatch.operators.sequences import find_runs
+from kilowatch.operators.joins import KeyLookup, counted_side, with_group_measures
+from kilowatch.operators.sequences import find_runs, with_time_slice
 from kilowatch.rules import DEFAULT_RULES, UsageRules
+from kilowatch.schemas import READING, column_names
 from kilowatch.workspace import materialize
 
 
@@ -46,20 +47,22 @@ def outages(
         F.lag("last_at").over(by_time).alias("gap_start"),
         F.col("first_at").alias("gap_end"),
     )
-    windows_apart = period_number("gap_end", rules.window) - period_number("gap_start", rules.window)
+    apart = period_number("gap_end", rules.window) - period_number("gap_start", rules.window)
     return gaps.where(F.col("gap_end") > shifted("gap_start", longer_than)).withColumns(
-        {"gap_seconds": seconds_between("gap_start", "gap_end"), "missing_windows": windows_apart - 1}
+        {"gap_seconds": seconds_between("gap_start", "gap_end"), "missing_windows": apart - 1}
     )
 
 
 def stuck_runs(readings: DataFrame, min_readings: int = 8) -> DataFrame:
     """Runs of at least ``min_readings`` distinct readings in a row that have the same energy."""
+    sliced = with_time_slice(readings.select(column_names(READING)), "household_id", "event_time")
     runs = find_runs(
-        _distinct(readings),
+        sliced.distinct(),
         key="household_id",
         time="event_time",
         label="energy_kwh",
-        keep=F.col("row_count") >= min_readings,
+        time_slice=F.col("time_slice"),
+        min_rows=min_readings,
     )
     return runs.select(
         "household_id",
@@ -74,36 +77,59 @@ def linked_ids(readings: DataFrame, min_values: int = 12) -> DataFrame:
     """Groups of ids that are one meter, because they share a whole day of readings.
 
     The day must hold ``min_values`` different energies, or all idle meters would link. Days are
-    compared by fingerprint, and each id is linked only to the least id with the same one, so a
-    day that many ids share gives as many links and not their square.
+    first compared by an outline that needs no shuffle of readings, and those that match by a
+    fingerprint. Each id is linked only to the least id with the same one, so a day that many ids
+    share gives as many links and not their square.
     """
-    days = _day_fingerprints(_distinct(readings)).where(F.col("energies") >= min_values)
-    days = materialize(days)
-    fingerprint = days.drop("household_id").columns
-    owners = days.groupBy(*fingerprint).agg(
-        F.min("household_id").alias("least_id"), F.count("*").alias("ids")
-    )
-    shared = KeyLookup(owners.where(F.col("ids") > 1), fingerprint, "ids")
-    members = connected_components(shared.attach(days).select("household_id", "least_id"))
-    sizes = KeyLookup(members.groupBy("root").count(), ["root"], "count")
-    return sizes.attach(members).select(
+    dated = readings.select(*column_names(READING), _day())
+    household_day = ["household_id", "day"]
+    suspects = _shared_days(_day_outlines(dated, min_values)).select(household_day)
+    suspect_readings = dated.join(counted_side(suspects), household_day, "left_semi").drop("day")
+    fingerprints = _day_fingerprints(suspect_readings.distinct())
+    links = _shared_days(fingerprints.where(F.col("energies") >= min_values))
+
+    members = connected_components(links.select("household_id", "least_id"))
+    return with_group_measures(members, ["root"]).select(
         F.col("node").alias("household_id"),
         F.col("root").alias("group_id"),
-        F.col("count").alias("group_size"),
+        F.col("group_rows").alias("group_size"),
     )
 
 
-def _distinct(readings: DataFrame) -> DataFrame:
-    return readings.select("household_id", "event_time", "energy_kwh").distinct()
+def _day() -> Column:
+    return period_number("event_time", DAY).alias("day")
+
+
+def _reading_hash(seed: str) -> Column:
+    return F.xxhash64(F.lit(seed), "event_time", "energy_kwh")
+
+
+def _day_outlines(dated: DataFrame, min_values: int) -> DataFrame:
+    """Per household and day, the least and greatest hash of a reading. Repeats change neither."""
+    days = dated.groupBy("household_id", "day").agg(
+        F.min(_reading_hash("outline")).alias("least_hash"),
+        F.max(_reading_hash("outline")).alias("greatest_hash"),
+        (F.min("energy_kwh") < F.max("energy_kwh")).alias("varies"),
+    )
+    return days.where(F.col("varies") | (min_values <= 1))
 
 
 def _day_fingerprints(distinct: DataFrame) -> DataFrame:
     """Per household and day, the number of energies and 128 bits of hash that ignore row order."""
     halves = ("hash_high", "hash_low")
-    day = period_number("event_time", DAY).alias("day")
-    energies = distinct.groupBy("household_id", day, "energy_kwh").agg(
-        *(F.bit_xor(F.xxhash64(F.lit(half), "event_time", "energy_kwh")).alias(half) for half in halves)
+    energies = distinct.groupBy("household_id", _day(), "energy_kwh").agg(
+        *(F.bit_xor(_reading_hash(half)).alias(half) for half in halves)
     )
     return energies.groupBy("household_id", "day").agg(
         F.count("*").alias("energies"), *(F.bit_xor(half).alias(half) for half in halves)
     )
+
+
+def _shared_days(days: DataFrame) -> DataFrame:
+    """The rows that equal another household's, each with the ``least_id`` that has such a row."""
+    days = materialize(days)
+    likeness = days.drop("household_id").columns
+    owners = days.groupBy(*likeness).agg(
+        F.min("household_id").alias("least_id"), F.count("*").alias("ids")
+    )
+    return KeyLookup(owners.where(F.col("ids") > 1), likeness, "ids").attach(days)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from random import Random
 
@@ -12,11 +12,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kilowatch.functions.times import period_number
 from kilowatch.operators.components import connected_components
 from kilowatch.operators.joins import KeyLookup
 from kilowatch.operators.medians import exact_medians
 from kilowatch.operators.neighbours import nearest_neighbours
-from kilowatch.operators.sequences import SlicedOrder, find_runs, with_rank
+from kilowatch.operators.sequences import SlicedOrder, find_runs, with_rank, with_time_slice
 from tests.rows import at, frame, tuples
 
 
@@ -48,9 +49,25 @@ def test_ranks_are_shared_on_ties(spark):
     assert tuples(ranked) == sorted(expected)
 
 
+@pytest.mark.parametrize("day", [0, -30_000])
+def test_only_a_crowded_day_is_cut_into_shorter_slices(spark, day):
+    every_minute = [at("00:00", day) + timedelta(minutes=minute) for minute in range(2 * 1440)]
+    rows = [("hot", time) for time in every_minute[:1450]]
+    rows += [("calm", time) for time in every_minute[::60]]
+    table = frame(spark, "key STRING, time TIMESTAMP", rows)
+    slices = defaultdict(list)
+    for key, _, time_slice in tuples(with_time_slice(table, "key", "time", max_rows=100)):
+        slices[key].append(time_slice)
+
+    assert all(in_time_order == sorted(in_time_order) for in_time_order in slices.values())
+    assert list(Counter(slices["calm"]).values()) == [24, 24]
+    assert list(Counter(slices["hot"]).values()) == [100] * 14 + [40, 10]
+
+
 @pytest.mark.parametrize("slice_minutes", [1, 7, 10_000])
 @pytest.mark.parametrize("max_step", [None, timedelta(seconds=40)])
-def test_runs_do_not_depend_on_the_slices(spark, slice_minutes, max_step):
+@pytest.mark.parametrize("min_rows", [1, 3])
+def test_runs_do_not_depend_on_the_slices(spark, slice_minutes, max_step, min_rows):
     random = Random(3)
     rows = {
         (random.choice("aaab"), at("10:00") + timedelta(seconds=10 * random.randrange(900)), label)
@@ -67,11 +84,11 @@ def test_runs_do_not_depend_on_the_slices(spark, slice_minutes, max_step):
     runs = find_runs(
         frame(spark, "key STRING, time TIMESTAMP, label STRING", rows),
         *("key", "time", "label"),
-        keep=F.col("row_count") >= 3,
+        time_slice=period_number("time", timedelta(minutes=slice_minutes)),
+        min_rows=min_rows,
         max_step=max_step,
-        slice_length=timedelta(minutes=slice_minutes),
     )
-    assert tuples(runs) == sorted(tuple(run) for run in expected if run[4] >= 3)
+    assert tuples(runs) == sorted(tuple(run) for run in expected if run[4] >= min_rows)
 
 
 @pytest.mark.parametrize("max_values", [4, 100_000])
