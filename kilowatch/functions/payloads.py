@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kilowatch.functions.binding import let
 from kilowatch.functions.numbers import is_finite
+from kilowatch.schemas import column_names
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _MINUTES = rf"{_DATE}[T ]\d\d:\d\d"
@@ -46,8 +51,18 @@ def json_payload(*fields: Column) -> Column:
 
 
 def json_fields(value: Column, schema: str) -> Column:
-    """A payload as a struct of ``schema``. Missing, mistyped and unreadable fields are null."""
-    return F.from_json(payload_text(value), schema)
+    """A payload as a struct of ``schema``, or null if it is broken. Mistyped fields are null.
+
+    Spark takes a syntax error inside a field for a wrong type and reads on, so a payload with a
+    null field is checked as a whole.
+    """
+    text = payload_text(value)
+
+    def checked(fields: Column) -> Column:
+        is_whole = reduce(and_, (F.isnotnull(fields[name]) for name in column_names(schema)))
+        return F.when(is_whole | is_json_object(text), fields)
+
+    return let(F.from_json(text, schema), checked)
 
 
 def plain_record(value: Column, sender: str, measure: str) -> Column:

@@ -40,7 +40,10 @@ VALID = [
     (sent('"2025-02-10"', household='""', energy="-1"), ("", at("00:00"), -1.0)),
     (sent('"2025-03-09T02:30:00"'), ("H1", at("02:30", 27), 0.5)),
     (sent(energy="-Infinity"), ("H1", TEN, -math.inf)),
-    (b'{\n "energy_kwh": 2,\n "household_id": " h ", "timestamp": "2025-02-10 10:00:00"}', (" h ", TEN, 2)),
+    (
+        b'{\n "energy_kwh": 2,\n "household_id": " h ", "timestamp": "2025-02-10 10:00:00"}',
+        (" h ", TEN, 2),
+    ),
 ]
 
 REJECTED = [
@@ -105,6 +108,28 @@ def test_cutting_a_plain_payload_gives_what_parsing_it_gives(spark):
     assert decoded(plain) == decoded([b" " + payload for payload in plain])
 
 
+def is_malformed(payload: bytes) -> bool:
+    """By Python's parser, which like Spark's is allowed to stop at the end of the first value."""
+    try:
+        json.JSONDecoder().raw_decode(payload.decode().lstrip())
+    except ValueError:
+        return True
+    return False
+
+
+def test_any_damage_that_breaks_the_syntax_nulls_all_fields(spark):
+    intact = [sent(), sent(household='"H\\u00e9"'), sent('{"a":[1]}', energy='[1],"more":"x"')]
+    damaged = [
+        payload[:place] + inserted + payload[place + lost :]
+        for payload in intact
+        for place in range(len(payload))
+        for inserted in (b"", b"\xff", b"\t", b"\\", b'"', b",", b"{", b"\x00")
+        for lost in (0, 1, len(payload))
+    ]
+    decoded = decode_meter_messages(messages(spark, *filter(is_malformed, damaged)))
+    assert set(tuples(decoded, *READING)) == {(None, None, None)}
+
+
 def test_a_large_or_deeply_nested_payload_does_not_stop_the_job(spark):
     large = sent(energy=f'1,"log":"{"x" * 500_000}"')
     nested = sent(energy=f'1,"log":{"[" * 50_000}')
