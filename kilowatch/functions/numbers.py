@@ -36,6 +36,11 @@ def rounded_sum(number: Column | str, decimals: int | None = METER_DECIMALS) ->
     return rounded(F.sum(number), decimals)
 
 
+def sum_or_zero(number: Column | str) -> Column:
+    """A sum that is 0, not null, if there is nothing to add."""
+    return F.coalesce(F.sum(number), F.lit(0))
+
+
 def clamped(number: Column, low: Column | float, high: Column | float) -> Column:
     """``number`` moved into the range from ``low`` to ``high``. A null bound is no bound."""
     return F.least(F.greatest(number, F.lit(low)), F.lit(high))

@@ -60,15 +60,12 @@ def appliance_signatures(records: DataFrame, rules: UsageRules = DEFAULT_RULES)
     )
     lower, middle, upper = (F.col("quartiles")[place] for place in range(3))
     all_records = F.col("all_records")
+    spread = F.greatest((upper - lower) / _QUARTILES_APART, F.lit(_LEAST_LOG_SPREAD))
+    prior = F.transform("hours", lambda seen: (seen + 1) * HOURS_PER_DAY / all_records)
     return (
         kinds.withColumn("all_records", kinds.agg(F.sum("records")).scalar())
         .where(F.col("records") >= MIN_KIND_SHARE * all_records)
-        .select(
-            "kind",
-            middle.alias("log_kw"),
-            F.greatest((upper - lower) / _QUARTILES_APART, F.lit(_LEAST_LOG_SPREAD)).alias("spread"),
-            F.transform("hours", lambda seen: (seen + 1) * HOURS_PER_DAY / all_records).alias("prior"),
-        )
+        .select("kind", middle.alias("log_kw"), spread.alias("spread"), prior.alias("prior"))
     )
 
 
@@ -81,12 +78,13 @@ def power_layers(samples: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataF
     power, seconds = F.col("power_kw"), F.col("seconds")
     by_power = Window.partitionBy(*WINDOW_KEY).orderBy(power)
     jumps = power - F.lag(power).over(by_power) > _LEVEL_JUMP_KW + _LEVEL_JUMP_SHARE * F.abs(power)
+    mean_power = F.sum(power * seconds) / F.sum(seconds)
     levels = materialize(
         held_power(samples, rules)
         .withColumn("jumps", jumps)
         .withColumn("level", F.count_if("jumps").over(by_power))
         .groupBy(*WINDOW_KEY, "level")
-        .agg((F.sum(power * seconds) / F.sum(seconds)).alias("power_kw"), F.sum(seconds).alias("seconds"))
+        .agg(mean_power.alias("power_kw"), F.sum(seconds).alias("seconds"))
     )
     standing = levels.groupBy("household_id").agg(
         clamped(F.min(power), 0.0, MAX_STANDING_KW).alias("standing_kw")
@@ -103,10 +101,11 @@ def power_layers(samples: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataF
     )
     floor = F.when(F.isnull("below_kw"), F.least("standing_kw", power))
     parts = F.create_map(F.lit(True), floor, F.lit(False), power - F.coalesce("below_kw", floor))
+    layers = F.explode(parts).alias("is_standing", "layer_kw")
     return (
         stacked.where(is_over_limit(rules, rounded(F.col("window_kwh"), rules.decimals)))
         .join(standing, "household_id")
-        .select(*WINDOW_KEY, "window_kwh", "hours", F.explode(parts).alias("is_standing", "layer_kw"))
+        .select(*WINDOW_KEY, "window_kwh", "hours", layers)
         .where(F.col("layer_kw") != 0)
         .withColumn("energy_kwh", F.col("layer_kw") * F.col("hours"))
     )
@@ -125,7 +124,8 @@ def disaggregate(
 
     is_standing, energy = F.col("is_standing"), F.col("energy_kwh")
     appliance = F.when(is_standing, ALWAYS_ON).otherwise(best["kind"])
-    chance = F.when(is_standing, 1.0).otherwise(best["weight"] / array_sum(F.col("candidates.weight")))
+    all_weights = array_sum(F.col("candidates.weight"))
+    chance = F.when(is_standing, 1.0).otherwise(best["weight"] / all_weights)
     return (
         flatten(layers, F.struct(candidates.alias("candidates")))
         .groupBy(*WINDOW_KEY, appliance.alias("appliance"))

@@ -20,7 +20,7 @@ def hourly_profiles(usage: DataFrame) -> DataFrame:
 
 
 def closest_peers(usage: DataFrame, peers: int = 5, tolerance: float = 1.1) -> DataFrame:
-    """Each household's closest peers by profile, none over ``tolerance`` times as far as the best."""
+    """Each household's closest peers, at most ``tolerance`` times as far as the best."""
     points = hourly_profiles(usage).toDF("id", "vector")
     nearest = nearest_neighbours(points, peers, tolerance)
     return nearest.withColumnsRenamed({"id": "household_id", "neighbour": "peer_id"})

@@ -71,6 +71,7 @@ def risk_features(readings: DataFrame, rules: UsageRules = DEFAULT_RULES) -> Dat
         return (seen + prior_alerts) / (F.count("*").over(history) + prior_windows)
 
     hour_rate = alert_rate(same_hour, _PRIOR_HOUR_WINDOWS * F.col("rate"), _PRIOR_HOUR_WINDOWS)
+    earlier_alerted = is_over_limit(rules, "earlier_kwh").cast("int")
     return (
         aggregate_windows(readings, "household_id", measures, rules)
         .withColumns(
@@ -92,7 +93,7 @@ def risk_features(readings: DataFrame, rules: UsageRules = DEFAULT_RULES) -> Dat
                 "previous_level": level(F.col("previous_kwh")),
                 "earlier_level": level(F.col("earlier_kwh")),
                 "closing_level": level(F.col("closing_kwh")),
-                "both_alerted": F.col("previous_alerted") * is_over_limit(rules, "earlier_kwh").cast("int"),
+                "both_alerted": F.col("previous_alerted") * earlier_alerted,
                 "hour_level": F.coalesce("hour_level", level(F.col("previous_kwh"))),
                 "hour_log_odds": F.log(F.col("hour_rate") / (1 - F.col("hour_rate"))),
             }

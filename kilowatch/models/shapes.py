@@ -15,6 +15,7 @@ from kilowatch.functions.vectors import array_sum, squared_distance, vector_by,
 LEARNED_SHAPE = "cluster INT, shape ARRAY<DOUBLE>"
 
 Shapes = list[list[float]]
+MeanByCluster = dict[int, list[float]]
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,7 @@ class ShapeModel:
     means: Shapes
 
     def assign(self, days: DataFrame) -> DataFrame:
-        """Replace each day's ``shape`` with its ``cluster`` and its distance from that one's mean."""
+        """Replace each day's ``shape`` with its ``cluster`` and distance from that one's mean."""
         mean = F.get(vectors_literal(self.means), "cluster")
         return (
             days.withColumn("cluster", _nearest(self.centres))
@@ -83,7 +84,7 @@ def fit_shapes(
     return ShapeModel(centres, means)
 
 
-def _step(days: DataFrame, cluster: Column, previous: Column) -> tuple[dict[int, list[float]], float]:
+def _step(days: DataFrame, cluster: Column, previous: Column) -> tuple[MeanByCluster, float]:
     """The mean shape of each cluster that has days, and the share of days that stay in theirs."""
     assigned = flatten(days, F.struct(cluster.alias("cluster"), previous.alias("previous")))
     mean = ", ".join(f"avg(shape[{hour}])" for hour in range(HOURS_PER_DAY))
@@ -100,12 +101,13 @@ def _step(days: DataFrame, cluster: Column, previous: Column) -> tuple[dict[int,
     return {group.cluster: group.mean for group in groups}, unmoved
 
 
-def _updated(centres: Shapes, means: dict[int, list[float]]) -> Shapes:
+def _updated(centres: Shapes, means: MeanByCluster) -> Shapes:
     return [means.get(cluster, centre) for cluster, centre in enumerate(centres)]
 
 
 def _squared_distances(centres: Shapes) -> Column:
-    return F.transform(vectors_literal(centres), lambda centre: squared_distance(F.col("shape"), centre))
+    shape = F.col("shape")
+    return F.transform(vectors_literal(centres), lambda centre: squared_distance(shape, centre))
 
 
 def _place_of_least(numbers: Column) -> Column:

@@ -58,7 +58,7 @@ class NormalDay:
         return {name: (F.col(name) - centre) / spread for name, centre, spread in fitted}
 
     def score(self, days: DataFrame) -> DataFrame:
-        """Replace the signals with ``score``, the ``main_signal`` behind it and its ``direction``."""
+        """Replace the signals with ``score``, its ``main_signal`` and that one's ``direction``."""
         form = " + ".join(
             f"{weight}D * {one} * {other}"
             for one, weights in zip(SIGNALS, self.precision)

@@ -55,8 +55,8 @@ def nearest_neighbours(
 
     pairs = _search(searched, k, tolerance, smallest_cell, block_rows).unionByName(further_copies)
     by_distance = Window.partitionBy("id").orderBy("distance", "neighbour")
-    placed = pairs.select("id", F.row_number().over(by_distance).alias("place"), "neighbour", "distance")
-    return placed.where(F.col("place") <= k)
+    place = F.row_number().over(by_distance).alias("place")
+    return pairs.select("id", place, "neighbour", "distance").where(F.col("place") <= k)
 
 
 def _search(
@@ -94,7 +94,7 @@ def _in_blocks(points: DataFrame, block: str, block_rows: int) -> DataFrame:
 
 
 def _visit(visitors: DataFrame, residents: DataFrame, k: int) -> DataFrame:
-    """Each visitor's ``k`` nearest in every shard of its cell. A task has one lane and one shard."""
+    """Each visitor's ``k`` nearest in every shard of its cell. A task has one lane and shard."""
 
     def copied_to_each(block: str, rows: DataFrame, other: DataFrame) -> DataFrame:
         # One row per cell, and there are at most MAX_PIVOTS cells.
@@ -147,7 +147,9 @@ def _nearest(visitors: pd.DataFrame, residents: pd.DataFrame, k: int) -> pd.Data
     asking, asked = np.stack(visitors["vector"]), np.stack(residents["vector"])
     taken = min(k + 1, len(asked))
     parts = _squared_distances(asking, asked)
-    chosen = np.concatenate([squared.argpartition(taken - 1)[:, :taken].copy() for _, squared in parts])
+    chosen = np.concatenate(
+        [squared.argpartition(taken - 1)[:, :taken].copy() for _, squared in parts]
+    )
     pairs = pd.DataFrame(
         {
             "id": visitors["id"].to_numpy().repeat(taken),

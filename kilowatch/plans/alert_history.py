@@ -20,8 +20,8 @@ WITH {sql.USABLE_WINDOWS}, alerts AS (
               lag(window_end) OVER (PARTITION BY household_id ORDER BY window_start) AS opens
     FROM usage WHERE total_energy_kwh > 2.0
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY household_id ORDER BY window_start) AS episode
-    FROM alerts
+    SELECT *, count(*) FILTER (opens) OVER series AS episode
+    FROM alerts WINDOW series AS (PARTITION BY household_id ORDER BY window_start)
 )
 SELECT household_id, min(window_start) AS episode_start, max(window_end) AS episode_end,
        count(*) AS window_count, round(sum(numbered.total_energy_kwh), 6) AS total_energy_kwh,
@@ -43,7 +43,8 @@ WITH {sql.USABLE_WINDOWS}, once AS (
     FROM (SELECT DISTINCT * FROM usable) GROUP BY 1, 2
 )
 SELECT * EXCLUDE (window_end),
-       CASE WHEN distinct_total_kwh <= 2.0 THEN 'REPEATS' WHEN largest_kwh > 2.0 THEN 'SINGLE_READING'
+       CASE WHEN distinct_total_kwh <= 2.0 THEN 'REPEATS'
+            WHEN largest_kwh > 2.0 THEN 'SINGLE_READING'
             ELSE 'ACCUMULATED' END AS cause
 FROM usage JOIN once USING (household_id, window_start) WHERE total_energy_kwh > 2.0
 """
@@ -71,16 +72,19 @@ def household_alert_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALERT_RANKING_SQL = f"""
 WITH {sql.USABLE_WINDOWS}, counts AS (
-    SELECT household_id, count(*) FILTER (total_energy_kwh > 2.0) AS alert_count, count(*) AS windows,
+    SELECT household_id, count(*) AS windows,
+           count(*) FILTER (total_energy_kwh > 2.0) AS alert_count,
            max(window_start) FILTER (total_energy_kwh > 2.0) AS last_alert_start
     FROM usage GROUP BY 1
 ), days AS (
-    SELECT household_id, day - row_number() OVER (PARTITION BY household_id ORDER BY day)::INT AS streak
+    SELECT household_id,
+           day - row_number() OVER (PARTITION BY household_id ORDER BY day)::INT AS streak
     FROM (SELECT DISTINCT household_id, window_start::DATE AS day
           FROM usage WHERE total_energy_kwh > 2.0)
 ), streaks AS (
     SELECT household_id, sum(length)::BIGINT AS alert_days, max(length) AS longest_streak_days
-    FROM (SELECT household_id, count(*) AS length FROM days GROUP BY household_id, streak) GROUP BY 1
+    FROM (SELECT household_id, count(*) AS length FROM days GROUP BY household_id, streak)
+    GROUP BY 1
 )
 SELECT household_id, alert_count, alert_count / windows AS alert_share, alert_days,
        longest_streak_days, last_alert_start, rank() OVER (ORDER BY alert_count DESC) AS alert_rank

@@ -20,7 +20,8 @@ from kilowatch.streaming.own_limits import own_limit_folder, start_own_limit_job
 
 def early_alerts_stream(spark: SparkSession, data_dir: str, stops: Stops = STOPS) -> DataFrame:
     """Alert on the reading that takes a quarter hour past 2 kWh, without waiting for its end."""
-    return read_early_alerts(spark, meter_replay(spark, data_dir, stops).play(start_early_alert_job))
+    output = meter_replay(spark, data_dir, stops).play(start_early_alert_job)
+    return read_early_alerts(spark, output)
 
 
 EARLY_ALERTS_SQL = f"""
@@ -48,7 +49,8 @@ def sliding_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 SLIDING_ALERTS_SQL = f"""
 WITH {sql.TOPIC_READINGS}, overlapping AS (
     SELECT household_id, event_time, energy_kwh,
-           time_bucket(INTERVAL 5 MINUTE, event_time) - to_minutes(unnest([0, 5, 10])) AS window_start
+           time_bucket(INTERVAL 5 MINUTE, event_time) - to_minutes(unnest([0, 5, 10]))
+               AS window_start
     FROM readings
 ), {sql.closed_usage_of("overlapping")}
 SELECT {sql.ALERT_COLUMNS} FROM closed WHERE total_energy_kwh > 2.0
@@ -107,7 +109,7 @@ FROM notified JOIN alerts USING (household_id, window_start)
 
 
 def alerts_with_appliances_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match both streams by quarter hour: which appliance consumed most while households alerted."""
+    """Match both streams by window: which appliance consumed most while households alerted."""
     appliances = APPLIANCE_MESSAGES.topic(spark, data_dir)
     output = meter_replay(spark, data_dir).play(start_alert_context_job, appliance_topic=appliances)
     return read_alert_context(spark, output)
@@ -124,7 +126,9 @@ WITH {sql.CLOSED_USAGE}, {sql.APPLIANCE_RECORDS}, alerting AS (
 ), top AS (
     SELECT window_start, appliance AS top_appliance, round(sum(consumption), 6) AS top_consumption
     FROM timed GROUP BY 1, 2
-    QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY top_consumption DESC, appliance) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY window_start ORDER BY top_consumption DESC, appliance
+    ) = 1
 )
 SELECT * FROM alerting LEFT JOIN top USING (window_start)
 """

@@ -16,9 +16,8 @@ from kilowatch.operators.messages import (
     timed_appliance_records,
 )
 from kilowatch.plans import shared_sql as sql
-from kilowatch.plans.inputs import STOPS, Stops, appliance_replay
+from kilowatch.plans.inputs import STOPS, Stops, appliance_messages, appliance_replay
 from kilowatch.reports.appliances import daily_ranking, outliers, robust_averages
-from kilowatch.sources.tables import APPLIANCE_MESSAGES
 from kilowatch.streaming.appliances import (
     read_appliance_averages,
     read_appliance_windows,
@@ -31,7 +30,7 @@ from kilowatch.workspace import scratch_folder
 
 def appliance_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean consumption of every appliance over the stored messages, uncleaned."""
-    return appliance_averages(decode_appliance_messages(APPLIANCE_MESSAGES.read_spread(spark, data_dir)))
+    return appliance_averages(decode_appliance_messages(appliance_messages(spark, data_dir)))
 
 
 def appliance_average_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,8 @@ def appliance_average_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appliance_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the appliance topic, publishing the running means as a whole CSV snapshot."""
-    return read_appliance_averages(spark, appliance_replay(spark, data_dir).play(start_appliance_job))
+    output = appliance_replay(spark, data_dir).play(start_appliance_job)
+    return read_appliance_averages(spark, output)
 
 
 def appliance_average_on_trigger(
@@ -64,7 +64,9 @@ SELECT appliance, avg(consumption) AS avg_consumption FROM records GROUP BY 1
 """
 
 
-def appliance_average_restart(spark: SparkSession, data_dir: str, stops: Stops = STOPS) -> DataFrame:
+def appliance_average_restart(
+    spark: SparkSession, data_dir: str, stops: Stops = STOPS
+) -> DataFrame:
     """Stop and resume the appliance job, and return the snapshot that is current after each run."""
     replay = appliance_replay(spark, data_dir, stops)
     snapshots = []
@@ -101,7 +103,7 @@ GROUP BY ALL
 
 def appliance_daily_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the appliances by each day's consumption, with their mean and share of the day."""
-    return daily_ranking(timed_appliance_records(APPLIANCE_MESSAGES.read_spread(spark, data_dir)))
+    return daily_ranking(timed_appliance_records(appliance_messages(spark, data_dir)))
 
 
 DAILY_RANKING_SQL = f"""
@@ -111,7 +113,8 @@ WITH {sql.APPLIANCE_RECORDS}, days AS (
            round(sum(sum(consumption)) OVER (PARTITION BY usage_date), 6) AS day_total
     FROM timed GROUP BY 1, 2
 )
-SELECT * EXCLUDE (day_total), CASE WHEN day_total > 0 THEN total_consumption / day_total END AS share,
+SELECT * EXCLUDE (day_total),
+       CASE WHEN day_total > 0 THEN total_consumption / day_total END AS share,
        rank() OVER (PARTITION BY usage_date ORDER BY total_consumption DESC) AS day_rank
 FROM days
 """
@@ -119,7 +122,7 @@ FROM days
 
 def appliance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appliance messages, such as those in a wrong unit, that lie far from the usual value."""
-    return outliers(measured_appliance_records(APPLIANCE_MESSAGES.read_spread(spark, data_dir)))
+    return outliers(measured_appliance_records(appliance_messages(spark, data_dir)))
 
 
 OUTLIERS_SQL = f"""
@@ -135,4 +138,4 @@ FROM centred QUALIFY round(abs(consumption - median_consumption), 6) > round(10
 
 def appliance_robust_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each appliance's plain mean beside one that a few wild values cannot drag away."""
-    return robust_averages(measured_appliance_records(APPLIANCE_MESSAGES.read_spread(spark, data_dir)))
+    return robust_averages(measured_appliance_records(appliance_messages(spark, data_dir)))

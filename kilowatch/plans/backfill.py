@@ -72,7 +72,9 @@ def archive_usage_over_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_limit(archive_usage_windows(spark, data_dir))
 
 
-USAGE_OVER_LIMIT_SQL = f"WITH {sql.COMPLETE_WINDOWS} SELECT * FROM usage WHERE total_energy_kwh > 2.0"
+USAGE_OVER_LIMIT_SQL = f"""
+WITH {sql.COMPLETE_WINDOWS} SELECT * FROM usage WHERE total_energy_kwh > 2.0
+"""
 
 
 def archive_high_usage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def top_consumers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_CONSUMERS_SQL = f"""
 WITH {sql.ARCHIVE_READINGS}, days AS (
-    SELECT event_time::DATE AS usage_date, household_id, round(sum(energy_kwh), 6) AS total_energy_kwh,
+    SELECT event_time::DATE AS usage_date, household_id,
+           round(sum(energy_kwh), 6) AS total_energy_kwh,
            round(sum(sum(energy_kwh)) OVER (PARTITION BY usage_date), 6) AS day_kwh
     FROM usable GROUP BY 1, 2
 )
@@ -79,7 +80,8 @@ def fleet_peak_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PEAK_CONTRIBUTORS_SQL = f"""
 WITH {sql.USABLE_WINDOWS}, peaks AS (
-    SELECT window_start::DATE AS usage_date, window_start, round(sum(total_energy_kwh), 6) AS fleet_kwh
+    SELECT window_start::DATE AS usage_date, window_start,
+           round(sum(total_energy_kwh), 6) AS fleet_kwh
     FROM usage GROUP BY 1, 2
     QUALIFY row_number() OVER (PARTITION BY usage_date ORDER BY fleet_kwh DESC, window_start) = 1
 )
@@ -98,7 +100,8 @@ LOAD_PROFILE_SQL = f"""
 WITH {sql.USABLE_WINDOWS}
 SELECT household_id, if(isodow(window_start) > 5, 'WEEKEND', 'WEEKDAY') AS day_type,
        (hour(window_start) * 4 + minute(window_start) // 15)::INT AS slot, count(*) AS window_count,
-       round(avg(total_energy_kwh), 9) AS mean_kwh, round(median(total_energy_kwh), 9) AS median_kwh,
+       round(avg(total_energy_kwh), 9) AS mean_kwh,
+       round(median(total_energy_kwh), 9) AS median_kwh,
        round(max(total_energy_kwh), 9) AS max_kwh
 FROM usage GROUP BY ALL
 """
@@ -111,7 +114,8 @@ def usage_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILLED_USAGE_SQL = f"""
 WITH {sql.USABLE_WINDOWS}, pairs AS (
-    SELECT household_id, window_start, total_energy_kwh AS a, lead(total_energy_kwh) OVER series AS b,
+    SELECT household_id, window_start, total_energy_kwh AS a,
+           lead(total_energy_kwh) OVER series AS b,
            date_diff('minute', window_end, lead(window_start) OVER series) // 15 AS n
     FROM usage WINDOW series AS (PARTITION BY household_id ORDER BY window_start)
 )

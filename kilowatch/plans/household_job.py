@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 from kilowatch.functions.times import HOUR, constant_time
 from kilowatch.operators.usage import usage_alerts, usage_windows, with_alert_type
 from kilowatch.plans import shared_sql as sql
-from kilowatch.plans.inputs import STOPS, Stops, meter_replay, topic_readings
+from kilowatch.plans.inputs import (
+    STOPS,
+    Stops,
+    appliance_messages,
+    meter_messages,
+    meter_replay,
+    topic_readings,
+)
 from kilowatch.rules import UsageRules
 from kilowatch.schemas import MESSAGE_KEY
-from kilowatch.sources.tables import APPLIANCE_MESSAGES, METER_MESSAGES, METER_READINGS
+from kilowatch.sources.tables import METER_MESSAGES, METER_READINGS
 from kilowatch.sources.topics import APPLIANCE_TOPIC, METER_TOPIC, topic_at
 from kilowatch.streaming.appliances import read_appliance_averages
 from kilowatch.streaming.audit import AuditOutput, read_accounts, run_with_account, start_audit_job
@@ -209,7 +216,6 @@ def live_broker_run(spark: SparkSession, data_dir: str, broker: str | None = Non
     meters, appliances = (
         topic_at(f"{broker or replay.output}/{name}") for name in (METER_TOPIC, APPLIANCE_TOPIC)
     )
-    traffic = METER_MESSAGES.read_spread(spark, data_dir)
     begins = constant_time(METER_MESSAGES.read(spark, data_dir), F.min("arrived_at"))
     past = METER_READINGS.stream(spark, data_dir).where(F.col("event_time") < begins)
 
@@ -217,11 +223,11 @@ def live_broker_run(spark: SparkSession, data_dir: str, broker: str | None = Non
         replay.launch, from_latest=True, until_caught_up=False, interval=timedelta(seconds=0.1)
     )
     with start_live_system(spark, meters, appliances, replay.output, launch, past) as system:
-        appliances.send(APPLIANCE_MESSAGES.read_spread(spark, data_dir))
+        appliances.send(appliance_messages(spark, data_dir))
         system.catch_up()
-        meters.send(traffic)
+        meters.send(meter_messages(spark, data_dir))
         system.catch_up()
-    averages = read_appliance_averages(spark, replay.output).withColumn("folder", F.lit("APPLIANCES"))
+    averages = _from_folder("APPLIANCES", read_appliance_averages(spark, replay.output))
     return _both_folders(spark, replay.output).unionByName(averages, allowMissingColumns=True)
 
 
@@ -233,7 +239,8 @@ past AS (
     SELECT * FROM past
     UNION ALL BY NAME
     SELECT * FROM readings
-    WHERE window_start + INTERVAL 20 MINUTE > coalesce((SELECT max(event_time) FROM past), '-infinity')
+    WHERE window_start + INTERVAL 20 MINUTE
+          > coalesce((SELECT max(event_time) FROM past), '-infinity')
 ), {sql.closed_usage_of("counted")}
 SELECT * FROM ({_BOTH_FOLDERS})
 UNION ALL BY NAME
@@ -242,8 +249,12 @@ FROM records GROUP BY appliance
 """
 
 
+def _from_folder(name: str, rows: DataFrame) -> DataFrame:
+    return rows.select(F.lit(name).alias("folder"), "*")
+
+
 def _both_folders(spark: SparkSession, output: str) -> DataFrame:
     folders = HouseholdOutput(output)
-    usage = folders.usage.read(spark).select(F.lit("USAGE").alias("folder"), "*")
-    alerts = folders.alerts.read(spark).select(F.lit("ALERTS").alias("folder"), "*")
+    usage = _from_folder("USAGE", folders.usage.read(spark))
+    alerts = _from_folder("ALERTS", folders.alerts.read(spark))
     return usage.unionByName(alerts, allowMissingColumns=True)

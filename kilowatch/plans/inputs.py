@@ -18,9 +18,19 @@ STOPS = (datetime(2025, 2, 12, 18, 22, tzinfo=UTC), datetime(2025, 2, 14, 18, 22
 Stops = Sequence[datetime]
 
 
+def meter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored meter topic, ready to be decoded on all cores."""
+    return METER_MESSAGES.topic(spark, data_dir).replay(spark)
+
+
+def appliance_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored appliance topic, ready to be decoded on all cores."""
+    return APPLIANCE_MESSAGES.topic(spark, data_dir).replay(spark)
+
+
 def topic_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid readings of the stored meter topic."""
-    return valid_readings(METER_MESSAGES.read_spread(spark, data_dir))
+    return valid_readings(meter_messages(spark, data_dir))
 
 
 def usable_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from kilowatch.models import baselines, disaggregation, forecast, peers, risk, s
 from kilowatch.operators.messages import timed_appliance_records
 from kilowatch.operators.usage import hourly_usage
 from kilowatch.plans import shared_sql as sql
-from kilowatch.plans.inputs import usable_readings, usable_windows
+from kilowatch.plans.inputs import appliance_messages, usable_readings, usable_windows
 from kilowatch.sinks.batch_folder import BatchFolder
-from kilowatch.sources.tables import APPLIANCE_MESSAGES, POWER_SAMPLES
+from kilowatch.sources.tables import POWER_SAMPLES
 from kilowatch.workspace import materialize, scratch_folder
 
 # By default, predictions are tested on the week from this day, which training never sees.
@@ -30,7 +30,7 @@ def baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ANOMALIES_SQL = f"""
 WITH {sql.USABLE_WINDOWS}, lookbacks AS (
-    SELECT *, date_trunc('hour', window_start) - to_days(unnest([1, 2, 3, 4, 5, 6, 7])) AS hour_start
+    SELECT *, date_trunc('hour', window_start) - to_days(unnest(range(1, 8))) AS hour_start
     FROM usage
 ), earlier AS (
     SELECT household_id, date_trunc('hour', window_start) AS hour_start, total_energy_kwh AS kwh
@@ -40,7 +40,8 @@ SELECT household_id, window_start, total_energy_kwh, count(*) AS baseline_count,
        avg(kwh) AS baseline_mean_kwh, stddev_pop(kwh) AS baseline_sd_kwh,
        if(total_energy_kwh > baseline_mean_kwh, 'HIGH', 'LOW') AS direction
 FROM lookbacks JOIN earlier USING (household_id, hour_start) GROUP BY 1, 2, 3
-HAVING baseline_count >= 12 AND abs(total_energy_kwh - baseline_mean_kwh) > 3 * baseline_sd_kwh + 1e-7
+HAVING baseline_count >= 12
+   AND abs(total_energy_kwh - baseline_mean_kwh) > 3 * baseline_sd_kwh + 1e-7
 """
 
 
@@ -72,7 +73,9 @@ def similar_households(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.closest_peers(usable_windows(spark, data_dir))
 
 
-def load_shape_clusters(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def load_shape_clusters(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Learn and store four typical daily load shapes, and assign each complete day to one."""
     days = materialize(shapes.day_shapes(hourly_usage(usable_readings(spark, data_dir))))
     model = shapes.fit_shapes(days)
@@ -118,5 +121,5 @@ def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appliance_disaggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the energy of each logged high-usage quarter hour among the likely appliances."""
-    records = timed_appliance_records(APPLIANCE_MESSAGES.read_spread(spark, data_dir))
+    records = timed_appliance_records(appliance_messages(spark, data_dir))
     return disaggregation.disaggregate(POWER_SAMPLES.read(spark, data_dir), records)

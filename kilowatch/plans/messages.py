@@ -20,7 +20,7 @@ from kilowatch.operators.messages import (
 )
 from kilowatch.operators.usage import usage_windows
 from kilowatch.plans import shared_sql as sql
-from kilowatch.plans.inputs import meter_replay, usable_readings
+from kilowatch.plans.inputs import appliance_messages, meter_messages, meter_replay, usable_readings
 from kilowatch.reports.topics import readable_messages
 from kilowatch.schemas import MESSAGE_KEY
 from kilowatch.sources.synthetic import roster_readings
@@ -36,7 +36,8 @@ _READABLE = f"{_ENVELOPE}, try(decode(value)) AS payload_text, octet_length(valu
 
 def topic_mirror_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the meter topic into a Parquet copy, and return that as readable text."""
-    return readable_messages(read_mirror(spark, meter_replay(spark, data_dir).play(start_mirror_job)))
+    output = meter_replay(spark, data_dir).play(start_mirror_job)
+    return readable_messages(read_mirror(spark, output))
 
 
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ READABLE_APPLIANCE_MESSAGES_SQL = f"SELECT {_READABLE} FROM appliance_messages"
 
 def meter_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three fields of every meter message as sent, before its time is read."""
-    fields = payload_fields(METER_MESSAGES.read_spread(spark, data_dir), schemas.METER_PAYLOAD)
+    fields = payload_fields(meter_messages(spark, data_dir), schemas.METER_PAYLOAD)
     return fields.drop("arrived_at", "value")
 
 
@@ -69,7 +70,7 @@ SELECT partition_id, msg_offset, sent_time AS timestamp, household_id, energy_kw
 
 def appliance_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three fields of every appliance message as sent, before its time is read."""
-    fields = payload_fields(APPLIANCE_MESSAGES.read_spread(spark, data_dir), schemas.APPLIANCE_PAYLOAD)
+    fields = payload_fields(appliance_messages(spark, data_dir), schemas.APPLIANCE_PAYLOAD)
     return fields.drop("arrived_at", "value")
 
 
@@ -94,7 +95,7 @@ WITH {sql.TOPIC_READINGS} SELECT partition_id, msg_offset, sent_time, event_time
 
 def meter_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every meter message into a typed reading, and mark the valid ones."""
-    return decode_meter_messages(METER_MESSAGES.read_spread(spark, data_dir)).drop("arrived_at", "value")
+    return decode_meter_messages(meter_messages(spark, data_dir)).drop("arrived_at", "value")
 
 
 DECODED_METER_MESSAGES_SQL = f"""
@@ -105,7 +106,7 @@ SELECT partition_id, msg_offset, event_time, household_id, energy_kwh, is_valid
 
 def appliance_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every appliance message into a typed record, dropping none."""
-    records = decode_appliance_messages(APPLIANCE_MESSAGES.read_spread(spark, data_dir))
+    records = decode_appliance_messages(appliance_messages(spark, data_dir))
     return records.drop("arrived_at", "value")
 
 
@@ -118,7 +119,7 @@ SELECT partition_id, msg_offset, event_time, appliance, consumption FROM records
 def meter_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the meter messages that cleaning drops in a quarantine folder, each with its reason."""
     output = scratch_folder(spark, "quarantine")
-    quarantine_messages(METER_MESSAGES.read_spread(spark, data_dir), output)
+    quarantine_messages(meter_messages(spark, data_dir), output)
     rejected = message_quarantine(output).read(spark)
     return rejected.withColumn("payload_bytes", payload_bytes(F.col("value"))).drop("value")
 
@@ -143,7 +144,7 @@ def encoded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archived readings to a topic, and return its messages with their decoded fields."""
+    """Publish the archived readings to a topic, and return its messages, also decoded."""
     return decode_meter_messages(_published_archive(spark, data_dir)).select(
         payload_text(F.col("value")).alias("message"), "event_time", "household_id", "energy_kwh"
     )

@@ -94,7 +94,8 @@ def power_meter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 METER_AGAINST_LOGGER_SQL = f"""
 WITH {sql.ARCHIVE_READINGS}, {_POWER}, intervals AS (
-    SELECT household_id, lag(event_time) OVER (PARTITION BY household_id ORDER BY event_time) AS opened,
+    SELECT household_id,
+           lag(event_time) OVER (PARTITION BY household_id ORDER BY event_time) AS opened,
            event_time AS closed, max(energy_kwh) AS energy_kwh
     FROM usable GROUP BY household_id, event_time
 ), compared AS (

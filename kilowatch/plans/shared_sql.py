@@ -66,7 +66,8 @@ TOPIC_READINGS = f"""decoded AS MATERIALIZED (
 # closed: what a usage job writes if it gets the whole topic at once.
 CLOSED_USAGE = f"{TOPIC_READINGS}, {closed_usage_of('readings')}"
 
-# records: every appliance message. measured: those with a name and a finite value. timed: and a time.
+# records: every appliance message. measured: those with a name and a finite value.
+# timed: those that also have a time.
 APPLIANCE_RECORDS = f"""records AS MATERIALIZED (
     {_decoded("appliance_messages", "appliance", "consumption", epoch_seconds=True)}
 ), measured AS (
@@ -77,7 +78,7 @@ APPLIANCE_RECORDS = f"""records AS MATERIALIZED (
 
 
 def delivered_from(readings: str) -> str:
-    """Defines ``delivered``: ``readings`` with ``delivery`` and ``is_late``; ``on_time``: the rest."""
+    """Defines ``delivered``: ``readings`` with ``delivery`` and ``is_late``; and ``on_time``."""
     return f"""numbered AS (
     SELECT *, {DELIVERY} FROM {readings}
 ), watermarks AS (

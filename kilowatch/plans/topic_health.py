@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.plans import shared_sql as sql
-from kilowatch.plans.inputs import topic_readings
+from kilowatch.plans.inputs import appliance_messages, meter_messages, topic_readings
 from kilowatch.reports import lateness, topics
 from kilowatch.sources.tables import APPLIANCE_MESSAGES, HOUSEHOLDS, METER_MESSAGES
 
@@ -37,7 +37,8 @@ WITH messages AS (
     UNION ALL SELECT 'APPLIANCE', * FROM appliance_messages
 )
 SELECT topic, partition_id, lag(msg_offset) OVER log + 1 AS first_missing,
-       msg_offset - 1 AS last_missing, msg_offset - lag(msg_offset) OVER log - 1 AS missing_messages,
+       msg_offset - 1 AS last_missing,
+       msg_offset - lag(msg_offset) OVER log - 1 AS missing_messages,
        make_timestamp(epoch_us(lag(arrived_at) OVER log)) AS arrived_before,
        make_timestamp(epoch_us(arrived_at)) AS arrived_after
 FROM messages WINDOW log AS (PARTITION BY topic, partition_id ORDER BY msg_offset)
@@ -47,9 +48,8 @@ QUALIFY missing_messages > 0
 
 def topic_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's traffic per hour, and how much of it is incomplete or sent twice."""
-    return topics.hourly_health(
-        METER_MESSAGES.read_spread(spark, data_dir), APPLIANCE_MESSAGES.read_spread(spark, data_dir)
-    )
+    meters, appliances = meter_messages(spark, data_dir), appliance_messages(spark, data_dir)
+    return topics.hourly_health(meters, appliances)
 
 
 HOURLY_HEALTH_SQL = f"""
@@ -57,7 +57,8 @@ WITH {sql.TOPIC_READINGS}, {sql.APPLIANCE_RECORDS}, messages AS (
     SELECT 'METER' AS topic, partition_id, msg_offset, arrived_at, value, is_valid FROM decoded
     UNION ALL
     SELECT 'APPLIANCE', partition_id, msg_offset, arrived_at, value,
-           coalesce(event_time IS NOT NULL AND appliance IS NOT NULL AND NOT isnan(consumption), false)
+           coalesce(event_time IS NOT NULL AND appliance IS NOT NULL
+                    AND NOT isnan(consumption), false)
     FROM records
 ), copies AS (
     SELECT *, coalesce(octet_length(value), 0) AS size, row_number() OVER (

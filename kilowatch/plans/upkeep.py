@@ -10,15 +10,15 @@ from kilowatch.maintenance.rebuild import rebuild_usage
 from kilowatch.maintenance.repair import repair_usage
 from kilowatch.operators.usage import with_alert_type
 from kilowatch.plans import shared_sql as sql
-from kilowatch.plans.inputs import STOPS, Stops, meter_replay
-from kilowatch.sources.tables import METER_MESSAGES, METER_READINGS
+from kilowatch.plans.inputs import STOPS, Stops, meter_messages, meter_replay
+from kilowatch.sources.tables import METER_READINGS
 from kilowatch.streaming.household import HouseholdOutput, start_household_job
 from kilowatch.workspace import scratch_folder
 
 
 def usage_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the usage and alert folders in one bounded run over all retained messages."""
-    folders = rebuild_usage(METER_MESSAGES.read_spread(spark, data_dir), scratch_folder(spark, "rebuild"))
+    folders = rebuild_usage(meter_messages(spark, data_dir), scratch_folder(spark, "rebuild"))
     return with_alert_type(folders.usage.read(spark), folders.alerts.read(spark))
 
 
@@ -31,7 +31,7 @@ def archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the topic's readings into a stored archive with one per household and instant."""
     archive = archive_table(scratch_folder(spark, "merge"))
     create_archive(METER_READINGS.read(spark, data_dir), archive)
-    merge_messages(METER_MESSAGES.read_spread(spark, data_dir), archive)
+    merge_messages(meter_messages(spark, data_dir), archive)
     return archive.read(spark)
 
 
@@ -54,7 +54,7 @@ def late_usage_repair(spark: SparkSession, data_dir: str, stops: Stops = STOPS)
     """Correct a restarted job's usage and alerts with the readings it dropped; list the changes."""
     output = meter_replay(spark, data_dir, stops).play(start_household_job, console_rows=0)
     compact_outputs(spark, HouseholdOutput(output), tables=output)
-    return repair_usage(METER_MESSAGES.read_spread(spark, data_dir), tables=output)
+    return repair_usage(meter_messages(spark, data_dir), tables=output)
 
 
 USAGE_CORRECTIONS_SQL = f"""

@@ -8,7 +8,10 @@ from kilowatch.plans import shared_sql as sql
 from kilowatch.plans.inputs import STOPS, Stops, meter_replay
 from kilowatch.streaming import current_tables
 from kilowatch.streaming.fleet import read_fleet_load, start_fleet_load_job
-from kilowatch.streaming.guarded_usage import start_clock_guarded_usage_job, start_distinct_usage_job
+from kilowatch.streaming.guarded_usage import (
+    start_clock_guarded_usage_job,
+    start_distinct_usage_job,
+)
 from kilowatch.streaming.household import read_usage
 from kilowatch.streaming.replay import delivery_number
 
@@ -44,7 +47,7 @@ SELECT * FROM closed
 
 
 def usage_clock_guard_stream(spark: SparkSession, data_dir: str, stops: Stops = STOPS) -> DataFrame:
-    """Stream closed quarter hours, setting aside readings whose fast clock would close them early."""
+    """Stream closed quarter hours, setting aside future readings that would close them early."""
     output = meter_replay(spark, data_dir, stops).play(start_clock_guarded_usage_job)
     return read_usage(spark, output)
 
@@ -81,7 +84,8 @@ def household_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 HOUSEHOLD_STATUS_SQL = f"""
 WITH {sql.TOPIC_READINGS}
 SELECT household_id, max(event_time) AS last_event_time,
-       last(energy_kwh ORDER BY event_time, arrived_at, partition_id, msg_offset) AS last_energy_kwh,
+       last(energy_kwh ORDER BY event_time, arrived_at, partition_id, msg_offset)
+           AS last_energy_kwh,
        max(arrived_at) AS last_arrived_at, count(*) AS reading_count,
        max(arrived_at) + INTERVAL 60 MINUTE < (SELECT max(arrived_at) FROM readings) AS is_silent
 FROM readings GROUP BY household_id

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilowatch.functions.numbers import rounded_sum, share_of
+from kilowatch.functions.numbers import rounded, rounded_sum, share_of, sum_or_zero
 from kilowatch.functions.times import DAY, period_number
 from kilowatch.operators.joins import KeyLookup
 from kilowatch.operators.sequences import with_rank
@@ -73,9 +73,9 @@ def limit_sweep(usage: DataFrame, limits: Sequence[float] = CANDIDATE_LIMITS_KWH
     candidates = [
         F.struct(
             F.lit(float(limit)).alias("limit_kwh"),
-            F.coalesce(F.sum(f"alerts_{place}"), F.lit(0)).alias("alert_count"),
+            sum_or_zero(f"alerts_{place}").alias("alert_count"),
             F.count(f"excess_{place}").alias("households"),
-            F.coalesce(rounded_sum(f"excess_{place}"), F.lit(0.0)).alias("excess_kwh"),
+            rounded(sum_or_zero(f"excess_{place}")).alias("excess_kwh"),
             share_of(F.sum(f"alerts_{place}"), F.sum("windows")).alias("alert_share"),
         )
         for place, limit in enumerate(limits)

@@ -197,7 +197,7 @@ def hourly_household_sketches(readings: DataFrame) -> DataFrame:
 
 
 def active_households(sketches: DataFrame) -> DataFrame:
-    """The estimated number of reporting households per hour, day and month, from hourly sketches."""
+    """Estimate from hourly sketches how many households report per hour, day and month."""
     return (
         sketches.select("*", F.inline(calendar_periods("hour_start")))
         .groupBy("grain", "period_start")

@@ -1,4 +1,4 @@
-"""How late do readings arrive, and what does that cost? Input: valid readings with arrival times."""
+"""How late do a topic's valid readings arrive, and what does that cost?"""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.functions.numbers import rounded_sum, share_of
+from kilowatch.functions.numbers import rounded, share_of, sum_or_zero
 from kilowatch.functions.times import (
     DAY,
     MINUTE,
@@ -66,7 +66,8 @@ def delay_losses(
         raise ValueError(f"windows must last whole minutes, not {rules.window}")
     minute = period_start("event_time", MINUTE).alias("minute")
     readings = materialize(readings.select("household_id", minute, "energy_kwh", "arrived_at"))
-    closings = KeyLookup(_closing_times(readings, delay_minutes, rules), ["window_start"], "readings")
+    closing_times = _closing_times(readings, delay_minutes, rules)
+    closings = KeyLookup(closing_times, ["window_start"], "readings")
 
     lost_kwh = {
         delay: F.when(F.col("arrived_at") > F.col(f"closed_{delay}"), F.col("energy_kwh"))
@@ -84,8 +85,8 @@ def delay_losses(
     candidates = [
         F.struct(
             F.lit(delay).alias("delay_minutes"),
-            F.coalesce(F.sum(f"readings_{delay}"), F.lit(0)).alias("lost_readings"),
-            F.coalesce(rounded_sum(f"kwh_{delay}"), F.lit(0.0)).alias("lost_energy_kwh"),
+            sum_or_zero(f"readings_{delay}").alias("lost_readings"),
+            rounded(sum_or_zero(f"kwh_{delay}")).alias("lost_energy_kwh"),
             F.count(f"kwh_{delay}").alias("affected_windows"),
         )
         for delay in delay_minutes
@@ -99,13 +100,15 @@ def delay_losses(
 
 
 def _closing_times(readings: DataFrame, delays: Sequence[int], rules: UsageRules) -> DataFrame:
-    """Per window: its readings and, per delay, the first arrival stamped that long after its end."""
+    """Per window: its readings and, per delay, the first arrival stamped that long after it."""
     minutes = materialize(
         readings.groupBy("minute").agg(
             F.min("arrived_at").alias("first_arrival"), F.count("*").alias("readings")
         )
     )
-    windows = minutes.groupBy(window_start(rules, "minute")).agg(F.sum("readings").alias("readings"))
+    windows = minutes.groupBy(window_start(rules, "minute")).agg(
+        F.sum("readings").alias("readings")
+    )
     deadlines = [
         F.struct(
             F.lit(delay).alias("delay"),

@@ -137,7 +137,7 @@ def heavy_senders(readings: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def roster_status(readings: DataFrame, roster: DataFrame) -> DataFrame:
-    """Every id as REPORTING, SILENT or UNKNOWN; an unknown one with the enrolled id it resembles."""
+    """Every id as REPORTING, SILENT or UNKNOWN; an unknown one with the id that it resembles."""
     senders = readings.groupBy("household_id").agg(
         F.count("*").alias("reading_count"), F.max("arrived_at").alias("last_arrived_at")
     )

@@ -26,7 +26,9 @@ class FileFormat:
         """Write ``rows`` to a folder that does not exist yet."""
         rows.write.save(path, self.name, partitionBy=list(partition_by), **self.write_options)
 
-    def read(self, spark: SparkSession, paths: str | list[str], schema: str, **options) -> DataFrame:
+    def read(
+        self, spark: SparkSession, paths: str | list[str], schema: str, **options
+    ) -> DataFrame:
         """Load files under a declared schema."""
         return spark.read.load(paths, self.name, schema, **self.read_options, **options)
 
@@ -43,11 +45,14 @@ class FileFormat:
 class _HeaderlessCsv(FileFormat):
     """CSV that begins with data, where the parser would take U+FEFF for a byte-order mark."""
 
-    def read(self, spark: SparkSession, paths: str | list[str], schema: str, **options) -> DataFrame:
+    def read(
+        self, spark: SparkSession, paths: str | list[str], schema: str, **options
+    ) -> DataFrame:
         """Split the files as single bytes, and only then read the text fields as UTF-8."""
         rows = super().read(spark, paths, schema, encoding=_SINGLE_BYTES, **options)
         texts = [name for name, kind in rows.dtypes if kind == "string"]
-        return rows.withColumns({name: F.encode(name, _SINGLE_BYTES).cast("string") for name in texts})
+        as_utf8 = {name: F.encode(name, _SINGLE_BYTES).cast("string") for name in texts}
+        return rows.withColumns(as_utf8)
 
 
 def csv_format(header: bool = True, timestamp_format: str | None = None) -> FileFormat:

@@ -83,7 +83,8 @@ def roster_readings(
     digest = F.md5("household_id")
     shuffled = SlicedOrder([], [digest, "household_id"], [F.substring(digest, 1, 4)])
     numbered = shuffled.sum_before(roster.select("household_id"), number=F.lit(1))
-    chosen = ticks.withColumn("number", _household_number(households, seed)).join(numbered, "number")
+    drawn = ticks.withColumn("number", _household_number(households, seed))
+    chosen = drawn.join(numbered, "number")
     return chosen.select("household_id", "event_time", _energy(profile, seed))
 
 

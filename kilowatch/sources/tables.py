@@ -64,9 +64,6 @@ class TopicDump(Table):
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return FolderTopic(self.path(data_dir)).replay(spark)
 
-    def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return self.topic(spark, data_dir).replay(spark)
-
 
 METER_MESSAGES = TopicDump("meter_messages")
 APPLIANCE_MESSAGES = TopicDump("appliance_messages")

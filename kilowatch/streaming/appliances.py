@@ -59,7 +59,11 @@ def read_appliance_averages(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_appliance_window_job(
-    spark: SparkSession, topic: Topic, output: str, launch: Launch, rules: UsageRules = DEFAULT_RULES
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    launch: Launch,
+    rules: UsageRules = DEFAULT_RULES,
 ) -> RunningJob:
     """Append each appliance's mean per closed window. Only open windows are held as state."""
     records = timed_appliance_records(appliance_stream(spark, topic, launch))

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilowatch.functions.numbers import sum_or_zero
 from kilowatch.functions.times import constant_time
 from kilowatch.operators.messages import decode_meter_messages
 from kilowatch.operators.usage import is_closed, watermark_reached, window_start
@@ -55,7 +56,11 @@ class AuditOutput:
 
 
 def start_audit_job(
-    spark: SparkSession, topic: Topic, output: str, launch: Launch, rules: UsageRules = DEFAULT_RULES
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    launch: Launch,
+    rules: UsageRules = DEFAULT_RULES,
 ) -> RunningJob:
     """Write the late readings and a tally of every batch."""
     folders = AuditOutput(output)
@@ -65,8 +70,8 @@ def start_audit_job(
         with cached(_late_and_rest(messages, watermark, rules)) as groups:
             late = groups.where(F.isnotnull("late")).select("late.*")
             tally = groups.agg(
-                F.coalesce(F.sum("messages"), F.lit(0)).alias("messages"),
-                F.coalesce(F.sum("invalid"), F.lit(0)).alias("invalid_messages"),
+                sum_or_zero("messages").alias("messages"),
+                sum_or_zero("invalid").alias("invalid_messages"),
                 F.count("late").alias("late_readings"),
                 F.greatest(watermark_reached(rules), watermark).alias("watermark"),
             )
@@ -78,7 +83,11 @@ def start_audit_job(
 
 
 def run_with_account(
-    spark: SparkSession, topic: Topic, output: str, launch: Launch, rules: UsageRules = DEFAULT_RULES
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    launch: Launch,
+    rules: UsageRules = DEFAULT_RULES,
 ) -> None:
     """Run the household job and the audit until they have caught up, and record the run.
 
@@ -126,9 +135,9 @@ def _next_account(spark: SparkSession, output: str) -> DataFrame:
         .unionByName(tallies.read_from(spark, first_tally), allowMissingColumns=True)
         .unionByName(usage.read_from(spark, first_usage), allowMissingColumns=True)
     )
-    messages, invalid, late, written, pending = (
-        F.coalesce(F.sum(name), F.lit(0))
-        for name in ("messages", "invalid_messages", "late_readings", "reading_count", "pending_before")
+    messages, invalid, late, written, pending = map(
+        sum_or_zero,
+        ("messages", "invalid_messages", "late_readings", "reading_count", "pending_before"),
     )
     return entries.agg(
         messages.alias("messages"),

@@ -128,7 +128,11 @@ def arrival_delay_table(output: str) -> UpsertTable:
 
 
 def start_arrival_delay_job(
-    spark: SparkSession, topic: Topic, output: str, launch: Launch, rules: UsageRules = DEFAULT_RULES
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    launch: Launch,
+    rules: UsageRules = DEFAULT_RULES,
 ) -> RunningJob:
     """Track estimated delay quantiles, and count exactly the delays above the allowed one.
 

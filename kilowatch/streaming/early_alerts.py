@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.filesystem import Location, RecentFolders
-from kilowatch.functions.numbers import rounded
+from kilowatch.functions.numbers import rounded, sum_or_zero
 from kilowatch.functions.times import SECOND, constant_time, period_number
 from kilowatch.operators.joins import KeyLookup
 from kilowatch.operators.sequences import SlicedOrder
@@ -109,10 +109,10 @@ def _window_progress(readings: DataFrame, carried: DataFrame) -> DataFrame:
     )
     return entries.groupBy(*WINDOW_KEY).agg(
         F.max("event_time").alias("event_time"),
-        F.coalesce(F.max("earlier_kwh"), F.lit(0.0)).alias("earlier_kwh"),
-        F.coalesce(F.max("earlier_readings"), F.lit(0)).alias("earlier_readings"),
+        sum_or_zero("earlier_kwh").alias("earlier_kwh"),
+        sum_or_zero("earlier_readings").alias("earlier_readings"),
         F.coalesce(F.max("has_alerted"), F.lit(False)).alias("has_alerted"),
-        F.coalesce(F.sum("energy_kwh"), F.lit(0.0)).alias("new_kwh"),
+        sum_or_zero("energy_kwh").alias("new_kwh"),
         F.sum(F.greatest("energy_kwh", F.lit(0.0))).alias("new_positive_kwh"),
         F.count("energy_kwh").alias("new_readings"),
     )

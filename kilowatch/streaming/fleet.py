@@ -49,7 +49,11 @@ def fleet_load(readings: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataFr
 
 
 def start_fleet_load_job(
-    spark: SparkSession, topic: Topic, output: str, launch: Launch, rules: UsageRules = DEFAULT_RULES
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    launch: Launch,
+    rules: UsageRules = DEFAULT_RULES,
 ) -> RunningJob:
     """Append the fleet load of each closed window."""
     load = fleet_load(reading_stream(spark, topic, launch), rules)

@@ -37,7 +37,11 @@ def distinct_usage_windows(readings: DataFrame, rules: UsageRules = DEFAULT_RULE
 
 
 def start_distinct_usage_job(
-    spark: SparkSession, topic: Topic, output: str, launch: Launch, rules: UsageRules = DEFAULT_RULES
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    launch: Launch,
+    rules: UsageRules = DEFAULT_RULES,
 ) -> RunningJob:
     """Append closed windows without counting retries. Readings are remembered until then."""
     usage = distinct_usage_windows(reading_stream(spark, topic, launch), rules)
@@ -50,7 +54,11 @@ def is_from_the_future(rules: UsageRules = DEFAULT_RULES) -> Column:
 
 
 def start_clock_guarded_usage_job(
-    spark: SparkSession, topic: Topic, output: str, launch: Launch, rules: UsageRules = DEFAULT_RULES
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    launch: Launch,
+    rules: UsageRules = DEFAULT_RULES,
 ) -> RunningJob:
     """Append closed windows, and set aside readings from the future before the watermark."""
 

@@ -25,7 +25,7 @@ def start_live_system(
     send_interval: timedelta | None = None,
     rules: UsageRules = DEFAULT_RULES,
 ) -> RunningJob:
-    """Start both consumers, and then a publisher of ``readings`` that sends every ``send_interval``.
+    """Start both consumers, then a publisher that sends ``readings`` every ``send_interval``.
 
     The publisher waits until the consumers have taken their positions. A consumer that starts at
     the latest offset would otherwise skip the first readings as backlog.

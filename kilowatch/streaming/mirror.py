@@ -1,4 +1,4 @@
-"""Copying a topic to Parquet as it grows, so that reports can read it past the broker's retention."""
+"""Copying a topic to Parquet as it grows, so that reports can read it past its retention."""
 
 from __future__ import annotations
 

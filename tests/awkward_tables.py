@@ -24,7 +24,10 @@ ODD_IDS = ["", " H2", "h3 ", 'H"4', "H,5", "H\n6", "H\\", "\u041d7", "household_
 APPLIANCES = ["fridge", "Fridge", " oven", "", "lamp, hall", 'tv "den"', "th\u00e9", "the\u0301"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf]
 
-BROKEN_PAYLOADS = [None, b"", b" ", b"modem ready", b"\x9f\xc3(", b"[1]", b"12", b'{"timestamp": "20', b"{}"]
+CUT_OFF = b'{"timestamp": "20'
+BROKEN_PAYLOADS = [None, b"", b" ", b"modem ready", b"\x9f\xc3(", b"[1]", b"12", CUT_OFF, b"{}"]
+ODD_SENDERS = [None, 7]
+MISTYPED_NUMBERS = ["1", "Infinity", [1]]
 BROKEN_TIMES = [None, "2025-02-30T10:00:00", "clock not set", "2025-02-10T25:00:00", 202502, ""]
 RESET_CLOCK = "1970-01-01T00:07:00+01:00"
 LOGGER_LINES = [
@@ -72,6 +75,10 @@ def write_empty_tables(folder: Path) -> str:
     return str(folder)
 
 
+def _mostly(random: Random) -> bool:
+    return random.random() < 0.97
+
+
 def _sender(random: Random, senders: list[str]) -> str:
     return senders[0] if random.random() < 1 / 3 else random.choice(senders)
 
@@ -83,7 +90,7 @@ def _amount(random: Random) -> float | None:
 
 
 def _messages(random: Random, sender: str, senders: list[str], measure: str) -> Iterator[tuple]:
-    """Bursts around the times at which replays stop, with offsets on both sides of a block's end."""
+    """Bursts around the times at which replays stop, with offsets around a block's end."""
     offsets = random.sample(range(2**36 - 1700, 2**36 + 1700), 3000)
     payload = None
     for offset in offsets:
@@ -98,8 +105,8 @@ def _messages(random: Random, sender: str, senders: list[str], measure: str) ->
         rare = [sent.date().isoformat(), int(sent.timestamp()), RESET_CLOCK, *BROKEN_TIMES]
         fields = {
             "timestamp": random.choice(spellings if random.random() < 0.93 else rare),
-            sender: _sender(random, senders) if random.random() < 0.97 else random.choice([None, 7]),
-            measure: _amount(random) if random.random() < 0.97 else random.choice(["1", "Infinity", [1]]),
+            sender: _sender(random, senders) if _mostly(random) else random.choice(ODD_SENDERS),
+            measure: _amount(random) if _mostly(random) else random.choice(MISTYPED_NUMBERS),
         }
         if random.random() < 0.03:
             payload = random.choice(BROKEN_PAYLOADS)
@@ -126,11 +133,13 @@ def _readings(random: Random) -> Iterator[tuple]:
         yield from [row] * random.choice([1, 1, 1, 3])
     for minute in range(0, 110, 2):
         yield "H1", at("17:30", 2) + timedelta(minutes=minute), _amount(random)
+    yield "H1", at("23:59:59.999999", -1), 2.5
     chain = ["L5", "L1", "L4", "L3", "L6", "L2"]
     for day, pair in enumerate(zip(chain, chain[1:])):
         values = [round(random.random(), 6) for _ in range(12)]
         for household in pair:
-            yield from ((household, at(f"{hour:02}:00", day - 20), values[hour]) for hour in range(12))
+            for hour, value in enumerate(values):
+                yield household, at(f"{hour:02}:00", day - 20), value
 
 
 def _samples(random: Random) -> Iterator[tuple]:
@@ -143,8 +152,9 @@ def _samples(random: Random) -> Iterator[tuple]:
                 power = random.choice([-0.5, 0.0, 0.3, 2.9, 11.0, 22.0, 31.0])
             if random.random() < 0.2:
                 voltage = random.choice([206.9, 207.0, 230.0, 253.0, 253.1, 180.0])
-            odd = random.random() < 0.03
-            measures = [random.choice(ODD_NUMBERS) if odd else value for value in (power, voltage, 4.0)]
+            measures = [power, voltage, 4.0]
+            if random.random() < 0.03:
+                measures = [random.choice(ODD_NUMBERS) for _ in measures]
             yield household, when if random.random() < 0.99 else None, *measures
 
 

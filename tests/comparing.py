@@ -20,7 +20,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in ALL_TABLES:
         path = Path(table.path(data_dir))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table.name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).to_view(table.name)
     return connection
 
 

@@ -52,7 +52,8 @@ class Rig:
     def send(self, *payloads: bytes | None, arrived: datetime = at("23:00")) -> None:
         """Add the payloads to the topic as one segment."""
         rows = [(0, next(self._offsets), arrived, payload) for payload in payloads]
-        segment = Path(self.topic.segments.batch_path(self.topic.segments.next_batch_id(self.spark)))
+        segments = self.topic.segments
+        segment = Path(segments.batch_path(segments.next_batch_id(self.spark)))
         segment.mkdir(parents=True)
         pq.write_table(arrow_table(schemas.MESSAGE, rows), segment / "_unfinished")
         (segment / "_unfinished").rename(segment / "messages.parquet")

@@ -1,4 +1,4 @@
-"""Building small inputs and looking at results. All messages built here are made up for the tests."""
+"""Building small inputs and looking at results. The messages are made up for the tests."""
 
 from __future__ import annotations
 
@@ -32,7 +32,8 @@ def at(clock: str, day: int = 0) -> datetime:
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
     names = [name for name, _ in fields]
-    return pa.Table.from_pylist([dict(zip(names, row, strict=True)) for row in rows], pa.schema(fields))
+    records = [dict(zip(names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(fields))
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

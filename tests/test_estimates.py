@@ -44,7 +44,8 @@ def test_usage_quantiles_are_within_their_rank_error(spark, data_dir):
     statement = f"WITH {sql.USABLE_WINDOWS} SELECT household_id, total_energy_kwh FROM usage"
     totals = {("HOUSEHOLD", key): values for key, values in grouped(statement, data_dir).items()}
     totals["FLEET", None] = np.concatenate(list(totals.values()))
-    for scope, household, count, *estimates in tuples(consumption.approx_usage_quantiles(spark, data_dir)):
+    result = consumption.approx_usage_quantiles(spark, data_dir)
+    for scope, household, count, *estimates in tuples(result):
         values = totals.pop((scope, household))
         assert count == len(values)
         assert_quantiles(estimates, values, rank_error=0.002)
@@ -56,7 +57,8 @@ def test_arrival_delays_are_within_their_rank_error(spark, data_dir):
         SELECT date_trunc('hour', arrived_at), (epoch_us(arrived_at) - epoch_us(event_time)) / 1e6
         FROM readings"""
     lags = grouped(statement, data_dir)
-    for hour, count, over, *estimates in tuples(usage_streams.approx_arrival_delay_stream(spark, data_dir)):
+    result = usage_streams.approx_arrival_delay_stream(spark, data_dir)
+    for hour, count, over, *estimates in tuples(result):
         values = lags.pop(hour.replace(tzinfo=None))
         assert (count, over) == (len(values), np.sum(values > 300))
         assert_quantiles(estimates, values, rank_error=0.005)
@@ -70,7 +72,8 @@ def test_active_households_are_within_five_percent(spark, data_dir):
             SELECT date_trunc('{grain}', event_time)::TIMESTAMP, household_id FROM usable"""
         for start, senders in grouped(statement, data_dir).items():
             exact[grain, start.replace(tzinfo=UTC)] = senders
-    for grain, start, count, estimate in tuples(consumption.approx_active_households(spark, data_dir)):
+    result = consumption.approx_active_households(spark, data_dir)
+    for grain, start, count, estimate in tuples(result):
         senders = exact.pop((grain, start))
         assert count == len(senders)
         assert 1 <= estimate == pytest.approx(len(set(senders)), rel=0.05, abs=2)
@@ -83,7 +86,8 @@ def test_household_sketches_stay_accurate_for_many_households(spark):
         F.timestamp_seconds(F.col("id") / 100_000 * 3600).alias("event_time"),
     )
     estimates = tuples(active_households(hourly_household_sketches(many)), "approx_households")
-    assert [estimate for (estimate,) in estimates] == pytest.approx([100_000] * 6 + [200_003] * 2, rel=0.05)
+    exact = [100_000] * 6 + [200_003] * 2
+    assert [estimate for (estimate,) in estimates] == pytest.approx(exact, rel=0.05)
 
 
 def assert_heavy_senders(reported: list[tuple], senders: np.ndarray) -> None:
@@ -106,7 +110,8 @@ def test_heavy_senders_of_each_day(spark, data_dir):
 def test_heavy_senders_stand_out_from_more_ids_than_the_sketch_holds(spark):
     senders = ["hot"] * 66_000 + ["edge"] * 2_000 + ["light"] * 999 + list(map(str, range(131_001)))
     Random(7).shuffle(senders)
-    rows = frame(spark, "household_id STRING", zip(senders)).withColumn("arrived_at", F.lit(at("10:00")))
+    ids = frame(spark, "household_id STRING", zip(senders))
+    rows = ids.withColumn("arrived_at", F.lit(at("10:00")))
     assert_heavy_senders([row[1:] for row in tuples(heavy_senders(rows))], np.array(senders))
 
 
@@ -116,7 +121,8 @@ def huber_mean(values: np.ndarray) -> float:
     low, high = median - limit, median + limit
     for _ in range(80):
         middle = (low + high) / 2
-        low, high = (middle, high) if np.clip(values - middle, -limit, limit).sum() > 0 else (low, middle)
+        is_too_low = np.clip(values - middle, -limit, limit).sum() > 0
+        low, high = (middle, high) if is_too_low else (low, middle)
     return low
 
 

@@ -29,7 +29,8 @@ CLOSER = meter("closer", "12:00", 0)
 @pytest.mark.parametrize("start", [household.start_household_job, household.start_usage_job])
 def test_a_late_reading_counts_until_its_window_closes(spark, rig, start):
     # Energies are powers of two, so a total shows which readings were counted.
-    rig.run(start, meter("H1", "10:00", 1), meter("H1", "10:14:59.999999", 2), meter("H2", "10:19:59", 4))
+    on_time = [meter("H1", "10:00", 1), meter("H1", "10:14:59.999999", 2)]
+    rig.run(start, *on_time, meter("H2", "10:19:59", 4))
     rig.run(start, meter("H1", "10:01", 8), meter("H2", "10:20", 16))
     assert tuples(read_usage(spark, rig.output), *TOTALS) == [("H1", at("10:00"), 11, 3)]
 
@@ -123,8 +124,8 @@ def test_a_failure_in_any_query_stops_all_and_is_raised(spark, rig):
     endless = replace(rig.launch, until_caught_up=False)
     with crash_after_writes(1), pytest.raises(StreamingQueryException, match="Crash"):
         job = start_together(
-            lambda: household.start_usage_job(spark, rig.topic, rig.output, endless.branch("usage")),
-            lambda: household.start_alert_job(spark, rig.topic, rig.output, endless.branch("alerts")),
+            lambda: household.start_usage_job(spark, rig.topic, rig.output, endless.branch("one")),
+            lambda: household.start_alert_job(spark, rig.topic, rig.output, endless.branch("two")),
         )
         job.wait()
     assert not any(query.isActive for query in job.queries)

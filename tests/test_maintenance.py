@@ -46,7 +46,9 @@ def test_a_rebuild_replaces_both_folders_or_neither(spark, tmp_path):
 def test_merging_twice_equals_merging_once(spark, tmp_path):
     ten = at("10:00")
     stored = readings(spark, ("a", ten, 1.0), ("a", ten, 2.0), ("b", ten, 1.0), ("c", ten, 1.0))
-    sent = messages(spark, meter("b", ten, 1), meter("c", ten, 9), meter("c", ten, 5), meter("d", ten, 7))
+    sent = messages(
+        spark, meter("b", ten, 1), meter("c", ten, 9), meter("c", ten, 5), meter("d", ten, 7)
+    )
     archive = archive_table(str(tmp_path))
     for _ in range(2):
         create_archive(stored, archive)

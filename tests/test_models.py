@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -23,7 +24,8 @@ from tests.rows import at, frame, readings, tuples
 
 HELD_OUT = (learning.HELD_OUT_FROM, learning.HELD_OUT_FROM + learning.HELD_OUT_LENGTH)
 HOURS = f"""{sql.ARCHIVE_READINGS}, hours AS (
-    SELECT household_id, date_trunc('hour', event_time) AS hour_start, round(sum(energy_kwh), 6) AS kwh
+    SELECT household_id, date_trunc('hour', event_time) AS hour_start,
+           round(sum(energy_kwh), 6) AS kwh
     FROM usable GROUP BY 1, 2
 )"""
 
@@ -41,7 +43,7 @@ def test_peers_are_as_close_as_a_search_of_all_pairs_allows(spark, data_dir):
         ) GROUP BY 1 HAVING count(*) = 24"""
     profiles = dict(zip(*sql_result(statement, data_dir).to_pydict().values()))
     found = tuples(learning.similar_households(spark, data_dir))
-    assert [row[:2] for row in found] == [(h, place) for h in sorted(profiles) for place in range(1, 6)]
+    assert [row[:2] for row in found] == list(product(sorted(profiles), range(1, 6)))
     for household, place, peer, distance in found:
         nearest = sorted(math.dist(profiles[household], other) for other in profiles.values())
         assert peer != household
@@ -50,14 +52,16 @@ def test_peers_are_as_close_as_a_search_of_all_pairs_allows(spark, data_dir):
 
 
 def test_households_without_a_full_day_have_no_profile(spark):
-    rows = [(name, at(f"{hour:02}:00"), 1.0) for name, hours in [("a", 24), ("b", 23)] for hour in range(hours)]
-    assert tuples(peers.hourly_profiles(usage_windows(readings(spark, *rows)))) == [("a", [1.0] * 24)]
+    rows = [(name, at(f"{hour:02}:00"), 1.0) for name in "ab" for hour in range(24)]
+    usage = usage_windows(readings(spark, *rows[:-1]))
+    assert tuples(peers.hourly_profiles(usage)) == [("a", [1.0] * 24)]
 
 
 def test_clusters_are_settled_and_beat_grouping_by_the_busiest_hours(spark, data_dir, tmp_path):
     statement = f"""WITH {HOURS}
         SELECT household_id, hour_start::DATE AS usage_date, list(kwh ORDER BY hour_start) AS hours
-        FROM hours GROUP BY 1, 2 HAVING count(*) = 24 AND min(kwh) >= 0 AND sum(kwh) > 0 ORDER BY 1, 2"""
+        FROM hours GROUP BY 1, 2 HAVING count(*) = 24 AND min(kwh) >= 0 AND sum(kwh) > 0
+        ORDER BY 1, 2"""
     days = sql_result(statement, data_dir).to_pydict()
     result = tuples(learning.load_shape_clusters(spark, data_dir, model_dir=str(tmp_path)))
     assert [row[:2] for row in result] == list(zip(days["household_id"], days["usage_date"]))
@@ -86,9 +90,8 @@ def test_clusters_separate_shapes_that_peak_in_the_same_hours(spark):
 def test_the_forecast_beats_the_flat_baseline_on_the_held_out_week(spark, sample_dir):
     result = learning.usage_forecast_day_ahead(spark, sample_dir).toArrow().to_pandas()
     assert len(result) > 1000
-    forecast_error, baseline_error = (
-        (result[column] - result.actual_kwh).abs().sum() for column in ("predicted_kwh", "baseline_kwh")
-    )
+    forecast_error = (result.predicted_kwh - result.actual_kwh).abs().sum()
+    baseline_error = (result.baseline_kwh - result.actual_kwh).abs().sum()
     assert forecast_error <= 0.65 * baseline_error
 
 
@@ -103,12 +106,14 @@ def test_risk_ranks_and_is_calibrated_on_the_held_out_week(spark, sample_dir):
 
 def disturbed_from(rows, instant):
     energy = F.col("energy_kwh")
-    return rows.withColumn("energy_kwh", F.when(F.col("event_time") >= instant, energy * 7 + 3).otherwise(energy))
+    disturbed = F.when(F.col("event_time") >= instant, energy * 7 + 3).otherwise(energy)
+    return rows.withColumn("energy_kwh", disturbed)
 
 
 def test_the_forecast_does_not_see_its_own_day(spark, tiny_dir):
     def predicted(rows):
-        return tuples(forecast.backtest_forecast(hourly_usage(rows), *HELD_OUT), "hour_start", "predicted_kwh")
+        backtest = forecast.backtest_forecast(hourly_usage(rows), *HELD_OUT)
+        return tuples(backtest, "hour_start", "predicted_kwh")
 
     original, midnight = usable_readings(spark, tiny_dir), at("00:00", -5)
     before, after = predicted(original), predicted(disturbed_from(original, midnight))
@@ -160,11 +165,13 @@ def test_planted_faults_get_the_highest_scores_without_alerting(spark):
             mood = random.lognormvariate(0, 0.08) * (1 + number) / 2
             for slot in range(96):
                 kwh = mood * (0.05 if slot < 24 else 0.18) * random.lognormvariate(0, 0.3)
-                rows.append((f"H{number}", at("00:00", day) + slot * timedelta(minutes=15), fault(kwh, slot)))
+                time = at("00:00", day) + slot * timedelta(minutes=15)
+                rows.append((f"H{number}", time, fault(kwh, slot)))
 
     unusual = unusual_days.score_days(usage_windows(readings(spark, *rows))).where("is_unusual")
     assert tuples(unusual, "household_id", "usage_date", "main_signal", "alert_count") == [
-        (household, at("00:00", day).date(), signal, 0) for (household, day), (_, signal) in faults.items()
+        (household, at("00:00", day).date(), signal, 0)
+        for (household, day), (_, signal) in faults.items()
     ]
 
 
@@ -177,22 +184,23 @@ def test_few_days_of_the_sample_are_unusual(spark, sample_dir):
 def test_planted_appliances_are_recovered_from_their_sum(spark):
     random = Random(10)
     draws_kw = {"car_charger": 10.0, "oven": 2.5, "washer": 1.0}
-    records = [
-        (f"{kind}-{device:06}", at(f"{random.randrange(24):02}:00"), kw / 4 * random.lognormvariate(0, 0.2))
-        for kind, kw in draws_kw.items()
-        for device in range(200)
-    ]
+    records = []
+    for (kind, kw), device in product(draws_kw.items(), range(200)):
+        time = at(f"{random.randrange(24):02}:00")
+        records.append((f"{kind}-{device:06}", time, kw / 4 * random.lognormvariate(0, 0.2)))
     running = {"car_charger": range(90, 270), "oven": range(120, 156), "furnace": range(200, 209)}
     samples = []
     for step in range(360):
         kw = 0.3 + sum(draws_kw.get(kind, 60) for kind, steps in running.items() if step in steps)
-        samples.append(("H1", at("10:00") + timedelta(seconds=10 * step), kw * random.gauss(1, 0.01), 230.0, 0.0))
+        time = at("10:00") + timedelta(seconds=10 * step)
+        samples.append(("H1", time, kw * random.gauss(1, 0.01), 230.0, 0.0))
 
     estimate = disaggregation.disaggregate(
         frame(spark, schemas.POWER_SAMPLE, samples),
         frame(spark, "appliance STRING, event_time TIMESTAMP, consumption DOUBLE", records),
     )
-    energies = {row[:2]: row[2] for row in tuples(estimate, "window_start", "appliance", "energy_kwh")}
+    estimated = tuples(estimate, "window_start", "appliance", "energy_kwh")
+    energies = {(start, appliance): kwh for start, appliance, kwh in estimated}
     planted = {
         (at("10:15"), "ALWAYS_ON"): 0.075,
         (at("10:15"), "car_charger"): 2.5,

@@ -116,7 +116,8 @@ def name_of(query) -> str:
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected cases, computed a few at a time, since each leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
 
     def compute(query, data_dir):
         return query(spark, data_dir).toArrow()

@@ -106,7 +106,8 @@ def test_medians_are_exact_however_far_the_band_is_narrowed(spark, max_values):
     }
     rows = frame(spark, "key STRING, x DOUBLE", [(key, x) for key in groups for x in groups[key]])
     medians = exact_medians(rows, ["key"], F.col("x"), "median", [F.max("x")], max_values)
-    assert tuples(medians) == sorted((key, statistics.median(xs), max(xs)) for key, xs in groups.items())
+    expected = [(key, statistics.median(xs), max(xs)) for key, xs in groups.items()]
+    assert tuples(medians) == sorted(expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -119,7 +120,8 @@ def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, how):
 
 def test_components_follow_long_chains_and_hubs(spark):
     chain = Random(5).sample(range(100), 100)
-    links = [*zip(chain, chain[1:]), *((300, spoke) for spoke in range(200, 300)), (7, 7), (900, 900)]
+    hub = [(300, spoke) for spoke in range(200, 300)]
+    links = [*zip(chain, chain[1:]), *hub, (7, 7), (900, 900)]
     components = connected_components(frame(spark, "one BIGINT, other BIGINT", links * 2))
     expected = [(node, 0) for node in range(100)] + [(node, 200) for node in range(200, 301)]
     assert tuples(components) == expected

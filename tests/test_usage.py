@@ -66,7 +66,8 @@ def test_cleaning_keeps_negative_and_infinite_energy(spark):
 def test_sliding_windows_hold_a_reading_three_times(spark, day):
     rules = UsageRules(slide=timedelta(minutes=5))
     usage = usage_windows(readings(spark, ("H1", at("10:05", day), 1.0)), rules)
-    assert tuples(usage, "window_start") == [(at(start, day),) for start in ("09:55", "10:00", "10:05")]
+    starts = [(at(start, day),) for start in ("09:55", "10:00", "10:05")]
+    assert tuples(usage, "window_start") == starts
 
 
 @pytest.mark.parametrize(
