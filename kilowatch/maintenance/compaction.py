@@ -35,9 +35,15 @@ def compact_usage(spark: SparkSession, csv_folder: str, tables: str) -> None:
 
 
 def compact_outputs(spark: SparkSession, published: HouseholdOutput, tables: str) -> None:
-    """Load what a household job has published since the last time, usage and alerts alike."""
+    """Load the usage and alerts that have been published since the last time.
+
+    The jobs that write only usage leave no numbered batches, so their whole folder is read.
+    """
     _load_new_batches(spark, published.alerts, alert_table(tables))
-    _load_new_batches(spark, published.usage, usage_table(tables))
+    if published.usage.batch_ids(spark):
+        _load_new_batches(spark, published.usage, usage_table(tables))
+    elif Location(spark, published.usage.path).exists():
+        compact_usage(spark, published.usage.path, tables)
 
 
 def daily_control_totals(usage: DataFrame) -> DataFrame:

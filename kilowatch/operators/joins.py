@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.workspace import materialize
@@ -63,7 +63,7 @@ class KeyLookup:
         return rows.join(heaviest, self._keys).unionByName(light)
 
 
-def with_group_measures(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """Add each row's group size as ``group_rows``, and its ``measures``. Reads ``rows`` twice."""
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"), *measures)
-    return KeyLookup(groups, keys, "group_rows").attach(rows)
+def with_group_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``group_size``, the number of rows with the same ``keys``. Reads ``rows`` twice."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
+    return KeyLookup(sizes, keys, "group_size").attach(rows)

@@ -112,7 +112,7 @@ def _decode(messages: DataFrame, schema: str, time_of: Callable[[Column], Column
             json_number(value, fields, measure).alias(measure),
         )
 
-    # A step of its own, because Spark generates no code for the one that holds the JSON parser.
-    cut = messages.withColumn("_plain", plain_record(value, sender, measure))
-    record = F.coalesce("_plain", let(json_fields(value, schema), typed))
-    return flatten(cut, record, messages.columns)
+    parsed = let(json_fields(value, schema), typed)
+    record = F.coalesce(plain_record(value, sender, measure), parsed)
+    # A step of its own, because Spark would interpret a generator that holds the JSON parser.
+    return flatten(messages.withColumn("_record", record), F.col("_record"), messages.columns)

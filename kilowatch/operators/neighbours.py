@@ -19,7 +19,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilowatch.operators.joins import with_group_measures
+from kilowatch.operators.joins import with_group_size
 from kilowatch.workspace import materialize
 
 # The tasks get this module's helpers with their closure, so executors need not install the package.
@@ -87,8 +87,8 @@ def _search(
 
 def _in_blocks(points: DataFrame, block: str, block_rows: int) -> DataFrame:
     """Spread each cell's points over just enough blocks; adds the block and how many there are."""
-    blocks = F.ceil(F.col("group_rows") / block_rows)
-    return with_group_measures(points, ["cell"]).select(
+    blocks = F.ceil(F.col("group_size") / block_rows)
+    return with_group_size(points, ["cell"]).select(
         *points.columns, F.pmod(F.xxhash64("id"), blocks).alias(block), blocks.alias(f"{block}s")
     )
 

@@ -131,8 +131,11 @@ def approx_usage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumption.usage_quantiles(usable_windows(spark, data_dir))
 
 
-def approx_active_households(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_households(
+    spark: SparkSession, data_dir: str, sketch_dir: str | None = None
+) -> DataFrame:
     """Store hourly sketches of who reports, and estimate from them each hour, day and month."""
-    sketches = BatchFolder(scratch_folder(spark, "sketches"), consumption.HOURLY_SKETCH)
+    folder = sketch_dir or scratch_folder(spark, "sketches")
+    sketches = BatchFolder(folder, consumption.HOURLY_SKETCH)
     sketches.append(consumption.hourly_household_sketches(usable_readings(spark, data_dir)))
-    return consumption.active_households(sketches.read(spark))
+    return consumption.active_households(sketches.read_latest(spark))

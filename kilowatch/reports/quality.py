@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.functions.times import DAY, HOUR, period_number, seconds_between, shifted
 from kilowatch.operators.components import connected_components
-from kilowatch.operators.joins import KeyLookup, counted_side, with_group_measures
+from kilowatch.operators.joins import KeyLookup, counted_side, with_group_size
 from kilowatch.operators.sequences import find_runs, with_time_slice
 from kilowatch.rules import DEFAULT_RULES, UsageRules
 from kilowatch.schemas import READING, column_names
@@ -89,10 +89,8 @@ def linked_ids(readings: DataFrame, min_values: int = 12) -> DataFrame:
     links = _shared_days(fingerprints.where(F.col("energies") >= min_values))
 
     members = connected_components(links.select("household_id", "least_id"))
-    return with_group_measures(members, ["root"]).select(
-        F.col("node").alias("household_id"),
-        F.col("root").alias("group_id"),
-        F.col("group_rows").alias("group_size"),
+    return with_group_size(members, ["root"]).select(
+        F.col("node").alias("household_id"), F.col("root").alias("group_id"), "group_size"
     )
 
 

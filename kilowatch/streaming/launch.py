@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,7 +20,10 @@ from kilowatch.sources.topics import Subscription, Topic
 from kilowatch.workspace import cached
 
 CONSOLE_ROWS = 10
+# A small batch is delivered by few tasks, so it does not leave a file per state partition.
+_LEAST_ROWS_PER_TASK = 10_000
 _POLL_SECONDS = 0.2
+_STATE_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -141,8 +145,8 @@ class Launch:
 
         def compute_and_deliver(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                if batch.count():
-                    deliver(batch, batch_id)
+                if size := batch.count():
+                    deliver(batch.coalesce(math.ceil(size / _LEAST_ROWS_PER_TASK)), batch_id)
 
         return self.to_lazy_batches(rows, compute_and_deliver, outputs, mode)
 
@@ -173,12 +177,15 @@ class Launch:
                 )
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> RunningJob:
+        # Saving only the changes to the state makes batches faster. But a short run ends before
+        # Spark adds a snapshot, so each restart would replay the changes of all runs before it.
+        settings = {_STATE_CHANGELOG: str(not self.until_caught_up).lower(), **self.settings}
         if self.until_caught_up:
             writer = writer.trigger(availableNow=True)
         elif self.interval is not None:
             writer = writer.trigger(processingTime=interval_text(self.interval))
         # A query copies the session's settings as it starts and keeps them afterwards.
-        with _SETTINGS_LOCK, _overridden(spark, self.settings):
+        with _SETTINGS_LOCK, _overridden(spark, settings):
             query = writer.start(queryName=self.checkpoint, checkpointLocation=self.checkpoint)
         return RunningJob((query,))
 

@@ -10,16 +10,23 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.filesystem import Location
-from kilowatch.session import ROCKSDB_STATE, SHUFFLE_PARTITIONS
+from kilowatch.session import ROCKSDB_STATE, SHUFFLE_PARTITIONS, storage_memory
 from kilowatch.sinks.formats import PARQUET
 from kilowatch.sources.tables import busy_cores
 from kilowatch.sources.topics import FolderTopic
 from kilowatch.streaming.launch import Launch, RunningJob
 from kilowatch.workspace import scratch_folder
 
-# Stored bytes of messages per state partition, and per core up to which all state fits the heap.
+# Stored bytes of messages per state partition.
 _PARTITION_BYTES = 16 << 20
-_HEAP_STATE_BYTES = 32 << 20
+# State is faster on the heap, and stays there if there is this much memory per stored byte.
+_MEMORY_PER_STORED_BYTE = 64
+
+# Nobody watches a replay's count of state rows, which costs a lookup before every write.
+_LARGE_STATE = {
+    **ROCKSDB_STATE,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 # A replay adds no jars of its own. Without a class loader per query, a restarted job reuses the
 # code that was generated and compiled for the run before.
@@ -102,8 +109,8 @@ def replay_settings(spark: SparkSession, input_bytes: int, checkpoint: str) -> d
     """
     partitions = max(busy_cores(spark, input_bytes), math.ceil(input_bytes / _PARTITION_BYTES))
     settings = {SHUFFLE_PARTITIONS: str(partitions), **_SHARED_CLASS_LOADER}
-    if input_bytes > spark.sparkContext.defaultParallelism * _HEAP_STATE_BYTES:
-        settings |= ROCKSDB_STATE
+    if input_bytes * _MEMORY_PER_STORED_BYTE > storage_memory(spark):
+        settings |= _LARGE_STATE
     if Location(spark, checkpoint).is_on_local_disk():
         settings |= _LOCAL_DISK_CHECKPOINTS
     return settings

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kilowatch.operators.messages import valid_readings
+from kilowatch.session import ROCKSDB_STATE, SHUFFLE_PARTITIONS
 from kilowatch.sources import synthetic
 from kilowatch.streaming import household, inputs
 from kilowatch.streaming.audit import AuditOutput, read_accounts, run_with_account, start_audit_job
@@ -19,6 +20,7 @@ from kilowatch.streaming.household import HouseholdOutput, read_open_windows, re
 from kilowatch.streaming.launch import start_together
 from kilowatch.streaming.progress import batch_summary
 from kilowatch.streaming.publisher import start_publisher
+from kilowatch.streaming.replay import replay_settings
 from tests.rig import Crash, crash_after_writes
 from tests.rows import at, meter, tuples
 
@@ -42,6 +44,28 @@ def test_a_late_reading_counts_until_its_window_closes(spark, rig, start):
     assert tuples(still_open, *TOTALS) == [("H3", at("10:30"), 64, 1)]
 
 
+def test_short_and_endless_runs_share_their_state_on_disk(spark, rig):
+    rig.launch = replace(rig.launch, settings={**rig.launch.settings, **ROCKSDB_STATE})
+    rig.run(household.start_usage_job, meter("H1", "10:00", 1))
+    assert not list(Path(rig.launch.checkpoint).rglob("*.changelog"))
+
+    rig.send(meter("H1", "10:01", 2))
+    endless = replace(rig.launch, until_caught_up=False)
+    with household.start_usage_job(spark, rig.topic, rig.output, endless) as job:
+        job.catch_up()
+    assert list(Path(rig.launch.checkpoint).rglob("*.changelog"))
+
+    rig.run(household.start_usage_job, meter("H1", "10:02", 4), CLOSER)
+    assert tuples(read_usage(spark, rig.output), *TOTALS) == [("H1", at("10:00"), 7, 3)]
+
+
+def test_a_large_replay_gets_more_partitions_and_keeps_its_state_on_disk(spark, tmp_path):
+    small, large = (replay_settings(spark, size, str(tmp_path)) for size in (1 << 10, 1 << 40))
+    assert (small[SHUFFLE_PARTITIONS], large[SHUFFLE_PARTITIONS]) == ("1", "65536")
+    assert ROCKSDB_STATE.items() <= large.items()
+    assert ROCKSDB_STATE.keys().isdisjoint(small)
+
+
 def test_an_invalid_message_closes_no_window(spark, rig):
     rig.run(household.start_household_job, meter("H1", "10:00", 3), meter("H1", "12:00", None))
     assert tuples(read_usage(spark, rig.output)) == []
@@ -57,6 +81,12 @@ def test_a_crash_between_the_outputs_neither_loses_nor_doubles_rows(spark, rig,
     assert tuples(folders.alerts.read(spark), "total_energy_kwh") == [(3,), (5,)]
 
 
+def test_a_small_batch_leaves_one_file_per_folder(rig):
+    sent = [meter(f"H{number}", "10:00", 3) for number in range(20)]
+    rig.run(household.start_household_job, *sent, CLOSER, console_rows=0)
+    assert len(list(Path(rig.output).glob("*/*/*.csv"))) == 2
+
+
 def test_both_folders_are_csv_with_a_header(rig):
     rig.run(household.start_household_job, meter("H1", "10:00", 3), CLOSER)
     header = "household_id,window_start,window_end,total_energy_kwh"

@@ -18,7 +18,7 @@ from kilowatch.maintenance.intake import PowerStore, message_quarantine, quarant
 from kilowatch.maintenance.rebuild import current_edition, rebuild_usage
 from kilowatch.maintenance.repair import repair_usage
 from kilowatch.operators.usage import usage_windows
-from kilowatch.streaming.household import HouseholdOutput, start_household_job
+from kilowatch.streaming.household import HouseholdOutput, start_household_job, start_usage_job
 from tests.awkward_tables import ODD_IDS
 from tests.rig import Crash, crash_after_writes
 from tests.rows import at, frame, messages, meter, readings, tuples
@@ -88,6 +88,13 @@ def test_compaction_reads_only_the_batches_published_since_the_last_time(spark,
     assert tuples(usage_table(str(tmp_path)).read(spark), *TOTAL) == [("H1", 1), ("H2", 1)]
 
 
+@pytest.mark.parametrize("start", [start_household_job, start_usage_job])
+def test_the_output_of_either_usage_job_can_be_compacted(spark, rig, start):
+    rig.run(start, meter("H1", "10:00", 1), meter("open", "11:00", 9))
+    compact_outputs(spark, HouseholdOutput(rig.output), rig.output)
+    assert tuples(usage_table(rig.output).read(spark), *TOTAL) == [("H1", 1)]
+
+
 def test_a_repair_raises_updates_and_withdraws_alerts_once(spark, rig):
     on_time = {"raised": 1.5, "withdrawn": 3, "updated": 3, "untouched": 4}
     late = {"raised": 1, "withdrawn": -1, "updated": 2, "unpublished": 0.5}
