@@ -13,7 +13,7 @@ from kilowatch.maintenance.compaction import alert_table, compact_outputs, usage
 from kilowatch.maintenance.intake import PowerStore, quarantine_messages
 from kilowatch.maintenance.rebuild import rebuild_usage
 from kilowatch.maintenance.repair import repair_usage
-from kilowatch.plans.catalog import named_queries
+from kilowatch.plans.catalog import named_queries, parameters, typed_arguments
 from kilowatch.reports.topics import readable_messages
 from kilowatch.session import build_session
 from kilowatch.sinks.formats import PARQUET
@@ -37,6 +37,14 @@ def add_to(commands) -> None:
     meters, data, output = options.meters, options.data, options.output
     save = option("--save", help="write the result to this new Parquet folder, not the console")
     name = option("name", choices=named_queries(), metavar="NAME", help="see the command queries")
+    setting = option(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("PARAMETER", "VALUE"),
+        help="one of the query's parameters; times are ISO text, and several take commas",
+    )
     add_command(commands, "publish", publish, data, meters)
     add_command(commands, "replay", replay, meters, save)
     add_command(commands, "rebuild", rebuild, meters, output, options.rules)
@@ -46,7 +54,7 @@ def add_to(commands) -> None:
     add_command(commands, "merge", merge, data, meters, output)
     add_command(commands, "quarantine", quarantine, meters, output)
     add_command(commands, "load-power", load_power, data, output)
-    add_command(commands, "query", run_query, name, data, save)
+    add_command(commands, "query", run_query, name, data, save, setting)
     add_command(commands, "queries", list_queries)
 
 
@@ -102,13 +110,15 @@ def load_power(given: Namespace) -> None:
 
 def run_query(given: Namespace) -> None:
     """Run a named query over the stored tables."""
-    _deliver(named_queries()[given.name](build_session(), given.data), given)
+    query = named_queries()[given.name]
+    arguments = typed_arguments(query, dict(given.set))
+    _deliver(query(build_session(), given.data, **arguments), given)
 
 
 def list_queries(_: Namespace) -> None:
-    """List the named queries."""
+    """List the named queries with their parameters."""
     for name, query in named_queries().items():
-        print(f"{name}: {summary(query)}")
+        print(f"{name}: {summary(query)}", *(f"[{parameter}]" for parameter in parameters(query)))
 
 
 def _deliver(result: DataFrame, given: Namespace) -> None:

@@ -1,9 +1,11 @@
-"""Finding the named queries by their names."""
+"""Finding the named queries by their names, and giving them parameters as text."""
 
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import UTC, datetime
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,7 @@ from kilowatch.plans import (
     upkeep,
     usage_streams,
 )
+from kilowatch.plans.inputs import Stops
 
 NamedQuery = Callable[[SparkSession, str], DataFrame]
 
@@ -52,3 +55,22 @@ def named_queries() -> dict[str, NamedQuery]:
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def parameters(query: NamedQuery) -> list[str]:
+    """The names of the optional parameters that follow the session and the data folder."""
+    return list(inspect.signature(query).parameters)[2:]
+
+
+def typed_arguments(query: NamedQuery, texts: Mapping[str, str]) -> dict[str, object]:
+    """Values for those parameters. Times are ISO text, UTC by default; several take commas."""
+    known, types = parameters(query), get_type_hints(query)
+    if unknown := sorted(texts.keys() - known):
+        raise ValueError(f"{query.__name__} takes {known}, not {unknown}")
+    readers = {datetime: _instant, Stops: lambda text: sorted(map(_instant, text.split(",")))}
+    return {name: readers.get(types[name], str)(text) for name, text in texts.items()}
+
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)

@@ -11,6 +11,7 @@ import pytest
 
 from kilowatch.cli import build_parser, main, options, stream_commands
 from kilowatch.maintenance.compaction import usage_table
+from kilowatch.plans.catalog import named_queries, typed_arguments
 from kilowatch.plans.household_job import CLOSED_USAGE_SQL
 from kilowatch.plans.meter_faults import OUTAGES_SQL
 from kilowatch.rules import DEFAULT_RULES
@@ -94,3 +95,16 @@ def test_named_queries_can_be_listed_and_saved(spark, tiny_dir, tmp_path, capsys
     assert "reporting_gaps: Meter outages" in capsys.readouterr().out
     main(["query", "reporting_gaps", "--data", tiny_dir, "--save", f"{tmp_path}/gaps"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/gaps"), OUTAGES_SQL, tiny_dir)
+
+
+def test_a_named_query_takes_its_parameters_as_text(spark, tiny_dir, tmp_path):
+    where = ["--data", tiny_dir, "--save", f"{tmp_path}/means"]
+    main(["query", "appliance_average_restart", *where, "--set", "stops", "2025-02-11"])
+    assert set(tuples(spark.read.parquet(f"{tmp_path}/means"), "delivery")) == {(1,), (2,)}
+
+
+def test_parameters_are_typed_and_checked():
+    query = named_queries()["usage_forecast_coming_day"]
+    assert typed_arguments(query, {"midnight": "2025-02-10"}) == {"midnight": at("00:00")}
+    with pytest.raises(ValueError, match="midnight"):
+        typed_arguments(query, {"noon": "2025-02-10"})
