@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Event
+from uuid import UUID
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
@@ -17,6 +19,8 @@ from pyspark.sql.streaming.listener import (
 
 log = logging.getLogger(__name__)
 
+_LAST_EVENT_SECONDS = 10
+
 
 def batch_summary(progress: StreamingQueryProgress) -> str:
     """A batch's input and duration and, for a job with state, that state and its watermark.
@@ -34,7 +38,11 @@ def batch_summary(progress: StreamingQueryProgress) -> str:
 
 
 class _ProgressLog(StreamingQueryListener):
+    def __init__(self) -> None:
+        self.ends: dict[UUID, Event] = {}
+
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        self.ends[event.runId] = Event()
         log.info("query %s started from the checkpoint %s", event.id, event.name)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
@@ -42,14 +50,19 @@ class _ProgressLog(StreamingQueryListener):
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         log.info("query %s %s", event.id, "failed" if event.exception else "ended")
+        if event.runId in self.ends:
+            self.ends[event.runId].set()
 
 
 @contextmanager
 def logged_progress(spark: SparkSession) -> Iterator[None]:
-    """Log the start, the batches and the end of the session's streaming queries during a block."""
+    """Log the start, the batches and the end of the streaming queries that run within a block."""
     listener = _ProgressLog()
     spark.streams.addListener(listener)
     try:
         yield
     finally:
+        # Events come on another thread, and the last ones after their query has stopped.
+        for end in list(listener.ends.values()):
+            end.wait(_LAST_EVENT_SECONDS)
         spark.streams.removeListener(listener)

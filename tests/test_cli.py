@@ -62,10 +62,12 @@ def test_the_household_job_takes_other_rules(spark, rig):
     assert tuples(alerts) == [("H1", at("10:00"), at("11:00"), 1.25, "HIGH_USAGE")]
 
 
-def test_the_appliance_job(spark, rig):
+def test_the_appliance_job_is_logged_to_its_end(spark, rig, caplog):
     rig.send(appliance("oven", "10:00", 1), appliance("oven", "10:00", 2))
     run_once(rig, "appliance", "--appliances", rig.topic.path)
     assert tuples(read_appliance_averages(spark, rig.output)) == [("oven", 1.5)]
+    started, batch, ended = (line for line in caplog.messages if line.startswith("query"))
+    assert "started" in started and "batch 0: 2 rows" in batch and ended.endswith("ended")
 
 
 @pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
