@@ -42,6 +42,14 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, which must be new, from a small amount of content."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def make_folder(self) -> None:
         if not self._system.mkdirs(self._path):
             raise OSError(f"could not create {self.path}")

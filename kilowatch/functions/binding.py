@@ -20,3 +20,11 @@ def flatten(rows: DataFrame, struct: Column, keep: Sequence[str] | None = None)
     fields, which parses a payload up to five times. A one-row generator evaluates it once.
     """
     return rows.select(*(rows.columns if keep is None else keep), F.inline(F.array(struct)))
+
+
+def spare_name(wanted: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables uses, in any letter case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted

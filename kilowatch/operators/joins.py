@@ -11,9 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kilowatch.functions.binding import spare_name
+from kilowatch.session import shuffle_partitions
 from kilowatch.workspace import materialize
 
 MAX_BROADCAST_KEYS = 100_000
+ROWS_PER_TASK = 100_000
 
 
 def broadcast_if_small(keys: DataFrame, size: int) -> DataFrame:
@@ -28,13 +31,15 @@ def counted_side(keys: DataFrame) -> DataFrame:
 
 
 class KeyLookup:
-    """A table with one narrow row per key, stored once and ready to be joined to many rows.
+    """A table with one row per key, stored once and ready to be joined to many rows.
 
     Args:
         weight: The column that says how many rows have the key.
-        max_broadcast: No more keys than this are ever broadcast.
+        max_broadcast: The table is broadcast if it has no more keys than this. Pass 0 if its rows
+            have no bound on their width.
         size: A known bound on the number of keys. With one, ``per_key`` is neither stored nor
             counted, so it should be cheap to compute again.
+        rows_per_task: A key with more rows than this is dealt over several tasks.
     """
 
     def __init__(
@@ -44,23 +49,33 @@ class KeyLookup:
         weight: str,
         max_broadcast: int = MAX_BROADCAST_KEYS,
         size: int | None = None,
+        rows_per_task: int = ROWS_PER_TASK,
     ) -> None:
         self.table = materialize(per_key) if size is None else per_key
         self._keys = list(keys)
-        self._heaviest = self.table.orderBy(F.desc(weight), *keys).limit(max_broadcast)
         self._is_small = (self.table.count() if size is None else size) <= max_broadcast
+        most_tasks = F.lit(shuffle_partitions(per_key.sparkSession))
+        self._tasks = F.least(F.ceil(F.col(weight) / rows_per_task), most_tasks)
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join of ``rows`` with the table.
+        """An inner or left join of ``rows`` with the table, in one pass over ``rows``.
 
-        A small table is broadcast. Of a large one only the heaviest keys are, so their rows stay
-        where they lie. Every other key is light, and goes through a shuffle.
+        A small table is broadcast. With a large one, the rows of each heavy key are salted by the
+        partition that they come from, and the key's own row is copied to every salt.
         """
         if self._is_small:
             return rows.join(F.broadcast(self.table), self._keys, how)
-        heaviest = F.broadcast(self._heaviest)
-        light = rows.join(heaviest, self._keys, "left_anti").join(self.table, self._keys, how)
-        return rows.join(heaviest, self._keys).unionByName(light)
+        salt = spare_name("salt", rows, self.table)
+        heavy = self.table.select(*self._keys, self._tasks.alias(salt)).where(F.col(salt) > 1)
+        heavy = F.broadcast(heavy.orderBy(F.desc(salt), *self._keys).limit(MAX_BROADCAST_KEYS))
+        salts = F.coalesce(salt, F.lit(1))
+        salted = rows.join(heavy, self._keys, "left").withColumn(
+            salt, F.pmod(F.spark_partition_id(), salts)
+        )
+        copied = self.table.join(heavy, self._keys, "left").withColumn(
+            salt, F.explode(F.sequence(F.lit(0), salts - 1))
+        )
+        return salted.join(copied, [*self._keys, salt], how).drop(salt)
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ from kilowatch.filesystem import Location
 from kilowatch.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_LIBRARY_ARCHIVE = "kilowatch-library.zip"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,6 +65,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package on executors where it is not installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir() or any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{scratch_folder(spark, 'library')}/{_LIBRARY_ARCHIVE}"
+    Location(spark, path).write_bytes(content.getvalue())
+    context.addPyFile(path)
+
+
 def _local_folder(spark: SparkSession) -> str:
     if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
