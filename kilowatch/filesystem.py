@@ -23,6 +23,10 @@ class Location:
         self._path = _hadoop_path_class(context)(path)
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
