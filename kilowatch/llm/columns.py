@@ -40,6 +40,7 @@ def map_texts(
     function: Callable[[pa.Array], pa.Array],
     result_type: str,
     block_bytes: int = BLOCK_BYTES,
+    block_rows: int = BLOCK_ROWS,
 ) -> Column:
     """One value per text, from a function of a block of whole texts in which null is empty.
 
@@ -47,7 +48,7 @@ def map_texts(
     """
 
     def on_blocks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(block) for block in _blocks(texts, block_bytes)])
+        return pa.concat_arrays(map(function, _blocks(texts, block_bytes, block_rows)))
 
     return arrow_function(on_blocks, result_type)(or_empty(text))
 
@@ -57,11 +58,11 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
-def _blocks(texts: pa.Array, block_bytes: int) -> Iterator[pa.Array]:
+def _blocks(texts: pa.Array, block_bytes: int, block_rows: int) -> Iterator[pa.Array]:
     bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())])
     start = 0
     while start < len(texts):
         fitting = np.searchsorted(bounds, bounds[start] + block_bytes, "right") - 1 - start
-        rows = int(np.clip(fitting, 1, BLOCK_ROWS))
+        rows = int(np.clip(fitting, 1, block_rows))
         yield texts.slice(start, rows)
         start += rows

@@ -15,6 +15,8 @@ WHITE_SPACE = b"\t\n\v\f\r "
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# To sort all rows at once, so many bits of a hash give way to the number of its row.
+_ROW_BITS = 12
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -158,3 +160,13 @@ def hash_grams(words: np.ndarray, length: int, starts: np.ndarray | None = None)
         hashes *= GOLDEN
         hashes += padded[offset:][chosen]
     return scramble(hashes)
+
+
+def count_distinct(hashes: Ragged) -> tuple[Ragged, np.ndarray]:
+    """The distinct hashes of each of up to 4,096 rows, cut to 52 bits, and their frequencies."""
+    if len(hashes) > 1 << _ROW_BITS:
+        raise ValueError(f"{len(hashes)} rows are too many for one block")
+    keys = np.sort(hashes.owners.view(np.uint64) << (64 - _ROW_BITS) | hashes.values >> _ROW_BITS)
+    first = np.flatnonzero(changes(keys))
+    distinct = Ragged(keys[first] << _ROW_BITS, np.searchsorted(first, hashes.bounds))
+    return distinct, np.diff(first, append=len(keys))

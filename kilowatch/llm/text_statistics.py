@@ -8,12 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from kilowatch.llm.columns import BLOCK_ROWS, map_texts
+from kilowatch.llm.columns import map_texts
 from kilowatch.llm.ragged import (
     NOT_WHITE_SPACE,
     Ragged,
     byte_set,
-    changes,
+    count_distinct,
     hash_grams,
     hash_spans,
 )
@@ -53,7 +53,6 @@ _BYTE_CLASSES = {
 }
 _SENTENCE_ENDS = byte_set(b".!?\"")
 _NOT_LINE_END = byte_set(set(range(256)) - set(b"\r\n"))
-_ROW_BITS = BLOCK_ROWS.bit_length()
 
 
 def text_statistics(text: Column | str) -> Column:
@@ -70,9 +69,9 @@ def measure_texts(block: pa.Array) -> pa.StructArray:
     printed = words.totals(widths)
     line_starts, line_ends = texts.runs(texts.among(_NOT_LINE_END))
     lines = Ragged(hash_spans(texts.values, line_starts.values, line_ends), line_starts.bounds)
-    word_counts = _value_counts(words)
+    vocabulary, frequencies = count_distinct(words)
     top_count = np.zeros(len(texts), np.int64)
-    np.maximum.at(top_count, word_counts.owners, word_counts.values)
+    np.maximum.at(top_count, vocabulary.owners, frequencies)
 
     measured = {
         "words": words.lengths.astype(np.float64),
@@ -84,7 +83,7 @@ def measure_texts(block: pa.Array) -> pa.StructArray:
         "closed_line_share": _share(lines, texts.among(_SENTENCE_ENDS)[line_ends - 1]),
         "repeated_line_share": _repeated_share(lines),
         "top_word_share": _ratio(top_count, words.lengths),
-        "repeated_word_share": _ratio(words.lengths - word_counts.lengths, words.lengths),
+        "repeated_word_share": _ratio(words.lengths - vocabulary.lengths, words.lengths),
         "repeated_pair_share": _repeated_share(_grams(words, 2)),
         "repeated_phrase_share": _repeated_share(_grams(words, PHRASE_WORDS)),
     }
@@ -105,12 +104,6 @@ def _grams(words: Ragged, length: int) -> Ragged:
     return Ragged(hash_grams(words.values, length), words.bounds).where(words.room >= length)
 
 
-def _value_counts(hashes: Ragged) -> Ragged:
-    """How often each distinct hash of a row occurs. One sort serves all rows of a block."""
-    keys = hashes.owners.view(np.uint64) << (64 - _ROW_BITS) | hashes.values >> _ROW_BITS
-    first = np.flatnonzero(changes(np.sort(keys)))
-    return Ragged(np.diff(first, append=len(keys)), np.searchsorted(first, hashes.bounds))
-
-
 def _repeated_share(hashes: Ragged) -> np.ndarray:
-    return _ratio(hashes.lengths - _value_counts(hashes).lengths, hashes.lengths)
+    distinct, _ = count_distinct(hashes)
+    return _ratio(hashes.lengths - distinct.lengths, hashes.lengths)
