@@ -8,11 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.llm.decontamination import find_contamination
+from kilowatch.llm.extraction import extract_articles
 from kilowatch.llm.language import fit_language_model
+from kilowatch.llm.line_dedup import drop_common_lines
 from kilowatch.llm.mixing import Mixture, allot_copies
+from kilowatch.llm.near_duplicates import near_duplicate_classes
 from kilowatch.llm.quality import QualityClassifier, fit_quality_classifier
-from kilowatch.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from kilowatch.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from kilowatch.llm.token_counts import count_tokens
+from kilowatch.llm.warc_reader import read_archives, resolve_revisits
+from kilowatch.llm.warc_writer import write_archives
+from kilowatch.workspace import scratch_folder
 
 TRAINING_MIXTURE = Mixture(weights=(5, 2, 1), share=1.0, max_copies=3)
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -24,6 +30,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return allotted.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages as WARC, and report what the archives hold of each when read back."""
+    folder = f"{scratch_folder(spark, 'pages')}/archives"
+    write_archives(PAGES.read_spread(spark, data_dir), folder)
+    captures = read_archives(spark, folder).withColumn("payload_bytes", F.length("payload"))
+    return resolve_revisits(captures.drop("payload"), "payload_bytes").select(
+        "page_id",
+        F.col("payload_bytes").cast("long"),
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "problem",
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score. A fifth is held out of training, to measure accuracy on."""
     docs = DOCUMENTS.read_spread(spark, data_dir)
@@ -58,6 +79,25 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's lines ten documents share, and a digest of what stays."""
+    cleaned = drop_common_lines(DOCUMENTS.read(spark, data_dir))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of each page's article."""
+    articles = extract_articles(PAGES.read_spread(spark, data_dir))
+    return articles.select("page_id", "url", "text", "n_chars")
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, named by the least id in it."""
+    classed = near_duplicate_classes(DOCUMENTS.read_spread(spark, data_dir))
+    return classed.select("doc_id", "class_id")
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A quarter is held out of training, to measure accuracy on."""
     held_out = _in_fold(2, of=4)
