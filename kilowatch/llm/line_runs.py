@@ -101,7 +101,9 @@ class LineRuns:
             self._write(merged, self._merged(newest))
 
     def _merged(self, runs: Sequence[Run]) -> DataFrame:
-        counts = reduce(DataFrame.union, map(self._read, runs))
+        # The filter makes this a union of rows. Spark 4.1 plans a union of bare columnar scans as
+        # if it kept the buckets together, but does not run it so, and the sums come out split.
+        counts = reduce(DataFrame.union, (self._read(run).where("documents > 0") for run in runs))
         return counts.groupBy("hash").agg(F.sum("documents").alias("documents"))
 
     def _read(self, run: Run) -> DataFrame:
