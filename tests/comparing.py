@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -9,24 +10,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kilowatch.sources.tables import ALL_TABLES
+from kilowatch.sources.tables import ALL_TABLES, Table
 
 # Engines add in different orders, which can also tip a value that is rounded to 9 decimals.
 TOLERANCE = {"rtol": 1e-11, "atol": 1.01e-9}
 
 
-def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
+def duckdb_over(data_dir: str, tables: Sequence[Table] = ALL_TABLES) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which the tables of ``data_dir`` are views under their names."""
     connection = duckdb.connect()
-    for table in ALL_TABLES:
+    for table in tables:
         path = Path(table.path(data_dir))
         files = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).to_view(table.name)
     return connection
 
 
-def sql_result(statement: str, data_dir: str) -> pa.Table:
-    with duckdb_over(data_dir) as connection:
+def sql_result(statement: str, data_dir: str, tables: Sequence[Table] = ALL_TABLES) -> pa.Table:
+    with duckdb_over(data_dir, tables) as connection:
         return connection.sql(statement).to_arrow_table()
 
 
