@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,24 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits
+    FROM pages
+), firsts AS (
+    SELECT *, nullif(min(page_id) OVER (PARTITION BY payload), page_id) AS refers_to FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string([
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || digit)::INT + 1]
+           FOR digit IN regexp_extract_all(bits, '.{5}')
+       ], '') AS payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to,
+       NULL::VARCHAR AS problem
+FROM firsts
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score. A fifth is held out of training, to measure accuracy on."""
     docs = DOCUMENTS.read_spread(spark, data_dir)
@@ -72,6 +91,35 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_WORDS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words"
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH texts AS (
+    SELECT doc_id, {_WORDS_SQL} FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), ahead AS (
+    SELECT *, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING
+    ) AS following
+    FROM placed
+), windows AS (
+    SELECT DISTINCT item_id::VARCHAR AS item,
+           unnest([words[n:n + 9] FOR n IN range(1, greatest(len(words) - 8, 2))]) AS wanted
+    FROM (SELECT item_id, {_WORDS_SQL} FROM benchmark) WHERE len(words) > 0
+), hits AS (
+    SELECT doc_id, item, unnest(range(place, place + len(wanted))) AS place
+    FROM ahead JOIN windows ON word = wanted[1] AND following[:len(wanted)] = wanted
+)
+SELECT doc_id, any_value(n_words) AS n_words, count(DISTINCT place) AS n_hit,
+       count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens. The vocabulary lies in ``$TOKENIZER_DIR`` by default."""
     model_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -86,6 +134,23 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+LINE_DEDUP_SQL = rf"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), keyed AS (
+    SELECT *, regexp_replace({_LOWERED_SQL}, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS key
+    FROM (SELECT doc_id, unnest(lines) AS text, generate_subscripts(lines, 1) AS place FROM split)
+), judged AS (
+    SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS is_common
+    FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_common) AS n_dropped,
+       sha256(coalesce(string_agg(text, chr(10) ORDER BY place) FILTER (NOT is_common), ''))
+           AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of each page's article."""
     articles = extract_articles(PAGES.read_spread(spark, data_dir))
