@@ -27,6 +27,8 @@ _TIME_SHAPES = {
 # JSON values that read exactly as they are written: ASCII text without escapes, and a decimal.
 _PLAIN_TEXT = r'"[\w .-]{0,200}"'
 _PLAIN_DECIMAL = r"-?(?:0|[1-9]\d{0,20})\.\d{1,20}(?:[eE]-?\d\d?)?"
+# Any JSON string, with its content as a group.
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 # Epoch seconds of the first and last second of the years 1 to 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
@@ -115,7 +117,7 @@ def json_number(value: Column, fields: Column, name: str) -> Column:
     Spark rejects quoted digits but would take the strings "NaN" and "Infinity" for numbers.
     """
     number = fields[name]
-    return F.when(is_finite(number), number).when(_is_unquoted(value, name), number)
+    return F.when(F.isnull(number) | is_finite(number) | _is_unquoted(value, name), number)
 
 
 def _text_before_quote(text: Column, quote: int) -> Column:
@@ -124,4 +126,6 @@ def _text_before_quote(text: Column, quote: int) -> Column:
 
 
 def _is_unquoted(value: Column, name: str) -> Column:
-    return value.cast("string").rlike(rf'"{name}"\s*:\s*[^"\s]')
+    """Whether that top-level field is a number. A marked string cannot pass for one."""
+    marked = F.regexp_replace(value.cast("string"), _STRING, '"_$1"')
+    return F.isnotnull(F.from_json(marked, f"_{name} DOUBLE")[f"_{name}"])

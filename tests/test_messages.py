@@ -7,6 +7,8 @@ import math
 from itertools import product
 
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kilowatch.functions.payloads import plain_record
@@ -65,6 +67,7 @@ REJECTED = [
     (sent(household="null", energy="null"), "NO_HOUSEHOLD"),
     (sent(energy='"1.5"'), "BAD_ENERGY"),
     (sent(energy='"Infinity"'), "BAD_ENERGY"),
+    (sent(energy='"Infinity","previous":{"energy_kwh":1}'), "BAD_ENERGY"),
     (sent(energy="NaN"), "BAD_ENERGY"),
     (sent(energy="null"), "BAD_ENERGY"),
     (sent(energy="true"), "BAD_ENERGY"),
@@ -108,6 +111,35 @@ def test_cutting_a_plain_payload_gives_what_parsing_it_gives(spark):
     assert decoded(plain) == decoded([b" " + payload for payload in plain])
 
 
+FIELD_NAMES = ["timestamp", "household_id", "energy_kwh", "appliance", "consumption"]
+field_names = st.sampled_from([*FIELD_NAMES, *(f"_{name}" for name in FIELD_NAMES), 'a"energy_kwh'])
+json_values = st.recursive(
+    st.none() | st.integers() | st.floats() | st.sampled_from(["NaN", "\\", '"energy_kwh":1']),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(field_names, inner, max_size=3),
+    max_leaves=6,
+)
+extra_names = field_names.filter(lambda name: name not in FIELD_NAMES)
+extra_fields = st.dictionaries(extra_names, json_values)
+
+
+@settings(max_examples=5, deadline=None, database=None)
+@given(extras=st.lists(extra_fields, min_size=20, max_size=30))
+@example(extras=[{"previous": dict.fromkeys(FIELD_NAMES, 1)}, {"log": '\\"' * 100_000}])
+def test_no_extra_field_changes_a_decoded_record(spark, extras):
+    times = ["2025-02-10T10:00:00", 1739181600, "1739181600"]
+    numbers = [1.5, "1.5", math.inf, "Infinity", "-INF", math.nan, "NaN", None]
+    plain = [dict(zip(FIELD_NAMES, (time, "H1", n, "oven", n))) for time in times for n in numbers]
+
+    def decoded(payloads: list[dict]) -> list[str]:
+        raw = messages(spark, *(json.dumps(payload).encode() for payload in payloads))
+        decoders = decode_meter_messages, decode_appliance_messages
+        return [repr(row) for decode in decoders for row in tuples(decode(raw).drop("value"))]
+
+    pairs = list(product(extras, plain))
+    extended = [one | other for pair in pairs for one, other in (pair, pair[::-1])]
+    assert decoded(extended) == decoded([fields for _, fields in pairs for _ in range(2)])
+
+
 def is_malformed(payload: bytes) -> bool:
     """By Python's parser, which like Spark's is allowed to stop at the end of the first value."""
     try:
