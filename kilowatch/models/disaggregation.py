@@ -14,10 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilowatch.functions.binding import flatten
-from kilowatch.functions.numbers import clamped, rounded
+from kilowatch.functions.numbers import rounded
 from kilowatch.functions.times import HOUR, HOURS_PER_DAY, slot_of_day
-from kilowatch.functions.vectors import array_sum
+from kilowatch.operators.joins import KeyLookup
 from kilowatch.operators.usage import is_over_limit
 from kilowatch.reports.power import SECONDS_PER_HOUR, held_power
 from kilowatch.rules import DEFAULT_RULES, UsageRules
@@ -29,21 +28,20 @@ from kilowatch.workspace import materialize
 ALWAYS_ON = "ALWAYS_ON"
 UNKNOWN = "UNKNOWN"
 
-# Rarer kinds have too few records for a signature. This also bounds the kinds at 200.
-MIN_KIND_SHARE = 0.005
-MAX_STANDING_KW = 1.0
 # A new level starts at a jump of this many kW plus this share of the power, which noise grows with.
 _LEVEL_JUMP_KW, _LEVEL_JUMP_SHARE = 0.15, 0.04
 _LEAST_LOG_SPREAD = 0.1
 _QUARTILES_APART = 1.349
-# The weight of "none of the kinds": about that of a common kind three and a half spreads away.
+# Layers meet kinds in bands of power that are 2% wide. A kind reaches this many spreads each way.
+_BANDS_PER_LOG_UNIT, _REACH_SPREADS = 50, 3.5
+# The weight of "none of the kinds" in a confidence: about that of a common kind at its reach.
 _UNKNOWN_WEIGHT = 5e-4
 
 
 def appliance_signatures(records: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataFrame:
     """Per ``kind``: the log of its running power in kW, its spread, and its prior for each hour.
 
-    Devices such as ``oven-000012`` count towards their kind.
+    Devices such as ``oven-000012`` count towards their kind. A rare kind just has a small prior.
     """
     kind = F.regexp_replace(F.lower(F.trim("appliance")), r"-\d+\z", "")
     log_kw = F.log(F.col("consumption") * (HOUR / rules.window))
@@ -62,10 +60,8 @@ def appliance_signatures(records: DataFrame, rules: UsageRules = DEFAULT_RULES)
     all_records = F.col("all_records")
     spread = F.greatest((upper - lower) / _QUARTILES_APART, F.lit(_LEAST_LOG_SPREAD))
     prior = F.transform("hours", lambda seen: (seen + 1) * HOURS_PER_DAY / all_records)
-    return (
-        kinds.withColumn("all_records", kinds.agg(F.sum("records")).scalar())
-        .where(F.col("records") >= MIN_KIND_SHARE * all_records)
-        .select("kind", middle.alias("log_kw"), spread.alias("spread"), prior.alias("prior"))
+    return kinds.withColumn("all_records", kinds.agg(F.sum("records")).scalar()).select(
+        "kind", middle.alias("log_kw"), spread.alias("spread"), prior.alias("prior")
     )
 
 
@@ -87,7 +83,7 @@ def power_layers(samples: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataF
         .agg(mean_power.alias("power_kw"), F.sum(seconds).alias("seconds"))
     )
     standing = levels.groupBy("household_id").agg(
-        clamped(F.min(power), 0.0, MAX_STANDING_KW).alias("standing_kw")
+        F.greatest(F.min(power), F.lit(0.0)).alias("standing_kw")
     )
 
     window_kwh = F.sum(power * seconds).over(Window.partitionBy(*WINDOW_KEY)) / SECONDS_PER_HOUR
@@ -115,19 +111,16 @@ def disaggregate(
     samples: DataFrame, records: DataFrame, rules: UsageRules = DEFAULT_RULES
 ) -> DataFrame:
     """Per high-usage window and likely appliance: its energy, share and the model's confidence."""
-    signatures = appliance_signatures(records, rules).agg(F.collect_list(F.struct("*"))).scalar()
-    context = F.struct(slot_of_day("window_start", HOUR).alias("hour"), signatures.alias("kinds"))
-    layers = flatten(power_layers(samples, rules), context)
-    unknown = F.struct(F.lit(_UNKNOWN_WEIGHT).alias("weight"), F.lit(UNKNOWN).alias("kind"))
-    candidates = F.array_append(F.transform("kinds", _weighed), unknown)
-    best = F.array_max("candidates")
+    cell = {"band": _band(F.log("layer_kw")), "hour": slot_of_day("window_start", HOUR)}
+    layers = materialize(power_layers(samples, rules).withColumns(cell))
+    verdicts = _likeliest_kinds(layers.groupBy(*cell).count(), appliance_signatures(records, rules))
 
     is_standing, energy = F.col("is_standing"), F.col("energy_kwh")
-    appliance = F.when(is_standing, ALWAYS_ON).otherwise(best["kind"])
-    all_weights = array_sum(F.col("candidates.weight"))
-    chance = F.when(is_standing, 1.0).otherwise(best["weight"] / all_weights)
+    appliance = F.when(is_standing, ALWAYS_ON).otherwise(F.coalesce("kind", F.lit(UNKNOWN)))
+    chance = F.coalesce(F.when(~is_standing, F.col("chance")), F.lit(1.0))
     return (
-        flatten(layers, F.struct(candidates.alias("candidates")))
+        KeyLookup(verdicts, list(cell), "count")
+        .attach(layers, "left")
         .groupBy(*WINDOW_KEY, appliance.alias("appliance"))
         .agg(
             F.sum(energy).alias("energy_kwh"),
@@ -137,9 +130,25 @@ def disaggregate(
     )
 
 
-def _weighed(signature: Column) -> Column:
-    """A kind with its prior at the row's ``hour`` times its log-normal density at ``layer_kw``."""
-    spreads_off = (F.log("layer_kw") - signature["log_kw"]) / signature["spread"]
-    density = F.exp(-spreads_off * spreads_off / 2) / signature["spread"]
-    weight = F.coalesce(F.get(signature["prior"], "hour") * density, F.lit(0.0))
-    return F.struct(weight.alias("weight"), signature["kind"].alias("kind"))
+def _band(log_kw: Column) -> Column:
+    """The band of a power. Powers without a logarithm, which no kind explains, get one far off."""
+    return F.coalesce(F.floor(log_kw * _BANDS_PER_LOG_UNIT), F.lit(-(1 << 62)))
+
+
+def _likeliest_kinds(cells: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Per ``band`` and ``hour`` that a kind reaches: the likeliest ``kind`` and its ``chance``.
+
+    A kind weighs its prior at the hour times its log-normal density in the middle of the band.
+    """
+    log_kw, spread = F.col("log_kw"), F.col("spread")
+    bands = F.sequence(*(_band(log_kw + side * _REACH_SPREADS * spread) for side in (-1, 1)))
+    spreads_off = ((F.col("band") + 0.5) / _BANDS_PER_LOG_UNIT - log_kw) / spread
+    weight = F.get("prior", "hour") * F.exp(-spreads_off * spreads_off / 2) / spread
+    return (
+        cells.join(signatures.withColumn("band", F.explode(bands)), "band")
+        .groupBy(cells.columns)
+        .agg(
+            F.max(F.struct(weight, "kind"))["kind"].alias("kind"),
+            (F.max(weight) / (F.sum(weight) + _UNKNOWN_WEIGHT)).alias("chance"),
+        )
+    )

@@ -58,13 +58,14 @@ def day_shapes(hourly: DataFrame) -> DataFrame:
 
 
 def fit_shapes(
-    days: DataFrame, clusters: int = 4, settled_share: float = 0.99, max_steps: int = 100
+    days: DataFrame, clusters: int = 4, settled_share: float = 0.99, max_steps: int = 500
 ) -> ShapeModel:
     """Run Lloyd's algorithm until ``settled_share`` of the days are nearest to their own mean.
 
     It starts from the days grouped by the part of the day in which they use most. That needs no
     random seed, is not drawn to freak days, and every step can only improve on that grouping.
     Each step is one pass over ``days``, which should be stored, and returns one mean per cluster.
+    A fit that has not settled after ``max_steps`` raises an error.
     """
     if HOURS_PER_DAY % clusters:
         raise ValueError(f"the number of clusters must divide {HOURS_PER_DAY}, not be {clusters}")
@@ -79,9 +80,9 @@ def fit_shapes(
     for _ in range(max_steps):
         next_means, unmoved = _step(days, _nearest(means), previous=_nearest(centres))
         if unmoved >= settled_share:
-            break
+            return ShapeModel(centres, means)
         centres, means = means, _updated(means, next_means)
-    return ShapeModel(centres, means)
+    raise RuntimeError(f"the shapes have not settled after {max_steps} steps")
 
 
 def _step(days: DataFrame, cluster: Column, previous: Column) -> tuple[MeanByCluster, float]:

@@ -35,8 +35,9 @@ SIGNALS = {
 UNUSUAL_SCORE = 8.0
 
 _NIGHT_HOURS = 6
-# Window energy is taken on a log scale within this range, so that one spike cannot make a day.
-_ENERGY_RANGE_KWH = (0.001, 10.0)
+# Window energy is taken on a log scale, between these multiples of the household's median window,
+# so that one spike or one idle window cannot make a day.
+_RELATIVE_RANGE = (0.005, 50.0)
 _LEAST_VARIATION = 0.02
 # The quartiles of a normal distribution are this many standard deviations apart.
 _QUARTILES_APART = 1.349
@@ -85,10 +86,12 @@ def day_departures(usage: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataF
     of the share of the day that it covers.
     """
     total = F.col("total_energy_kwh")
-    size = F.log(clamped(F.abs(total), *_ENERGY_RANGE_KWH))
+    household = Window.partitionBy("household_id")
+    median = F.percentile(F.nullif(F.abs(total), F.lit(0.0)), 0.5).over(household)
+    size = F.log(clamped(F.abs(total) / F.col("median_kwh"), *_RELATIVE_RANGE))
     night_size = F.avg(F.when(slot_of_day("window_start", HOUR) < _NIGHT_HOURS, size))
     days = (
-        usage.repartition("household_id")
+        usage.withColumn("median_kwh", median)
         .groupBy("household_id", utc_date("window_start").alias("usage_date"))
         .agg(
             rounded_sum(total).alias("total_energy_kwh"),
@@ -102,7 +105,6 @@ def day_departures(usage: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataF
             F.avg((total < 0).cast("double")).alias("export"),
         )
     )
-    household = Window.partitionBy("household_id")
     evidence = F.sqrt(F.col("window_count") / (24 * HOUR / rules.window))
 
     def departure(signal: str) -> Column:

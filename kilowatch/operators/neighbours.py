@@ -10,22 +10,18 @@ bounded size however the points are distributed.
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.operators.joins import with_group_size
-from kilowatch.workspace import materialize
+from kilowatch.workspace import materialize, ship_library
 
-# The tasks get this module's helpers with their closure, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SMALLEST_CELL = 1_000
+SMALLEST_CELL = 64
 MAX_BLOCK_ROWS = 50_000
 MAX_PIVOTS = 100_000
 
@@ -45,6 +41,7 @@ def nearest_neighbours(
     Returns ``id``, ``place``, ``neighbour`` and their Euclidean ``distance``. That is at most
     ``tolerance`` times the distance of the true neighbour in the same place; 1 makes it exact.
     """
+    ship_library(points.sparkSession)
     points = materialize(points.select("id", "vector"))
     # Of many equal vectors the first k + 1 are all the neighbours that anyone can need.
     by_id = Window.partitionBy("vector").orderBy("id")
@@ -66,9 +63,6 @@ def _search(
     count = points.count()
     # More cells make routing dearer and searching cheaper. This many balances the two.
     cells = min(math.ceil(count / smallest_cell), math.ceil(3 * math.sqrt(count)), MAX_PIVOTS)
-    if cells <= 1 and count <= block_rows:
-        return points.groupBy().applyInPandas(lambda block: _nearest(block, block, k), _PAIR)
-
     sample = points.orderBy(F.xxhash64("id"), "id").limit(cells).collect()
     pivots = points.sparkSession.sparkContext.broadcast(np.array([row.vector for row in sample]))
     homed = materialize(points.withColumn("cell", _home_cell(pivots)))

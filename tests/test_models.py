@@ -19,7 +19,8 @@ from kilowatch.plans import learning, power_loggers
 from kilowatch.plans import shared_sql as sql
 from kilowatch.plans.inputs import usable_readings
 from kilowatch.sinks.batch_folder import BatchFolder
-from tests.comparing import sql_result
+from tests.comparing import assert_matches_sql, sql_result
+from tests.plans import all_plans, count
 from tests.rows import at, frame, readings, tuples
 
 HELD_OUT = (learning.HELD_OUT_FROM, learning.HELD_OUT_FROM + learning.HELD_OUT_LENGTH)
@@ -51,6 +52,11 @@ def test_peers_are_as_close_as_a_search_of_all_pairs_allows(spark, data_dir):
         assert distance <= 1.1 * nearest[place]
 
 
+def test_even_few_households_are_searched_cell_by_cell(spark, tiny_dir):
+    plans = all_plans(lambda: learning.similar_households(spark, tiny_dir))
+    assert count("FlatMapCoGroupsInPandas", plans) and not count("FlatMapGroupsInPandas", plans)
+
+
 def test_households_without_a_full_day_have_no_profile(spark):
     rows = [(name, at(f"{hour:02}:00"), 1.0) for name in "ab" for hour in range(24)]
     usage = usage_windows(readings(spark, *rows[:-1]))
@@ -87,6 +93,35 @@ def test_clusters_separate_shapes_that_peak_in_the_same_hours(spark):
     assert assigned == {(cluster, 0.0) for cluster in range(4)}
 
 
+def test_clusters_that_have_not_settled_are_refused(spark):
+    rows = [(shape.tolist(),) for shape in np.random.default_rng(8).dirichlet(np.ones(24), 400)]
+    with pytest.raises(RuntimeError, match="not settled"):
+        shapes.fit_shapes(frame(spark, "shape ARRAY<DOUBLE>", rows), max_steps=1)
+
+
+def test_the_forecast_is_tested_on_the_right_hours_against_the_right_baseline(spark, data_dir):
+    statement = f"""WITH {HOURS}, trained AS (
+            SELECT household_id, median(kwh) AS baseline_kwh
+            FROM hours WHERE hour_start < '2025-02-03' GROUP BY 1
+        )
+        SELECT household_id, hour_start, kwh AS actual_kwh, baseline_kwh
+        FROM hours JOIN trained USING (household_id)
+        WHERE hour_start >= '2025-02-03' AND hour_start < '2025-02-10'"""
+    result = learning.usage_forecast_day_ahead(spark, data_dir)
+    assert_matches_sql(result.drop("predicted_kwh"), statement, data_dir)
+
+
+def test_risk_is_tested_on_the_right_windows_against_the_right_outcomes(spark, data_dir):
+    statement = f"""WITH {sql.USABLE_WINDOWS}
+        SELECT usage.household_id, usage.window_start, earlier.total_energy_kwh AS previous_kwh,
+               usage.total_energy_kwh > 2.0 AS alerted
+        FROM usage JOIN usage earlier
+          ON earlier.household_id = usage.household_id AND earlier.window_end = usage.window_start
+        WHERE usage.window_start >= '2025-02-03' AND usage.window_start < '2025-02-10'"""
+    result = learning.alert_risk_next_window(spark, data_dir)
+    assert_matches_sql(result.drop("risk"), statement, data_dir)
+
+
 def test_the_forecast_beats_the_flat_baseline_on_the_held_out_week(spark, sample_dir):
     result = learning.usage_forecast_day_ahead(spark, sample_dir).toArrow().to_pandas()
     assert len(result) > 1000
@@ -150,7 +185,8 @@ def test_a_risk_given_before_its_window_is_the_one_that_is_backtested(spark, sam
     assert tested and {name: ahead[name] for name in tested} == pytest.approx(tested, rel=1e-3)
 
 
-def test_planted_faults_get_the_highest_scores_without_alerting(spark):
+@pytest.mark.parametrize("scale", [1, 5000, 0.01], ids=["homes", "estates", "sheds"])
+def test_planted_faults_get_the_highest_scores_at_any_size_of_household(spark, scale):
     random = Random(9)
     faults = {
         ("H0", 5): (lambda kwh, slot: kwh * 0.2, "LEVEL"),
@@ -166,13 +202,14 @@ def test_planted_faults_get_the_highest_scores_without_alerting(spark):
             for slot in range(96):
                 kwh = mood * (0.05 if slot < 24 else 0.18) * random.lognormvariate(0, 0.3)
                 time = at("00:00", day) + slot * timedelta(minutes=15)
-                rows.append((f"H{number}", time, fault(kwh, slot)))
+                rows.append((f"H{number}", time, scale * fault(kwh, slot)))
 
     unusual = unusual_days.score_days(usage_windows(readings(spark, *rows))).where("is_unusual")
-    assert tuples(unusual, "household_id", "usage_date", "main_signal", "alert_count") == [
-        (household, at("00:00", day).date(), signal, 0)
+    assert tuples(unusual, "household_id", "usage_date", "main_signal") == [
+        (household, at("00:00", day).date(), signal)
         for (household, day), (_, signal) in faults.items()
     ]
+    assert scale > 1 or unusual.where("alert_count > 0").isEmpty()
 
 
 def test_few_days_of_the_sample_are_unusual(spark, sample_dir):
@@ -212,6 +249,20 @@ def test_planted_appliances_are_recovered_from_their_sum(spark):
     assert energies == pytest.approx(planted, rel=0.05)
 
 
+def test_a_rare_kind_and_a_large_standing_load_are_recovered(spark):
+    records = [(f"gadget {number % 300}", at("10:00"), 0.1) for number in range(30_000)]
+    records += [("kiln", at("03:00"), 5.0)] * 3
+    samples = [
+        ("H1", at("10:00") + timedelta(seconds=10 * step), 4.0 + 20 * (step >= 45), 230.0, 0.0)
+        for step in range(90)
+    ]
+    estimate = disaggregation.disaggregate(
+        frame(spark, schemas.POWER_SAMPLE, samples),
+        frame(spark, "appliance STRING, event_time TIMESTAMP, consumption DOUBLE", records),
+    )
+    assert tuples(estimate, "appliance", "energy_kwh") == [("ALWAYS_ON", 1), ("kiln", 2.5)]
+
+
 def test_appliance_energies_add_up_to_each_alerting_window(spark, data_dir):
     parts = learning.appliance_disaggregation(spark, data_dir)
     sums = tuples(parts.groupBy(*schemas.WINDOW_KEY).sum("energy_kwh"))

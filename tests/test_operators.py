@@ -18,6 +18,7 @@ from kilowatch.operators.joins import KeyLookup
 from kilowatch.operators.medians import exact_medians
 from kilowatch.operators.neighbours import nearest_neighbours
 from kilowatch.operators.sequences import SlicedOrder, find_runs, with_rank, with_time_slice
+from tests.plans import all_plans, count
 from tests.rows import at, frame, tuples
 
 
@@ -114,8 +115,19 @@ def test_medians_are_exact_however_far_the_band_is_narrowed(spark, max_values):
 def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, how):
     rows = frame(spark, "key BIGINT, x BIGINT", [(min(x, 20), x) for x in range(60)])
     sizes = rows.where("key > 2").groupBy("key").count()
-    attached = KeyLookup(sizes, ["key"], "count", max_broadcast=3).attach(rows, how)
-    assert tuples(attached) == tuples(rows.join(sizes, "key", how))
+    lookup = KeyLookup(sizes, ["key"], "count", max_broadcast=3, rows_per_task=10)
+    assert tuples(lookup.attach(rows, how)) == tuples(rows.join(sizes, "key", how))
+
+
+def test_a_large_lookup_reads_its_rows_once_and_deals_out_a_heavy_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(0, 8000, numPartitions=8).select(F.least("id", F.lit(99)).alias("key"))
+    lookup = KeyLookup(rows.groupBy("key").count(), ["key"], "count", 3, rows_per_task=1000)
+    assert count("Range", all_plans(lambda: lookup.attach(rows))) == 1
+    tasks = lookup.attach(rows).select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(size for _, size in tuples(tasks)) <= 4100
 
 
 def test_components_follow_long_chains_and_hubs(spark):
