@@ -2,23 +2,41 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilowatch.filesystem import Location
 from kilowatch.functions.times import utc_date
 from kilowatch.operators.joins import broadcast_if_small
 from kilowatch.schemas import column_names
 from kilowatch.sinks.batch_folder import BatchFolder
 
 
+class _Span(NamedTuple):
+    """The ``length`` batches from ``first`` on."""
+
+    first: int
+    length: int
+
+    @property
+    def last(self) -> int:
+        return self.first + self.length - 1
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """Batches of changed rows, of which the newest version per key is the current one.
 
     An upsert writes only what changed, so one late reading does not rewrite a day of data, and a
-    crash leaves the table as it was. ``consolidate`` keeps reads fast as the batches pile up.
+    crash leaves the table as it was. Every ``fanout`` batches are merged into one folder, every
+    ``fanout`` of those again, and so on. Which folders are current follows from the number of
+    batches, so nothing is listed, and a read opens logarithmically many however old the table is.
 
     Attributes:
         key: Columns that identify a row. They are never null.
@@ -30,6 +48,7 @@ class UpsertTable:
     schema: str
     key: tuple[str, ...]
     dated_by: str | None = None
+    fanout: int = 8
 
     @property
     def changes(self) -> BatchFolder:
@@ -48,9 +67,9 @@ class UpsertTable:
     ) -> bool:
         """Store ``rows`` and drop the keys in ``remove``, all in one step.
 
-        A key may occur once among the two. A ``batch_id`` that has been stored before is
-        skipped; the result says whether anything was written. ``is_new`` promises that the table
-        has no current row with the key, which spares readers the search for one.
+        A key may occur once among the two. Batch ids count up from 0, and one that the table has
+        passed is skipped; the result says whether anything was written. ``is_new`` promises that
+        the table has no current row with the key, which spares readers the search for one.
         """
         flags = (F.lit(is_new).alias("is_new"), F.lit(False).alias("is_removed"))
         changed = rows.select(*column_names(self.schema), *flags)
@@ -60,66 +79,96 @@ class UpsertTable:
             changed = changed.unionByName(removals, allowMissingColumns=True)
         if self.dated_by:
             changed = changed.withColumn("day", utc_date(self.dated_by))
-        if batch_id is None:
-            batch_id = self.changes.next_batch_id(rows.sparkSession)
-        return self.changes.publish(changed, batch_id)
+        spark = rows.sparkSession
+        stored = self._batch_count(spark)
+        batch_id = stored if batch_id is None else batch_id
+        for without_rows in range(stored, batch_id):
+            Location(spark, self.changes.batch_path(without_rows)).make_folder()
+        written = self.changes.publish(changed, batch_id)
+        for span in self._whole_spans(max(stored, batch_id + 1)):
+            self._merge(spark, span)
+        return written
 
     def insert_new(self, rows: DataFrame) -> None:
         """Store those of ``rows`` whose key the table has never had. A removed key stays out."""
         self.upsert(rows.join(self._versions_near(rows), list(self.key), "left_anti"), is_new=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows."""
-        return self._present(self._newest_versions(spark, self.changes.batch_ids(spark)))
+        """The current rows. Unless many have been replaced, no row is shuffled."""
+        spans = self._current_spans(spark)
+        versions = self._versions(spark, spans)
+        if len(spans) <= 1:
+            return self._present(versions)
+        replacing = self._versions(spark, spans[1:]).where(~F.col("is_new"))
+        replaced = replacing.groupBy(*self.key).agg(F.max("batch").alias("last_batch"))
+        known = versions.join(broadcast_if_small(replaced, replacing.count()), [*self.key], "left")
+        return self._present(known.where(F.col("batch") >= F.coalesce("last_batch", F.lit(0))))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that have one of the given keys. Reads ``keys`` twice."""
         versions = self._versions_near(keys).join(keys, list(self.key), "left_semi")
-        values = versions.drop(*self.key, "batch").columns
+        return self._present(self._newest(versions))
+
+    def _batch_count(self, spark: SparkSession) -> int:
+        """The first id without a folder, by doubling and bisecting. Ids leave no gaps."""
+
+        def is_free(batch_id: int) -> bool:
+            return not self.changes.has_batch(spark, batch_id)
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=is_free)
+
+    def _whole_spans(self, batches: int) -> list[_Span]:
+        """That many batches in the fewest spans whose lengths are powers of the fanout."""
+        spans, length = [], 1
+        while batches:
+            if batches % (length * self.fanout):
+                batches -= length
+                spans.append(_Span(batches, length))
+            else:
+                length *= self.fanout
+        return spans[::-1]
+
+    def _stored_parts(self, spark: SparkSession, span: _Span) -> list[_Span]:
+        """The span itself or, if it has not been merged yet, the stored spans within it."""
+        if span.length == 1 or self._folder(span.length).has_batch(spark, span.last):
+            return [span]
+        length = span.length // self.fanout
+        children = (_Span(first, length) for first in range(span.first, span.last + 1, length))
+        return [part for child in children for part in self._stored_parts(spark, child)]
+
+    def _current_spans(self, spark: SparkSession) -> list[_Span]:
+        whole = self._whole_spans(self._batch_count(spark))
+        return [part for span in whole for part in self._stored_parts(spark, span)]
+
+    def _merge(self, spark: SparkSession, span: _Span) -> None:
+        if len(parts := self._stored_parts(spark, span)) > 1:
+            self._folder(span.length).publish(self._newest(self._versions(spark, parts)), span.last)
+
+    def _folder(self, length: int) -> BatchFolder:
+        """Where the spans of that length lie, each under the id of its last batch."""
+        merged = replace(self.changes, path=f"{self.path}/_merged/{length}")
+        return merged if length > 1 else self.changes
+
+    def _versions(self, spark: SparkSession, spans: Sequence[_Span]) -> DataFrame:
+        last_ids = {length: [] for length in {span.length for span in spans} or [1]}
+        for span in spans:
+            last_ids[span.length].append(span.last)
+        parts = (self._folder(length).read_numbered(spark, ids) for length, ids in last_ids.items())
+        return reduce(DataFrame.unionByName, parts)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        """The last version of each key. It is new to the batches before these if the first was."""
+        values = versions.drop(*self.key, "is_new", "batch").columns
         newest = (F.max_by(name, "batch").alias(name) for name in values)
-        return self._present(versions.groupBy(*self.key).agg(*newest))
-
-    def consolidate(self, spark: SparkSession) -> None:
-        """Write the batches so far as one, from which readers start. Upserts may go on meanwhile.
-
-        The batches before it are no longer read. Nothing is deleted.
-        """
-        batch_ids = self.changes.batch_ids(spark)
-        if len(batch_ids) > 1:
-            self._consolidated.publish(self._newest_versions(spark, batch_ids), batch_ids[-1])
-
-    @property
-    def _consolidated(self) -> BatchFolder:
-        return replace(self.changes, path=f"{self.path}/_consolidated")
-
-    def _base(self, spark: SparkSession, batch_ids: list[int]) -> tuple[DataFrame, list[int]]:
-        """The last consolidated batch, or else the first one, and the ids that come after it."""
-        consolidated = self._consolidated.batch_ids(spark)[-1:]
-        if consolidated:
-            later = [batch_id for batch_id in batch_ids if batch_id > consolidated[0]]
-            return self._consolidated.read_numbered(spark, consolidated), later
-        return self.changes.read_numbered(spark, batch_ids[:1]), batch_ids[1:]
-
-    def _newest_versions(self, spark: SparkSession, batch_ids: list[int]) -> DataFrame:
-        """The last version of each key. Unless many have been replaced, no row is shuffled."""
-        base, later_ids = self._base(spark, batch_ids)
-        if not later_ids:
-            return base.drop("batch")
-        later = self.changes.read_numbered(spark, later_ids)
-        replacing = later.where(~F.col("is_new"))
-        replaced = replacing.groupBy(*self.key).agg(F.max("batch").alias("last_batch"))
-        return (
-            base.unionByName(later)
-            .join(broadcast_if_small(replaced, replacing.count()), list(self.key), "left")
-            .where(F.isnull("last_batch") | (F.col("batch") >= F.col("last_batch")))
-            .select(base.drop("batch").columns)
-        )
+        return versions.groupBy(*self.key).agg(*newest, F.min_by("is_new", "batch").alias("is_new"))
 
     def _versions_near(self, keys: DataFrame) -> DataFrame:
-        """All stored versions on the dates of ``keys``."""
+        """All current folders' versions on the dates of ``keys``."""
         spark = keys.sparkSession
-        base, later_ids = self._base(spark, self.changes.batch_ids(spark))
-        versions = base.unionByName(self.changes.read_numbered(spark, later_ids))
+        versions = self._versions(spark, self._current_spans(spark))
         if not self.dated_by:
             return versions
         days = keys.agg(F.collect_set(utc_date(self.dated_by))).scalar()

@@ -7,6 +7,8 @@ from pathlib import Path
 from random import Random
 from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -14,11 +16,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kilowatch import schemas, workspace
+from kilowatch.filesystem import Location
 from kilowatch.operators import joins
 from kilowatch.sinks.batch_folder import BatchFolder
 from kilowatch.sinks.formats import CSV, HEADERLESS_CSV, csv_format
 from kilowatch.sinks.upsert_table import UpsertTable
 from tests.awkward_tables import ODD_IDS
+from tests.rig import Crash, crash_after_writes
 from tests.rows import at, frame, readings, tuples
 
 NAMED = "name STRING, number BIGINT"
@@ -95,10 +99,10 @@ def test_upserts_insert_update_and_remove(spark, tmp_path, dated_by):
 
 @pytest.mark.parametrize("max_broadcast", [0, 1000])
 def test_any_history_of_changes_reads_as_its_last_state(spark, tmp_path, max_broadcast):
-    table = UpsertTable(str(tmp_path), schemas.READING, READING_KEY, "event_time")
+    table = UpsertTable(str(tmp_path), schemas.READING, READING_KEY, "event_time", fanout=2)
     keys = [(household, at("10:00", day)) for household in "abcd" for day in range(3)]
     random, state = Random(11), {}
-    for step in range(6):
+    for step in range(7):
         *written, removed = random.sample(keys, 5)
         rows = [(*key, float(step), int(key not in state)) for key in written]
         table.upsert(
@@ -108,8 +112,6 @@ def test_any_history_of_changes_reads_as_its_last_state(spark, tmp_path, max_bro
         )
         state |= dict.fromkeys(written, step)
         state.pop(removed, None)
-        if step in (1, 3):
-            table.consolidate(spark)
 
     expected = sorted((*key, energy) for key, energy in state.items())
     with mock.patch.object(joins, "MAX_BROADCAST_KEYS", max_broadcast):
@@ -117,11 +119,10 @@ def test_any_history_of_changes_reads_as_its_last_state(spark, tmp_path, max_bro
     assert tuples(table.lookup(readings(spark, *((*key, None) for key in keys)))) == expected
 
 
-def test_consolidated_batches_are_no_longer_read(spark, tmp_path):
-    table = UpsertTable(str(tmp_path), NAMED, ("name",))
+def test_merged_batches_are_no_longer_read(spark, tmp_path):
+    table = UpsertTable(str(tmp_path), NAMED, ("name",), fanout=2)
     table.upsert(frame(spark, NAMED, [("kept", 1), ("removed", 1)]))
     table.upsert(frame(spark, NAMED, [("kept", 2)]), remove=frame(spark, NAMED, [("removed", 0)]))
-    table.consolidate(spark)
     for file in tmp_path.glob("batch=*/*.parquet"):
         # Deliberately corrupted, so that reading it would fail the test.
         file.write_bytes(b"not a Parquet file")
@@ -129,6 +130,34 @@ def test_consolidated_batches_are_no_longer_read(spark, tmp_path):
     assert tuples(table.read(spark)) == [("kept", 2), ("new", 3)]
 
 
+def test_an_old_table_lists_nothing_and_reads_about_as_many_folders_as_a_young_one(spark, tmp_path):
+    table, opened = UpsertTable(str(tmp_path), NAMED, ("name",)), {}
+    stored = pa.table({"name": ["a"], "number": [0], "is_new": [False], "is_removed": [False]})
+    for batch_id in range(301):
+        if batch_id not in (30, 300):
+            # Written directly, which is much faster than an upsert.
+            Path(table.changes.batch_path(batch_id)).mkdir()
+            pq.write_table(stored, f"{table.changes.batch_path(batch_id)}/rows.parquet")
+            continue
+        with mock.patch.object(Location, "child_names", side_effect=AssertionError):
+            table.upsert(frame(spark, NAMED, [("a", batch_id)]), batch_id)
+            found = table.lookup(frame(spark, NAMED, [("a", None)]))
+        assert tuples(found) == [("a", batch_id)]
+        opened[batch_id] = len({Path(file).parent for file in found.inputFiles()})
+    assert opened == {30: 10, 300: 14}
+
+
+def test_skipped_ids_and_a_crash_before_a_merge_change_no_row(spark, tmp_path):
+    table = UpsertTable(str(tmp_path), NAMED, ("name",), fanout=2)
+    table.upsert(frame(spark, NAMED, [("a", 1), ("b", 1)]), batch_id=2)
+    with crash_after_writes(1), pytest.raises(Crash):
+        table.upsert(frame(spark, NAMED, [("b", 2)]), batch_id=7)
+    assert tuples(table.read(spark)) == [("a", 1), ("b", 2)]
+    assert not table.upsert(frame(spark, NAMED, [("b", 2)]), batch_id=7)
+    assert tuples(table.read(spark)) == [("a", 1), ("b", 2)]
+    assert len({Path(file).parent for file in table.read(spark).inputFiles()}) == 1
+
+
 def test_a_lookup_does_not_open_the_files_of_other_dates(spark, tmp_path):
     table = UpsertTable(str(tmp_path), schemas.READING, READING_KEY, "event_time")
     wanted = ("H1", at("10:00"), 1.0)
@@ -150,6 +179,13 @@ def test_a_materialized_result_is_on_shared_storage(spark):
     assert set(shared.glob("*/rdd-*")) > before
 
 
+def test_the_library_is_shipped_once_and_through_the_shared_folder(spark):
+    for _ in range(2):
+        workspace.ship_library(spark)
+    [archive] = spark.sparkContext.listFiles
+    assert spark.conf.get("spark.checkpoint.dir") in archive
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_local_disk(master):
     session = mock.Mock()
