@@ -46,6 +46,14 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def read_bytes(self) -> bytes:
+        """The content of this small file."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Create this file, which must be new, from a small amount of content."""
         stream = self._system.create(self._path, False)

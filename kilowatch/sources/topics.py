@@ -5,17 +5,19 @@ Both kinds give rows of ``schemas.MESSAGE``, so no job knows which one it reads.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch import schemas
 from kilowatch.filesystem import Location
-from kilowatch.sinks.batch_folder import BatchFolder
+from kilowatch.sinks.batch_folder import BatchFolder, drafting
 from kilowatch.sinks.formats import GZIP_PARQUET, PARQUET
 
 # The names under which meters and appliances publish.
@@ -33,6 +35,9 @@ PRODUCER_DEFAULTS = {
 # A partition with more unread messages than this is read by several tasks.
 CONSUMER_DEFAULTS = {"maxRecordsPerPartition": "2000000"}
 
+_SEGMENT_FILE = r"/batch=(\d+)/[^/]+$"
+_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -130,9 +135,7 @@ class FolderTopic:
         messages = PARQUET.stream(spark, self.path, schemas.MESSAGE, **options)
         if subscription.from_latest:
             # A filter on the file's path is applied when files are listed: no backlog is read.
-            segment = F.regexp_extract("_metadata.file_path", r"/batch=(\d+)/[^/]+$", 1)
-            first = self._first_segment(spark, subscription.checkpoint)
-            messages = messages.where(segment.try_cast("long") >= first)
+            messages = messages.where(self._is_past_backlog(spark, subscription.checkpoint))
         return self._spread(messages)
 
     def replay(self, spark: SparkSession) -> DataFrame:
@@ -152,6 +155,23 @@ class FolderTopic:
         if not self.segments.publish(numbered, segment):
             raise FileExistsError(f"another sender has taken segment {segment} of {self.path}")
 
+    def _is_past_backlog(self, spark: SparkSession, checkpoint: str) -> Column:
+        """Whether a message's file came after the first start. Segments go by their number."""
+        path = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+        segment = F.regexp_extract(path, _SEGMENT_FILE, 1).try_cast("long")
+        is_new_file = ~path.isin(self._loose_backlog(spark, checkpoint))
+        return F.coalesce(segment >= self._first_segment(spark, checkpoint), is_new_file)
+
+    def _loose_backlog(self, spark: SparkSession, checkpoint: str) -> list[str]:
+        """The files outside segments at the first start, which are remembered in the checkpoint."""
+        remembered = Location(spark, f"{checkpoint}/backlog_files.json")
+        if not remembered.exists():
+            paths = (re.sub(_SCHEME_AND_HOST, "", file) for file in self.replay(spark).inputFiles())
+            loose = [path for path in paths if not re.search(_SEGMENT_FILE, path)]
+            with drafting(spark, remembered.path) as draft:
+                Location(spark, draft).write_bytes(json.dumps(loose).encode())
+        return json.loads(remembered.read_bytes())
+
     def _first_segment(self, spark: SparkSession, checkpoint: str) -> int:
         """The segment after those of the first start, which is remembered in the checkpoint."""
         remembered = Location(spark, f"{checkpoint}/first_segment").child_names()
