@@ -43,11 +43,11 @@ def usable_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage_windows(usable_readings(spark, data_dir))
 
 
-def meter_replay(spark: SparkSession, data_dir: str, stops: Stops = ()) -> Replay:
-    """A replay of the stored meter topic."""
-    return Replay(spark, METER_MESSAGES.topic(spark, data_dir), stops)
+def meter_replay(spark: SparkSession, data_dir: str, stops: Stops = (), **options: bool) -> Replay:
+    """A replay of the stored meter topic, with the further ``options`` of ``Replay``."""
+    return Replay(spark, METER_MESSAGES.topic(spark, data_dir), stops, **options)
 
 
 def appliance_replay(spark: SparkSession, data_dir: str, stops: Stops = ()) -> Replay:
     """A replay of the stored appliance topic."""
-    return Replay(spark, APPLIANCE_MESSAGES.topic(spark, data_dir), stops)
+    return Replay(spark, APPLIANCE_MESSAGES.topic(spark, data_dir), stops, payloads_only=True)

@@ -61,9 +61,3 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions into which the session shuffles."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
-
-
-def storage_memory(spark: SparkSession) -> int:
-    """The bytes of heap in which all present executors together can keep data."""
-    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
-    return sum(executor.totalOnHeapStorageMemory() for executor in executors)

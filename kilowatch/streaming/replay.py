@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
@@ -10,20 +9,15 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.filesystem import Location
-from kilowatch.session import ROCKSDB_STATE, SHUFFLE_PARTITIONS, storage_memory
+from kilowatch.session import ROCKSDB_STATE, SHUFFLE_PARTITIONS
 from kilowatch.sinks.formats import PARQUET
 from kilowatch.sources.tables import busy_cores
 from kilowatch.sources.topics import FolderTopic
 from kilowatch.streaming.launch import Launch, RunningJob
 from kilowatch.workspace import scratch_folder
 
-# Stored bytes of messages per state partition.
-_PARTITION_BYTES = 16 << 20
-# State is faster on the heap, and stays there if there is this much memory per stored byte.
-_MEMORY_PER_STORED_BYTE = 64
-
 # Nobody watches a replay's count of state rows, which costs a lookup before every write.
-_LARGE_STATE = {
+_STATE_STORE = {
     **ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -52,7 +46,8 @@ class Replay:
     """A topic, an output folder and a launch in scratch space, fed from a stored topic.
 
     Without ``stops`` a job streams the stored messages in place. With them the messages are cut
-    by arrival time into deliveries, and the job is stopped and restarted in between.
+    by arrival time into deliveries, and the job is stopped and restarted in between. For a job
+    that needs the ``payloads_only``, the deliveries leave out offsets and arrival times.
     """
 
     def __init__(
@@ -61,11 +56,13 @@ class Replay:
         stored: FolderTopic,
         stops: Sequence[datetime] = (),
         from_latest: bool = False,
+        payloads_only: bool = False,
     ) -> None:
         folder = scratch_folder(spark, "replay")
         self._spark = spark
         self._stored = stored
         self._stops = stops
+        self._delivered_columns = "value" if payloads_only else "*"
         self._undelivered = f"{folder}/undelivered"
         self.topic = FolderTopic(f"{folder}/topic") if stops else stored
         self.output = f"{folder}/output"
@@ -82,7 +79,8 @@ class Replay:
             yield 1
             return
         messages = self._stored.replay(self._spark)
-        numbered = messages.withColumn("delivery", delivery_number(self._stops))
+        numbering = delivery_number(self._stops).alias("delivery")
+        numbered = messages.select(self._delivered_columns, numbering)
         PARQUET.write(numbered, self._undelivered, ["delivery"])
         Location(self._spark, self.topic.path).make_folder()
         for number in range(1, len(self._stops) + 2):
@@ -103,14 +101,13 @@ class Replay:
 
 
 def replay_settings(spark: SparkSession, input_bytes: int, checkpoint: str) -> dict[str, str]:
-    """Settings that fit a job's state to an input of known size.
+    """Settings for a replay of that many stored bytes. Those that the session has set itself win.
 
-    Spark does not adapt the partitions of a stateful query, and each costs files in every batch.
+    Each state partition opens a store and writes files in every batch, so there is at most one
+    per core, however large the input is. The stores lie on disk and may outgrow the memory.
     """
-    partitions = max(busy_cores(spark, input_bytes), math.ceil(input_bytes / _PARTITION_BYTES))
-    settings = {SHUFFLE_PARTITIONS: str(partitions), **_SHARED_CLASS_LOADER}
-    if input_bytes * _MEMORY_PER_STORED_BYTE > storage_memory(spark):
-        settings |= _LARGE_STATE
+    partitions = str(busy_cores(spark, input_bytes))
+    settings = {SHUFFLE_PARTITIONS: partitions, **_STATE_STORE, **_SHARED_CLASS_LOADER}
     if Location(spark, checkpoint).is_on_local_disk():
         settings |= _LOCAL_DISK_CHECKPOINTS
-    return settings
+    return {name: spark.conf.get(name, None) or value for name, value in settings.items()}
