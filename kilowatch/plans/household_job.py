@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime, timedelta
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.functions.times import HOUR, constant_time
+from kilowatch.functions.times import HOUR
 from kilowatch.operators.usage import usage_alerts, usage_windows, with_alert_type
 from kilowatch.plans import shared_sql as sql
 from kilowatch.plans.inputs import (
@@ -21,7 +22,8 @@ from kilowatch.plans.inputs import (
 )
 from kilowatch.rules import UsageRules
 from kilowatch.schemas import MESSAGE_KEY
-from kilowatch.sources.tables import METER_MESSAGES, METER_READINGS
+from kilowatch.sinks.formats import CSV, PLAIN_TIME, csv_format
+from kilowatch.sources.tables import METER_READINGS
 from kilowatch.sources.topics import APPLIANCE_TOPIC, METER_TOPIC, topic_at
 from kilowatch.streaming.appliances import read_appliance_averages
 from kilowatch.streaming.audit import AuditOutput, read_accounts, run_with_account, start_audit_job
@@ -34,7 +36,7 @@ from kilowatch.streaming.household import (
     start_usage_job,
 )
 from kilowatch.streaming.live import start_live_system
-from kilowatch.streaming.replay import Replay, delivery_number
+from kilowatch.streaming.replay import delivery_number
 
 
 def household_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +121,8 @@ USAGE_AND_ALERT_FOLDERS_SQL = f"WITH {sql.CLOSED_USAGE} {_BOTH_FOLDERS}"
 
 def usage_and_alerts_restart(spark: SparkSession, data_dir: str, stops: Stops = STOPS) -> DataFrame:
     """Stop and resume the household job: open windows survive, late readings are dropped."""
-    folders = HouseholdOutput(meter_replay(spark, data_dir, stops).play(start_household_job))
+    replay = meter_replay(spark, data_dir, stops, payloads_only=True)
+    folders = HouseholdOutput(replay.play(start_household_job))
     return with_alert_type(folders.usage.read(spark), folders.alerts.read(spark))
 
 
@@ -129,9 +132,41 @@ SELECT *, {sql.ALERT_TYPE} FROM closed
 """
 
 
+def published_output_folders(
+    spark: SparkSession, data_dir: str, stops: Stops = STOPS, time_format: str = PLAIN_TIME
+) -> DataFrame:
+    """Deliver usage and alerts as flat CSV folders, and show the records as outside readers do."""
+    replay = meter_replay(spark, data_dir, stops, payloads_only=True)
+    replay.launch = replace(replay.launch, checkpoint=f"{replay.output}/checkpoint")
+    file_format = csv_format(timestamp_format=time_format)
+    replay.play(start_household_job, file_format=file_format, flat=True)
+
+    folders = HouseholdOutput(replay.output, CSV, flat=True)
+    usage, alerts = (
+        _from_folder(
+            basename(folder.path),
+            replace(folder, schema=folder.schema.replace("TIMESTAMP", "STRING")).read(spark),
+        )
+        for folder in (folders.usage, folders.alerts)
+    )
+    return usage.unionByName(alerts, allowMissingColumns=True)
+
+
+PUBLISHED_RECORDS_SQL = f"""
+WITH {sql.DELIVERED_READINGS}, {sql.closed_usage_of("on_time")}
+SELECT * REPLACE (
+    if(folder = 'USAGE', 'energy_aggregations', 'alerts') AS folder,
+    strftime(window_start, '%Y-%m-%d %H:%M:%S') AS window_start,
+    strftime(window_end, '%Y-%m-%d %H:%M:%S') AS window_end
+)
+FROM ({_BOTH_FOLDERS})
+"""
+
+
 def usage_restart(spark: SparkSession, data_dir: str, stops: Stops = STOPS) -> DataFrame:
     """Stop and resume the usage job alone: its file sink gets each closed window exactly once."""
-    return read_usage(spark, meter_replay(spark, data_dir, stops).play(start_usage_job))
+    replay = meter_replay(spark, data_dir, stops, payloads_only=True)
+    return read_usage(spark, replay.play(start_usage_job))
 
 
 RESTARTED_USAGE_SQL = f"""
@@ -143,7 +178,7 @@ def usage_stream_from_latest(
     spark: SparkSession, data_dir: str, first_start: datetime = STOPS[0]
 ) -> DataFrame:
     """Start the usage job behind a backlog, which it skips; on restart it misses nothing."""
-    replay = Replay(spark, METER_MESSAGES.topic(spark, data_dir), [first_start], from_latest=True)
+    replay = meter_replay(spark, data_dir, [first_start], from_latest=True, payloads_only=True)
     return read_usage(spark, replay.play(start_usage_job))
 
 
@@ -156,8 +191,8 @@ SELECT * FROM closed
 
 def late_readings_dropped(spark: SparkSession, data_dir: str, stops: Stops = STOPS) -> DataFrame:
     """The valid readings that a restarted household job loses because their window had closed."""
-    folders = AuditOutput(meter_replay(spark, data_dir, stops).play(start_audit_job))
-    return folders.late_readings.read(spark).select(
+    output = meter_replay(spark, data_dir, stops).play(start_audit_job, console_rows=0)
+    return AuditOutput(output).late_readings.read(spark).select(
         *MESSAGE_KEY,
         delivery_number(stops).alias("delivery"),
         "household_id",
@@ -208,21 +243,19 @@ FROM watermarks LEFT JOIN intake USING (delivery) LEFT JOIN written USING (deliv
 def live_broker_run(spark: SparkSession, data_dir: str, broker: str | None = None) -> DataFrame:
     """Run publisher, household job and appliance job side by side, from the latest offsets.
 
-    The publisher sends the archive's past; readings stamped after the stored topic begins would
-    close that topic's windows in advance. Then both stored topics are sent as live traffic.
+    The publisher sends the whole archive, and the household job sets aside the readings that are
+    stamped in the future. Then both stored topics are sent as live traffic.
     ``broker`` is a ``kafka://`` address. Without one, folders in scratch space are the topics.
     """
     replay = meter_replay(spark, data_dir)
     meters, appliances = (
         topic_at(f"{broker or replay.output}/{name}") for name in (METER_TOPIC, APPLIANCE_TOPIC)
     )
-    begins = constant_time(METER_MESSAGES.read(spark, data_dir), F.min("arrived_at"))
-    past = METER_READINGS.stream(spark, data_dir).where(F.col("event_time") < begins)
-
+    archive = METER_READINGS.stream(spark, data_dir)
     launch = replace(
         replay.launch, from_latest=True, until_caught_up=False, interval=timedelta(seconds=0.1)
     )
-    with start_live_system(spark, meters, appliances, replay.output, launch, past) as system:
+    with start_live_system(spark, meters, appliances, replay.output, launch, archive) as system:
         appliances.send(appliance_messages(spark, data_dir))
         system.catch_up()
         meters.send(meter_messages(spark, data_dir))
@@ -234,12 +267,13 @@ def live_broker_run(spark: SparkSession, data_dir: str, broker: str | None = Non
 LIVE_OUTPUTS_SQL = f"""
 WITH {sql.TOPIC_READINGS}, {sql.ARCHIVE_READINGS}, {sql.APPLIANCE_RECORDS},
 past AS (
-    SELECT * FROM usable WHERE event_time < (SELECT min(arrived_at) FROM decoded)
+    SELECT * FROM usable WHERE epoch(event_time) <= epoch(now()) + 300
 ), counted AS (
     SELECT * FROM past
     UNION ALL BY NAME
     SELECT * FROM readings
-    WHERE window_start + INTERVAL 20 MINUTE
+    WHERE epoch(event_time) <= epoch(now()) + 300
+      AND window_start + INTERVAL 20 MINUTE
           > coalesce((SELECT max(event_time) FROM past), '-infinity')
 ), {sql.closed_usage_of("counted")}
 SELECT * FROM ({_BOTH_FOLDERS})

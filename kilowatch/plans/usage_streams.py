@@ -48,8 +48,8 @@ SELECT * FROM closed
 
 def usage_clock_guard_stream(spark: SparkSession, data_dir: str, stops: Stops = STOPS) -> DataFrame:
     """Stream closed quarter hours, setting aside future readings that would close them early."""
-    output = meter_replay(spark, data_dir, stops).play(start_clock_guarded_usage_job)
-    return read_usage(spark, output)
+    replay = meter_replay(spark, data_dir, stops)
+    return read_usage(spark, replay.play(start_clock_guarded_usage_job, console_rows=0))
 
 
 CLOCK_GUARDED_USAGE_SQL = f"""

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from kilowatch.filesystem import Location
 
+# A time to the second without a zone, as spreadsheets read it.
+PLAIN_TIME = "yyyy-MM-dd HH:mm:ss"
+
 _SINGLE_BYTES = "ISO-8859-1"
 
 

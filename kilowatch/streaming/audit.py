@@ -1,8 +1,9 @@
-"""Accounting for the messages that the household job does not write.
+"""The household job with a ledger, in which every message has exactly one fate.
 
-Spark drops late rows without a trace. The audit reads the same topic, follows the same watermark
-and keeps them. The two agree exactly when both take the same messages per run. Between the
-batches of a continuous run Spark is one batch more lenient than the audit.
+Spark drops late rows without a trace, and a query cannot send rows past its own aggregation. A
+second query would decode the topic again, in other batches and so under another watermark. This
+job therefore keeps its open windows in a table. One pass over a batch then totals the readings
+that count and sets aside all others, and the two cannot disagree.
 """
 
 from __future__ import annotations
@@ -12,30 +13,39 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.functions.numbers import sum_or_zero
-from kilowatch.functions.times import constant_time
+from kilowatch.filesystem import Location, RecentFolders
+from kilowatch.functions.numbers import rounded, sum_or_zero
+from kilowatch.functions.times import constant_time, shifted
 from kilowatch.operators.messages import decode_meter_messages
-from kilowatch.operators.usage import is_closed, watermark_reached, window_start
+from kilowatch.operators.usage import is_closed, watermark_reached, window_end, window_start
 from kilowatch.rules import DEFAULT_RULES, UsageRules
-from kilowatch.schemas import TRACED_READING, column_names
+from kilowatch.schemas import TRACED_READING, WINDOW_KEY, column_names
 from kilowatch.sinks.batch_folder import BatchFolder
 from kilowatch.sources.topics import Topic
-from kilowatch.streaming.household import HouseholdOutput, start_household_job
+from kilowatch.streaming.household import HouseholdOutput
 from kilowatch.streaming.inputs import meter_stream
-from kilowatch.streaming.launch import Launch, RunningJob, start_together
+from kilowatch.streaming.launch import CONSOLE_ROWS, Launch, RunningJob, in_few_tasks
 from kilowatch.workspace import cached
 
 LATE_READING = f"{TRACED_READING}, window_start TIMESTAMP"
-TALLY = "messages BIGINT, invalid_messages BIGINT, late_readings BIGINT, watermark TIMESTAMP"
+OPEN_WINDOW = (
+    "household_id STRING, window_start TIMESTAMP, event_time TIMESTAMP, energy_kwh DOUBLE, "
+    "reading_count BIGINT"
+)
+TALLY = "messages BIGINT, invalid_messages BIGINT, late_readings BIGINT, future_readings BIGINT"
 ACCOUNT = (
-    f"{TALLY}, usage_rows BIGINT, written_readings BIGINT, pending_readings BIGINT, "
-    "next_tally_batch BIGINT, next_usage_batch BIGINT"
+    "messages BIGINT, invalid_messages BIGINT, late_readings BIGINT, watermark TIMESTAMP, "
+    "usage_rows BIGINT, written_readings BIGINT, pending_readings BIGINT, next_batch BIGINT"
 )
 
+# A repeated batch starts from the open windows before it, so the last two sets must stay.
+_STATES_KEPT = 2
+_COUNTED, _INVALID, _LATE, _FUTURE = range(4)
+
 
 @dataclass(frozen=True)
 class AuditOutput:
-    """The audit's folders under one output folder."""
+    """The folders that the ledger adds to usage and alerts under one output folder."""
 
     path: str
 
@@ -44,9 +54,19 @@ class AuditOutput:
         """The valid readings whose window had closed before they came."""
         return BatchFolder(f"{self.path}/late_readings", LATE_READING)
 
+    @property
+    def future_readings(self) -> BatchFolder:
+        """The valid readings that the clock guard has set aside."""
+        return BatchFolder(f"{self.path}/future_readings", TRACED_READING)
+
+    @property
+    def pending_windows(self) -> BatchFolder:
+        """The open windows after each batch. Their newest ``event_time`` gives the watermark."""
+        return BatchFolder(f"{self.path}/pending_windows", OPEN_WINDOW)
+
     @property
     def tallies(self) -> BatchFolder:
-        """One row of counts per batch, with the watermark after it."""
+        """One row of counts per batch."""
         return BatchFolder(f"{self.path}/tallies", TALLY)
 
     @property
@@ -55,31 +75,55 @@ class AuditOutput:
         return BatchFolder(f"{self.path}/accounts", ACCOUNT)
 
 
+def is_from_the_future(rules: UsageRules = DEFAULT_RULES) -> Column:
+    """Whether a reading is stamped more than the allowed delay after the broker received it."""
+    return F.col("event_time") > shifted("arrived_at", rules.delay)
+
+
 def start_audit_job(
     spark: SparkSession,
     topic: Topic,
     output: str,
     launch: Launch,
     rules: UsageRules = DEFAULT_RULES,
+    console_rows: int = CONSOLE_ROWS,
+    guard_clocks: bool = False,
 ) -> RunningJob:
-    """Write the late readings and a tally of every batch."""
-    folders = AuditOutput(output)
+    """Write usage and alerts as the household job does, and keep the readings that come too late.
+
+    A reading is late if an earlier batch has closed its window. With ``guard_clocks``, readings
+    from the future are kept apart as well, and neither count nor move the watermark.
+    """
+    ledger, published = AuditOutput(output), HouseholdOutput(output)
+    recent_states = RecentFolders(_STATES_KEPT)
+    fate = F.col("fate")
 
     def deliver(messages: DataFrame, batch_id: int) -> None:
-        watermark = constant_time(folders.tallies.read_previous(spark, batch_id), "watermark")
-        with cached(_late_and_rest(messages, watermark, rules)) as groups:
-            late = groups.where(F.isnotnull("late")).select("late.*")
-            tally = groups.agg(
-                sum_or_zero("messages").alias("messages"),
-                sum_or_zero("invalid").alias("invalid_messages"),
-                F.count("late").alias("late_readings"),
-                F.greatest(watermark_reached(rules), watermark).alias("watermark"),
-            )
-            folders.late_readings.publish(late, batch_id)
-            folders.tallies.publish(tally, batch_id)
+        carried = ledger.pending_windows.read_previous(spark, batch_id)
+        judged = _with_fate(messages, constant_time(carried, watermark_reached(rules)), rules)
+        with cached(_totalled(judged, carried)) as groups:
+            totals = groups.agg(*_batch_totals(rules)).first()
+            groups = in_few_tasks(groups, totals.groups)
+            if totals.late_readings:
+                ledger.late_readings.publish(_set_aside(groups, _LATE, LATE_READING), batch_id)
+            if totals.future_readings:
+                future = _set_aside(groups, _FUTURE, TRACED_READING)
+                ledger.future_readings.publish(future, batch_id)
+
+            windows = groups.where(fate == _COUNTED).select(column_names(OPEN_WINDOW))
+            closes = is_closed(F.timestamp_micros(F.lit(totals.watermark).cast("long")), rules)
+            if totals.closes_any:
+                usage = _as_usage(windows.where(closes), rules)
+                published.publish(usage, batch_id, rules, console_rows)
+            if ledger.pending_windows.publish(windows.where(~closes), batch_id):
+                recent_states.add(Location(spark, ledger.pending_windows.batch_path(batch_id)))
+        counts = (F.lit(totals[name]).cast("long").alias(name) for name in column_names(TALLY))
+        ledger.tallies.publish(spark.range(1, numPartitions=1).select(*counts), batch_id)
 
     decoded = decode_meter_messages(meter_stream(spark, topic, launch)).drop("value")
-    return launch.to_lazy_batches(decoded, deliver, [folders.late_readings, folders.tallies])
+    is_distrusted = F.lit(guard_clocks) & is_from_the_future(rules)
+    marked = decoded.select("*", window_start(rules), is_distrusted.alias("is_distrusted"))
+    return launch.to_lazy_batches(marked, deliver, [published.usage, ledger.pending_windows])
 
 
 def run_with_account(
@@ -89,64 +133,98 @@ def run_with_account(
     launch: Launch,
     rules: UsageRules = DEFAULT_RULES,
 ) -> None:
-    """Run the household job and the audit until they have caught up, and record the run.
+    """Run the audited job until it has caught up, and record what became of the messages.
 
     The account covers all batches since the last one, so a run that crashed is in the next.
     """
-    whole = replace(launch, until_caught_up=True, batch_limit=None)
-    start_together(
-        lambda: start_household_job(spark, topic, output, whole.branch("household"), rules),
-        lambda: start_audit_job(spark, topic, output, whole.branch("audit"), rules),
-    ).wait()
-    AuditOutput(output).accounts.append(_next_account(spark, output))
+    bounded = replace(launch, until_caught_up=True)
+    start_audit_job(spark, topic, output, bounded, rules, console_rows=0).wait()
+    AuditOutput(output).accounts.append(_next_account(spark, output, rules))
 
 
 def read_accounts(spark: SparkSession, output: str) -> DataFrame:
     """What became of the messages of each ``run``, counted from 1.
 
     Over all runs, messages equal the invalid, late and written ones plus those pending at last.
+    That is a real check: written and pending readings are counted in what the job has stored.
     """
     accounts = AuditOutput(output).accounts.read_numbered(spark)
-    figures = accounts.drop("batch", "next_tally_batch", "next_usage_batch").columns
+    figures = accounts.drop("batch", "next_batch").columns
     return accounts.select((F.col("batch") + 1).cast("int").alias("run"), *figures)
 
 
-def _late_and_rest(messages: DataFrame, watermark: Column, rules: UsageRules) -> DataFrame:
-    """A batch reduced in one pass: a row for each ``late`` reading, and one for all the rest."""
-    is_valid = F.col("is_valid")
-    late = F.when(is_valid & is_closed(watermark, rules), F.struct(*column_names(LATE_READING)))
+def _with_fate(messages: DataFrame, watermark: Column, rules: UsageRules) -> DataFrame:
+    fate = (
+        F.when(~F.col("is_valid"), _INVALID)
+        .when(F.col("is_distrusted"), _FUTURE)
+        .when(is_closed(watermark, rules), _LATE)
+        .otherwise(_COUNTED)
+    )
+    return messages.withColumn("fate", fate)
+
+
+def _totalled(judged: DataFrame, carried: DataFrame) -> DataFrame:
+    """One row per window so far, one per reading that is set ``aside``, and one for the invalid."""
+    fate = F.col("fate")
+    entries = judged.select(
+        fate,
+        F.when(fate.isin(_LATE, _FUTURE), F.struct(*column_names(LATE_READING))).alias("aside"),
+        *(
+            F.when(fate == _COUNTED, F.col(name)).alias(name)
+            for name in (*WINDOW_KEY, "event_time", "energy_kwh")
+        ),
+        F.lit(1).alias("reading_count"),
+        F.lit(1).alias("messages"),
+    )
     return (
-        messages.select("*", window_start(rules))
-        .groupBy(late.alias("late"))
+        entries.unionByName(carried.withColumn("fate", F.lit(_COUNTED)), allowMissingColumns=True)
+        .groupBy(fate, "aside", *WINDOW_KEY)
         .agg(
-            F.count("*").alias("messages"),
-            F.count_if(~is_valid).alias("invalid"),
-            F.max(F.when(is_valid, F.col("event_time"))).alias("event_time"),
+            F.max("event_time").alias("event_time"),
+            *(F.sum(name).alias(name) for name in ("energy_kwh", "reading_count", "messages")),
         )
     )
 
 
-def _next_account(spark: SparkSession, output: str) -> DataFrame:
-    tallies, usage = AuditOutput(output).tallies, HouseholdOutput(output).usage
-    last = AuditOutput(output).accounts.read_latest(spark)
-    first_tally, first_usage = last.select("next_tally_batch", "next_usage_batch").first() or (0, 0)
+def _batch_totals(rules: UsageRules) -> list[Column]:
+    fates = {"invalid_messages": _INVALID, "late_readings": _LATE, "future_readings": _FUTURE}
+    first_end = shifted(F.min("window_start"), rules.window)
+    return [
+        F.count("*").alias("groups"),
+        F.unix_micros(watermark_reached(rules)).alias("watermark"),
+        (first_end <= watermark_reached(rules)).alias("closes_any"),
+        sum_or_zero("messages").alias("messages"),
+        *(
+            sum_or_zero(F.when(F.col("fate") == fate, F.col("messages"))).alias(name)
+            for name, fate in fates.items()
+        ),
+    ]
+
+
+def _set_aside(groups: DataFrame, fate: int, schema: str) -> DataFrame:
+    return groups.where(F.col("fate") == fate).select("aside.*").select(column_names(schema))
+
+
+def _as_usage(windows: DataFrame, rules: UsageRules) -> DataFrame:
+    total = rounded(F.col("energy_kwh"), rules.decimals).alias("total_energy_kwh")
+    return windows.select(*WINDOW_KEY, window_end(rules), total, "reading_count")
+
+
+def _next_account(spark: SparkSession, output: str, rules: UsageRules) -> DataFrame:
+    ledger, usage = AuditOutput(output), HouseholdOutput(output).usage
+    (first,) = ledger.accounts.read_latest(spark).select("next_batch").first() or (0,)
+    still_open = ledger.pending_windows.read_latest(spark)
+    pending = still_open.withColumnRenamed("reading_count", "pending")
     entries = (
-        last.select("watermark", F.col("pending_readings").alias("pending_before"))
-        .unionByName(tallies.read_from(spark, first_tally), allowMissingColumns=True)
-        .unionByName(usage.read_from(spark, first_usage), allowMissingColumns=True)
-    )
-    messages, invalid, late, written, pending = map(
-        sum_or_zero,
-        ("messages", "invalid_messages", "late_readings", "reading_count", "pending_before"),
+        ledger.tallies.read_from(spark, first)
+        .unionByName(usage.read_from(spark, first), allowMissingColumns=True)
+        .unionByName(pending, allowMissingColumns=True)
     )
     return entries.agg(
-        messages.alias("messages"),
-        invalid.alias("invalid_messages"),
-        late.alias("late_readings"),
-        F.max("watermark").alias("watermark"),
+        *(sum_or_zero(name).alias(name) for name in column_names(ACCOUNT)[:3]),
+        watermark_reached(rules).alias("watermark"),
         F.count("reading_count").alias("usage_rows"),
-        written.alias("written_readings"),
-        (pending + messages - invalid - late - written).alias("pending_readings"),
-        F.lit(tallies.next_batch_id(spark)).cast("long").alias("next_tally_batch"),
-        F.lit(usage.next_batch_id(spark)).cast("long").alias("next_usage_batch"),
+        sum_or_zero("reading_count").alias("written_readings"),
+        sum_or_zero("pending").alias("pending_readings"),
+        F.lit(ledger.tallies.next_batch_id(spark)).cast("long").alias("next_batch"),
     )

@@ -5,24 +5,16 @@ Both write the same usage folder as the household job, which ``read_usage`` load
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from kilowatch import schemas
-from kilowatch.functions.times import shifted
-from kilowatch.operators.usage import (
-    WINDOW,
-    usage_measures,
-    usage_windows,
-    window_bounds,
-    with_windows,
-)
+from kilowatch.operators.usage import WINDOW, usage_measures, window_bounds, with_windows
 from kilowatch.rules import DEFAULT_RULES, UsageRules
-from kilowatch.sinks.formats import CSV, PARQUET
+from kilowatch.sinks.formats import CSV
 from kilowatch.sources.topics import Topic
+from kilowatch.streaming.audit import AuditOutput, start_audit_job
 from kilowatch.streaming.household import HouseholdOutput
 from kilowatch.streaming.inputs import reading_stream
-from kilowatch.streaming.launch import Launch, RunningJob, start_together
+from kilowatch.streaming.launch import CONSOLE_ROWS, Launch, RunningJob
 
 
 def distinct_usage_windows(readings: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataFrame:
@@ -48,39 +40,18 @@ def start_distinct_usage_job(
     return launch.to_folder(usage, HouseholdOutput(output).usage.path, CSV)
 
 
-def is_from_the_future(rules: UsageRules = DEFAULT_RULES) -> Column:
-    """Whether a reading is stamped more than the allowed delay after the broker received it."""
-    return F.col("event_time") > shifted("arrived_at", rules.delay)
-
-
 def start_clock_guarded_usage_job(
     spark: SparkSession,
     topic: Topic,
     output: str,
     launch: Launch,
     rules: UsageRules = DEFAULT_RULES,
+    console_rows: int = CONSOLE_ROWS,
 ) -> RunningJob:
-    """Append closed windows, and set aside readings from the future before the watermark."""
-
-    def start_usage(branch: Launch) -> RunningJob:
-        trusted = reading_stream(spark, topic, branch).where(~is_from_the_future(rules))
-        usage = usage_windows(trusted, rules)
-        return branch.to_folder(usage, HouseholdOutput(output).usage.path, CSV)
-
-    def start_quarantine(branch: Launch) -> RunningJob:
-        future = reading_stream(spark, topic, branch).where(is_from_the_future(rules))
-        return branch.to_folder(future.drop("value"), _future_path(output), PARQUET)
-
-    return start_together(
-        lambda: start_usage(launch.branch("usage")),
-        lambda: start_quarantine(launch.branch("future")),
-    )
+    """Write usage and alerts, and set aside readings from the future before the watermark."""
+    return start_audit_job(spark, topic, output, launch, rules, console_rows, guard_clocks=True)
 
 
 def read_future_readings(spark: SparkSession, output: str) -> DataFrame:
     """The readings that the clock guard has set aside."""
-    return PARQUET.read(spark, _future_path(output), schemas.TRACED_READING)
-
-
-def _future_path(output: str) -> str:
-    return f"{output}/future_readings"
+    return AuditOutput(output).future_readings.read(spark)

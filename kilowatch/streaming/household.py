@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from kilowatch.functions.numbers import rounded
 from kilowatch.operators.usage import usage_alerts, usage_windows, window_bounds
 from kilowatch.rules import DEFAULT_RULES, UsageRules
 from kilowatch.sinks.batch_folder import BatchFolder
+from kilowatch.sinks.flat_folder import FlatFolder
 from kilowatch.sinks.formats import CSV, FileFormat
 from kilowatch.sources.topics import Topic
 from kilowatch.streaming.inputs import reading_stream
@@ -21,18 +24,43 @@ from kilowatch.streaming.launch import CONSOLE_ROWS, Launch, RunningJob
 
 @dataclass(frozen=True)
 class HouseholdOutput:
-    """The ``usage`` and ``alerts`` folders under one output folder."""
+    """The usage and alert folders under one output folder.
+
+    They are ``usage`` and ``alerts``, with a subfolder per batch that appears in one step. The
+    ``flat`` layout is for outside readers: ``energy_aggregations`` and ``alerts`` hold their files
+    directly, which are staged under ``checkpoint`` beside them.
+    """
 
     path: str
     file_format: FileFormat = CSV
+    flat: bool = False
+
+    @classmethod
+    def found(cls, spark: SparkSession, path: str, file_format: FileFormat = CSV) -> Self:
+        """The output at ``path``, in the layout in which it has been written."""
+        flat = cls(path, file_format, flat=True)
+        return flat if Location(spark, flat.usage.path).exists() else cls(path, file_format)
 
     @property
     def usage(self) -> BatchFolder:
-        return BatchFolder(f"{self.path}/usage", schemas.USAGE, self.file_format)
+        return self._folder("energy_aggregations" if self.flat else "usage", schemas.USAGE)
 
     @property
     def alerts(self) -> BatchFolder:
-        return BatchFolder(f"{self.path}/alerts", schemas.ALERT, self.file_format)
+        return self._folder("alerts", schemas.ALERT)
+
+    def publish(
+        self, usage: DataFrame, batch_id: int, rules: UsageRules, console_rows: int
+    ) -> None:
+        """Write a stored batch of closed windows and their alerts, and print the first alerts."""
+        self.usage.publish(usage, batch_id)
+        _announce(usage_alerts(usage, rules), self.alerts, batch_id, console_rows)
+
+    def _folder(self, name: str, schema: str) -> BatchFolder:
+        path, staging = f"{self.path}/{name}", f"{self.path}/checkpoint/staged/{name}"
+        if self.flat:
+            return FlatFolder(path, schema, self.file_format, staging=staging)
+        return BatchFolder(path, schema, self.file_format)
 
 
 def start_household_job(
@@ -43,18 +71,15 @@ def start_household_job(
     rules: UsageRules = DEFAULT_RULES,
     file_format: FileFormat = CSV,
     console_rows: int = CONSOLE_ROWS,
+    flat: bool = False,
 ) -> RunningJob:
     """Feed the usage folder, the alert folder and the console from one query.
 
     Messages are decoded and totalled once for all three, so the outputs cannot disagree and a
-    failure of any of them fails the job.
+    failure of any of them fails the job. ``HouseholdOutput`` describes the ``flat`` layout.
     """
-    folders = HouseholdOutput(output, file_format)
-
-    def deliver(closed: DataFrame, batch_id: int) -> None:
-        folders.usage.publish(closed, batch_id)
-        _announce(usage_alerts(closed, rules), folders.alerts, batch_id, console_rows)
-
+    folders = HouseholdOutput(output, file_format, flat)
+    deliver = partial(folders.publish, rules=rules, console_rows=console_rows)
     usage = usage_windows(reading_stream(spark, topic, launch), rules)
     return launch.to_batches(usage, deliver, [folders.usage, folders.alerts])
 
@@ -101,9 +126,12 @@ def start_alert_watch(
 
 def read_usage(spark: SparkSession, output: str, file_format: FileFormat = CSV) -> DataFrame:
     """The closed windows in the usage folder, whichever usage job wrote it."""
-    path = HouseholdOutput(output).usage.path
-    written = [path] if Location(spark, path).exists() else []
-    return file_format.read(spark, written, schemas.USAGE).drop("batch")
+    return _read_whole(spark, HouseholdOutput.found(spark, output, file_format).usage)
+
+
+def read_alerts(spark: SparkSession, output: str, file_format: FileFormat = CSV) -> DataFrame:
+    """The alerts in the alert folder, whichever job wrote it."""
+    return _read_whole(spark, HouseholdOutput(output, file_format).alerts)
 
 
 def read_open_windows(
@@ -111,12 +139,15 @@ def read_open_windows(
 ) -> DataFrame:
     """Usage so far of the windows that the watermark still holds back, from a job's checkpoint."""
     state = spark.read.format("statestore").load(checkpoint)
-    open_windows = state.select(
-        "key.*",
-        rounded(F.col("value.sum"), rules.decimals).alias("total_energy_kwh"),
-        F.col("value.count").alias("reading_count"),
-    )
-    return window_bounds(open_windows)
+    # The state holds the buffers of the usage measures, in their order.
+    energy, count = (F.col("value")[name] for name in state.select("value.*").columns)
+    total = rounded(energy, rules.decimals).alias("total_energy_kwh")
+    return window_bounds(state.select("key.*", total, count.alias("reading_count")))
+
+
+def _read_whole(spark: SparkSession, folder: BatchFolder) -> DataFrame:
+    written = [folder.path] if Location(spark, folder.path).exists() else []
+    return folder.file_format.read(spark, written, folder.schema).drop("batch")
 
 
 def _announce(alerts: DataFrame, folder: BatchFolder, batch_id: int, console_rows: int) -> None:

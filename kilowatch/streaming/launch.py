@@ -20,7 +20,6 @@ from kilowatch.sources.topics import Subscription, Topic
 from kilowatch.workspace import cached
 
 CONSOLE_ROWS = 10
-# A small batch is delivered by few tasks, so it does not leave a file per state partition.
 _LEAST_ROWS_PER_TASK = 10_000
 _POLL_SECONDS = 0.2
 _STATE_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
@@ -86,6 +85,11 @@ def start_together(*starts: Callable[[], RunningJob]) -> RunningJob:
     return running
 
 
+def in_few_tasks(batch: DataFrame, size: int) -> DataFrame:
+    """A stored batch of ``size`` rows, such that a small one leaves only a few files."""
+    return batch.coalesce(max(1, math.ceil(size / _LEAST_ROWS_PER_TASK)))
+
+
 @dataclass(frozen=True)
 class Launch:
     """How a streaming job runs, apart from what it computes.
@@ -146,7 +150,7 @@ class Launch:
         def compute_and_deliver(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
                 if size := batch.count():
-                    deliver(batch.coalesce(math.ceil(size / _LEAST_ROWS_PER_TASK)), batch_id)
+                    deliver(in_few_tasks(batch, size), batch_id)
 
         return self.to_lazy_batches(rows, compute_and_deliver, outputs, mode)
 

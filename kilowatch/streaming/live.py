@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kilowatch.rules import DEFAULT_RULES, UsageRules
 from kilowatch.sources.topics import Topic
 from kilowatch.streaming.appliances import start_appliance_job
-from kilowatch.streaming.household import start_household_job
+from kilowatch.streaming.guarded_usage import start_clock_guarded_usage_job
 from kilowatch.streaming.launch import Launch, RunningJob, start_together
 from kilowatch.streaming.publisher import start_publisher
 
@@ -28,10 +28,12 @@ def start_live_system(
     """Start both consumers, then a publisher that sends ``readings`` every ``send_interval``.
 
     The publisher waits until the consumers have taken their positions. A consumer that starts at
-    the latest offset would otherwise skip the first readings as backlog.
+    the latest offset would otherwise skip the first readings as backlog. The household job has
+    the clock guard, so one reading from the far future does not close every window for good.
     """
+    household = launch.branch("household")
     consumers = start_together(
-        lambda: start_household_job(spark, meter_topic, output, launch.branch("household"), rules),
+        lambda: start_clock_guarded_usage_job(spark, meter_topic, output, household, rules),
         lambda: start_appliance_job(spark, appliance_topic, output, launch.branch("appliance")),
     )
     sending = replace(launch.branch("publisher"), interval=send_interval)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kilowatch import schemas
 from kilowatch.functions.times import micros
-from kilowatch.sinks.formats import PARQUET
+from kilowatch.sinks.formats import CSV, PARQUET, FileFormat
 from kilowatch.streaming.household import HouseholdOutput
 from kilowatch.streaming.launch import Launch, RunningJob
 
@@ -65,10 +65,14 @@ def notifications(alerts: DataFrame, cooldown: timedelta = COOLDOWN) -> DataFram
 
 
 def start_notifier(
-    spark: SparkSession, output: str, launch: Launch, cooldown: timedelta = COOLDOWN
+    spark: SparkSession,
+    output: str,
+    launch: Launch,
+    cooldown: timedelta = COOLDOWN,
+    file_format: FileFormat = CSV,
 ) -> RunningJob:
     """Follow the alert folder of a household or alert job, and append notifications beside it."""
-    alerts = HouseholdOutput(output).alerts.stream(spark)
+    alerts = HouseholdOutput(output, file_format).alerts.stream(spark)
     return launch.to_folder(notifications(alerts, cooldown), f"{output}/notifications", PARQUET)
 
 

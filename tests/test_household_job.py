@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import time
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -13,7 +15,9 @@ from pyspark.errors import StreamingQueryException
 
 from kilowatch.operators.messages import valid_readings
 from kilowatch.session import ROCKSDB_STATE, SHUFFLE_PARTITIONS
+from kilowatch.sinks.formats import PLAIN_TIME, csv_format
 from kilowatch.sources import synthetic
+from kilowatch.sources.topics import FolderTopic
 from kilowatch.streaming import household, inputs
 from kilowatch.streaming.audit import AuditOutput, read_accounts, run_with_account, start_audit_job
 from kilowatch.streaming.household import HouseholdOutput, read_open_windows, read_usage
@@ -22,7 +26,7 @@ from kilowatch.streaming.progress import batch_summary
 from kilowatch.streaming.publisher import start_publisher
 from kilowatch.streaming.replay import replay_settings
 from tests.rig import Crash, crash_after_writes
-from tests.rows import at, meter, tuples
+from tests.rows import at, messages, meter, tuples
 
 TOTALS = ("household_id", "window_start", "total_energy_kwh", "reading_count")
 CLOSER = meter("closer", "12:00", 0)
@@ -45,7 +49,6 @@ def test_a_late_reading_counts_until_its_window_closes(spark, rig, start):
 
 
 def test_short_and_endless_runs_share_their_state_on_disk(spark, rig):
-    rig.launch = replace(rig.launch, settings={**rig.launch.settings, **ROCKSDB_STATE})
     rig.run(household.start_usage_job, meter("H1", "10:00", 1))
     assert not list(Path(rig.launch.checkpoint).rglob("*.changelog"))
 
@@ -59,11 +62,21 @@ def test_short_and_endless_runs_share_their_state_on_disk(spark, rig):
     assert tuples(read_usage(spark, rig.output), *TOTALS) == [("H1", at("10:00"), 7, 3)]
 
 
-def test_a_large_replay_gets_more_partitions_and_keeps_its_state_on_disk(spark, tmp_path):
-    small, large = (replay_settings(spark, size, str(tmp_path)) for size in (1 << 10, 1 << 40))
-    assert (small[SHUFFLE_PARTITIONS], large[SHUFFLE_PARTITIONS]) == ("1", "65536")
-    assert ROCKSDB_STATE.items() <= large.items()
-    assert ROCKSDB_STATE.keys().isdisjoint(small)
+def test_a_replay_has_one_store_and_no_more_partitions_than_cores(spark, tmp_path):
+    unconfigured = spark.newSession()
+    unconfigured.conf.unset(SHUFFLE_PARTITIONS)
+    small, large = (replay_settings(unconfigured, size, str(tmp_path)) for size in (1000, 10**14))
+    assert small[SHUFFLE_PARTITIONS] == "1"
+    assert large[SHUFFLE_PARTITIONS] == str(spark.sparkContext.defaultParallelism)
+    assert ROCKSDB_STATE.items() <= small.items() & large.items()
+
+
+def test_the_sessions_own_settings_beat_those_of_a_replay(spark, tmp_path):
+    configured, [store] = spark.newSession(), ROCKSDB_STATE
+    chosen = {SHUFFLE_PARTITIONS: "3000", store: "com.example.Store"}
+    for name, value in chosen.items():
+        configured.conf.set(name, value)
+    assert chosen.items() <= replay_settings(configured, 10**14, str(tmp_path)).items()
 
 
 def test_an_invalid_message_closes_no_window(spark, rig):
@@ -100,6 +113,30 @@ def test_both_folders_are_csv_with_a_header(rig):
     assert lines("alerts") == {f"{header},alert_type", f"{row},HIGH_USAGE"}
 
 
+@pytest.mark.parametrize("writes", [1, 2])
+def test_flat_folders_give_a_plain_reader_every_row_once_after_a_crash(spark, rig, writes):
+    file_format = csv_format(timestamp_format=PLAIN_TIME)
+    start = partial(household.start_household_job, file_format=file_format, flat=True)
+    rig.crash_and_rerun(start, meter(' "H1",', "10:00", 3), CLOSER, writes=writes)
+    rig.run(start, meter("H2", "13:00", 0))
+
+    def records(folder: str) -> list[tuple]:
+        files = (each for each in Path(rig.output, folder).iterdir() if each.suffix != ".crc")
+        tables = (csv.DictReader(file.read_text().splitlines()) for file in files)
+        return sorted(tuple(record.values()) for table in tables for record in table)
+
+    window = (' "H1",', "2025-02-10 10:00:00", "2025-02-10 10:15:00", "3.0")
+    assert records("alerts") == [(*window, "HIGH_USAGE")]
+    assert records("energy_aggregations") == [
+        (*window, "1"),
+        ("closer", "2025-02-10 12:00:00", "2025-02-10 12:15:00", "0.0", "1"),
+    ]
+    assert tuples(read_usage(spark, rig.output, file_format), "total_energy_kwh") == [(0,), (3,)]
+    assert tuples(household.read_alerts(spark, rig.output, file_format)) == [
+        (' "H1",', at("10:00"), at("10:15"), 3, "HIGH_USAGE")
+    ]
+
+
 @pytest.mark.parametrize("start", [household.start_household_job, household.start_alert_job])
 def test_the_console_shows_ten_untruncated_alerts(rig, capsys, start):
     long_id = "H" * 60
@@ -119,6 +156,8 @@ def test_watching_sends_alerts_to_the_console_and_nowhere_else(spark, rig):
 
 
 def test_the_progress_log_shows_state_and_dropped_readings(spark, rig):
+    # The settings of a real job, which unlike a replay counts its state.
+    rig.launch = replace(rig.launch, settings=ROCKSDB_STATE)
     rig.run(household.start_usage_job, CLOSER)
     rig.send(meter("H1", "10:00", 1), meter("H1", "11:59", 1))
     job = household.start_usage_job(spark, rig.topic, rig.output, rig.launch)
@@ -135,6 +174,15 @@ def test_only_the_first_start_skips_the_backlog(spark, rig):
     assert tuples(read_usage(spark, rig.output), *TOTALS) == [("H1", at("10:00"), 2, 1)]
 
 
+def test_files_outside_segments_are_backlog_only_if_they_were_there_first(spark, rig):
+    rig.launch = replace(rig.launch, from_latest=True)
+    folder = f"{rig.topic.path}/by hand é"
+    for payloads in ([meter("backlog", "10:00", 1)], [meter("H1", "10:00", 2), CLOSER]):
+        messages(spark, *payloads).write.mode("append").parquet(folder)
+        rig.run(household.start_usage_job)
+    assert tuples(read_usage(spark, rig.output), *TOTALS) == [("H1", at("10:00"), 2, 1)]
+
+
 def test_only_the_meter_stream_tolerates_lost_messages(spark, rig):
     topic = mock.Mock()
     inputs.meter_stream(spark, topic, rig.launch)
@@ -175,15 +223,33 @@ def test_a_jobs_settings_do_not_stay_in_the_session(spark, rig):
     assert spark.conf.getAll == before
 
 
-def test_the_audit_keeps_exactly_the_dropped_readings_once(spark, rig):
+@pytest.mark.parametrize("writes", [1, 2, 4, 5])
+def test_the_audit_keeps_exactly_the_dropped_readings_once(spark, rig, writes):
     rig.run(start_audit_job, meter("H1", "10:24", 1))
     still_open, closed = meter("H1", "10:15", 2), meter("H1", "10:14:59", 4)
-    rig.crash_and_rerun(start_audit_job, still_open, closed, closed, CLOSER, writes=2)
+    rig.crash_and_rerun(start_audit_job, still_open, closed, closed, CLOSER, writes=writes)
     late = AuditOutput(rig.output).late_readings.read(spark)
     assert tuples(late, "energy_kwh", "window_start") == [(4, at("10:00"))] * 2
-
-
-def test_accounts_agree_with_the_jobs_own_state(spark, rig):
+    assert tuples(read_usage(spark, rig.output), *TOTALS) == [("H1", at("10:15"), 3, 2)]
+    assert tuples(household.read_alerts(spark, rig.output), "total_energy_kwh") == [(3,)]
+
+
+def test_over_the_batches_of_one_run_a_reading_counts_or_is_late_but_never_both(spark, rig):
+    late = meter("H1", "10:01", 2), meter("H1", "10:02", 4)
+    for payload in (meter("H1", "10:00", 1), CLOSER, *late):
+        rig.send(payload)
+    with mock.patch.object(FolderTopic, "subscribe", wraps=rig.topic.subscribe) as subscribe:
+        run_with_account(spark, rig.topic, rig.output, replace(rig.launch, batch_limit=1))
+    assert subscribe.call_count == 1
+    ledger = AuditOutput(rig.output)
+    assert tuples(read_usage(spark, rig.output), *TOTALS) == [("H1", at("10:00"), 1, 1)]
+    assert tuples(ledger.late_readings.read(spark), "energy_kwh") == [(2,), (4,)]
+    assert tuples(read_accounts(spark, rig.output)) == [(1, 4, 0, 2, at("11:55"), 1, 1, 1)]
+    assert ledger.pending_windows.batch_ids(spark) == [2, 3]
+
+
+def test_accounts_agree_with_the_state_of_the_plain_job(spark, rig):
+    plain = rig.launch.branch("plain")
     deliveries = [
         [b"junk"],
         [meter("H1", "10:00", 1), meter("H1", "10:01", 1), meter("H2", "10:20:00.0019", 1)],
@@ -193,7 +259,8 @@ def test_accounts_agree_with_the_jobs_own_state(spark, rig):
     for payloads in deliveries:
         if payloads:
             rig.send(*payloads)
-        run_with_account(spark, rig.topic, rig.output, rig.launch)
+        run_with_account(spark, rig.topic, rig.output, rig.launch.branch("audited"))
+        household.start_household_job(spark, rig.topic, f"{rig.output}/plain", plain).wait()
 
     watermark = at("10:15:00.001")
     assert tuples(read_accounts(spark, rig.output)) == [
@@ -202,8 +269,9 @@ def test_accounts_agree_with_the_jobs_own_state(spark, rig):
         (3, 0, 0, 0, watermark, 0, 0, 1),
         (4, 3, 1, 1, watermark, 0, 0, 2),
     ]
-    state = read_open_windows(spark, rig.launch.branch("household").checkpoint)
+    state = read_open_windows(spark, plain.checkpoint)
     assert tuples(state, "reading_count") == [(2,)]
+    assert tuples(read_usage(spark, rig.output)) == tuples(read_usage(spark, f"{rig.output}/plain"))
 
 
 def test_the_generator_publishes_on_every_trigger(spark, rig):
