@@ -2,44 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from posixpath import basename
 
+from pyspark.sql import DataFrame
+
+from kilowatch.filesystem import Location
+from kilowatch.maintenance.compaction import alert_table, usage_table
 from kilowatch.operators.messages import valid_readings
-from kilowatch.operators.usage import usage_alerts, usage_windows
+from kilowatch.operators.usage import usage_windows
 from kilowatch.rules import DEFAULT_RULES, UsageRules
-from kilowatch.sinks.batch_folder import drafting, folder_numbers
+from kilowatch.sinks.batch_folder import folder_numbers
+from kilowatch.sinks.formats import CSV, FileFormat
 from kilowatch.streaming.household import HouseholdOutput
 from kilowatch.workspace import cached
 
 
 def replace_outputs(
-    usage: DataFrame, output: str, rules: UsageRules = DEFAULT_RULES
+    usage: DataFrame, output: str, rules: UsageRules = DEFAULT_RULES, file_format: FileFormat = CSV
 ) -> HouseholdOutput:
-    """Replace the usage and alert CSV folders with ``usage`` and its alerts.
+    """Replace a stopped job's usage and alert folders with ``usage`` and its alerts.
 
-    Both folders are written as the next ``edition=<n>`` of ``output`` and become current in one
-    rename. Readers never see a mix of two runs, and a failed run leaves the last edition in
-    force. Earlier editions are no longer read; expiring them is left to their owner.
+    Both are written out of sight first, so a run that fails there changes nothing. Then the old
+    folders and the tables compacted from them make way, before the new folders move in. Readers
+    never see a mix of two runs; if they see nothing after a crash, run it again. What made way is
+    kept under ``_rebuilds``, because it may hold windows that the topic no longer retains.
     """
-    spark = usage.sparkSession
-    number = max(folder_numbers(spark, output, "edition"), default=0) + 1
-    edition = f"{output}/edition={number}"
-    with cached(usage), drafting(spark, edition) as draft:
-        HouseholdOutput(draft).usage.append(usage)
-        HouseholdOutput(draft).alerts.append(usage_alerts(usage, rules))
-    return HouseholdOutput(edition)
+    spark, rebuilds = usage.sparkSession, f"{output}/_rebuilds"
+    number = max(folder_numbers(spark, rebuilds, "rebuild"), default=0) + 1
+    current = HouseholdOutput.found(spark, output, file_format)
+    new = replace(current, path=f"{rebuilds}/rebuild={number}/new")
+    with cached(usage):
+        new.publish(usage, 0, rules, console_rows=0)
+
+    kept = Location(spark, f"{rebuilds}/rebuild={number}/replaced")
+    kept.make_folder()
+    for old in (usage_table(output), alert_table(output), current.usage, current.alerts):
+        if Location(spark, old.path).exists():
+            Location(spark, old.path).move_to(Location(spark, f"{kept.path}/{basename(old.path)}"))
+    for written, place in ((new.usage, current.usage), (new.alerts, current.alerts)):
+        Location(spark, written.path).move_to(Location(spark, place.path))
+    return current
 
 
 def rebuild_usage(
-    messages: DataFrame, output: str, rules: UsageRules = DEFAULT_RULES
+    messages: DataFrame,
+    output: str,
+    rules: UsageRules = DEFAULT_RULES,
+    file_format: FileFormat = CSV,
 ) -> HouseholdOutput:
     """Replace the outputs from a table of messages. Nothing is late and no window stays open."""
-    return replace_outputs(usage_windows(valid_readings(messages), rules), output, rules)
-
-
-def current_edition(spark: SparkSession, output: str) -> HouseholdOutput:
-    """The folders of the last finished rebuild."""
-    numbers = folder_numbers(spark, output, "edition")
-    if not numbers:
-        raise FileNotFoundError(f"{output} holds no finished rebuild")
-    return HouseholdOutput(f"{output}/edition={numbers[-1]}")
+    usage = usage_windows(valid_readings(messages), rules)
+    return replace_outputs(usage, output, rules, file_format)

@@ -12,14 +12,20 @@ from kilowatch.operators.usage import with_alert_type
 from kilowatch.plans import shared_sql as sql
 from kilowatch.plans.inputs import STOPS, Stops, meter_messages, meter_replay
 from kilowatch.sources.tables import METER_READINGS
-from kilowatch.streaming.household import HouseholdOutput, start_household_job
+from kilowatch.streaming.household import (
+    HouseholdOutput,
+    read_alerts,
+    read_usage,
+    start_household_job,
+)
 from kilowatch.workspace import scratch_folder
 
 
-def usage_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_rebuild(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the usage and alert folders in one bounded run over all retained messages."""
-    folders = rebuild_usage(meter_messages(spark, data_dir), scratch_folder(spark, "rebuild"))
-    return with_alert_type(folders.usage.read(spark), folders.alerts.read(spark))
+    output = output or scratch_folder(spark, "rebuild")
+    rebuild_usage(meter_messages(spark, data_dir), output)
+    return with_alert_type(read_usage(spark, output), read_alerts(spark, output))
 
 
 REBUILT_USAGE_SQL = f"""
@@ -52,7 +58,8 @@ FROM stored FULL JOIN incoming USING (household_id, event_time)
 
 def late_usage_repair(spark: SparkSession, data_dir: str, stops: Stops = STOPS) -> DataFrame:
     """Correct a restarted job's usage and alerts with the readings it dropped; list the changes."""
-    output = meter_replay(spark, data_dir, stops).play(start_household_job, console_rows=0)
+    replay = meter_replay(spark, data_dir, stops, payloads_only=True)
+    output = replay.play(start_household_job, console_rows=0)
     compact_outputs(spark, HouseholdOutput(output), tables=output)
     return repair_usage(meter_messages(spark, data_dir), tables=output)
 

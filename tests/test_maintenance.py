@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,13 +13,20 @@ from kilowatch.maintenance.compaction import (
     alert_table,
     compact_outputs,
     compact_usage,
+    daily_control_totals,
     usage_table,
 )
 from kilowatch.maintenance.intake import PowerStore, message_quarantine, quarantine_messages
-from kilowatch.maintenance.rebuild import current_edition, rebuild_usage
+from kilowatch.maintenance.rebuild import rebuild_usage
 from kilowatch.maintenance.repair import repair_usage
 from kilowatch.operators.usage import usage_windows
-from kilowatch.streaming.household import HouseholdOutput, start_household_job, start_usage_job
+from kilowatch.streaming.household import (
+    HouseholdOutput,
+    read_alerts,
+    read_usage,
+    start_household_job,
+    start_usage_job,
+)
 from tests.awkward_tables import ODD_IDS
 from tests.rig import Crash, crash_after_writes
 from tests.rows import at, frame, messages, meter, readings, tuples
@@ -26,21 +34,32 @@ from tests.rows import at, frame, messages, meter, readings, tuples
 TOTAL = ("household_id", "total_energy_kwh")
 
 
-def test_a_rebuild_replaces_both_folders_or_neither(spark, tmp_path):
-    output = str(tmp_path)
-    with pytest.raises(FileNotFoundError):
-        current_edition(spark, output)
-    rebuild_usage(messages(spark, meter("old", "10:00", 3)), output)
-
+@pytest.mark.parametrize(
+    "start",
+    [start_household_job, partial(start_household_job, flat=True), start_usage_job],
+    ids=["batches", "flat", "file sink"],
+)
+def test_after_a_rebuild_every_reader_sees_only_its_rows(spark, rig, start):
+    def compacted() -> list[list[tuple]]:
+        compact_outputs(spark, HouseholdOutput.found(spark, rig.output), rig.output)
+        tables = usage_table(rig.output), alert_table(rig.output)
+        return [tuples(table.read(spark), *TOTAL) for table in tables]
+
+    rig.run(start, meter("old", "10:00", 3), meter("open", "11:00", 9))
+    assert compacted()[0] == [("old", 3)]
     retained = messages(spark, meter("H1", "10:00", 1), meter("H2", "10:00", 4))
     with crash_after_writes(1), pytest.raises(Crash):
-        rebuild_usage(retained, output)
-    assert tuples(current_edition(spark, output).usage.read(spark), *TOTAL) == [("old", 3)]
+        rebuild_usage(retained, rig.output)
+    assert tuples(read_usage(spark, rig.output), *TOTAL) == [("old", 3)]
 
-    rebuild_usage(retained, output)
-    current = current_edition(spark, output)
-    assert tuples(current.usage.read(spark), *TOTAL) == [("H1", 1), ("H2", 4)]
-    assert tuples(current.alerts.read(spark), *TOTAL) == [("H2", 4)]
+    for _ in range(2):
+        rebuild_usage(retained, rig.output)
+    rebuilt = [[("H1", 1), ("H2", 4)], [("H2", 4)]]
+    folders = read_usage(spark, rig.output), read_alerts(spark, rig.output)
+    assert [tuples(rows, *TOTAL) for rows in folders] == rebuilt
+    assert compacted() == rebuilt
+    kept = Path(rig.output).glob("_rebuilds/*/replaced/**/*.csv")
+    assert any("\nold," in file.read_text() for file in kept)
 
 
 def test_merging_twice_equals_merging_once(spark, tmp_path):
@@ -77,6 +96,15 @@ def test_compaction_leaves_one_file_per_date_and_doubles_nothing(spark, tmp_path
     assert days == ["day=2025-02-10", "day=2025-02-11"]
 
 
+def test_control_totals_count_rows_households_energy_and_readings_per_date(spark):
+    rows = [("a", at("23:59"), 0.1), ("a", at("23:58"), 0.2), ("a", at("00:00"), 1.0)]
+    rows += [("A", at("12:00"), 2.0), ("a", at("00:00", 1), -1.0)]
+    assert tuples(daily_control_totals(usage_windows(readings(spark, *rows)))) == [
+        (at("00:00").date(), 3, 2, 3.3, 4),
+        (at("00:00", 1).date(), 1, 1, -1, 1),
+    ]
+
+
 def test_compaction_reads_only_the_batches_published_since_the_last_time(spark, tmp_path):
     published = HouseholdOutput(str(tmp_path))
     for household in ("H1", "H2"):
