@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from kilowatch.cli import options
 from kilowatch.cli.options import add_command, option, rules_from, summary
 from kilowatch.maintenance.archive import archive_table, create_archive, merge_messages
-from kilowatch.maintenance.compaction import alert_table, compact_outputs, usage_table
+from kilowatch.maintenance.compaction import compact_outputs
 from kilowatch.maintenance.intake import PowerStore, quarantine_messages
 from kilowatch.maintenance.rebuild import rebuild_usage
 from kilowatch.maintenance.repair import repair_usage
@@ -18,20 +18,9 @@ from kilowatch.reports.topics import readable_messages
 from kilowatch.session import build_session
 from kilowatch.sinks.formats import PARQUET
 from kilowatch.sources.tables import METER_READINGS, POWER_FILES
-from kilowatch.streaming import current_tables
 from kilowatch.streaming.household import HouseholdOutput
 from kilowatch.streaming.publisher import publish_readings
 
-# Every keyed table that a job may keep under an output folder.
-_KEYED_TABLES = (
-    usage_table,
-    alert_table,
-    archive_table,
-    current_tables.current_usage_table,
-    current_tables.status_table,
-    current_tables.arrival_delay_table,
-)
-
 
 def add_to(commands) -> None:
     meters, data, output = options.meters, options.data, options.output
@@ -47,10 +36,11 @@ def add_to(commands) -> None:
     )
     add_command(commands, "publish", publish, data, meters)
     add_command(commands, "replay", replay, meters, save)
-    add_command(commands, "rebuild", rebuild, meters, output, options.rules)
-    add_command(commands, "compact", compact, output)
-    add_command(commands, "consolidate", consolidate, output)
-    add_command(commands, "repair", repair, meters, output, save, options.rules)
+    add_command(commands, "rebuild", rebuild, meters, output, options.rules, options.time_format)
+    add_command(commands, "compact", compact, output, options.time_format)
+    add_command(
+        commands, "repair", repair, meters, output, save, options.rules, options.time_format
+    )
     add_command(commands, "merge", merge, data, meters, output)
     add_command(commands, "quarantine", quarantine, meters, output)
     add_command(commands, "load-power", load_power, data, output)
@@ -69,19 +59,16 @@ def replay(given: Namespace) -> None:
 
 
 def rebuild(given: Namespace) -> None:
-    """Rebuild usage and alerts from all retained messages, and print where they are."""
-    print(rebuild_usage(given.meters.replay(build_session()), given.output, rules_from(given)).path)
+    """Replace a stopped job's usage and alerts with those of all retained messages."""
+    messages = given.meters.replay(build_session())
+    rebuild_usage(messages, given.output, rules_from(given), given.file_format)
 
 
 def compact(given: Namespace) -> None:
     """Load a household job's CSV files into date-partitioned tables beside them."""
-    compact_outputs(build_session(), HouseholdOutput(given.output), tables=given.output)
-
-
-def consolidate(given: Namespace) -> None:
-    """Merge the batches of each keyed table under an output folder, to keep reading it fast."""
-    for table_under in _KEYED_TABLES:
-        table_under(given.output).consolidate(build_session())
+    spark = build_session()
+    published = HouseholdOutput.found(spark, given.output, given.file_format)
+    compact_outputs(spark, published, tables=given.output)
 
 
 def repair(given: Namespace) -> None:

@@ -11,8 +11,10 @@ from functools import partial
 
 from kilowatch.rules import DEFAULT_RULES, UsageRules
 from kilowatch.session import SHUFFLE_PARTITIONS
+from kilowatch.sinks.formats import CSV, PLAIN_TIME, csv_format
 from kilowatch.sources.topics import APPLIANCE_TOPIC, METER_TOPIC, topic_at
-from kilowatch.streaming.launch import Launch
+from kilowatch.streaming.appliances import SNAPSHOTS_KEPT
+from kilowatch.streaming.launch import CONSOLE_ROWS, Launch
 
 Options = Callable[[ArgumentParser], object]
 
@@ -58,6 +60,19 @@ meters = _topic("--meters", METER_TOPIC)
 appliances = _topic("--appliances", APPLIANCE_TOPIC)
 output = option("--output", required=True, help="folder under which the results are kept")
 data = option("--data", required=True, help="folder of the stored tables, each as NAME.parquet")
+flat = option("--flat", action="store_true", help="put the CSV files directly into their folders")
+keep = option("--keep", type=int, default=SNAPSHOTS_KEPT, help="snapshots that a run keeps (20)")
+console_rows = option(
+    "--console-rows", type=int, default=CONSOLE_ROWS, help="alerts printed per batch (10)"
+)
+time_format = option(
+    "--time-format",
+    dest="file_format",
+    type=lambda pattern: csv_format(timestamp_format=pattern),
+    default=CSV,
+    metavar="PATTERN",
+    help=f"how the CSV files give UTC times, such as '{PLAIN_TIME}' (ISO 8601)",
+)
 
 
 def rules(parser: ArgumentParser) -> None:

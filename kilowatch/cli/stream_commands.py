@@ -36,20 +36,26 @@ from kilowatch.streaming.progress import logged_progress
 
 Starter = Callable[[SparkSession, Namespace], RunningJob]
 
-# The jobs that need no more than one topic, an output folder and perhaps the rules.
+_RULED = (options.meters, options.rules)
+_ALERTING = (*_RULED, options.console_rows)
+
+# Options that a job takes as an argument of the same name.
+_PASSED_ON = ("file_format", "console_rows", "flat", "keep")
+
+# The jobs that need no more than one topic, an output folder and such options.
 _PLAIN_JOBS = {
-    "household": (household.start_household_job, options.meters, options.rules),
-    "appliance": (appliances.start_appliance_job, options.appliances),
-    "usage": (household.start_usage_job, options.meters, options.rules),
-    "alerts": (household.start_alert_job, options.meters, options.rules),
-    "early-alerts": (early_alerts.start_early_alert_job, options.meters, options.rules),
-    "distinct-usage": (guarded_usage.start_distinct_usage_job, options.meters, options.rules),
-    "guarded-usage": (guarded_usage.start_clock_guarded_usage_job, options.meters, options.rules),
-    "current-usage": (current_tables.start_current_usage_job, options.meters, options.rules),
+    "household": (household.start_household_job, *_ALERTING, options.time_format, options.flat),
+    "appliance": (appliances.start_appliance_job, options.appliances, options.keep),
+    "usage": (household.start_usage_job, *_RULED, options.time_format),
+    "alerts": (household.start_alert_job, *_ALERTING, options.time_format),
+    "early-alerts": (early_alerts.start_early_alert_job, *_RULED),
+    "distinct-usage": (guarded_usage.start_distinct_usage_job, *_RULED),
+    "guarded-usage": (guarded_usage.start_clock_guarded_usage_job, *_ALERTING),
+    "current-usage": (current_tables.start_current_usage_job, *_RULED),
     "status": (current_tables.start_status_job, options.meters),
-    "arrival-delays": (current_tables.start_arrival_delay_job, options.meters, options.rules),
-    "fleet-load": (fleet.start_fleet_load_job, options.meters, options.rules),
-    "audit": (audit.start_audit_job, options.meters, options.rules),
+    "arrival-delays": (current_tables.start_arrival_delay_job, *_RULED),
+    "fleet-load": (fleet.start_fleet_load_job, *_RULED),
+    "audit": (audit.start_audit_job, *_ALERTING),
     "mirror": (mirror.start_mirror_job, options.meters),
     "appliance-windows": (appliances.start_appliance_window_job, options.appliances, options.rules),
 }
@@ -68,7 +74,7 @@ def add_to(commands) -> None:
     add_job("watch", start_watch, options.meters, options.rules)
     add_job("own-limits", start_own_limits, options.data, *meter_job)
     add_job("alert-context", start_alert_context, options.appliances, *meter_job)
-    add_job("notify", start_notifier, cooldown, options.output)
+    add_job("notify", start_notifications, cooldown, options.output, options.time_format)
     add_job("generate", start_generator, options.meters, _load_options)
     add_job("live", start_live, options.appliances, _load_options, *meter_job)
     add_command(commands, "accounted", run_accounted, *meter_job, options.launch)
@@ -93,7 +99,8 @@ def start_plain_job(
 ) -> RunningJob:
     topic = given.meters if "meters" in given else given.appliances
     rules = {"rules": rules_from(given)} if "window" in given else {}
-    return start(spark, topic, given.output, launch_from(given), **rules)
+    others = {name: getattr(given, name) for name in _PASSED_ON if name in given}
+    return start(spark, topic, given.output, launch_from(given), **rules, **others)
 
 
 def start_watch(spark: SparkSession, given: Namespace) -> RunningJob:
@@ -121,9 +128,11 @@ def start_alert_context(spark: SparkSession, given: Namespace) -> RunningJob:
     )
 
 
-def start_notifier(spark: SparkSession, given: Namespace) -> RunningJob:
+def start_notifications(spark: SparkSession, given: Namespace) -> RunningJob:
     """Follow a job's alert folder and write at most one notification per household per cooldown."""
-    return notifications.start_notifier(spark, given.output, launch_from(given), given.cooldown)
+    return notifications.start_notifier(
+        spark, given.output, launch_from(given), given.cooldown, given.file_format
+    )
 
 
 def start_generator(spark: SparkSession, given: Namespace) -> RunningJob:

@@ -6,6 +6,7 @@ import signal
 from argparse import Namespace
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -62,9 +63,18 @@ def test_the_household_job_takes_other_rules(spark, rig):
     assert tuples(alerts) == [("H1", at("10:00"), at("11:00"), 1.25, "HIGH_USAGE")]
 
 
+def test_the_household_job_takes_a_layout_a_time_format_and_console_rows(rig, capsys):
+    rig.send(meter("H1", "10:00", 3), meter("H2", "10:00", 3), meter("H2", "11:00", 0))
+    shape = ["--flat", "--time-format", "dd.MM.yyyy HH:mm", "--console-rows", "1"]
+    run_once(rig, "household", "--meters", rig.topic.path, *shape)
+    [written] = Path(rig.output).glob("energy_aggregations/*.csv")
+    assert "H1,10.02.2025 10:00,10.02.2025 10:15,3.0,1" in written.read_text()
+    assert capsys.readouterr().out.count("HIGH_USAGE") == 1
+
+
 def test_the_appliance_job_is_logged_to_its_end(spark, rig, caplog):
     rig.send(appliance("oven", "10:00", 1), appliance("oven", "10:00", 2))
-    run_once(rig, "appliance", "--appliances", rig.topic.path)
+    run_once(rig, "appliance", "--appliances", rig.topic.path, "--keep", "2")
     assert tuples(read_appliance_averages(spark, rig.output)) == [("oven", 1.5)]
     started, batch, ended = (line for line in caplog.messages if line.startswith("query"))
     assert "started" in started and "batch 0: 2 rows" in batch and ended.endswith("ended")
@@ -88,7 +98,6 @@ def test_streaming_a_dump_and_repairing_its_output(spark, rig, tiny_dir):
     meters = ["--meters", METER_MESSAGES.path(tiny_dir)]
     run_once(rig, "household", *meters)
     main(["repair", *meters, "--output", rig.output])
-    main(["consolidate", "--output", rig.output])
     assert_matches_sql(usage_table(rig.output).read(spark), CLOSED_USAGE_SQL, tiny_dir)
 
 
