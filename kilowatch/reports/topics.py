@@ -81,33 +81,36 @@ def hourly_health(meter_messages: DataFrame, appliance_messages: DataFrame) -> D
     """Per topic and hour of arrival: messages, bytes, incomplete ones and repeats.
 
     A repeat has the bytes of an earlier message. Instead of ordering the copies of each payload,
-    an hour's non-empty messages are counted and the payloads first seen in it are taken off.
+    an hour's non-empty messages are counted and the payloads first seen in it are taken off. One
+    aggregation over one scan gives both the hours and the payloads.
     """
-    hour = period_start("arrived_at", HOUR).alias("hour_start")
-    size = payload_bytes(F.col("value")).alias("size")
+    appliances = decode_appliance_messages(appliance_messages)
+    size = payload_bytes(F.col("value"))
+    described = [
+        period_start("arrived_at", HOUR).alias("hour"),
+        F.when(size > 0, F.unhex(F.sha2("value", 256))).alias("payload"),
+        size.alias("size"),
+        "arrived_at",
+    ]
     judged = _both_topics(
-        decode_meter_messages(meter_messages).select(hour, size, "is_valid"),
-        decode_appliance_messages(appliance_messages).select(
-            hour, size, is_complete("appliance", "consumption").alias("is_valid")
-        ),
-    )
-    traffic = judged.groupBy("topic", "hour_start").agg(
-        F.count("*").alias("messages"),
-        F.sum("size").alias("payload_bytes"),
-        F.count_if(~F.col("is_valid")).alias("incomplete"),
-        F.count_if(F.col("size") > 0).alias("non_empty"),
+        decode_meter_messages(meter_messages).select(*described, "is_valid"),
+        appliances.select(*described, is_complete("appliance", "consumption").alias("is_valid")),
     )
-    first_seen = (
-        _both_topics(meter_messages, appliance_messages)
-        .where(size > 0)
-        .groupBy("topic", F.unhex(F.sha2("value", 256)))
-        .agg(F.min("arrived_at").alias("arrived_at"))
-        .groupBy("topic", hour)
-        .agg(F.count("*").alias("first_seen"))
+    traffic = {
+        "messages": F.count("*"),
+        "payload_bytes": F.sum("size"),
+        "incomplete": F.count_if(~F.col("is_valid")),
+        "non_empty": F.count_if(F.col("size") > 0),
+    }
+    sets = [["topic", "hour"], ["topic", "payload"]]
+    hours_and_payloads = judged.groupingSets(sets, "topic", "hour", "payload").agg(
+        period_start(F.min("arrived_at"), HOUR).alias("hour_start"),
+        *(F.when(F.isnotnull("hour"), total).alias(name) for name, total in traffic.items()),
     )
     return (
-        traffic.join(first_seen, ["topic", "hour_start"], "left")
-        .withColumn("repeats", F.col("non_empty") - F.coalesce("first_seen", F.lit(0)))
+        hours_and_payloads.groupBy("topic", "hour_start")
+        .agg(*(F.sum(name).alias(name) for name in traffic), F.count("payload").alias("first_seen"))
+        .withColumn("repeats", F.col("non_empty") - F.col("first_seen"))
         .drop("non_empty", "first_seen")
     )
 
