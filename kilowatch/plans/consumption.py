@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.plans import shared_sql as sql
 from kilowatch.plans.inputs import usable_readings, usable_windows
-from kilowatch.reports import consumption
+from kilowatch.reports import allocation, consumption
 from kilowatch.sinks.batch_folder import BatchFolder
 from kilowatch.sources.tables import HOUSEHOLDS
 from kilowatch.workspace import scratch_folder
@@ -126,6 +126,37 @@ FROM (SELECT *, unnest(range(1, n + 1)) AS k FROM pairs WHERE n BETWEEN 1 AND 4)
 """
 
 
+def interval_energy_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread each reading over the time since the one before, so that all meters compare."""
+    return allocation.allocate_energy(usable_readings(spark, data_dir))
+
+
+ALLOCATED_ENERGY_SQL = f"""
+WITH {sql.ARCHIVE_READINGS}, standing AS (
+    SELECT household_id, window_start, epoch_us(event_time) AS until, max(energy_kwh) AS kwh
+    FROM usable GROUP BY ALL
+), intervals AS (
+    SELECT *, lag(until) OVER (PARTITION BY household_id ORDER BY until) AS since,
+           coalesce(until - since <= 3600e6, false) AS is_spread
+    FROM standing
+), reached AS (
+    SELECT * REPLACE (window_start - to_minutes(15 * unnest(range(5))) AS window_start)
+    FROM intervals WHERE is_spread
+), parts AS (
+    SELECT household_id, window_start,
+           least(until, epoch_us(window_start) + 900000000)
+               - greatest(since, epoch_us(window_start)) AS overlap,
+           kwh * (overlap / (until - since)) AS part_kwh
+    FROM reached WHERE overlap > 0
+    UNION ALL
+    SELECT household_id, window_start, 0, kwh FROM intervals WHERE NOT is_spread
+)
+SELECT household_id, window_start, round(sum(part_kwh), 9) AS allocated_kwh,
+       sum(overlap) / 1e6 AS covered_seconds
+FROM parts GROUP BY ALL
+"""
+
+
 def approx_usage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and extreme quarter-hour usage, per household and overall."""
     return consumption.usage_quantiles(usable_windows(spark, data_dir))

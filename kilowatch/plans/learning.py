@@ -7,7 +7,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.functions.times import DAY
-from kilowatch.models import baselines, disaggregation, forecast, peers, risk, shapes, unusual_days
+from kilowatch.models import (
+    baselines,
+    disaggregation,
+    forecast,
+    level_shifts,
+    peers,
+    risk,
+    shapes,
+    unusual_days,
+)
 from kilowatch.operators.messages import timed_appliance_records
 from kilowatch.operators.usage import hourly_usage
 from kilowatch.plans import shared_sql as sql
@@ -68,6 +77,36 @@ FROM passes GROUP BY 1 HAVING window_count >= 30
 """
 
 
+def usage_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each household's likeliest lasting change in daily use, as after a bypass or a new heater."""
+    days = level_shifts.complete_days(usable_readings(spark, data_dir))
+    return level_shifts.likeliest_shifts(days)
+
+
+LEVEL_SHIFTS_SQL = f"""
+WITH {sql.ARCHIVE_READINGS}, days AS (
+    SELECT household_id, event_time::DATE AS day, round(sum(energy_kwh), 6) AS kwh
+    FROM usable GROUP BY 1, 2 HAVING count(DISTINCT hour(event_time)) = 24
+), sides AS (
+    SELECT household_id, split.day AS shift_date, days.kwh,
+           if(days.day < split.day, days.kwh, NULL) AS earlier,
+           if(days.day < split.day, NULL, days.kwh) AS later
+    FROM days split JOIN days USING (household_id)
+), splits AS (
+    SELECT household_id, shift_date, count(earlier) AS days_before, count(later) AS days_after,
+           avg(earlier) AS mean_before_kwh, avg(later) AS mean_after_kwh,
+           var_pop(earlier) * days_before + var_pop(later) * days_after AS cost,
+           var_pop(kwh) * count(*) AS undivided
+    FROM sides GROUP BY 1, 2 HAVING least(days_before, days_after) >= 3
+), best AS (
+    FROM splits QUALIFY cost <= min(cost) OVER (PARTITION BY household_id) + 1e-6
+)
+SELECT * EXCLUDE (cost, undivided),
+       if(undivided > 1e-6, round(1 - cost / undivided, 9), NULL) AS explained_share
+FROM best QUALIFY shift_date = min(shift_date) OVER (PARTITION BY household_id)
+"""
+
+
 def similar_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's five closest peers by daily load profile."""
     return peers.closest_peers(usable_windows(spark, data_dir))

@@ -54,6 +54,7 @@ STATEMENTS = {
     consumption.fleet_peak_contributors: consumption.PEAK_CONTRIBUTORS_SQL,
     consumption.household_daily_summary: consumption.DAILY_SUMMARY_SQL,
     consumption.household_load_profile: consumption.LOAD_PROFILE_SQL,
+    consumption.interval_energy_allocation: consumption.ALLOCATED_ENERGY_SQL,
     consumption.top_consumers_daily: consumption.TOP_CONSUMERS_SQL,
     consumption.usage_gap_fill: consumption.FILLED_USAGE_SQL,
     consumption.usage_rollup: consumption.ROLLUP_SQL,
@@ -65,6 +66,7 @@ STATEMENTS = {
     household_job.late_readings_dropped: household_job.LATE_READINGS_SQL,
     household_job.live_broker_run: household_job.LIVE_OUTPUTS_SQL,
     household_job.open_windows_stream: household_job.OPEN_WINDOWS_SQL,
+    household_job.published_output_folders: household_job.PUBLISHED_RECORDS_SQL,
     household_job.stream_delivery_progress: household_job.DELIVERY_ACCOUNTS_SQL,
     household_job.usage_and_alerts_job: household_job.USAGE_AND_ALERT_FOLDERS_SQL,
     household_job.usage_and_alerts_restart: household_job.RESTARTED_USAGE_AND_ALERTS_SQL,
@@ -72,6 +74,7 @@ STATEMENTS = {
     household_job.usage_stream_from_latest: household_job.USAGE_AFTER_BACKLOG_SQL,
     learning.baseline_anomalies: learning.ANOMALIES_SQL,
     learning.clipped_usage_baseline: learning.CLIPPED_BASELINES_SQL,
+    learning.usage_level_shifts: learning.LEVEL_SHIFTS_SQL,
     messages.appliance_message_decode: messages.DECODED_APPLIANCE_MESSAGES_SQL,
     messages.appliance_payload_fields: messages.APPLIANCE_PAYLOAD_FIELDS_SQL,
     messages.appliance_topic_replay: messages.READABLE_APPLIANCE_MESSAGES_SQL,
