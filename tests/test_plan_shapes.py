@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from functools import partial
+from unittest import mock
 
 import pytest
 
+from kilowatch.operators.joins import KeyLookup
 from kilowatch.plans import (
     alert_history,
     backfill,
@@ -16,25 +19,19 @@ from kilowatch.plans import (
     power_loggers,
     topic_health,
 )
+from kilowatch.reports import alerts
+from tests.plans import all_plans, count
 
 
 @pytest.fixture
-def plan_of(spark, tiny_dir, capsys):
-    def explain(query) -> str:
-        query(spark, tiny_dir).explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
-def count(operator: str, plan: str) -> int:
-    return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
+def plan_of(spark, tiny_dir):
+    return lambda query: all_plans(lambda: query(spark, tiny_dir))
 
 
 def test_alerts_from_messages_decode_once_and_shuffle_once(plan_of):
     plan = plan_of(household_job.high_usage_alerts)
     assert plan.count("from_json(StructField(timestamp") == 1
-    assert plan.count("from_json(") == 2, "the other one checks the syntax of incomplete payloads"
+    assert plan.count("from_json(") == 3, "two check incomplete payloads and infinite numbers"
     assert count("Exchange", plan) == 1
     assert "partial_sum" in plan
     assert "ReadSchema: struct<value:binary>" in plan
@@ -58,10 +55,11 @@ def test_offset_gaps_never_read_a_payload(plan_of):
         (alert_history.alert_threshold_sweep, 3),
         (consumption.household_daily_summary, 2),
         (consumption.usage_gap_fill, 2),
+        (consumption.interval_energy_allocation, 3),
         (learning.baseline_anomalies, 2),
+        (learning.usage_level_shifts, 2),
         (learning.clipped_usage_baseline, 2),
         (meter_faults.reporting_gaps, 2),
-        (meter_faults.stuck_meter_runs, 3),
         (power_loggers.power_to_usage, 2),
         (power_loggers.voltage_excursions, 3),
     ],
@@ -70,3 +68,18 @@ def test_reports_scan_once_and_stay_in_the_jvm(plan_of, query, shuffles):
     plan = plan_of(query)
     assert (count("Scan parquet", plan), count("Exchange", plan)) == (1, shuffles)
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
+
+
+def test_stuck_runs_scan_once_to_find_crowded_days_and_once_for_the_runs(plan_of):
+    assert count("Scan parquet", plan_of(meter_faults.stuck_meter_runs)) == 2
+
+
+def test_topic_health_scans_each_topic_once(plan_of):
+    plan = plan_of(topic_health.topic_health_hourly)
+    assert (count("Scan parquet", plan), count("Exchange", plan)) == (2, 2)
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_alert_causes_scan_twice_however_many_alerts_there_are(plan_of, max_broadcast):
+    with mock.patch.object(alerts, "KeyLookup", partial(KeyLookup, max_broadcast=max_broadcast)):
+        assert count("Scan parquet", plan_of(alert_history.alert_causes)) == 2
