@@ -28,12 +28,13 @@ ODD_TEXTS = [
 
 def prose(random: Random, words: int, syllables: list[str] = SYLLABLES) -> str:
     """That many random words on one line."""
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """Documents of one source, with ids from 0."""
-    rows = [(number, text, "xx", "web", text and len(text) or 0) for number, text in enumerate(texts)]
+    rows = [(number, text, "xx", "web", len(text or "")) for number, text in enumerate(texts)]
     return frame(spark, DOCUMENTS.schema, rows)
 
 

@@ -64,7 +64,7 @@ ADDING = {
 def docs(request, spark) -> DataFrame:
     """Rows that serve as documents and as pages."""
     rows = [(n, text, "xx", "web", None) for n, text in enumerate(ODD_TEXTS)]
-    rows += [(None, None, None, None, None), (None, "no id", None, None, 5), (4, "y", "", "", 1)] * 2
+    rows += [(None,) * 5, (None, "no id", None, None, 5), (4, "y", "", "", 1)] * 2
     table = frame(spark, DOCUMENTS.schema, rows if request.param == "odd rows" else [])
     as_pages = {"page_id": F.col("doc_id"), "url": F.col("source"), "html": F.col("text")}
     return table.withColumns(as_pages | {name: F.lit(name) for name in CLASHING})

@@ -49,8 +49,8 @@ def own_text(html: str) -> str:
 
 @pytest.mark.parametrize("name", TEMPLATES)
 def test_only_the_article_remains(name):
-    html = f"<!DOCTYPE html><html><head><title>Tab</title><style>p{{}}</style><body>{TEMPLATES[name]}"
-    assert own_text(html) == f"Headline\n\n{ONE}\n\n{TWO}"
+    head = "<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style><body>"
+    assert own_text(head + TEMPLATES[name]) == f"Headline\n\n{ONE}\n\n{TWO}"
 
 
 def test_references_white_space_and_inline_markup():
@@ -79,7 +79,8 @@ def test_the_host_overrules_a_page_that_misleads(spark):
 
 def test_pages_without_host_or_prose(spark):
     rows = [(1, None, "just 😀"), (2, "no url", "<nav>Menu</nav>"), (None, "//h/", None)]
-    assert tuples(extract_articles(frame(spark, PAGES.schema, rows)), "page_id", "text", "n_chars") == [
+    articles = extract_articles(frame(spark, PAGES.schema, rows))
+    assert tuples(articles, "page_id", "text", "n_chars") == [
         (1, "just 😀", 6),
         (2, "", 0),
         (None, "", 0),

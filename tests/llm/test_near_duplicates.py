@@ -63,21 +63,23 @@ def edited(random: Random, text: str, edits: int) -> str:
     ],
 )
 def test_components_agree_as_often_as_the_weighted_jaccard_says(one, other):
-    signed, similarity = signatures(bags_of(one, other), 4096), jaccard(Counter(one), Counter(other))
+    signed = signatures(bags_of(one, other), 4096)
+    similarity = jaccard(Counter(one), Counter(other))
     error = np.sqrt(similarity * (1 - similarity) / 4096)
     assert np.mean(signed[0] == signed[1]) == pytest.approx(similarity, abs=4 * error)
 
 
 def test_the_signature_of_a_union_is_the_least_of_its_parts_in_any_block():
     random = Random(18)
-    parts = [Counter({n: random.randint(1, 40) for n in random.sample(range(30), 9)}) for _ in range(99)]
+    elements = [random.sample(range(30), 9) for _ in range(99)]
+    parts = [Counter({each: random.randint(1, 40) for each in chosen}) for chosen in elements]
     signed = signatures(bags_of(*parts), 64)
     for place, (one, other) in enumerate(zip(parts, parts[1:])):
         [union] = signatures(bags_of(one | other), 64)
         assert np.array_equal(union, signed[place : place + 2].min(axis=0))
 
 
-@pytest.mark.parametrize("nearness", [Nearness(), Nearness(bands=12, rows=1)], ids=["fine", "coarse"])
+@pytest.mark.parametrize("nearness", [Nearness(), Nearness(bands=12, rows=1)], ids=repr)
 def test_classes_equal_those_of_all_pairs(spark, nearness):
     random = Random(19)
     base, passage, chain = prose(random, 150), prose(random, 60), [prose(random, 100)]

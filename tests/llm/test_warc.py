@@ -6,7 +6,6 @@ import gzip
 import zlib
 from random import Random
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -17,7 +16,10 @@ from kilowatch.llm.warc_writer import ArchiveLayout, write_archives
 from tests.llm.corpus import ODD_TEXTS, pages
 from tests.rows import frame, tuples
 
-HELLO = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n2;x=1\r\nhe\r\n3\r\nllo\r\n0\r\nA: b\r\n\r\n"
+HELLO = (
+    b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+    b"2;x=1\r\nhe\r\n3\r\nllo\r\n0\r\nA: b\r\n\r\n"
+)
 
 
 def record(block: bytes, **fields: object) -> bytes:
