@@ -28,7 +28,8 @@ def extract_articles(pages: DataFrame, min_share: float = 0.25, min_votes: int =
     one space, and blocks are joined by an empty line.
 
     A page that has none of its host's winning paths uses its own best container, as does one
-    whose ``url`` is null or names no host. Null html, or html without prose, gives an empty text.
+    whose ``url`` is null or names no host. Null html, html without prose and an empty winning
+    container give an empty text.
     """
     winners = KeyLookup(winning_paths(pages, min_share, min_votes), ["host"], "pages")
     packed = pages.select(_host().alias("host"), F.struct("*").alias("row"))
@@ -40,26 +41,32 @@ def extract_articles(pages: DataFrame, min_share: float = 0.25, min_votes: int =
 def winning_paths(pages: DataFrame, min_share: float = 0.25, min_votes: int = 2) -> DataFrame:
     """Each ``host`` with its number of ``pages`` and its winning ``paths``, most votes first.
 
-    A path wins with ``min_votes`` and ``min_share`` of the votes cast. Every row with prose has a
-    vote, and paths that tie go in code point order.
+    Every row with prose votes for a generalised path and for an exact one, which tells apart
+    containers whose classes differ only in their numbers. A path wins with ``min_votes`` and
+    ``min_share`` of the voters. Paths that tie go in code point order.
     """
     if not 0 < min_share <= 1:
         raise ValueError(f"the share must be above 0 and at most 1, not {min_share}")
-    ballots = pages.select(_host().alias("host"), map_texts("html", _vote, "string").alias("path"))
-    tally = scratch_table(ballots.groupBy("host", "path").agg(F.count("*").alias("votes")))
+    choices = F.posexplode_outer(map_texts("html", _vote, "array<string>")).alias("choice", "path")
+    ballots = pages.select(_host().alias("host"), choices).fillna({"choice": 0})
+    tally = scratch_table(
+        ballots.groupBy("host", "path").agg(
+            F.count("*").alias("votes"), F.count_if(F.col("choice") == 0).alias("pages")
+        )
+    )
     is_cast = F.col("path").isNotNull() & (F.col("host") != "")
     turnout = tally.groupBy("host").agg(
-        F.sum("votes").alias("pages"), F.sum(F.when(is_cast, F.col("votes"))).alias("cast")
+        F.sum("pages").alias("pages"), F.sum(F.when(is_cast, F.col("pages"))).alias("voters")
     )
     place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
     leading = (
         tally.where(is_cast & (F.col("votes") >= min_votes))
         .withColumn("place", place)
-        .where(F.col("place") <= int(1 / min_share))
+        .where(F.col("place") <= int(2 / min_share))
         .groupBy("host")
         .agg(F.sort_array(F.collect_list(F.struct("place", "path", "votes"))).alias("leading"))
     )
-    winners = F.filter("leading", lambda path: path.votes >= min_share * F.col("cast"))["path"]
+    winners = F.filter("leading", lambda path: path.votes >= min_share * F.col("voters"))["path"]
     paths = F.coalesce(winners, F.array().cast("array<string>"))
     return turnout.join(leading, "host", "left").select("host", "pages", paths.alias("paths"))
 
@@ -69,7 +76,8 @@ def _host() -> Column:
 
 
 def _vote(pages: pa.Array) -> pa.Array:
-    return pa.array([PageLayout(html).best_path() for html in pages.to_pylist()], pa.string())
+    choices = [PageLayout(html).best_paths() for html in pages.to_pylist()]
+    return pa.array(choices, pa.list_(pa.string()))
 
 
 def _extract(pages: pa.Array, paths: pa.Array) -> pa.Array:

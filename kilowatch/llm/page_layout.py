@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -62,9 +62,14 @@ _INNER_CONTAINER_SHARE, _NAME_BONUS, _ARTICLE_BONUS = 0.5, 1.5, 2.0
 
 
 class _Label(NamedTuple):
-    """What a start tag says of its element. ``step`` is the tag with its unnumbered classes."""
+    """What a start tag says of its element.
+
+    ``exact_step`` is the tag with its classes. ``step`` has ``#`` for their parts with digits,
+    which often differ from page to page.
+    """
 
     step: str
+    exact_step: str
     is_furniture: bool
     suggests_article: bool
 
@@ -85,10 +90,10 @@ class _Element:
     is_headed: bool = False
     is_dropped: bool = False
 
-    def path(self) -> str:
+    def path(self, exact: bool = False) -> str:
         steps, element = [], self
         while element and len(steps) < _PATH_STEPS:
-            steps.append(element.label.step)
+            steps.append(element.label.exact_step if exact else element.label.step)
             element = element.parent
         return "/".join(reversed(steps))
 
@@ -102,27 +107,37 @@ class PageLayout:
         self._drop_furniture()
         self._containers = self._scored_containers()
 
-    def best_path(self) -> str | None:
-        """The generalised path of the container with the top score; None if none has prose."""
-        best = max(self._containers, key=lambda element: element.score, default=None)
-        return best and best.path()
+    def best_paths(self) -> list[str]:
+        """The generalised path of the top container, and its exact one if that differs.
+
+        A page without prose has none.
+        """
+        best = max(self._containers, key=lambda element: element.score)
+        return list(dict.fromkeys([best.path(), best.path(exact=True)])) if best.prose else []
 
     def text_at(self, paths: Sequence[str]) -> str:
-        """The blocks under the first of ``paths`` that has prose here, or under the best path."""
-        by_path: dict[str | None, list[_Element]] = {}
-        for element in self._containers:
-            by_path.setdefault(element.path(), []).append(element)
-        matches = next((by_path[path] for path in paths if path in by_path), None)
-        matches = matches or by_path.get(self.best_path(), [])
-        if matches and matches[0].label.step in ("div", "td"):
-            # A step without a class does not tell the article from its neighbours.
-            matches = [max(matches, key=lambda element: element.score)]
-        chosen = set(matches)
+        """The blocks under the first of ``paths`` that the page has, or else under its best."""
+        chosen = self._containers_at([*paths, *self.best_paths()])
         for element in self._elements:
             if element.parent in chosen and not element.is_dropped:
                 chosen.add(element)
         return "\n\n".join(text for element, text in self._blocks if element in chosen)
 
+    def _containers_at(self, paths: Sequence[str]) -> set[_Element]:
+        """Narrow by a generalised path, then by an exact one, and then by score.
+
+        Only others of the very same classes can be further parts of the article.
+        """
+        matches = self._containers
+        for exact in (False, True):
+            by_path = defaultdict(list)
+            for element in matches:
+                by_path[element.path(exact)].append(element)
+            matches = next((by_path[path] for path in paths if path in by_path), matches)
+        best = max(matches, key=lambda element: element.score)
+        has_class = best.label.step != best.tag
+        return {best, *(other for other in matches if has_class and other.label == best.label)}
+
     def _drop_furniture(self) -> None:
         """Drop what is marked as furniture or is a row of links, unless it wraps the article."""
         page, *inner = self._elements
@@ -155,7 +170,7 @@ class PageLayout:
         for element in reversed(self._elements):
             element.prose += element.own_prose
             element.score += element.own_prose
-            if element.is_dropped or not element.prose:
+            if element.is_dropped:
                 continue
             is_paragraph = element.label.step == "div" and element.prose == element.own_prose
             is_container = element.tag in _CONTAINERS and not is_paragraph
@@ -194,6 +209,7 @@ class _TreeBuilder:
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._is_after_break = False
         # How many elements were open outside the present link, and outside muted inline markup.
         self._link_depth = self._muted_depth = 0
 
@@ -212,6 +228,14 @@ class _TreeBuilder:
         if not self._muted_depth:
             self._pieces.append(text := unescape(raw))
             self._link_chars += len(text.strip()) if self._link_depth else 0
+            self._is_after_break &= text.isspace()
+
+    def _line_break(self) -> None:
+        """One break is white space, and two in a row end the block."""
+        if self._is_after_break:
+            self._end_block()
+        self._text(" ")
+        self._is_after_break = True
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in ("html", "head", "body"):
@@ -220,8 +244,9 @@ class _TreeBuilder:
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
                 self._pop()
+        if tag == "br":
+            self._line_break()
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
-            self._text(" " if tag == "br" else "")
             return
         label = _label(tag, attributes)
         if tag == "a" and "href" in attributes.lower():
@@ -276,9 +301,14 @@ def _label(tag: str, attributes: str) -> _Label:
         or values.get("aria-hidden") == "true"
         or bool(_INVISIBLE.search(values.get("style", "")))
     )
-    classes = _NUMBERED_PART.sub("#", (values.get("class") or values.get("id", "")).lower())
+    classes = (values.get("class") or values.get("id", "")).lower()
+
+    def step(names: str) -> str:
+        return ".".join([tag, *sorted(set(names.split()))])[:_STEP_CHARS]
+
     return _Label(
-        ".".join([tag, *sorted(set(classes.split()))])[:_STEP_CHARS],
+        step(_NUMBERED_PART.sub("#", classes)),
+        step(classes),
         tag in _FURNITURE_TAGS or is_hidden or not words.isdisjoint(_FURNITURE_WORDS),
         tag == "main" or not words.isdisjoint(_ARTICLE_WORDS),
     )

@@ -39,6 +39,10 @@ TEMPLATES = {
     "one large form": f"<form><div id=menu>Home</div><div id=text>{STORY}</div></form>",
     "header and sections": "<article><header><h1>Headline</h1><p>By someone</header>"
     f"<section>{ONE}</section><section><p>{TWO}</section><footer>Tags</footer></article>",
+    "numbered boxes": f"<div class=c1><p>Welcome</div><div class=c2>{STORY}</div>"
+    "<div class=c3><p>Imprint",
+    "line breaks": f"<table><tr><td>Menu<td>Headline<br><br>{ONE}<br> <br/><br>{TWO}<br></table>",
+    "teasers": f"<article>{STORY}</article><article><p>Also new</article>",
     "cut off": f"<ARTICLE title='a > b'>{STORY}<!-- <p>old</p> --><script>x='</p>'</script><a hre",
 }
 
@@ -77,6 +81,13 @@ def test_the_host_overrules_a_page_that_misleads(spark):
     assert texts["https://B.example:80/0"] == ONE
 
 
+def test_exact_paths_decide_between_classes_that_differ_only_in_numbers(spark):
+    stories = [TWO * 3] * 6 + ["Short.", ""]
+    markup = [f"<div class=c7><p>{story}</div><div class=c8><p>{ONE}</div>" for story in stories]
+    articles = extract_articles(pages(spark, markup))
+    assert tuples(articles, "page_id", "text") == list(enumerate(stories))
+
+
 def test_pages_without_host_or_prose(spark):
     rows = [(1, None, "just 😀"), (2, "no url", "<nav>Menu</nav>"), (None, "//h/", None)]
     articles = extract_articles(frame(spark, PAGES.schema, rows))
