@@ -86,17 +86,8 @@ def window_entropies(content: np.ndarray) -> np.ndarray:
 
 def select_features(texts: Ragged) -> Ragged:
     """Where the features of each text start, in ascending order."""
-    entropy = window_entropies(texts.values)
-    rarity = np.abs(entropy - round(TYPICAL_ENTROPY * _UNITS_PER_BIT))
-    rarity[entropy < MIN_ENTROPY * _UNITS_PER_BIT] = 0
-    # With the position in the low bits, the least key is the leftmost of the rarest windows.
-    keys = np.arange(len(rarity)) - (rarity.astype(np.int64) << 32)
-    inside = texts.room >= WINDOW_BYTES + NEIGHBOURHOOD - 1
-    winners = sliding_minimum(keys, NEIGHBOURHOOD)[inside]
-    first_wins = np.flatnonzero(changes(winners))
-    popularity = np.diff(first_wins, append=len(winners))
-    popular = winners[first_wins[popularity >= MIN_POPULARITY]] & 0xFFFFFFFF
-
+    stretches = range(0, len(texts.values) + 1, _BLOCK_BYTES)
+    popular = np.concatenate([_popular_windows(texts, first) for first in stretches])
     rows, begins = np.arange(len(texts)), texts.bounds[:-1]
     owners = np.concatenate([rows, np.searchsorted(texts.bounds, popular, "right") - 1, rows])
     starts = np.concatenate([begins, popular, np.maximum(begins, texts.bounds[1:] - WINDOW_BYTES)])
@@ -140,6 +131,23 @@ def compare_digests(one: str | None, other: str | None) -> float | None:
     return min(1.0, (our_credit + their_credits.sum()) / (our_bits.sum() + their_bits.sum()))
 
 
+def _popular_windows(texts: Ragged, first: int) -> np.ndarray:
+    """The popular windows that start in one stretch of bytes. Only its margins matter to them."""
+    origin, beyond = max(0, first - NEIGHBOURHOOD), first + _BLOCK_BYTES
+    end = beyond + NEIGHBOURHOOD + WINDOW_BYTES
+    stretch = Ragged(texts.values[origin:end], texts.bounds.clip(origin, end) - origin)
+    entropy = window_entropies(stretch.values)
+    rarity = np.abs(entropy - round(TYPICAL_ENTROPY * _UNITS_PER_BIT))
+    rarity[entropy < MIN_ENTROPY * _UNITS_PER_BIT] = 0
+    # With the position in the low bits, the least key is the leftmost of the rarest windows.
+    keys = np.arange(len(rarity)) - (rarity.astype(np.int64) << 32)
+    winners = sliding_minimum(keys, NEIGHBOURHOOD)[stretch.room >= WINDOW_BYTES + NEIGHBOURHOOD - 1]
+    first_wins = np.flatnonzero(changes(winners))
+    popularity = np.diff(first_wins, append=len(winners))
+    popular = origin + (winners[first_wins[popularity >= MIN_POPULARITY]] & 0xFFFFFFFF)
+    return popular[(first <= popular) & (popular < beyond)]
+
+
 def _filters(digest: str) -> np.ndarray:
     return np.frombuffer(base64.b64decode(digest), np.uint64).reshape(-1, FILTER_BITS // 64)
 

@@ -6,6 +6,7 @@ import base64
 import math
 from collections import Counter
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,13 @@ def test_the_chain_grows_with_the_text_and_covers_its_end():
     assert 0.99 < compare_digests(digest(text), digest(text + "!")) < 1
 
 
+def test_working_through_a_text_in_stretches_changes_nothing():
+    text = prose(Random(14), 3000)
+    with mock.patch.object(fingerprints, "_BLOCK_BYTES", 101):
+        in_stretches = digest(text)
+    assert in_stretches == digest(text)
+
+
 def test_a_fingerprint_depends_on_its_text_alone(spark):
     texts = [*ODD_TEXTS, prose(Random(15), 500), "", "y", *ODD_TEXTS]
     found = tuples(with_fingerprints(documents(spark, texts).coalesce(1)), "doc_id", "fingerprint")
