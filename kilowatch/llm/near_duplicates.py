@@ -26,6 +26,8 @@ from kilowatch.workspace import scratch_table
 
 # Every text draws a few thousand points, however short it is.
 _SIGNED_AT_ONCE = 128
+# A pair carries the shingles of a whole text.
+_PAIRS_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)
@@ -144,17 +146,16 @@ def _bags_of(
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, nearness: Nearness) -> DataFrame:
-    """The pairs that are near duplicates. Adaptive execution splits the join of a busy centre."""
+    """The pairs that are near duplicates. Those of a busy ``other`` are dealt over many tasks."""
+    pairs = scratch_table(pairs)
+    others = bags.toDF("other", "other_tokens").join(pairs.groupBy("other").count(), "other")
+    lookup = KeyLookup(others, ["other"], "count", max_broadcast=0, rows_per_task=_PAIRS_PER_TASK)
     overlap = F.size(F.array_intersect("tokens", "other_tokens"))
     share_of_both = overlap / (F.size("tokens") + F.size("other_tokens"))
     # The same as overlap / union >= threshold, but names the costly overlap once.
     is_near = share_of_both >= nearness.threshold / (1 + nearness.threshold) - 1e-12
-    return (
-        pairs.join(bags.toDF("one", "tokens"), "one")
-        .join(bags.toDF("other", "other_tokens"), "other")
-        .where(is_near)
-        .select("one", "other")
-    )
+    both = lookup.attach(pairs.join(bags.toDF("one", "tokens"), "one"))
+    return both.where(is_near).select("one", "other")
 
 
 def _grouped(nodes: DataFrame, components: DataFrame) -> DataFrame:

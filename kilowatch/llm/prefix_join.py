@@ -44,8 +44,9 @@ def pairs_across_groups(sets: DataFrame, threshold: float) -> DataFrame:
     groups = smaller.groupBy("token", "other_group").agg(
         F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
     )
+    # Adaptive execution splits a hot token only if no aggregation feeds the join directly.
     return (
-        prefixes.join(groups, "token")
+        prefixes.join(scratch_table(groups), "token")
         .where((F.col("group") != F.col("other_group")) & _within_reach())
         .drop("other_size", "other_reach")
         .join(smaller, ["token", "other_group"])
