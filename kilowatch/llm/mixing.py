@@ -9,7 +9,8 @@ at most half a document.
 
 No source is sorted in one task. Its last rank is found in a histogram of about √n bins, and then
 among the about √n documents of one bin. The decision needs only a document and one row about its
-source, so texts are not shuffled unless there are too many sources to broadcast.
+source, so texts are not shuffled unless there are too many sources to broadcast. Only the one
+row per source is ordered as a whole, to deal the weights and to share out the excess.
 """
 
 from __future__ import annotations
