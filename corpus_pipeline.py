@@ -8,6 +8,9 @@ column is dropped.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from kilowatch.llm.mixing import mix_documents
 from kilowatch.llm.near_duplicates import drop_near_duplicates
 from kilowatch.llm.queries import TRAINING_MIXTURE, trained_quality_classifier
 from kilowatch.llm.tables import BENCHMARK, DOCUMENTS
+from kilowatch.session import build_session
 from kilowatch.workspace import scratch_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -63,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line. Spark settings come from ``spark-submit``."""
+    parser = ArgumentParser(description="From raw documents to a training mix.")
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--save", required=True, help="new Parquet folder for the mix")
+    given = parser.parse_args(argv)
+    run(build_session("corpus-pipeline"), given.data).write.parquet(given.save)
+
+
+if __name__ == "__main__":
+    main()
