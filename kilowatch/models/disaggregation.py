@@ -4,9 +4,10 @@ Appliances switch on and off, so a curve moves between a few steady levels. Each
 to the next is a layer: one load, which ran whenever the curve was that high. The layer goes to the
 kind of appliance that most likely draws that much at that hour of the day.
 
-Appliance messages name no household and no unit. They only tell what each kind typically draws,
-on the assumption that a message gives the kWh of one window. Kinds that draw alike are told apart
-by little more than how common they are, which the ``confidence`` of an estimate shows.
+What a kind draws is its signature, which has two sources. Appliance messages know many kinds, but
+name no unit; they are taken to give the kWh of one window. Clamps on circuits measure a few large
+kinds in kW. Kinds that draw alike are told apart by little more than how common they are, which
+the ``confidence`` of an estimate shows.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ UNKNOWN = "UNKNOWN"
 
 # A new level starts at a jump of this many kW plus this share of the power, which noise grows with.
 _LEVEL_JUMP_KW, _LEVEL_JUMP_SHARE = 0.15, 0.04
-_LEAST_LOG_SPREAD = 0.1
+# The least relative spread of a signature from messages, and of one from clamps.
+_MESSAGE_SPREAD, _CLAMP_SPREAD = 0.1, 0.04
 _QUARTILES_APART = 1.349
 # Layers meet kinds in bands of power that are 2% wide. A kind reaches this many spreads each way.
 _BANDS_PER_LOG_UNIT, _REACH_SPREADS = 50, 3.5
@@ -39,30 +41,17 @@ _UNKNOWN_WEIGHT = 5e-4
 
 
 def appliance_signatures(records: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataFrame:
-    """Per ``kind``: the log of its running power in kW, its spread, and its prior for each hour.
-
-    Devices such as ``oven-000012`` count towards their kind. A rare kind just has a small prior.
-    """
+    """Signatures from appliance records. Devices such as ``oven-000012`` count as their kind."""
     kind = F.regexp_replace(F.lower(F.trim("appliance")), r"-\d+\z", "")
-    log_kw = F.log(F.col("consumption") * (HOUR / rules.window))
-    by_hour = ", ".join(f"count_if(hour = {hour})" for hour in range(HOURS_PER_DAY))
-    kinds = materialize(
-        records.where(F.col("consumption") > 0)
-        .withColumn("hour", slot_of_day("event_time", HOUR))
-        .groupBy(kind.alias("kind"))
-        .agg(
-            F.count("*").alias("records"),
-            F.percentile_approx(log_kw, [0.25, 0.5, 0.75]).alias("quartiles"),
-            F.expr(f"array({by_hour})").alias("hours"),
-        )
-    )
-    lower, middle, upper = (F.col("quartiles")[place] for place in range(3))
-    all_records = F.col("all_records")
-    spread = F.greatest((upper - lower) / _QUARTILES_APART, F.lit(_LEAST_LOG_SPREAD))
-    prior = F.transform("hours", lambda seen: (seen + 1) * HOURS_PER_DAY / all_records)
-    return kinds.withColumn("all_records", kinds.agg(F.sum("records")).scalar()).select(
-        "kind", middle.alias("log_kw"), spread.alias("spread"), prior.alias("prior")
-    )
+    power = F.col("consumption") * (HOUR / rules.window)
+    return _signatures(records.where(power > 0).select(kind, "event_time", power), _MESSAGE_SPREAD)
+
+
+def circuit_signatures(samples: DataFrame) -> DataFrame:
+    """Signatures from clamp samples. Standby power, too small to make a layer, is left out."""
+    running = samples.where(F.col("power_kw") > _LEVEL_JUMP_KW)
+    draws = running.select(F.lower("appliance"), "sampled_at", "power_kw")
+    return _signatures(draws, _CLAMP_SPREAD)
 
 
 def power_layers(samples: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataFrame:
@@ -108,12 +97,12 @@ def power_layers(samples: DataFrame, rules: UsageRules = DEFAULT_RULES) -> DataF
 
 
 def disaggregate(
-    samples: DataFrame, records: DataFrame, rules: UsageRules = DEFAULT_RULES
+    samples: DataFrame, signatures: DataFrame, rules: UsageRules = DEFAULT_RULES
 ) -> DataFrame:
     """Per high-usage window and likely appliance: its energy, share and the model's confidence."""
     cell = {"band": _band(F.log("layer_kw")), "hour": slot_of_day("window_start", HOUR)}
     layers = materialize(power_layers(samples, rules).withColumns(cell))
-    verdicts = _likeliest_kinds(layers.groupBy(*cell).count(), appliance_signatures(records, rules))
+    verdicts = _likeliest_kinds(layers.groupBy(*cell).count(), signatures)
 
     is_standing, energy = F.col("is_standing"), F.col("energy_kwh")
     appliance = F.when(is_standing, ALWAYS_ON).otherwise(F.coalesce("kind", F.lit(UNKNOWN)))
@@ -130,6 +119,31 @@ def disaggregate(
     )
 
 
+def _signatures(draws: DataFrame, least_spread: float) -> DataFrame:
+    """Per ``kind``: the log of its running power in kW, its spread, and its prior for each hour.
+
+    Every kind is kept. A rare one just has a small prior.
+    """
+    by_hour = ", ".join(f"count_if(hour = {hour})" for hour in range(HOURS_PER_DAY))
+    kinds = materialize(
+        draws.toDF("kind", "time", "kw")
+        .withColumn("hour", slot_of_day("time", HOUR))
+        .groupBy("kind")
+        .agg(
+            F.count("*").alias("records"),
+            F.percentile_approx(F.log("kw"), [0.25, 0.5, 0.75]).alias("quartiles"),
+            F.expr(f"array({by_hour})").alias("hours"),
+        )
+    )
+    lower, middle, upper = (F.col("quartiles")[place] for place in range(3))
+    all_records = F.col("all_records")
+    spread = F.greatest((upper - lower) / _QUARTILES_APART, F.lit(least_spread))
+    prior = F.transform("hours", lambda seen: (seen + 1) * HOURS_PER_DAY / all_records)
+    return kinds.withColumn("all_records", kinds.agg(F.sum("records")).scalar()).select(
+        "kind", middle.alias("log_kw"), spread.alias("spread"), prior.alias("prior")
+    )
+
+
 def _band(log_kw: Column) -> Column:
     """The band of a power. Powers without a logarithm, which no kind explains, get one far off."""
     return F.coalesce(F.floor(log_kw * _BANDS_PER_LOG_UNIT), F.lit(-(1 << 62)))

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.operators.messages import valid_readings
 from kilowatch.operators.usage import finite_readings, usage_windows
-from kilowatch.sources.tables import APPLIANCE_MESSAGES, METER_MESSAGES, METER_READINGS
+from kilowatch.reports.circuits import usable_circuit_samples
+from kilowatch.sources.tables import (
+    APPLIANCE_MESSAGES,
+    CIRCUIT_SAMPLES,
+    METER_MESSAGES,
+    METER_READINGS,
+)
 from kilowatch.streaming.replay import Replay
 
 # Where a replay with restarts stops its job by default: in the evening peak, in mid-window.
@@ -43,6 +49,11 @@ def usable_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage_windows(usable_readings(spark, data_dir))
 
 
+def clamp_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable samples of the clamps on appliance circuits."""
+    return usable_circuit_samples(CIRCUIT_SAMPLES.read(spark, data_dir))
+
+
 def meter_replay(spark: SparkSession, data_dir: str, stops: Stops = (), **options: bool) -> Replay:
     """A replay of the stored meter topic, with the further ``options`` of ``Replay``."""
     return Replay(spark, METER_MESSAGES.topic(spark, data_dir), stops, **options)

@@ -20,7 +20,12 @@ from kilowatch.models import (
 from kilowatch.operators.messages import timed_appliance_records
 from kilowatch.operators.usage import hourly_usage
 from kilowatch.plans import shared_sql as sql
-from kilowatch.plans.inputs import appliance_messages, usable_readings, usable_windows
+from kilowatch.plans.inputs import (
+    appliance_messages,
+    clamp_samples,
+    usable_readings,
+    usable_windows,
+)
 from kilowatch.sinks.batch_folder import BatchFolder
 from kilowatch.sources.tables import POWER_SAMPLES
 from kilowatch.workspace import materialize, scratch_folder
@@ -161,4 +166,11 @@ def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def appliance_disaggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the energy of each logged high-usage quarter hour among the likely appliances."""
     records = timed_appliance_records(appliance_messages(spark, data_dir))
-    return disaggregation.disaggregate(POWER_SAMPLES.read(spark, data_dir), records)
+    signatures = disaggregation.appliance_signatures(records)
+    return disaggregation.disaggregate(POWER_SAMPLES.read(spark, data_dir), signatures)
+
+
+def clamp_trained_disaggregation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each logged high-usage quarter hour by what clamps saw such appliances draw."""
+    signatures = disaggregation.circuit_signatures(clamp_samples(spark, data_dir))
+    return disaggregation.disaggregate(POWER_SAMPLES.read(spark, data_dir), signatures)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.maintenance.intake import PowerStore
 from kilowatch.plans import shared_sql as sql
-from kilowatch.plans.inputs import usable_readings
-from kilowatch.reports import power
+from kilowatch.plans.inputs import clamp_samples, usable_readings
+from kilowatch.reports import circuits, power
 from kilowatch.sources.tables import POWER_FILES, POWER_SAMPLES
 from kilowatch.workspace import scratch_folder
 
@@ -133,3 +133,20 @@ SELECT household_id, min(sampled_at) AS first_at, max(sampled_at) AS last_at, ki
        count(*) AS sample_count, if(kind = 'SAG', min(voltage), max(voltage)) AS extreme_voltage
 FROM numbered WHERE kind IS NOT NULL GROUP BY household_id, run, kind
 """
+
+
+def circuit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measured energy of each clamped appliance per household and quarter hour."""
+    return circuits.circuit_windows(clamp_samples(spark, data_dir))
+
+
+CIRCUIT_USAGE_SQL = """
+WITH minutes AS (
+    SELECT household_id, appliance, max(power_kw) AS power_kw,
+           date_trunc('minute', make_timestamp(epoch_us(sampled_at))) AS minute
+    FROM circuit_samples WHERE COLUMNS(*) IS NOT NULL AND isfinite(power_kw) GROUP BY ALL
+)
+SELECT household_id, appliance, time_bucket(INTERVAL 15 MINUTE, minute) AS window_start,
+       sum(power_kw) / 60 AS energy_kwh, count(*) AS covered_minutes
+FROM minutes GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ POWER_FILE = "file_id BIGINT, household_id STRING, content STRING"
 POWER_SAMPLE = (
     "household_id STRING, sampled_at TIMESTAMP, power_kw DOUBLE, voltage DOUBLE, intensity DOUBLE"
 )
+CIRCUIT_SAMPLE = "household_id STRING, appliance STRING, sampled_at TIMESTAMP, power_kw DOUBLE"
 
 # The published CSV outputs, in column order.
 WINDOW_TOTAL = (

@@ -70,6 +70,7 @@ APPLIANCE_MESSAGES = TopicDump("appliance_messages")
 METER_READINGS = Table("meter_readings", schemas.READING)
 POWER_FILES = Table("power_files", schemas.POWER_FILE)
 POWER_SAMPLES = Table("power_samples", schemas.POWER_SAMPLE)
+CIRCUIT_SAMPLES = Table("circuit_samples", schemas.CIRCUIT_SAMPLE)
 HOUSEHOLDS = Table("households", schemas.HOUSEHOLD)
 ALERT_LIMITS = Table("alert_limits", schemas.ALERT_LIMIT)
 
@@ -79,6 +80,7 @@ ALL_TABLES = (
     METER_READINGS,
     POWER_FILES,
     POWER_SAMPLES,
+    CIRCUIT_SAMPLES,
     HOUSEHOLDS,
     ALERT_LIMITS,
 )

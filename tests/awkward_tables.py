@@ -59,6 +59,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         tables.POWER_FILES: _files(random),
         tables.HOUSEHOLDS: _roster(random),
         tables.ALERT_LIMITS: _limits(random),
+        tables.CIRCUIT_SAMPLES: _circuits(random),
     }
     for table, rows in contents.items():
         shuffled = sorted(rows, key=lambda _: random.random())
@@ -178,3 +179,8 @@ def _limits(random: Random) -> Iterator[tuple]:
         limit = random.choice([*ODD_NUMBERS, 0.0, 0.5, 4.5, -1.0])
         household = _sender(random, [*PLAIN_IDS[:4], "", None])
         yield change_id, household, valid_from if random.random() < 0.9 else None, limit
+
+
+def _circuits(random: Random) -> Iterator[tuple]:
+    for household, when, power, *_ in _samples(random):
+        yield household, random.choice([*APPLIANCES[:4], None]), when, power

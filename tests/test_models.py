@@ -18,6 +18,7 @@ from kilowatch.operators.usage import hourly_usage, usage_windows
 from kilowatch.plans import learning, power_loggers
 from kilowatch.plans import shared_sql as sql
 from kilowatch.plans.inputs import usable_readings
+from kilowatch.rules import UsageRules
 from kilowatch.sinks.batch_folder import BatchFolder
 from tests.comparing import assert_matches_sql, sql_result
 from tests.plans import all_plans, count
@@ -218,6 +219,12 @@ def test_few_days_of_the_sample_are_unusual(spark, sample_dir):
     assert days.is_unusual.mean() < 0.05
 
 
+def disaggregated(spark, samples: list[tuple], records: list[tuple]):
+    typed = frame(spark, "appliance STRING, event_time TIMESTAMP, consumption DOUBLE", records)
+    signatures = disaggregation.appliance_signatures(typed)
+    return disaggregation.disaggregate(frame(spark, schemas.POWER_SAMPLE, samples), signatures)
+
+
 def test_planted_appliances_are_recovered_from_their_sum(spark):
     random = Random(10)
     draws_kw = {"car_charger": 10.0, "oven": 2.5, "washer": 1.0}
@@ -232,10 +239,7 @@ def test_planted_appliances_are_recovered_from_their_sum(spark):
         time = at("10:00") + timedelta(seconds=10 * step)
         samples.append(("H1", time, kw * random.gauss(1, 0.01), 230.0, 0.0))
 
-    estimate = disaggregation.disaggregate(
-        frame(spark, schemas.POWER_SAMPLE, samples),
-        frame(spark, "appliance STRING, event_time TIMESTAMP, consumption DOUBLE", records),
-    )
+    estimate = disaggregated(spark, samples, records)
     estimated = tuples(estimate, "window_start", "appliance", "energy_kwh")
     energies = {(start, appliance): kwh for start, appliance, kwh in estimated}
     planted = {
@@ -256,11 +260,28 @@ def test_a_rare_kind_and_a_large_standing_load_are_recovered(spark):
         ("H1", at("10:00") + timedelta(seconds=10 * step), 4.0 + 20 * (step >= 45), 230.0, 0.0)
         for step in range(90)
     ]
+    estimate = disaggregated(spark, samples, records)
+    assert tuples(estimate, "appliance", "energy_kwh") == [("ALWAYS_ON", 1), ("kiln", 2.5)]
+
+
+def test_signatures_from_clamps_tell_a_shower_from_a_car_charger_in_another_home(spark):
+    random, draws_kw = Random(11), [("shower", 9.0)] + [("car_charger", 10.5), ("shower", 0.0)] * 6
+    clamped = [
+        ("clamped", kind, at("10:00"), kw * random.gauss(1, 0.03)) for kind, kw in draws_kw * 30
+    ]
+    curve = [0.0] * 10 + [9.0] * 80 + [0.0] * 10 + [10.5] * 80
+    samples = [
+        ("other", at("10:00") + timedelta(seconds=10 * step), kw, 230.0, 0.0)
+        for step, kw in enumerate(curve)
+    ]
+    signatures = disaggregation.circuit_signatures(frame(spark, schemas.CIRCUIT_SAMPLE, clamped))
     estimate = disaggregation.disaggregate(
-        frame(spark, schemas.POWER_SAMPLE, samples),
-        frame(spark, "appliance STRING, event_time TIMESTAMP, consumption DOUBLE", records),
+        frame(spark, schemas.POWER_SAMPLE, samples), signatures, UsageRules(limit_kwh=1)
     )
-    assert tuples(estimate, "appliance", "energy_kwh") == [("ALWAYS_ON", 1), ("kiln", 2.5)]
+    assert tuples(estimate, "window_start", "appliance", "share") == [
+        (at("10:00"), "shower", pytest.approx(1)),
+        (at("10:15"), "car_charger", pytest.approx(1)),
+    ]
 
 
 def test_appliance_energies_add_up_to_each_alerting_window(spark, data_dir):

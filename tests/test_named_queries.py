@@ -90,6 +90,7 @@ STATEMENTS = {
     meter_faults.repeated_readings: meter_faults.REPEATS_SQL,
     meter_faults.reporting_gaps: meter_faults.OUTAGES_SQL,
     meter_faults.stuck_meter_runs: meter_faults.STUCK_RUNS_SQL,
+    power_loggers.circuit_usage: power_loggers.CIRCUIT_USAGE_SQL,
     power_loggers.power_file_ingest: power_loggers.POWER_FILE_LINES_SQL,
     power_loggers.power_meter_reconciliation: power_loggers.METER_AGAINST_LOGGER_SQL,
     power_loggers.power_to_usage: power_loggers.LOGGER_USAGE_SQL,

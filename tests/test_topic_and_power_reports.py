@@ -9,7 +9,7 @@ import pytest
 
 from kilowatch import schemas
 from kilowatch.operators.messages import timed_appliance_records
-from kilowatch.reports import appliances, lateness, power, topics
+from kilowatch.reports import appliances, circuits, lateness, power, topics
 from tests.rows import MONDAY, appliance, at, frame, messages, meter, readings, tuples
 
 ARRIVED = f"{schemas.READING}, arrived_at TIMESTAMP"
@@ -129,3 +129,13 @@ def test_an_excursion_ends_at_a_normal_sample_the_other_kind_or_a_gap(spark):
         (second(55), second(55), "SAG", 1, 206),
         (second(60), second(60), "SWELL", 1, 254),
     ]
+
+
+def test_the_greatest_sample_of_a_clamp_stands_for_its_minute(spark):
+    logged = [(0, 3.0), (59, 6.0), (60, math.nan), (899, 12.0), (900, 0.0)]
+    rows = [("H1", "oven", second(number), kw) for number, kw in logged]
+    clamped = frame(spark, schemas.CIRCUIT_SAMPLE, [*rows, ("H1", None, second(0), 1.0)])
+    assert tuples(circuits.circuit_windows(circuits.usable_circuit_samples(clamped))) == [
+        ("H1", "oven", at("10:00"), 0.3, 2),
+        ("H1", "oven", at("10:15"), 0, 1),
+    ]
