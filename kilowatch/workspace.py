@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 from zipfile import ZipFile
 
@@ -17,6 +18,7 @@ from kilowatch.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _LIBRARY_ARCHIVE = "kilowatch-library.zip"
+_SHIPPING_LOCK = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,15 +70,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def ship_library(spark: SparkSession) -> None:
     """Let Python tasks import this package on executors where it is not installed."""
     context, package = spark.sparkContext, Path(__file__).parent
-    if not package.is_dir() or any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
-        return
+    with _SHIPPING_LOCK:
+        is_shipped = any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles)
+        if package.is_dir() and not is_shipped:
+            path = f"{scratch_folder(spark, 'library')}/{_LIBRARY_ARCHIVE}"
+            Location(spark, path).write_bytes(_zipped(package))
+            context.addPyFile(path)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    path = f"{scratch_folder(spark, 'library')}/{_LIBRARY_ARCHIVE}"
-    Location(spark, path).write_bytes(content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()
 
 
 def _local_folder(spark: SparkSession) -> str:
