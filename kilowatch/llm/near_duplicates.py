@@ -63,21 +63,30 @@ def near_duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) ->
         .withField("class_id", F.coalesce("first.doc_id", "row.doc_id"))
         .withField("class_size", F.coalesce("class_size", F.lit(1)))
     )
-    return _classed(docs, nearness).select(row.alias("row")).select("row.*")
+    classed = _find_classes(docs, nearness).attach(_packed(docs), "left")
+    return classed.select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
-    """Exactly one unchanged row of each class: the one with the least ``doc_id``."""
-    classed = _classed(docs, nearness)
-    is_first = (F.col("content") == F.col("first.content")) & F.col("row.doc_id").eqNullSafe(
-        F.col("first.doc_id")
-    )
-    firsts = classed.where(is_first).dropDuplicates(["content"])
-    return classed.where(F.isnull("first")).union(firsts).select("row.*")
+    """Exactly one unchanged row of each class: the one with the least ``doc_id``.
+
+    Of rows that agree in id and text, any one stays. Only these need a shuffle of their own.
+    """
+    classes, packed = _find_classes(docs, nearness), _packed(docs)
+    has_first_id = F.col("row.doc_id").eqNullSafe(F.col("first.doc_id"))
+    is_first = has_first_id & (F.col("content") == F.col("first.content"))
+    is_repeated = F.col("first.is_repeated")
+    single = classes.attach(packed, "left").where(F.isnull("first") | (is_first & ~is_repeated))
+    repeated = KeyLookup(classes.table.where(is_repeated), ["content"], "copies").attach(packed)
+    return single.union(repeated.where(is_first).dropDuplicates(["content"])).select("row.*")
 
 
-def _classed(docs: DataFrame, nearness: Nearness) -> DataFrame:
-    """Each ``row`` with its ``content`` key and, unless it is alone, the ``first`` of its class."""
+def _packed(docs: DataFrame) -> DataFrame:
+    return docs.select(content_key("text").alias("content"), F.struct("*").alias("row"))
+
+
+def _find_classes(docs: DataFrame, nearness: Nearness) -> KeyLookup:
+    """For each ``content`` in a class of several rows, the ``class_size`` and its ``first``."""
     texts = scratch_table(_distinct_texts(docs, nearness))
     members = scratch_table(_bucket_members(texts))
     bags = scratch_table(_bags_of(members, texts, docs, nearness))
@@ -90,13 +99,14 @@ def _classed(docs: DataFrame, nearness: Nearness) -> DataFrame:
     further = scratch_table(_verified(further_pairs, bags, nearness))
     if not further.isEmpty():
         components = connected_components(components.union(further))
-
-    packed = docs.select(content_key("text").alias("content"), F.struct("*").alias("row"))
-    return _classes(_grouped(texts, components)).attach(packed, "left")
+    return _classes(_grouped(texts, components))
 
 
 def _distinct_texts(docs: DataFrame, nearness: Nearness) -> DataFrame:
-    """One ``node`` per ``content``, with its least ``doc_id``, its ``copies`` and its ``bands``."""
+    """One ``node`` per ``content``, with its least ``doc_id``, its ``copies`` and its ``bands``.
+
+    ``is_repeated`` says that the first and the last row with that id and text are not the same.
+    """
 
     def bands_of(texts: pa.Array) -> pa.Array:
         bags = shingle_bags(texts, nearness.shingle_words)
@@ -104,11 +114,16 @@ def _distinct_texts(docs: DataFrame, nearness: Nearness) -> DataFrame:
         return band_hashes(signed, nearness.bands).to_arrow()
 
     bands = map_texts("text", bands_of, "array<bigint>", block_rows=_SIGNED_AT_ONCE)
+    serial = F.col("serial")
+    first, last = (
+        F.min_by(serial, F.struct(F.isnull("doc_id"), "doc_id", turn)) for turn in (serial, -serial)
+    )
     return (
         docs.select("doc_id", content_key("text").alias("content"), bands.alias("bands"))
+        .withColumn("serial", F.monotonically_increasing_id())
         .groupBy("content")
-        .agg(F.min("doc_id"), F.count("*"), F.first("bands"))
-        .toDF("content", "doc_id", "copies", "bands")
+        .agg(F.min("doc_id"), first != last, F.count("*"), F.first("bands"))
+        .toDF("content", "doc_id", "is_repeated", "copies", "bands")
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -136,7 +151,8 @@ def _bags_of(
     def tokens_of(block: pa.Array) -> pa.Array:
         return shingle_bags(block, nearness.shingle_words).as_sets().to_arrow()
 
-    wanted = texts.join(members.select("node").distinct(), "node").drop("doc_id", "bands")
+    sharing = members.select("node").distinct()
+    wanted = texts.select("content", "node", "copies").join(sharing, "node")
     return (
         KeyLookup(wanted, ["content"], "copies")
         .attach(docs.select(content_key("text").alias("content"), "text"))
@@ -175,8 +191,7 @@ def _unsettled(spokes: DataFrame) -> DataFrame:
 
 
 def _classes(texts: DataFrame) -> KeyLookup:
-    """For each ``content`` in a class of several rows, the ``class_size`` and its ``first``."""
-    first = F.min(F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "content"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "content", "is_repeated"))
     groups = texts.groupBy("group").agg(
         F.count("*").alias("texts"), F.sum("copies").alias("class_size"), first.alias("first")
     )
