@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
+import corpus_pipeline
 from kilowatch.llm import queries
 from kilowatch.llm.tables import BENCHMARK, CORPUS_TABLES, DOCUMENTS, LABELS, PAGES
+from kilowatch.operators.joins import KeyLookup
 from tests.comparing import assert_same_rows, sql_result
 from tests.llm.corpus import ODD_TEXTS, documents, items, pages
 from tests.plans import all_plans, count
@@ -43,6 +46,27 @@ def test_query_returns_what_its_sql_states(request, spark, query, tables):
     assert_same_rows(query(spark, data_dir).toArrow(), expected)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.archived_pages,
+        queries.page_articles,
+        queries.language_predictions,
+        corpus_pipeline.run,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_the_salted_joins_of_a_large_corpus_give_the_same_rows(spark, tiny_dir, query):
+    start = KeyLookup.__init__
+
+    def start_as_if_large(lookup, per_key, keys, weight, *_, size=None, **__) -> None:
+        start(lookup, per_key, keys, weight, max_broadcast=-1, size=size, rows_per_task=2)
+
+    with mock.patch.object(KeyLookup, "__init__", start_as_if_large):
+        salted = query(spark, tiny_dir).toArrow()
+    assert_same_rows(salted, query(spark, tiny_dir).toArrow())
+
+
 def test_mixing_stays_in_the_jvm_and_reads_the_texts_once(spark, tiny_dir):
     plans = all_plans(lambda: queries.source_mix(spark, tiny_dir))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
