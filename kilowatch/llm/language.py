@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from kilowatch.llm.columns import map_texts
 from kilowatch.llm.ragged import Ragged, count_up
 from kilowatch.llm.suffix_automaton import PADDING, CrossParser
+from kilowatch.operators.joins import KeyLookup
 from kilowatch.workspace import ship_library
 
 UNDETERMINED = "und"
@@ -32,10 +33,12 @@ UNDETERMINED = "und"
 LANE_BYTES = 256
 
 # Automata take about 250 bytes of a worker's memory per byte of reference.
-MAX_TOTAL_REFERENCE_BYTES = 2 << 20
+MAX_TOTAL_REFERENCE_BYTES = 1 << 20
 
 _LETTER = r"\p{L}"
 _PASSAGE_BYTES = 128
+# Before the shuffle, a language is thinned out to about this many times its sample.
+_OVERSAMPLING = 2
 _SPACE = ord(" ")
 _LETTERS_OR_SPACE = bytes(n if n >= 0x80 or chr(n).isalpha() else _SPACE for n in range(256))
 # Pointers overstate the evidence, so that a bit saved counts for only this much in the score.
@@ -100,28 +103,30 @@ def fit_language_model(
 
     Per language, at most ``sample_rows`` rows are drawn by a hash of ``doc_id`` and text. They
     take turns to give a passage to a reference of at most ``reference_bytes``, so that neither a
-    long text nor a group of copies fills it. With more than about thirty languages, lower that
-    size: references beyond ``MAX_TOTAL_REFERENCE_BYTES`` in all are refused.
+    long text nor a group of copies fills it. Many languages share ``MAX_TOTAL_REFERENCE_BYTES``
+    evenly, and so many that none would get a whole passage are refused.
     """
     ship_library(labelled.sparkSession)
-    by_draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"))
-    sample = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        .select("lang", "text", F.row_number().over(by_draw).alias("turn"))
-        .where(F.col("turn") <= sample_rows)
-    )
+    usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+    sizes = KeyLookup(usable.groupBy("lang").count(), ["lang"], "count")
+    allowance = MAX_TOTAL_REFERENCE_BYTES // max(1, languages := sizes.table.count())
+    if allowance < _PASSAGE_BYTES:
+        raise ValueError(f"{languages} languages are too many to learn")
 
     def to_reference(rows: pa.Table) -> pa.Table:
         texts = normalise(rows.sort_by("turn")["text"].combine_chunks())
-        reference = _interleave(texts, reference_bytes)
+        reference = _interleave(texts, min(reference_bytes, allowance))
         return pa.table({"lang": rows["lang"][:1], "reference": [reference]})
 
-    most = MAX_TOTAL_REFERENCE_BYTES // reference_bytes
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) / 2.0**63
+    sample = (
+        sizes.attach(usable.select("lang", "text", draw.alias("draw")))
+        .where(F.col("draw") * F.col("count") <= _OVERSAMPLING * sample_rows)
+        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("turn") <= sample_rows)
+    )
     built = sample.groupBy("lang").applyInArrow(to_reference, "lang string, reference binary")
-    references = {lang: bytes(reference) for lang, reference in built.orderBy("lang").take(most + 1)}
-    if len(references) > most:
-        raise ValueError(f"more than {most} languages need references below {reference_bytes} bytes")
-    return LanguageModel(references)
+    return LanguageModel({lang: bytes(reference) for lang, reference in built.collect()})
 
 
 def normalise(texts: pa.Array) -> Ragged:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kilowatch.llm.language import MAX_TOTAL_REFERENCE_BYTES, fit_language_model
+from kilowatch.llm import language
+from kilowatch.llm.language import fit_language_model
 from kilowatch.llm.queries import language_predictions
 from kilowatch.llm.suffix_automaton import PADDING, CrossParser
 from kilowatch.llm.tables import DOCUMENTS
@@ -92,5 +94,7 @@ def test_references_are_bounded_and_copies_do_not_fill_them(spark):
     rows = labelled(spark, {"forward": 30, "backward": 1}, *copies)
     reference = fit_language_model(rows, reference_bytes=8000).references["forward"]
     assert len(reference) == 8000 and reference.count(b"z") < 200
-    with pytest.raises(ValueError, match="languages"):
-        fit_language_model(rows, reference_bytes=MAX_TOTAL_REFERENCE_BYTES)
+    with mock.patch.object(language, "MAX_TOTAL_REFERENCE_BYTES", 600):
+        assert list(map(len, fit_language_model(rows).references.values())) == [300, 300]
+        with pytest.raises(ValueError, match="too many"):
+            fit_language_model(rows.withColumn("lang", F.col("doc_id").cast("string")))
