@@ -4,8 +4,8 @@ Each source gets a target in words. The whole multiples of its size are met with
 documents. The remainder is met with a sample in which a document's chance is proportional to its
 size (Rosén, "On sampling with probability proportional to size", 1997): documents whose chance
 reaches 1 are certain, and the others are ranked by random odds over inclusion odds. The size of
-the sample is fixed beforehand in words, the unit of the targets, so a source misses its target by
-at most half a document.
+the sample is fixed beforehand. By default that is in words, the unit of the targets, so that a
+source misses its target by at most half a document.
 
 No source is sorted in one task. Its last rank is found in a histogram of about √n bins, and then
 among the about √n documents of one bin. The decision needs only a document and one row about its
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,12 +40,15 @@ class Mixture:
         share: The size of the mix, as a multiple of all words of the corpus.
         max_copies: No document is taken more often. What a source cannot supply is shared out
             among the others by weight; what none can supply is left out.
+        fixed: What a sample has a fixed number of. With ``"documents"`` that is the sum of their
+            chances, and a source meets its target only on average.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     share: float = 1.0
     max_copies: int = 3
     seed: int = 0
+    fixed: Literal["words", "documents"] = "words"
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
@@ -88,9 +92,13 @@ def _sized(docs: DataFrame, seed: int, *others: Column) -> DataFrame:
     )
 
 
+def _chance() -> Column:
+    return F.least(F.col("size") * F.col("chance_per_word"), F.lit(1.0))
+
+
 def _rank() -> Column:
     """Random odds over inclusion odds. It is 0 for a document that is certain."""
-    draw, chance = F.col("draw"), F.least(F.col("size") * F.col("chance_per_word"), F.lit(1.0))
+    draw, chance = F.col("draw"), _chance()
     return F.try_divide(draw * (1 - chance), (1 - draw) * chance)
 
 
@@ -107,7 +115,11 @@ def _plan(sized: DataFrame, mixture: Mixture) -> KeyLookup:
         F.sum(F.col("count") * F.col("size")).alias("source_size"),
     )
     quotas = KeyLookup(_with_chances(_targets(sources, mixture), sizes), ["stratum"], "documents")
-    plans = quotas.table.join(_last_ranks(quotas.attach(sized)), "stratum", "left")
+    amount, quota = {
+        "words": (F.col("size"), F.col("remainder")),
+        "documents": (F.lit(1), F.rint("sum_of_chances")),
+    }[mixture.fixed]
+    plans = quotas.table.join(_last_ranks(quotas.attach(sized), amount, quota), "stratum", "left")
     return KeyLookup(plans, ["stratum"], "documents")
 
 
@@ -158,46 +170,47 @@ def _with_chances(targets: DataFrame, sizes: DataFrame) -> DataFrame:
     chances = (
         sizes.where(F.col("size") > 0)
         .join(targets, "stratum")
-        .select("stratum", level.alias("level"))
-        .groupBy("stratum")
-        .agg(F.max("level").alias("chance_per_word"))
+        .withColumn("level", level)
+        .withColumn("chance_per_word", F.max("level").over(Window.partitionBy("stratum")))
+        .groupBy("stratum", "chance_per_word")
+        .agg(F.sum(F.col("count") * _chance()).alias("sum_of_chances"))
     )
     return targets.join(chances, "stratum", "left")
 
 
-def _last_ranks(candidates: DataFrame) -> DataFrame:
-    """Per source, the ``last_rank`` up to which its documents come nearest to the remainder."""
+def _last_ranks(candidates: DataFrame, amount: Column, quota: Column) -> DataFrame:
+    """Per source, the ``last_rank`` up to which the documents' amounts are nearest its quota."""
     ranked = candidates.where((F.col("size") > 0) & (F.col("chance_per_word") > 0)).select(
         "stratum",
-        "size",
-        "remainder",
+        amount.alias("amount"),
+        quota.alias("quota"),
         _rank().alias("rank"),
         F.floor((1 - 1 / (1 + _rank())) * F.sqrt("documents")).alias("bin"),
     )
     bins = _crossing(ranked.withColumn("earlier_rank", F.lit(None).cast("double")), "bin")
-    last_bin = KeyLookup(bins.drop("rank", "size"), ["stratum", "bin"], "documents")
-    last = _crossing(last_bin.attach(ranked.drop("remainder")), "rank")
-    is_nearer_with_it = 2 * F.col("remainder") >= F.col("size")
+    last_bin = KeyLookup(bins.drop("rank", "amount"), ["stratum", "bin"], "documents")
+    last = _crossing(last_bin.attach(ranked.drop("quota")), "rank")
+    is_nearer_with_it = 2 * F.col("quota") >= F.col("amount")
     last_rank = F.when(is_nearer_with_it, F.col("rank")).otherwise(F.col("earlier_rank"))
     return last.select("stratum", last_rank.alias("last_rank"))
 
 
 def _crossing(ranked: DataFrame, step: str) -> DataFrame:
-    """Per source, the value of ``step`` at which the running size reaches the ``remainder``.
+    """Per source, the value of ``step`` at which the running ``amount`` reaches the ``quota``.
 
-    It comes as ``bin``, with what is left of the remainder there and the last rank before it.
+    It comes as ``bin``, with what is left of the quota there and the last rank before it.
     """
     steps = ranked.groupBy("stratum", F.col(step).alias("bin")).agg(
         F.count("*").alias("documents"),
-        F.sum("size").alias("size"),
-        *(F.max(name).alias(name) for name in ("rank", "remainder", "earlier_rank")),
+        F.sum("amount").alias("amount"),
+        *(F.max(name).alias(name) for name in ("rank", "quota", "earlier_rank")),
     )
     in_order = Window.partitionBy("stratum").orderBy("bin")
-    size_before = F.sum("size").over(in_order) - F.col("size")
+    amount_before = F.sum("amount").over(in_order) - F.col("amount")
     steps = steps.withColumns(
         {
-            "remainder": F.col("remainder") - size_before,
+            "quota": F.col("quota") - amount_before,
             "earlier_rank": F.coalesce(F.lag("rank").over(in_order), "earlier_rank"),
         }
     )
-    return steps.where((F.col("remainder") > 0) & (F.col("remainder") <= F.col("size")))
+    return steps.where((F.col("quota") > 0) & (F.col("quota") <= F.col("amount")))

@@ -62,6 +62,14 @@ def test_chances_are_proportional_to_size_until_they_are_certain(spark):
     assert abs(allotted.groupBy().sum("taken").first()[0] - 8000) <= 1.5
 
 
+def test_a_sample_can_be_fixed_at_the_sum_of_its_chances(spark):
+    docs = corpus(spark, {f"source {n}": [1] * 40 + [3] * 40 + [40] for n in range(30)})
+    allotted = allot_copies(docs, Mixture((1,), share=0.4, fixed="documents"))
+    assert set(tuples(allotted.groupBy("source").sum("copies"), "sum(copies)")) == {(4 + 12 + 1,)}
+    shares = dict(tuples(allotted.groupBy("size").avg("copies")))
+    assert shares == {1: pytest.approx(0.1, abs=0.03), 3: pytest.approx(0.3, abs=0.03), 40: 1}
+
+
 def test_the_mix_holds_the_allotted_copies_whatever_the_partitioning(spark):
     random = Random(1)
     docs = corpus(spark, {name: [random.randint(0, 30) for _ in range(60)] for name in "abc"})
