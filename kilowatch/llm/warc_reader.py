@@ -6,8 +6,9 @@ their origin and sorts them by number. Records that are whole already never ente
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, repeat
 from operator import itemgetter
 
 import pyarrow as pa
@@ -115,32 +116,36 @@ def _segments(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _reassembled(ordered: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def captures(segments: list[dict]) -> list[dict]:
-        heads = [segment["head"] for segment in segments if segment["number"] == 1]
-        try:
-            block = _joined(segments)
-        except DamagedRecord as damage:
-            orphan = segments[0]["head"] | {"record_id": segments[0]["origin_id"]}
-            return [head | {"problem": str(damage)} for head in heads or [orphan]]
-        return [_capture(head, block) for head in heads if head["record_type"] in _CAPTURE_TYPES]
-
     segments = (row for batch in ordered for row in batch.to_pylist())
-    records = (list(group) for _, group in groupby(segments, itemgetter("origin_id")))
-    return _batches((row for record in records for row in captures(record)), _CAPTURE, "payload")
+    records = groupby(segments, itemgetter("origin_id"))
+    return _batches((row for _, each in records for row in _assembled(each)), _CAPTURE, "payload")
 
 
-def _joined(segments: list[dict]) -> bytes:
-    """The block of one record from its sorted segments, among which copies count once."""
+def _assembled(segments: Iterable[dict]) -> Iterator[dict]:
+    """One capture per copy of a record's first segment. Copies are counted, and not held."""
     blocks: dict[int | None, bytes] = {}
+    heads, agree = Counter(), True
     for segment in segments:
-        if blocks.setdefault(segment["number"], segment["block"]) != segment["block"]:
-            raise DamagedRecord("conflicting segments")
-    total_length = segments[-1]["total_length"]
+        agree &= blocks.setdefault(segment["number"], segment["block"]) == segment["block"]
+        if segment["number"] == 1:
+            heads[tuple(segment["head"].items())] += 1
+
+    problem = _flaw(blocks, segment["total_length"]) if agree else "conflicting segments"
+    if not heads:
+        yield segment["head"] | {"record_id": segment["origin_id"], "problem": problem}
+    for fields, copies in heads.items():
+        head = dict(fields)
+        if problem:
+            yield from repeat(head | {"problem": problem}, copies)
+        elif head["record_type"] in _CAPTURE_TYPES:
+            yield from repeat(_capture(head, b"".join(blocks.values())), copies)
+
+
+def _flaw(blocks: dict[int | None, bytes], total_length: int | None) -> str | None:
+    """Why the blocks, by ascending number, are not the record that the last one announces."""
     if list(blocks) != list(range(1, len(blocks) + 1)) or total_length is None:
-        raise DamagedRecord("missing segment")
-    if sum(map(len, blocks.values())) != total_length:
-        raise DamagedRecord("wrong total length")
-    return b"".join(blocks.values())
+        return "missing segment"
+    return None if sum(map(len, blocks.values())) == total_length else "wrong total length"
 
 
 def _capture(head: dict, block: bytes) -> dict:
