@@ -79,6 +79,8 @@ def start_household_job(
     failure of any of them fails the job. ``HouseholdOutput`` describes the ``flat`` layout.
     """
     folders = HouseholdOutput(output, file_format, flat)
+    for folder in (folders.usage, folders.alerts):
+        Location(spark, folder.path).make_folder()
     deliver = partial(folders.publish, rules=rules, console_rows=console_rows)
     usage = usage_windows(reading_stream(spark, topic, launch), rules)
     return launch.to_batches(usage, deliver, [folders.usage, folders.alerts])
