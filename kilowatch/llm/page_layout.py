@@ -144,25 +144,13 @@ class PageLayout:
         for element in reversed(inner):
             parent = element.parent
             parent.chars += element.chars
-            parent.link_chars += element.link_chars
-            parent.links += element.links
+            if not _is_menu(element):
+                parent.link_chars += element.link_chars
+                parent.links += element.links
             parent.holds_headline |= element.holds_headline or element.tag == "h1"
             parent.holds_main |= element.holds_main or element.tag == "main"
         for element in inner:
-            parent, holds_most = element.parent, 2 * element.chars > page.chars
-            is_menu = (
-                element.links >= _MENU_LINKS
-                and element.link_chars > _MENU_LINK_SHARE * element.chars
-            )
-            is_wrapper = element.holds_main or element.tag == "main" or (
-                element.holds_headline and holds_most and element.tag != "header"
-            )
-            if _is_article_head(parent):
-                is_unwanted = element.tag != "h1" and not element.holds_headline
-            else:
-                is_pardoned = is_wrapper or _is_article_head(element)
-                is_unwanted = (element.label.is_furniture or is_menu) and not is_pardoned
-            element.is_dropped = parent.is_dropped or is_unwanted
+            element.is_dropped = element.parent.is_dropped or _is_unwanted(element, page)
 
     def _scored_containers(self) -> list[_Element]:
         """A container scores its own prose in full, and half the scores of those inside it."""
@@ -185,10 +173,24 @@ class PageLayout:
         return containers
 
 
+def _is_unwanted(element: _Element, page: _Element) -> bool:
+    if _is_article_head(element.parent):
+        return element.tag != "h1" and not element.holds_headline
+    is_bulk = element.tag == "article" or 2 * element.chars > page.chars
+    wraps_article = element.holds_headline and is_bulk and element.tag != "header"
+    if wraps_article or element.holds_main or element.tag == "main" or _is_article_head(element):
+        return False
+    return element.label.is_furniture or _is_menu(element)
+
+
+def _is_menu(element: _Element) -> bool:
+    return element.links >= _MENU_LINKS and element.link_chars > _MENU_LINK_SHARE * element.chars
+
+
 def _is_article_head(element: _Element) -> bool:
     """Whether it is the header of an article, of which only the headline is wanted."""
-    is_header = element.tag == "header" and element.holds_headline
-    return is_header and element.parent.tag in ("article", "main")
+    is_header = element.tag == "header" or element.label.step.endswith("header")
+    return is_header and element.holds_headline and element.parent.tag in ("article", "main")
 
 
 def _with_bonus(container: _Element) -> float:

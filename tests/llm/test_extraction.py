@@ -42,6 +42,9 @@ TEMPLATES = {
     "numbered boxes": f"<div class=c1><p>Welcome</div><div class=c2>{STORY}</div>"
     "<div class=c3><p>Imprint",
     "line breaks": f"<table><tr><td>Menu<td>Headline<br><br>{ONE}<br> <br/><br>{TWO}<br></table>",
+    "tagged post": "<article class='post tag-social'><div class=entry-header><h1>Headline</h1>"
+    f"<p>Today</div><p>{ONE}<p>{TWO}</article><div id=comments>{'<p>Me too.' * 99}</div>",
+    "vast menu": f"<div id=all><ul>{LINKS * 30}</ul><div class=a><h2>Headline</h2><p>{ONE}<p>{TWO}",
     "teasers": f"<article>{STORY}</article><article><p>Also new</article>",
     "cut off": f"<ARTICLE title='a > b'>{STORY}<!-- <p>old</p> --><script>x='</p>'</script><a hre",
 }
