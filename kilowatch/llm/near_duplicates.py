@@ -7,6 +7,8 @@
 4. A bucket is settled if its other members now lie in one component. Those of all other buckets
    go through an exact prefix join, so no link is lost and no bucket is capped or paired out.
 5. The connected components of all verified links are the classes.
+
+Bands and shingles grow with the corpus, so they are joined by salted shuffles at every size.
 """
 
 from __future__ import annotations
@@ -88,15 +90,16 @@ def _packed(docs: DataFrame) -> DataFrame:
 def _find_classes(docs: DataFrame, nearness: Nearness) -> KeyLookup:
     """For each ``content`` in a class of several rows, the ``class_size`` and its ``first``."""
     texts = scratch_table(_distinct_texts(docs, nearness))
-    members = scratch_table(_bucket_members(texts))
-    bags = scratch_table(_bags_of(members, texts, docs, nearness))
-
-    spokes = members.where(F.col("node") != F.col("centre"))
-    star_pairs = spokes.select(F.col("node").alias("one"), F.col("centre").alias("other"))
-    components = connected_components(_verified(star_pairs.distinct(), bags, nearness))
-    suspects = bags.join(_unsettled(_grouped(spokes, components)), "node")
-    further_pairs = pairs_across_groups(suspects, nearness.threshold)
-    further = scratch_table(_verified(further_pairs, bags, nearness))
+    spokes = scratch_table(_bucket_members(texts).where(F.col("node") != F.col("centre")))
+    star_pairs = scratch_table(spokes.select("node", "centre").toDF("one", "other").distinct())
+    bags = scratch_table(_bags_of(_paired(star_pairs), texts, docs, nearness))
+    components = connected_components(_verified(star_pairs, bags, nearness))
+
+    unsettled = _unsettled(_grouped(spokes, components)).hint("shuffle_hash")
+    suspects = scratch_table(bags.drop("partners").join(unsettled, "node"))
+    further_pairs = scratch_table(pairs_across_groups(suspects, nearness.threshold))
+    further_bags = suspects.join(_paired(further_pairs), "node")
+    further = scratch_table(_verified(further_pairs, further_bags, nearness))
     if not further.isEmpty():
         components = connected_components(components.union(further))
     return _classes(_grouped(texts, components))
@@ -133,9 +136,8 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
     entries = texts.select("node", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     met = F.sum("count").over(Window.partitionBy("node"))
-    members = scratch_table(
-        KeyLookup(shared, ["bucket"], "count").attach(entries).withColumn("met", met).drop("count")
-    )
+    sizes = KeyLookup(shared, ["bucket"], "count", max_broadcast=0)
+    members = scratch_table(sizes.attach(entries).withColumn("met", met).drop("count"))
     centres = members.groupBy("bucket").agg(
         F.max(F.struct("met", "node"))["node"].alias("centre"), F.count("*").alias("count")
     )
@@ -143,35 +145,41 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
     return centred.select("bucket", "node", "centre")
 
 
-def _bags_of(
-    members: DataFrame, texts: DataFrame, docs: DataFrame, nearness: Nearness
-) -> DataFrame:
-    """The shingle ``tokens`` of the nodes that share a bucket. No other text is shingled again."""
+def _paired(pairs: DataFrame) -> DataFrame:
+    """Each ``node`` of the pairs, with the number of ``partners`` whose ``other`` it is."""
+    ends = pairs.select(F.posexplode(F.array("one", "other")).alias("is_other", "node"))
+    return ends.groupBy("node").agg(F.sum("is_other").alias("partners"))
+
+
+def _bags_of(nodes: DataFrame, texts: DataFrame, docs: DataFrame, nearness: Nearness) -> DataFrame:
+    """Add the shingle ``tokens`` to the nodes. No other text is shingled again."""
 
     def tokens_of(block: pa.Array) -> pa.Array:
         return shingle_bags(block, nearness.shingle_words).as_sets().to_arrow()
 
-    sharing = members.select("node").distinct()
-    wanted = texts.select("content", "node", "copies").join(sharing, "node")
+    wanted = texts.select("content", "node", "copies").join(nodes, "node")
     return (
         KeyLookup(wanted, ["content"], "copies")
         .attach(docs.select(content_key("text").alias("content"), "text"))
         .dropDuplicates(["node"])
-        .select("node", map_texts("text", tokens_of, "array<bigint>").alias("tokens"))
+        .select(*nodes.columns, map_texts("text", tokens_of, "array<bigint>").alias("tokens"))
     )
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, nearness: Nearness) -> DataFrame:
     """The pairs that are near duplicates. Those of a busy ``other`` are dealt over many tasks."""
-    pairs = scratch_table(pairs)
-    others = bags.toDF("other", "other_tokens").join(pairs.groupBy("other").count(), "other")
-    lookup = KeyLookup(others, ["other"], "count", max_broadcast=0, rows_per_task=_PAIRS_PER_TASK)
+    others = bags.where(F.col("partners") > 0).select(
+        F.col("node").alias("other"), F.col("tokens").alias("other_tokens"), "partners"
+    )
+    lookup = KeyLookup(
+        others, ["other"], "partners", max_broadcast=0, rows_per_task=_PAIRS_PER_TASK
+    )
     overlap = F.size(F.array_intersect("tokens", "other_tokens"))
     share_of_both = overlap / (F.size("tokens") + F.size("other_tokens"))
     # The same as overlap / union >= threshold, but names the costly overlap once.
     is_near = share_of_both >= nearness.threshold / (1 + nearness.threshold) - 1e-12
-    both = lookup.attach(pairs.join(bags.toDF("one", "tokens"), "one"))
-    return both.where(is_near).select("one", "other")
+    ones = bags.select(F.col("node").alias("one"), "tokens").join(pairs.hint("shuffle_hash"), "one")
+    return lookup.attach(ones).where(is_near).select("one", "other")
 
 
 def _grouped(nodes: DataFrame, components: DataFrame) -> DataFrame:

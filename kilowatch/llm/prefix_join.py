@@ -32,7 +32,7 @@ def pairs_across_groups(sets: DataFrame, threshold: float) -> DataFrame:
     following = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "token"))
     reach = following * (1 + threshold) / threshold - F.col("size") + _ROUNDING
     prefixes = scratch_table(
-        KeyLookup(crossing, ["token"], "holders")
+        KeyLookup(crossing, ["token"], "holders", max_broadcast=0)
         .attach(tokens)
         .select("token", "node", "group", "size", reach.alias("reach"))
         .where(F.col("reach") >= threshold * F.col("size"))
