@@ -102,13 +102,13 @@ def disaggregate(
     """Per high-usage window and likely appliance: its energy, share and the model's confidence."""
     cell = {"band": _band(F.log("layer_kw")), "hour": slot_of_day("window_start", HOUR)}
     layers = materialize(power_layers(samples, rules).withColumns(cell))
-    verdicts = _likeliest_kinds(layers.groupBy(*cell).count(), signatures)
+    likeliest = _likeliest_kinds(layers.groupBy(*cell).count(), signatures)
 
     is_standing, energy = F.col("is_standing"), F.col("energy_kwh")
     appliance = F.when(is_standing, ALWAYS_ON).otherwise(F.coalesce("kind", F.lit(UNKNOWN)))
     chance = F.coalesce(F.when(~is_standing, F.col("chance")), F.lit(1.0))
     return (
-        KeyLookup(verdicts, list(cell), "count")
+        KeyLookup(likeliest, list(cell), "count")
         .attach(layers, "left")
         .groupBy(*WINDOW_KEY, appliance.alias("appliance"))
         .agg(
