@@ -1,43 +1,31 @@
 """Finding benchmark passages in training documents by winnowing.
 
-Of the word k-grams inside each window, only the least hash is kept as a fingerprint (Schleimer,
-Wilkerson and Aiken, "Winnowing", 2003). Equal windows have equal minima, so the join of document
-and benchmark fingerprints misses no shared span of a window's length. Each hit is then extended
-to both sides, to the windows whose minimum it is, and stands where the benchmark has those words.
+Equal windows select equal fingerprints, so the join of document and benchmark fingerprints misses
+no shared span of a window's length. Each hit is then extended to both sides, to the windows whose
+minimum it is, and stands where the benchmark has those words.
 
-The join is made on the map side, so documents are never shuffled and a passage that many of them
-share makes no hot key. A benchmark that is too large to broadcast is taken in several passes.
+The benchmark is measured first. A small one is broadcast and joined on the map side, so that
+nothing of the documents is shuffled. A larger one is joined by a shuffle, with the same result.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.functions.binding import spare_name
-from kilowatch.llm.columns import map_texts
-from kilowatch.llm.ragged import (
-    Ragged,
-    byte_set,
-    changes,
-    count_up,
-    hash_grams,
-    hash_words,
-    sliding_minimum,
-)
-from kilowatch.workspace import scratch_table
-
-# Once A-Z are lower-cased, words consist of digits, a-z and all that is not ASCII.
-_WORD_BYTES = byte_set([*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(0x80, 0x100)])
-
-# Bytes of benchmark text per pass. Their index is about four times as large.
-MAX_PASS_BYTES = 16 << 20
+from kilowatch.llm.columns import content_key, map_texts
+from kilowatch.llm.fingerprint_join import join_fingerprints
+from kilowatch.llm.ragged import Ragged, changes, count_up, hash_grams
+from kilowatch.llm.winnowing import plain_words, winnow
+from kilowatch.operators.joins import KeyLookup
+
+# Bytes of benchmark text. Their index is about four times as large.
+MAX_BROADCAST_BYTES = 16 << 20
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _MATCHES = f"struct<n_words: bigint, spans: {_SPANS}, item_ids: array<string>>"
@@ -49,12 +37,12 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 10,
     gram: int = 5,
-    max_pass_bytes: int = MAX_PASS_BYTES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Mark the words of each document that lie in a window of a benchmark item.
 
     A window is ``window`` consecutive words of an item, or all words of a shorter item. Words are
-    compared by 64-bit hashes. ``gram`` and ``max_pass_bytes`` affect only the cost.
+    compared by 64-bit hashes. ``gram`` and ``max_broadcast_bytes`` affect only the cost.
 
     Adds ``n_words``; the ``spans`` of hit words as half-open, zero-based word positions; their
     total ``n_hit``; the distinct ``item_ids`` as sorted strings; and ``contaminated``. Null texts
@@ -63,19 +51,17 @@ def find_contamination(
     """
     if window < 1 or gram < 1:
         raise ValueError(f"window and gram must be 1 or more, not {window} and {gram}")
+    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
+    items = items.distinct()
+    size = items.select(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
+    join = _broadcast_join if (size or 0) <= max_broadcast_bytes else _shuffle_join
     found = spare_name("found", docs)
-    passes = (
-        _matches(docs, BenchmarkIndex(items, window, gram))
-        for items in _portions(benchmark, max_pass_bytes)
-    )
-    rows = docs.withColumn(found, F.array(next(passes)))
-    for matches in passes:
-        rows = scratch_table(rows).withColumn(found, F.array_append(found, matches))
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     return (
-        rows.withColumn("n_words", F.col(found)[0].n_words)
-        .withColumn("spans", _without_overlap(F.flatten(F.col(found).spans), F.size(found)))
-        .withColumn("item_ids", F.sort_array(F.array_distinct(F.flatten(F.col(found).item_ids))))
+        join(docs, items, window, gram, found)
+        .withColumn("n_words", F.col(found).n_words)
+        .withColumn("spans", F.col(found).spans)
+        .withColumn("item_ids", F.sort_array(F.col(found).item_ids))
         .withColumn("n_hit", hit)
         .withColumn("contaminated", F.size("spans") > 0)
         .drop(found)
@@ -89,12 +75,27 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     return checked.where(~F.col("contaminated")).select("row.*")
 
 
-def winnow(words: Ragged, window: int, gram: int) -> tuple[np.ndarray, Ragged]:
-    """The fingerprints of the texts, and for each the starts of the windows that select it."""
-    starts = np.flatnonzero(words.room >= window)
-    minima = sliding_minimum(hash_grams(words.values, gram), window - gram + 1)[starts]
-    fresh = np.flatnonzero(changes(minima))
-    return minima[fresh], Ragged(starts, np.append(fresh, len(starts)))
+def _broadcast_join(
+    docs: DataFrame, items: DataFrame, window: int, gram: int, found: str
+) -> DataFrame:
+    index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(items.toArrow(), window, gram))
+    matches = map_texts("text", lambda texts: index.value.match(texts), _MATCHES)
+    return docs.withColumn(found, matches)
+
+
+def _shuffle_join(
+    docs: DataFrame, items: DataFrame, window: int, gram: int, found: str
+) -> DataFrame:
+    hit_texts = join_fingerprints(docs, items, window, gram)
+    n_words = map_texts("row.text", lambda texts: pa.array(plain_words(texts).lengths), "bigint")
+    matches = F.struct(
+        n_words.alias("n_words"),
+        F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"),
+        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+    )
+    packed = docs.select(content_key("text").alias("content"), F.struct("*").alias("row"))
+    marked = KeyLookup(hit_texts, ["content"], "copies", max_broadcast=0).attach(packed, "left")
+    return marked.select("row.*", matches.alias(found))
 
 
 @dataclass(frozen=True)
@@ -133,20 +134,20 @@ class _Windows:
 
 
 class BenchmarkIndex:
-    """The winnowed items of one pass. Items that are shorter than a window go by their length."""
+    """A small benchmark, winnowed. Items that are shorter than a window go by their length."""
 
     def __init__(self, items: pa.Table, window: int, gram: int) -> None:
         self._item_ids = items["item_id"].to_pylist()
-        words = hash_words(Ragged.of_bytes(items["text"].combine_chunks()), _WORD_BYTES)
+        words = plain_words(items["text"].combine_chunks())
         lengths = np.minimum(words.lengths, window)[words.owners]
         self._by_length = [
-            _Windows.of(words.where(lengths == length), length, min(gram, length))
+            _Windows.of(words.where(lengths == length), length, gram)
             for length in np.unique(lengths).tolist()
         ]
 
     def match(self, texts: pa.Array) -> pa.StructArray:
         """Per text: its number of words, the longest spans of hit words and the items found."""
-        words = hash_words(Ragged.of_bytes(texts), _WORD_BYTES)
+        words = plain_words(texts)
         is_hit = np.zeros(len(words.values), bool)
         item_ids: list[set[str | None]] = [set() for _ in range(len(words))]
         for windows in self._by_length:
@@ -172,31 +173,3 @@ def _look_up(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
     """Whether each wanted value is in a sorted array that is not empty, and if so where."""
     places = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
     return ordered[places] == wanted, places
-
-
-def _portions(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
-    """All distinct items, measured first and dealt by hash into portions of about that size."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
-    items = items.distinct()
-    size = items.select(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    count = max(1, math.ceil((size or 0) / max_bytes))
-    for portion in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == portion).toArrow()
-
-
-def _matches(docs: DataFrame, index: BenchmarkIndex) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-    return map_texts("text", lambda texts: shared.value.match(texts), _MATCHES)
-
-
-def _without_overlap(spans: Column, passes: Column) -> Column:
-    """Join the spans that touch or overlap. Those of a single pass never do."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        widened = last.withField("end", F.greatest(last.end, span.end))
-        joined = F.array_append(F.slice(merged, 1, F.size(merged) - 1), widened)
-        return F.when(span.start <= last.end, joined).otherwise(F.array_append(merged, span))
-
-    merged = F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), add)
-    return F.when(passes > 1, merged).otherwise(spans)

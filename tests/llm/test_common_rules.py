@@ -50,6 +50,12 @@ ADDING = {
         lambda docs: find_contamination(docs, items(docs.sparkSession, ["the the"])),
         "n_words spans item_ids n_hit contaminated",
     ),
+    "contamination by a shuffle": (
+        lambda docs: find_contamination(
+            docs, items(docs.sparkSession, ["the the"]), max_broadcast_bytes=0
+        ),
+        "n_words spans item_ids n_hit contaminated",
+    ),
     "clean": (lambda docs: drop_contaminated(docs, items(docs.sparkSession, ["absent"])), ""),
     "tokens": (counted, "n_bytes n_tokens over_limit"),
     "lines": (partial(drop_common_lines, min_documents=2, batches=1), "text n_lines n_dropped"),

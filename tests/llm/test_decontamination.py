@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import re
 from random import Random
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 
-from kilowatch.llm.decontamination import drop_contaminated, find_contamination, winnow
+from kilowatch.llm import decontamination, fingerprint_join
+from kilowatch.llm.decontamination import drop_contaminated, find_contamination
 from kilowatch.llm.ragged import Ragged, hash_words
-from kilowatch.llm.tables import BENCHMARK
+from kilowatch.llm.tables import BENCHMARK, DOCUMENTS
+from kilowatch.llm.winnowing import winnow
 from tests.llm.corpus import ODD_TEXTS, documents, items, prose
 from tests.rows import frame, tuples
 
+SHUFFLED = {"max_broadcast_bytes": -1}
+either_join = pytest.mark.parametrize("options", [{}, SHUFFLED], ids=["broadcast", "shuffled"])
+
 
 def words_of(text: str | None) -> list[bytes]:
     return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
@@ -31,7 +37,7 @@ def brute_force(text: str | None, benchmark: list[str | None]) -> tuple[int, int
     return len(words), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("options", [{}, {"gram": 1}, {"gram": 10}, {"max_pass_bytes": 300}])
+@pytest.mark.parametrize("options", [{}, {"gram": 1}, {"gram": 10}, SHUFFLED])
 def test_every_window_is_found_and_nothing_else(spark, options):
     random = Random(6)
 
@@ -47,23 +53,43 @@ def test_every_window_is_found_and_nothing_else(spark, options):
     ]
 
 
-def test_ten_shared_words_are_enough_and_nine_or_two_halves_are_not(spark):
+@either_join
+def test_ten_shared_words_are_enough_and_nine_or_two_halves_are_not(spark, options):
     item = [f"w{number}" for number in range(30)]
     parts = [item[3:12], ["x", *item[3:13], "x", *item[10:25]], item[:5], item[5:10]]
     docs = documents(spark, map(" ".join, parts)).coalesce(1)
     benchmark = items(spark, [" ".join(item).upper()])
-    found = find_contamination(docs, benchmark).where("contaminated")
+    found = find_contamination(docs, benchmark, **options).where("contaminated")
     assert tuples(found, "doc_id", "spans") == [
         (1, [{"start": 1, "end": 11}, {"start": 12, "end": 27}])
     ]
-    assert tuples(drop_contaminated(docs, benchmark)) == tuples(docs.where("doc_id <> 1"))
+    kept = drop_contaminated(docs, benchmark, **options)
+    assert tuples(kept) == tuples(docs.where("doc_id <> 1"))
+
 
+@either_join
+def test_null_and_repeated_item_ids_and_no_items(spark, options):
+    def found(benchmark) -> list[tuple]:
+        docs = documents(spark, ["a b c"])
+        return tuples(find_contamination(docs, benchmark, **options), "n_hit", "item_ids")
 
-def test_null_and_repeated_item_ids_and_no_items(spark):
-    docs = documents(spark, ["a b c"])
     benchmark = frame(spark, BENCHMARK.schema, [(None, "a"), (7, "b"), (7, "b"), (7, "c")])
-    assert tuples(find_contamination(docs, benchmark), "n_hit", "item_ids") == [(3, ["7"])]
-    assert tuples(find_contamination(docs, items(spark, [])), "n_hit", "item_ids") == [(0, [])]
+    assert found(benchmark) == [(3, ["7"])]
+    assert found(items(spark, [])) == [(0, [])]
+
+
+@pytest.mark.parametrize("sieve_bits", [64, fingerprint_join.MAX_SIEVE_BITS])
+def test_a_large_benchmark_is_not_collected_and_gives_the_same_rows(spark, sample_dir, sieve_bits):
+    docs, benchmark = DOCUMENTS.read(spark, sample_dir), BENCHMARK.read(spark, sample_dir)
+    with (
+        mock.patch.object(fingerprint_join, "MAX_SIEVE_BITS", sieve_bits),
+        mock.patch.object(decontamination, "BenchmarkIndex", side_effect=AssertionError),
+    ):
+        shuffled = find_contamination(docs, benchmark, max_broadcast_bytes=1000)
+    broadcast = find_contamination(docs, benchmark)
+    assert not broadcast.where("contaminated").isEmpty()
+    assert shuffled.dtypes == broadcast.dtypes
+    assert tuples(shuffled) == tuples(broadcast)
 
 
 def test_winnowing_keeps_about_two_in_seven_grams():
