@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.functions.binding import spare_name
@@ -57,11 +57,14 @@ class KeyLookup:
         most_tasks = F.lit(shuffle_partitions(per_key.sparkSession))
         self._tasks = F.least(F.ceil(F.col(weight) / rows_per_task), most_tasks)
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def attach(
+        self, rows: DataFrame, how: str = "inner", spread: Column | None = None
+    ) -> DataFrame:
         """An inner or left join of ``rows`` with the table, in one pass over ``rows``.
 
-        A small table is broadcast. With a large one, the rows of each heavy key are salted by the
-        partition that they come from, and the key's own row is copied to every salt.
+        A small table is broadcast. With a large one, the rows of each heavy key are salted, and
+        the key's own row is copied to every salt. The salt comes from ``spread``, an integer that
+        varies among a key's rows, and by default from the partition that a row lies in.
         """
         if self._is_small:
             return rows.join(F.broadcast(self.table), self._keys, how)
@@ -70,7 +73,7 @@ class KeyLookup:
         heavy = F.broadcast(heavy.orderBy(F.desc(salt), *self._keys).limit(MAX_BROADCAST_KEYS))
         salts = F.coalesce(salt, F.lit(1))
         salted = rows.join(heavy, self._keys, "left").withColumn(
-            salt, F.pmod(F.spark_partition_id(), salts)
+            salt, F.pmod(F.spark_partition_id() if spread is None else spread, salts)
         )
         copied = self.table.join(heavy, self._keys, "left").withColumn(
             salt, F.explode(F.sequence(F.lit(0), salts - 1))

@@ -130,6 +130,17 @@ def test_a_large_lookup_reads_its_rows_once_and_deals_out_a_heavy_key(spark):
     assert max(size for _, size in tuples(tasks)) <= 4100
 
 
+def test_a_spread_deals_out_a_heavy_key_that_lies_in_one_partition(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(0, 8000, numPartitions=1).withColumn("key", F.least("id", F.lit(99)))
+    lookup = KeyLookup(rows.groupBy("key").count(), ["key"], "count", 3, rows_per_task=1000)
+    joined = lookup.attach(rows, spread=F.col("id"))
+    sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 8000 and max(sizes) <= 4100
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     chain = Random(5).sample(range(100), 100)
     hub = [(300, spoke) for spoke in range(200, 300)]
