@@ -28,8 +28,9 @@ from kilowatch.workspace import scratch_table
 
 # Every text draws a few thousand points, however short it is.
 _SIGNED_AT_ONCE = 128
-# A pair carries the shingles of a whole text.
-_PAIRS_PER_TASK = 2_000
+# A pair carries the shingles of a whole text, so a busy node's pairs are dealt out finely. Each
+# share costs one more copy of that node's own shingles, which adds a hundredth at most.
+_PAIRS_PER_TASK = 100
 
 
 @dataclass(frozen=True)
@@ -96,9 +97,9 @@ def _find_classes(docs: DataFrame, nearness: Nearness) -> KeyLookup:
     components = connected_components(_verified(star_pairs, bags, nearness))
 
     unsettled = _unsettled(_grouped(spokes, components)).hint("shuffle_hash")
-    suspects = scratch_table(bags.drop("partners").join(unsettled, "node"))
+    suspects = scratch_table(bags.select("node", "tokens").join(unsettled, "node"))
     further_pairs = scratch_table(pairs_across_groups(suspects, nearness.threshold))
-    further_bags = suspects.join(_paired(further_pairs), "node")
+    further_bags = scratch_table(suspects.join(_paired(further_pairs), "node"))
     further = scratch_table(_verified(further_pairs, further_bags, nearness))
     if not further.isEmpty():
         components = connected_components(components.union(further))
@@ -146,9 +147,11 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
 
 
 def _paired(pairs: DataFrame) -> DataFrame:
-    """Each ``node`` of the pairs, with the number of ``partners`` whose ``other`` it is."""
+    """Each ``node`` of the pairs, and how often it stands ``as_one`` and ``as_other``."""
     ends = pairs.select(F.posexplode(F.array("one", "other")).alias("is_other", "node"))
-    return ends.groupBy("node").agg(F.sum("is_other").alias("partners"))
+    return ends.groupBy("node").agg(
+        F.sum(1 - F.col("is_other")).alias("as_one"), F.sum("is_other").alias("as_other")
+    )
 
 
 def _bags_of(nodes: DataFrame, texts: DataFrame, docs: DataFrame, nearness: Nearness) -> DataFrame:
@@ -167,19 +170,27 @@ def _bags_of(nodes: DataFrame, texts: DataFrame, docs: DataFrame, nearness: Near
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, nearness: Nearness) -> DataFrame:
-    """The pairs that are near duplicates. Those of a busy ``other`` are dealt over many tasks."""
-    others = bags.where(F.col("partners") > 0).select(
-        F.col("node").alias("other"), F.col("tokens").alias("other_tokens"), "partners"
-    )
-    lookup = KeyLookup(
-        others, ["other"], "partners", max_broadcast=0, rows_per_task=_PAIRS_PER_TASK
-    )
-    overlap = F.size(F.array_intersect("tokens", "other_tokens"))
-    share_of_both = overlap / (F.size("tokens") + F.size("other_tokens"))
+    """The pairs that are near duplicates. Both tables are stored, since each is read repeatedly.
+
+    The pairs of a busy node are dealt over many tasks, whichever end of them it is.
+    """
+    most_nodes = pairs.count()
+    for end in ("one", "other"):
+        ends = bags.select("node", "tokens", f"as_{end}").toDF(end, f"{end}_tokens", "partners")
+        lookup = KeyLookup(
+            ends.where(F.col("partners") > 0),
+            [end],
+            "partners",
+            max_broadcast=0,
+            size=most_nodes,
+            rows_per_task=_PAIRS_PER_TASK,
+        )
+        pairs = lookup.attach(pairs, spread=F.xxhash64("one", "other")).drop("partners")
+    overlap = F.size(F.array_intersect("one_tokens", "other_tokens"))
+    share_of_both = overlap / (F.size("one_tokens") + F.size("other_tokens"))
     # The same as overlap / union >= threshold, but names the costly overlap once.
     is_near = share_of_both >= nearness.threshold / (1 + nearness.threshold) - 1e-12
-    ones = bags.select(F.col("node").alias("one"), "tokens").join(pairs.hint("shuffle_hash"), "one")
-    return lookup.attach(ones).where(is_near).select("one", "other")
+    return pairs.where(is_near).select("one", "other")
 
 
 def _grouped(nodes: DataFrame, components: DataFrame) -> DataFrame:

@@ -135,6 +135,15 @@ def test_large_groups_and_shared_passages_need_few_comparisons(spark):
     assert sum(call.args[0].count() for call in verify.call_args_list) < 10 * len(texts)
 
 
+@pytest.mark.parametrize("ends", [("one", "other"), ("other", "one")])
+def test_a_busy_node_keeps_each_of_its_links_once_at_either_end(spark, ends):
+    pairs = spark.range(1, 1000).selectExpr("0L", "id").toDF(*ends)
+    tokens = spark.range(1000).selectExpr("id AS node", "sequence(id % 4, id % 4 + 8) AS tokens")
+    bags = tokens.join(near_duplicates._paired(pairs), "node")
+    links = near_duplicates._verified(pairs, bags, Nearness())
+    assert tuples(links, *ends) == [(0, node) for node in range(1, 1000) if node % 4 < 2]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_the_prefix_join_misses_no_pair_across_groups(spark, threshold):
     random = Random(21)
