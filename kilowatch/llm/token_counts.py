@@ -8,6 +8,7 @@ symbols less the number of merges, so no token id is ever looked up or stored.
 from __future__ import annotations
 
 import heapq
+import json
 import re
 from collections.abc import Callable, Mapping
 from functools import cached_property
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from kilowatch.llm.columns import as_bytes, map_texts, or_empty
 
@@ -24,6 +27,8 @@ MAX_MODEL_BYTES = 64 << 20
 
 # How SentencePiece writes a space.
 _SPACE = "▁"
+# Added to the code point of a byte's symbol where a vocabulary marks it as the end of a word.
+_WORD_END = 0x10000
 _REMEMBERED_CHUNKS = 1 << 20
 _REMEMBERED_CHUNK_BYTES = 48
 _SELF_CHECK_PIECES = 1000
@@ -32,16 +37,19 @@ _SELF_CHECK_PIECES = 1000
 def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFrame:
     """Add ``n_bytes`` in UTF-8, ``n_tokens`` and whether these are ``over_limit``.
 
-    ``model_path`` is a SentencePiece BPE model on the machine that submits the job. Counts equal
-    that library's, without begin and end tokens; the strings of special tokens are ordinary text.
-    A null or empty text has no bytes and no tokens.
+    ``model_path`` lies on the machine that submits the job. It is a byte-level BPE of the
+    ``tokenizers`` library if it ends in ``.json``, and else a SentencePiece BPE model. Counts equal
+    that library's, without begin and end tokens. As there, the string of a special token counts
+    as one in the former and is ordinary text in the latter. A null or empty text has no bytes and
+    no tokens.
     """
     model = Path(model_path)
     if model.stat().st_size > MAX_MODEL_BYTES:
         raise ValueError(f"{model_path} is too large for a vocabulary")
     content = model.read_bytes()
-    TokenCounter(content).check_model()
-    shared = docs.sparkSession.sparkContext.broadcast(TokenCounter(content))
+    counter = ByteLevelCounter if model.suffix == ".json" else PieceCounter
+    counter(content).check_model()
+    shared = docs.sparkSession.sparkContext.broadcast(counter(content))
 
     def counts(texts: pa.Array) -> pa.Array:
         return pa.array(map(shared.value.count, as_bytes(texts)), pa.int64())
@@ -78,7 +86,7 @@ def count_merges(symbols: str, ranks: Mapping[str, float]) -> int:
     return merges
 
 
-class TokenCounter:
+class PieceCounter:
     """Counts under a BPE model with byte fallback. Its library only reads it and normalises."""
 
     def __init__(self, model: bytes) -> None:
@@ -130,6 +138,79 @@ class TokenCounter:
         return initial - count_merges(characters, ranks)
 
 
+class ByteLevelCounter:
+    """Counts under a byte-level BPE. Its library only reads it, normalises and splits words."""
+
+    def __init__(self, model: bytes) -> None:
+        self._model = model
+
+    def count(self, text: bytes) -> int:
+        normaliser, split = self._library.normalizer, self._library.pre_tokenizer.pre_tokenize_str
+        parts = self._added_tokens[False].split(text.decode())
+        normalised = map(normaliser.normalize_str, parts) if normaliser else parts
+        parts = [part for each in normalised for part in self._added_tokens[True].split(each)]
+        words = (word.encode() for part in parts for word, _ in split(part))
+        added = len(parts) - 1
+        return added + sum(map(self._word_counts.__getitem__, words))
+
+    def check_model(self) -> None:
+        """Refuse a model that lacks a byte, or does not count as its library does."""
+        library = self._library
+        numbers = range(0, size := library.get_vocab_size(), 1 + size // _SELF_CHECK_PIECES)
+        added = " ".join(token.content for token in library.get_added_tokens_decoder().values())
+        probe = f"{library.decode(list(numbers))} {added} \U0010fffd"
+        if (
+            "merges" not in self._settings
+            or library.pre_tokenizer is None
+            or None in map(library.token_to_id, ByteLevel.alphabet())
+            or self.count(probe.encode()) != len(library.encode(probe, add_special_tokens=False))
+        ):
+            raise ValueError("only byte-level BPE models with plain added tokens are supported")
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        library = Tokenizer.from_buffer(self._model)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
+    @cached_property
+    def _settings(self) -> dict:
+        """The model as the library writes it, which is with each merge as a pair."""
+        return json.loads(self._library.to_str())["model"]
+
+    @cached_property
+    def _added_tokens(self) -> dict[bool, re.Pattern[str]]:
+        """Patterns for the added tokens, by whether they are looked for in normalised text."""
+        tokens = self._library.get_added_tokens_decoder().values()
+
+        def any_of(normalised: bool) -> re.Pattern[str]:
+            contents = [token.content for token in tokens if token.normalized == normalised]
+            longest_first = sorted(contents, key=len, reverse=True)
+            return re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+
+        return {False: any_of(False), True: any_of(True)}
+
+    @cached_property
+    def _ranks(self) -> dict[str, float]:
+        merges = reversed(list(enumerate(self._settings["merges"])))
+        return {self._symbols(left + right): rank for rank, (left, right) in merges}
+
+    @cached_property
+    def _word_counts(self) -> _Memo:
+        return _Memo(self._count_word)
+
+    def _count_word(self, word: bytes) -> int:
+        symbols = self._symbols(word.decode() + (self._settings["end_of_word_suffix"] or ""))
+        return len(symbols) - count_merges(symbols, self._ranks)
+
+    def _symbols(self, token: str) -> str:
+        """One character per initial symbol. The suffix of a word is part of its last symbol."""
+        suffix = self._settings["end_of_word_suffix"]
+        stem = token.removesuffix(suffix) if suffix else token
+        return token if stem in (token, "") else stem[:-1] + chr(ord(stem[-1]) + _WORD_END)
+
+
 class _Memo(dict):
     """The counts of short chunks seen so far. It starts afresh when it is full."""
 

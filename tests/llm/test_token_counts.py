@@ -10,14 +10,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
 from kilowatch.llm.queries import TOKENIZER_FILE, token_counts
 from kilowatch.llm.tables import DOCUMENTS
-from kilowatch.llm.token_counts import TokenCounter, count_merges, count_tokens
+from kilowatch.llm.token_counts import ByteLevelCounter, PieceCounter, count_merges, count_tokens
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.rows import tuples
 
 HARD_CHARACTERS = st.sampled_from("  ▁▂—\n\r\t;.theing01é語😀\x00\U0010fffd")
+HARD_FRAGMENTS = st.sampled_from(
+    ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|StartOfText|>", "</w>", "'ll", "The"]
+)
 
 
 @pytest.fixture(scope="module")
@@ -31,8 +36,14 @@ def library(model) -> SentencePieceProcessor:
 
 
 @pytest.fixture(scope="module")
-def counter(model) -> TokenCounter:
-    return TokenCounter(model.read_bytes())
+def counter(model) -> PieceCounter:
+    return PieceCounter(model.read_bytes())
+
+
+@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
+def byte_level(request) -> tuple[Path, ByteLevelCounter, Tokenizer]:
+    path = Path(os.environ["TOKENIZER_DIR"], request.param)
+    return path, ByteLevelCounter(path.read_bytes()), Tokenizer.from_file(str(path))
 
 
 @settings(database=None, deadline=None, max_examples=500)
@@ -79,3 +90,24 @@ def test_a_model_that_segments_otherwise_is_refused(counter):
     with mock.patch.object(SentencePieceProcessor, "encode", return_value=[1]):
         with pytest.raises(ValueError, match="BPE"):
             counter.check_model()
+
+
+@settings(database=None, deadline=None, max_examples=500)
+@given(text=st.text() | st.lists(HARD_CHARACTERS | HARD_FRAGMENTS, max_size=30).map("".join))
+def test_any_text_counts_as_in_the_byte_level_library(byte_level, text):
+    _, counter, library = byte_level
+    assert counter.count(text.encode()) == len(library.encode(text, add_special_tokens=False))
+
+
+def test_the_sample_and_odd_texts_count_as_in_the_byte_level_library(spark, sample_dir, byte_level):
+    path, _, library = byte_level
+    texts = [*ODD_TEXTS, *(text for [text] in tuples(DOCUMENTS.read(spark, sample_dir), "text"))]
+    encoded = library.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    counted = count_tokens(documents(spark, texts), str(path))
+    assert tuples(counted, "doc_id", "n_tokens") == list(enumerate(map(len, encoded)))
+
+
+def test_a_vocabulary_without_merges_is_refused():
+    whole_words = Tokenizer(WordLevel({"?": 0}, unk_token="?"))
+    with pytest.raises(ValueError, match="BPE"):
+        ByteLevelCounter(whole_words.to_str().encode()).check_model()
