@@ -54,7 +54,7 @@ def clamp_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_circuit_samples(CIRCUIT_SAMPLES.read(spark, data_dir))
 
 
-def meter_replay(spark: SparkSession, data_dir: str, stops: Stops = (), **options: bool) -> Replay:
+def meter_replay(spark: SparkSession, data_dir: str, stops: Stops = (), **options) -> Replay:
     """A replay of the stored meter topic, with the further ``options`` of ``Replay``."""
     return Replay(spark, METER_MESSAGES.topic(spark, data_dir), stops, **options)
 

@@ -15,6 +15,9 @@ from kilowatch.streaming.guarded_usage import (
 from kilowatch.streaming.household import read_usage
 from kilowatch.streaming.replay import delivery_number
 
+# A broker keeps a week of messages by default.
+_RETAINED_HOURS = 7 * 24
+
 
 def usage_upsert_stream(spark: SparkSession, data_dir: str, stops: Stops = STOPS) -> DataFrame:
     """Keep a usage table current by upserts: open windows show, late readings correct old ones."""
@@ -94,5 +97,6 @@ FROM readings GROUP BY household_id
 
 def approx_arrival_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track hourly percentiles of how late readings arrive, against the 5-minute allowance."""
-    output = meter_replay(spark, data_dir).play(current_tables.start_arrival_delay_job)
+    replay = meter_replay(spark, data_dir, expected_keys=_RETAINED_HOURS)
+    output = replay.play(current_tables.start_arrival_delay_job)
     return current_tables.arrival_delay_table(output).read(spark)

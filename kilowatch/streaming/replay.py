@@ -47,7 +47,8 @@ class Replay:
 
     Without ``stops`` a job streams the stored messages in place. With them the messages are cut
     by arrival time into deliveries, and the job is stopped and restarted in between. For a job
-    that needs the ``payloads_only``, the deliveries leave out offsets and arrival times.
+    that needs the ``payloads_only``, the deliveries leave out offsets and arrival times. A job
+    whose state does not grow with the households says how many ``expected_keys`` it has.
     """
 
     def __init__(
@@ -57,8 +58,9 @@ class Replay:
         stops: Sequence[datetime] = (),
         from_latest: bool = False,
         payloads_only: bool = False,
+        expected_keys: int | None = None,
     ) -> None:
-        folder = scratch_folder(spark, "replay")
+        folder, input_bytes = scratch_folder(spark, "replay"), Location(spark, stored.path).size()
         self._spark = spark
         self._stored = stored
         self._stops = stops
@@ -70,7 +72,7 @@ class Replay:
             f"{folder}/checkpoint",
             from_latest=from_latest,
             until_caught_up=True,
-            settings=replay_settings(spark, Location(spark, stored.path).size(), folder),
+            settings=replay_settings(spark, input_bytes, folder, expected_keys),
         )
 
     def deliveries(self) -> Iterator[int]:
@@ -100,13 +102,17 @@ class Replay:
         return self.output
 
 
-def replay_settings(spark: SparkSession, input_bytes: int, checkpoint: str) -> dict[str, str]:
+def replay_settings(
+    spark: SparkSession, input_bytes: int, checkpoint: str, expected_keys: int | None = None
+) -> dict[str, str]:
     """Settings for a replay of that many stored bytes. Those that the session has set itself win.
 
     Each state partition opens a store and writes files in every batch, so there is at most one
-    per core, however large the input is. The stores lie on disk and may outgrow the memory.
+    per core and per expected key, however large the input is. The stores lie on disk and may
+    outgrow the memory.
     """
-    partitions = str(busy_cores(spark, input_bytes))
+    cores = busy_cores(spark, input_bytes)
+    partitions = str(min(cores, expected_keys or cores))
     settings = {SHUFFLE_PARTITIONS: partitions, **_STATE_STORE, **_SHARED_CLASS_LOADER}
     if Location(spark, checkpoint).is_on_local_disk():
         settings |= _LOCAL_DISK_CHECKPOINTS

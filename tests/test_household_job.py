@@ -71,6 +71,14 @@ def test_a_replay_has_one_store_and_no_more_partitions_than_cores(spark, tmp_pat
     assert ROCKSDB_STATE.items() <= small.items() & large.items()
 
 
+@pytest.mark.parametrize("keys", [1, 2, 10**9])
+def test_a_replay_has_no_more_partitions_than_expected_keys(spark, tmp_path, keys):
+    unconfigured = spark.newSession()
+    unconfigured.conf.unset(SHUFFLE_PARTITIONS)
+    settings = replay_settings(unconfigured, 10**14, str(tmp_path), expected_keys=keys)
+    assert settings[SHUFFLE_PARTITIONS] == str(min(keys, spark.sparkContext.defaultParallelism))
+
+
 def test_the_sessions_own_settings_beat_those_of_a_replay(spark, tmp_path):
     configured, [store] = spark.newSession(), ROCKSDB_STATE
     chosen = {SHUFFLE_PARTITIONS: "3000", store: "com.example.Store"}
