@@ -24,7 +24,7 @@ from kilowatch.workspace import scratch_table
 MAX_SIEVE_BITS = 1 << 28
 _SIEVE_BITS_PER_FINGERPRINT = 64
 
-_ENTRIES = "array<struct<fingerprint: bigint, start: bigint, length: bigint, hashes: array<bigint>>>"
+_ENTRY = "struct<fingerprint: bigint, start: bigint, length: bigint, hashes: array<bigint>>"
 
 
 def join_fingerprints(docs: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:
@@ -72,7 +72,7 @@ def _document_fingerprints(docs: DataFrame, known: DataFrame, window: int, gram:
 def _fingerprinted(
     texts: DataFrame, key: Column, of_block: Callable[[pa.Array], pa.Array]
 ) -> DataFrame:
-    entries = texts.select(key, F.inline_outer(map_texts("text", of_block, _ENTRIES)))
+    entries = texts.select(key, F.inline_outer(map_texts("text", of_block, f"array<{_ENTRY}>")))
     return entries.dropna(subset="fingerprint")
 
 
