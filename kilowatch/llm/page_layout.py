@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 # Kinds of HTML elements.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = set("article body div main section td".split())
-_BLOCKS = _CONTAINERS | set(
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _CONTAINERS | _HEADINGS | set(
     "address aside blockquote caption center dd details dialog dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav ol p pre summary table tbody "
-    "tfoot th thead tr ul".split()
+    "footer form header hgroup hr li menu nav ol p pre summary table tbody tfoot th thead tr "
+    "ul".split()
 )
 _FURNITURE_TAGS = set(
     "aside audio button canvas dialog footer form header label menu nav object select svg "
@@ -41,6 +43,8 @@ _FURNITURE_WORDS = set(
     "toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = set("article body content entry main post story text".split())
+# What follows one of these in a name, as in "has-sidebar", is not what the element is.
+_QUALIFIERS = set("category has no tag with without".split())
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -86,6 +90,7 @@ class _Element:
     prose: int = 0
     score: float = 0.0
     holds_headline: bool = False
+    holds_heading: bool = False
     holds_main: bool = False
     is_headed: bool = False
     is_dropped: bool = False
@@ -148,6 +153,7 @@ class PageLayout:
                 parent.link_chars += element.link_chars
                 parent.links += element.links
             parent.holds_headline |= element.holds_headline or element.tag == "h1"
+            parent.holds_heading |= element.holds_heading or element.tag in _HEADINGS
             parent.holds_main |= element.holds_main or element.tag == "main"
         for element in inner:
             element.is_dropped = element.parent.is_dropped or _is_unwanted(element, page)
@@ -175,7 +181,7 @@ class PageLayout:
 
 def _is_unwanted(element: _Element, page: _Element) -> bool:
     if _is_article_head(element.parent):
-        return element.tag != "h1" and not element.holds_headline
+        return element.tag not in _HEADINGS and not element.holds_heading
     is_bulk = element.tag == "article" or 2 * element.chars > page.chars
     wraps_article = element.holds_headline and is_bulk and element.tag != "header"
     if wraps_article or element.holds_main or element.tag == "main" or _is_article_head(element):
@@ -188,9 +194,11 @@ def _is_menu(element: _Element) -> bool:
 
 
 def _is_article_head(element: _Element) -> bool:
-    """Whether it is the header of an article, of which only the headline is wanted."""
-    is_header = element.tag == "header" or element.label.step.endswith("header")
-    return is_header and element.holds_headline and element.parent.tag in ("article", "main")
+    """Whether it is the header of an article or section, of which only the headings are wanted."""
+    is_header = element.holds_heading and (
+        element.tag == "header" or element.label.step.endswith("header")
+    )
+    return is_header and element.parent.tag in ("article", "main", "section")
 
 
 def _with_bonus(container: _Element) -> float:
@@ -242,6 +250,8 @@ class _TreeBuilder:
     def _start(self, tag: str, attributes: str) -> None:
         if tag in ("html", "head", "body"):
             return
+        if tag == "p" and self._is_muted_in_paragraph():
+            self._end("p")
         if tag in _BLOCKS:
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
@@ -250,7 +260,7 @@ class _TreeBuilder:
             self._line_break()
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
             return
-        label = _label(tag, attributes)
+        label = _label(tag, attributes, self._naming_attributes(tag))
         if tag == "a" and "href" in attributes.lower():
             self._link_depth = len(self._open)
             self._open[-1].links += 1
@@ -262,6 +272,21 @@ class _TreeBuilder:
             if not self._muted_depth:
                 self.elements.append(self._open[-1])
 
+    def _is_muted_in_paragraph(self) -> bool:
+        """Whether muted markup is open that ends with its paragraph, unlike a button or object."""
+        if not self._muted_depth:
+            return False
+        outer, muted = self._open[self._muted_depth - 1 : self._muted_depth + 1]
+        return outer.tag == "p" and muted.tag not in _FURNITURE_TAGS
+
+    def _naming_attributes(self, tag: str) -> tuple[str, ...]:
+        """Classes in a listing name its syntax, and the id of a heading repeats its words."""
+        if self._open[-1].tag == "pre":
+            return ()
+        if tag in _HEADINGS or self._open[-1].tag in _HEADINGS:
+            return ("class", "role", "itemprop")
+        return ("class", "id", "role", "itemprop")
+
     def _end(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = 0
@@ -294,10 +319,12 @@ class _TreeBuilder:
 
 
 @lru_cache(maxsize=1024)
-def _label(tag: str, attributes: str) -> _Label:
+def _label(tag: str, attributes: str, naming: tuple[str, ...] = ()) -> _Label:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in _NAME_PART.findall(names)}
+    names = " ".join(values.get(attribute, "") for attribute in naming).split()
+    words = {word for name in names for word in _own_words(name)}
+    if tag in _HEADINGS:
+        words.discard("header")
     is_hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
@@ -314,3 +341,7 @@ def _label(tag: str, attributes: str) -> _Label:
         tag in _FURNITURE_TAGS or is_hidden or not words.isdisjoint(_FURNITURE_WORDS),
         tag == "main" or not words.isdisjoint(_ARTICLE_WORDS),
     )
+
+
+def _own_words(name: str) -> Iterator[str]:
+    return takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_PART.findall(name)))

@@ -46,6 +46,11 @@ TEMPLATES = {
     f"<p>Today</div><p>{ONE}<p>{TWO}</article><div id=comments>{'<p>Me too.' * 99}</div>",
     "vast menu": f"<div id=all><ul>{LINKS * 30}</ul><div class=a><h2>Headline</h2><p>{ONE}<p>{TWO}",
     "teasers": f"<article>{STORY}</article><article><p>Also new</article>",
+    "qualified wrapper": "<div class=layout-with-sidebar><div class='post hasComments'>"
+    f"<h2>Headline</h2><p>{ONE}<p>{TWO}</div><div class=sidebar-with-border><p>About us",
+    "filed post": f"<article class='category-social tag-cookies'><h2>Headline</h2><p>{ONE}<p>{TWO}",
+    "lesser headline": f"<article><header><h2>Headline</h2><p>By someone</header><p>{ONE}<p>{TWO}",
+    "unclosed icon": f"<article><h1>Headline</h1><p>{ONE}<i class=share>Share<p>{TWO}</article>",
     "cut off": f"<ARTICLE title='a > b'>{STORY}<!-- <p>old</p> --><script>x='</p>'</script><a hre",
 }
 
@@ -68,6 +73,22 @@ def test_references_white_space_and_inline_markup():
     assert own_text(html) == "a&b <i>é &amp; unbroken 1 < 2\n\nA linked line\n\none\n\ntwo\n\ntail"
 
 
+@pytest.mark.parametrize(
+    "block",
+    [
+        "<h2 id=related-work>Related work</h2>",
+        "<h2 class=section-header>Related work</h2>",
+        "<h3><span id=Related_work>Related work</span><span class=share>Share</span></h3>",
+        "<section><header><h3>Related work</h3><p>Five minutes to read</header></section>",
+        "<pre><code>Related <span class=hljs-comment>work</span><button>Copy</button></code></pre>",
+        "<h3 class=comments-title>Two comments</h3><p>Related work<object><p>No player</object>",
+    ],
+)
+def test_subheadings_and_listings_are_not_taken_for_furniture(block):
+    html = f"<article><p>{ONE}</p>{block}<p>{TWO}</p></article>"
+    assert own_text(html) == f"{ONE}\n\nRelated work\n\n{TWO}"
+
+
 def test_the_host_overrules_a_page_that_misleads(spark):
     def page(number: int, story: str) -> str:
         return f"<div class='left n{number}'><p>{story}</div><div class=right><p>{ONE}</div>"
