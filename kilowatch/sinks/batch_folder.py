@@ -25,7 +25,8 @@ def folder_numbers(spark: SparkSession, parent: str, label: str) -> list[int]:
 @contextmanager
 def drafting(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a hidden path beside ``target``, and rename it to that if the block succeeds."""
-    draft = f"{target.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    parent, separator, _ = target.rstrip("/").rpartition("/")
+    draft = f"{parent}{separator}_draft-{uuid4().hex}"
     yield draft
     Location(spark, draft).move_to(Location(spark, target))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kilowatch import schemas, workspace
 from kilowatch.filesystem import Location
 from kilowatch.operators import joins
-from kilowatch.sinks.batch_folder import BatchFolder
+from kilowatch.sinks.batch_folder import BatchFolder, drafting
 from kilowatch.sinks.formats import CSV, HEADERLESS_CSV, csv_format
 from kilowatch.sinks.upsert_table import UpsertTable
 from tests.awkward_tables import ODD_IDS
@@ -194,3 +194,11 @@ def test_a_cluster_never_falls_back_to_local_disk(master):
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session)
+
+
+@pytest.mark.parametrize(
+    ("target", "parent"), [("out", ""), ("a/out/", "a/"), ("/out", "/"), ("file:///a", "file:///")]
+)
+def test_a_draft_lies_beside_its_target_however_that_is_written(spark, target, parent):
+    with mock.patch.object(Location, "move_to"), drafting(spark, target) as draft:
+        assert draft.partition("_draft-")[0] == parent
