@@ -16,6 +16,7 @@ from kilowatch.filesystem import Location
 from kilowatch.llm import warc_format
 from kilowatch.llm.columns import content_key, or_empty
 from kilowatch.operators.joins import KeyLookup
+from kilowatch.sinks.batch_folder import drafting
 from kilowatch.workspace import ship_library
 
 # Each record is a gzip member of its own, which ends in the high byte of the record's length.
@@ -61,8 +62,12 @@ def write_archives(
     that agree in id, URL and html give the same record again. A null id or URL is left out of the
     record, spaces and control characters in a URL are percent-encoded, and other columns are
     ignored. No pages give an empty archive.
+
+    The folder appears in one step, so a crashed call leaves nothing to read and can be repeated.
     """
     spark = pages.sparkSession
+    if Location(spark, folder).exists():
+        raise FileExistsError(folder)
     ship_library(spark)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -75,11 +80,12 @@ def write_archives(
 
     members = _with_originals(pages, layout).mapInArrow(to_members, "member binary")
     writer = members.select(F.col("member").cast("string")).write
-    writer.option("maxRecordsPerFile", layout.records_per_file).text(folder, "none", _LAST_BYTE)
-    for name in Location(spark, folder).child_names():
-        if name.endswith(".txt"):
-            archive = Location(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
-            Location(spark, f"{folder}/{name}").move_to(archive)
+    with drafting(spark, folder) as draft:
+        writer.option("maxRecordsPerFile", layout.records_per_file).text(draft, "none", _LAST_BYTE)
+        for name in Location(spark, draft).child_names():
+            if name.endswith(".txt"):
+                archive = Location(spark, f"{draft}/{name.removesuffix('.txt')}.warc.gz")
+                Location(spark, f"{draft}/{name}").move_to(archive)
 
 
 def _with_originals(pages: DataFrame, layout: ArchiveLayout) -> DataFrame:

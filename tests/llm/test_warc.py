@@ -5,15 +5,19 @@ from __future__ import annotations
 import gzip
 import zlib
 from random import Random
+from unittest import mock
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kilowatch.filesystem import Location
 from kilowatch.llm import warc_format
 from kilowatch.llm.tables import PAGES
 from kilowatch.llm.warc_reader import read_archives, resolve_revisits
 from kilowatch.llm.warc_writer import ArchiveLayout, write_archives
 from tests.llm.corpus import ODD_TEXTS, pages
+from tests.rig import Crash
 from tests.rows import frame, tuples
 
 HELLO = (
@@ -78,6 +82,25 @@ def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     assert second.endswith(b"\r\n0\r\n\r\n\r\n\r\n")
 
 
+def test_a_crashed_write_shows_no_page_and_can_be_repeated(spark, tmp_path):
+    crawl, folder = pages(spark, "abc").coalesce(1), f"{tmp_path}/out"
+    move, moved = Location.move_to, []
+
+    def crash_at_the_second_file(source: Location, target: Location) -> None:
+        if moved:
+            raise Crash
+        move(source, target)
+        moved.append(target)
+
+    with mock.patch.object(Location, "move_to", crash_at_the_second_file), pytest.raises(Crash):
+        write_archives(crawl, folder, ArchiveLayout(records_per_file=1))
+    assert read_archives(spark, str(tmp_path)).isEmpty()
+    write_archives(crawl, folder)
+    assert tuples(read_archives(spark, str(tmp_path)), "payload") == [(b"a",), (b"b",), (b"c",)]
+    with pytest.raises(FileExistsError):
+        write_archives(crawl, folder)
+
+
 def test_scattered_segments_are_ordered_and_verified(spark, tmp_path):
     records = [
         *segments("whole"),
