@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilowatch.filesystem import Location
 from kilowatch.llm.decontamination import drop_contaminated
 from kilowatch.llm.line_dedup import drop_common_lines
 from kilowatch.llm.mixing import mix_documents
@@ -21,9 +22,11 @@ from kilowatch.llm.near_duplicates import drop_near_duplicates
 from kilowatch.llm.queries import TRAINING_MIXTURE, trained_quality_classifier
 from kilowatch.llm.tables import BENCHMARK, DOCUMENTS
 from kilowatch.session import build_session
-from kilowatch.workspace import scratch_table
+from kilowatch.sinks.batch_folder import drafting
+from kilowatch.workspace import scratch_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+_ORIGIN_FILE = "_origin"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,21 +64,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of a data folder. Each stage is written as Parquet and read again."""
-    docs = DOCUMENTS.read_spread(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The training mix of a data folder. Each stage is written as Parquet and read again.
+
+    A stage appears in one step, under its name in ``output``, which by default is scratch space.
+    Another run with the same ``output`` goes on after the last stage that is there, so those
+    before it may be expired. An ``output`` that was begun for another data folder is refused.
+    """
+    output = output or f"{scratch_folder(spark, 'pipeline')}/stages"
+    _claim(spark, output, sf_dir)
+    docs, waiting = DOCUMENTS.read_spread(spark, sf_dir), STAGES
+    for done, (name, _) in enumerate(STAGES, 1):
+        if Location(spark, f"{output}/{name}").exists():
+            docs, waiting = spark.read.parquet(f"{output}/{name}"), STAGES[done:]
+    for name, stage in waiting:
+        with drafting(spark, f"{output}/{name}") as draft:
+            stage(spark, docs, sf_dir).write.parquet(draft)
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
 
+def _claim(spark: SparkSession, output: str, sf_dir: str) -> None:
+    """Create the output folder with a note of its data folder, or else check that note."""
+    origin = Location(spark, sf_dir).uri().encode()
+    if not Location(spark, output).exists():
+        with drafting(spark, output) as draft:
+            Location(spark, f"{draft}/{_ORIGIN_FILE}").write_bytes(origin)
+    note = Location(spark, f"{output}/{_ORIGIN_FILE}")
+    if not note.exists() or note.read_bytes() != origin:
+        raise FileExistsError(f"{output} was not begun for {sf_dir}; choose a new folder")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line. Spark settings come from ``spark-submit``."""
     parser = ArgumentParser(description="From raw documents to a training mix.")
     parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
-    parser.add_argument("--save", required=True, help="new Parquet folder for the mix")
+    parser.add_argument("--output", required=True, help="new folder, or that of a run to resume")
     given = parser.parse_args(argv)
-    run(build_session("corpus-pipeline"), given.data).write.parquet(given.save)
+    mix = run(build_session("corpus-pipeline"), given.data, given.output)
+    print(f"{mix.count()} rows in {given.output}/{STAGES[-1][0]}")
 
 
 if __name__ == "__main__":

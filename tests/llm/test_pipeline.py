@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 from random import Random
+from unittest import mock
+
+import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kilowatch.llm.tables import BENCHMARK, DOCUMENTS, LABELS
@@ -34,3 +39,35 @@ def test_the_last_stage_repeats_and_thins_sources_by_their_weights(spark, tiny_d
     rows = [(n, "five words in each one", "xx", "abc"[n % 3], 22) for n in range(240)]
     mix = corpus_pipeline.mix_sources(spark, frame(spark, DOCUMENTS.schema, rows), tiny_dir)
     assert Counter(tuples(mix, "source")) == {("a",): 150, ("b",): 60, ("c",): 30}
+
+
+def test_a_crashed_run_goes_on_after_its_last_whole_stage(spark, tmp_path, tiny_dir):
+    data, output = f"{tmp_path}/data", f"{tmp_path}/output"
+    documents(spark, "abc").write.parquet(DOCUMENTS.path(data))
+
+    def run_with(**endings):
+        stages = [
+            (name, lambda _, docs, __, end=end: docs.withColumn("text", F.concat("text", end)))
+            for name, end in endings.items()
+        ]
+        with mock.patch.object(corpus_pipeline, "STAGES", stages):
+            return tuples(corpus_pipeline.run(spark, data, output), "text")
+
+    failing = F.when(F.col("doc_id") < 2, "?").otherwise(F.raise_error("crash"))
+    with pytest.raises(SparkRuntimeException, match="crash"):
+        run_with(first=F.lit("1"), second=failing)
+    assert run_with(first=failing, second=F.lit("2")) == [("a12",), ("b12",), ("c12",)]
+    assert run_with(expired=failing, second=failing) == [("a12",), ("b12",), ("c12",)]
+    for other_data, taken in ((tiny_dir, output), (data, data)):
+        with pytest.raises(FileExistsError, match="was not begun for"):
+            corpus_pipeline.run(spark, other_data, taken)
+
+
+def test_no_documents_give_an_empty_mix(spark, tmp_path, capsys):
+    for table in (DOCUMENTS, BENCHMARK, LABELS):
+        frame(spark, table.schema, []).write.parquet(table.path(str(tmp_path)))
+    with mock.patch.object(corpus_pipeline, "build_session", return_value=spark):
+        corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/output"])
+    assert capsys.readouterr().out == f"0 rows in {tmp_path}/output/source_mixing\n"
+    mix = spark.read.parquet(f"{tmp_path}/output/source_mixing")
+    assert mix.columns == [*corpus_pipeline.COLUMNS, "copy"]
