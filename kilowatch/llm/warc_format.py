@@ -20,7 +20,7 @@ HTTP_HEAD = (
 )
 
 _GZIP_MAGIC = b"\x1f\x8b"
-_CONTROL_OR_SPACE = re.compile(r"[\x00-\x20\x7f]")
+_UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f<>]")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:[^\n]*\bchunked[ \t\r]*$", re.I | re.M)
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\n]*)?\r?\n")
@@ -37,8 +37,13 @@ def sha1_base32(payload: bytes) -> str:
 
 
 def safe_uri(url: str | None) -> str | None:
-    """The URL with what would break a header line percent-encoded."""
-    return url and _CONTROL_OR_SPACE.sub(lambda found: f"%{ord(found[0]):02X}", url)
+    """The URL with angle brackets, and what would break a header line, percent-encoded."""
+    return url and _UNSAFE_IN_URI.sub(lambda found: f"%{ord(found[0]):02X}", url)
+
+
+def bare_uri(field: str | None) -> str | None:
+    """A URI without the angle brackets that WARC 1.0 puts around it."""
+    return field[1:-1] if field and field.startswith("<") and field.endswith(">") else field
 
 
 def number_in(fields: Mapping[str, str], name: str) -> int | None:
@@ -89,14 +94,13 @@ def decode_chunked(body: bytes) -> bytes:
     raise DamagedRecord("broken chunks")
 
 
-def http_payload(block: bytes) -> bytes:
-    """The body of an HTTP response without its transfer framing. Any other block is all payload."""
+def http_body(block: bytes) -> tuple[bytes, bool]:
+    """The body of an HTTP response, and whether it is chunked. Any other block is all body."""
     if not block.startswith(b"HTTP/"):
-        return block
+        return block, False
     if not (gap := _END_OF_HEAD.search(block)):
         raise DamagedRecord("unfinished HTTP head")
-    body = block[gap.end() :]
-    return decode_chunked(body) if _IS_CHUNKED.search(block, 0, gap.start()) else body
+    return block[gap.end() :], bool(_IS_CHUNKED.search(block, 0, gap.start()))
 
 
 def _read_record(stream: io.BufferedIOBase) -> tuple[dict[str, str], bytes]:

@@ -151,12 +151,15 @@ def _flaw(blocks: dict[int | None, bytes], total_length: int | None) -> str | No
 def _capture(head: dict, block: bytes) -> dict:
     if head["record_type"] == "revisit":
         return head
+    is_response = head["record_type"] == "response"
     try:
-        payload = warc_format.http_payload(block) if head["record_type"] == "response" else block
+        body, is_chunked = warc_format.http_body(block) if is_response else (block, False)
+        payload = warc_format.decode_chunked(body) if is_chunked else body
     except DamagedRecord as damage:
         return head | {"problem": str(damage)}
-    digest = warc_format.sha1_base32(payload)
-    if head["payload_digest"] not in (None, digest):
+    stated, digest = head["payload_digest"], warc_format.sha1_base32(payload)
+    # Some crawlers take the digest of the body as it was sent, with its chunk framing.
+    if stated not in (None, digest) and stated != warc_format.sha1_base32(body):
         return head | {"problem": "wrong payload digest"}
     return head | {"payload": payload, "payload_digest": digest}
 
@@ -181,7 +184,7 @@ def _head(fields: dict[str, str], archive: str) -> dict:
         "record_id": fields.get("warc-record-id"),
         "record_type": fields.get("warc-type"),
         "page_id": number_in(fields, "page-id"),
-        "url": fields.get("warc-target-uri"),
+        "url": warc_format.bare_uri(fields.get("warc-target-uri")),
         "date": fields.get("warc-date"),
         "original_id": fields.get("warc-refers-to"),
         "payload_digest": digest if algorithm == "SHA1" and len(digest) == 32 else None,

@@ -60,8 +60,8 @@ def write_archives(
     The payload is the ``html`` in UTF-8, or nothing if that is null. Of pages with equal payloads
     the one with the least ``page_id``, null last, is a response, and the others revisit it. Rows
     that agree in id, URL and html give the same record again. A null id or URL is left out of the
-    record, spaces and control characters in a URL are percent-encoded, and other columns are
-    ignored. No pages give an empty archive.
+    record. Spaces, angle brackets and control characters in a URL are percent-encoded, and other
+    columns are ignored. No pages give an empty archive.
 
     The folder appears in one step, so a crashed call leaves nothing to read and can be repeated.
     """

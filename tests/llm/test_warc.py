@@ -132,6 +132,16 @@ def test_scattered_segments_are_ordered_and_verified(spark, tmp_path):
     ]
 
 
+def test_a_digest_of_the_framed_body_and_a_bracketed_url_are_understood(spark, tmp_path):
+    framed = warc_format.sha1_base32(HELLO.partition(b"\r\n\r\n")[2])
+    fields = {"Target_URI": "<https://a.example/>", "Payload_Digest": f"sha1:{framed}"}
+    (tmp_path / "a.warc").write_bytes(record(HELLO, Type="response", **fields))
+    assert tuples(read_archives(spark, str(tmp_path)), "url", "payload", "payload_digest") == [
+        ("https://a.example/", b"hello", warc_format.sha1_base32(b"hello"))
+    ]
+    assert warc_format.bare_uri(warc_format.safe_uri("<own>")) == "%3Cown%3E"
+
+
 def test_a_damaged_file_gives_its_intact_records_and_one_problem(spark, tmp_path):
     intact = record(HELLO, Type="response", Record_ID="intact")
     (tmp_path / "a.warc").write_bytes(intact + intact[:-20])
