@@ -1,6 +1,6 @@
 """Grouping near-duplicate documents by banded BagMinHash signatures and exact multiset overlap.
 
-1. Copies of a text collapse into one node, so a group of any size costs as much as one document.
+1. Texts are signed where they lie. Copies then collapse into one node, however many they are.
 2. Nodes that agree in a band of their signatures share a bucket.
 3. Each bucket's members are verified against its most central member alone. This is linear in the
    bucket, and it connects even a very large group of near copies.
