@@ -7,7 +7,9 @@ from functools import partial
 from unittest import mock
 
 import pytest
+from pyspark import SparkContext
 
+from kilowatch.filesystem import Location
 from kilowatch.operators.joins import KeyLookup
 from kilowatch.plans import (
     alert_history,
@@ -37,6 +39,15 @@ def test_alerts_from_messages_decode_once_and_shuffle_once(plan_of):
     assert "ReadSchema: struct<value:binary>" in plan
 
 
+@pytest.mark.parametrize(("stored_bytes", "shuffles"), [(3 << 20, 2), (100 << 40, 1)])
+def test_payloads_are_shuffled_only_if_a_scan_leaves_cores_idle(plan_of, stored_bytes, shuffles):
+    with (
+        mock.patch.object(Location, "size", return_value=stored_bytes),
+        mock.patch.object(SparkContext, "defaultParallelism", 8),
+    ):
+        assert count("Exchange", plan_of(household_job.high_usage_alerts)) == shuffles
+
+
 def test_null_filters_reach_the_archive_scan(plan_of):
     [pushed] = re.findall(r"PushedFilters: (.*)", plan_of(backfill.archive_usage_windows))
     for name in ("household_id", "event_time", "energy_kwh"):
