@@ -8,7 +8,7 @@ from kilowatch.plans import shared_sql as sql
 from kilowatch.plans.inputs import usable_readings, usable_windows
 from kilowatch.reports import allocation, consumption
 from kilowatch.sinks.batch_folder import BatchFolder
-from kilowatch.sources.tables import HOUSEHOLDS
+from kilowatch.sources.tables import HOUSEHOLDS, METER_READINGS, sized_tasks
 from kilowatch.workspace import scratch_folder
 
 
@@ -128,7 +128,8 @@ FROM (SELECT *, unnest(range(1, n + 1)) AS k FROM pairs WHERE n BETWEEN 1 AND 4)
 
 def interval_energy_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread each reading over the time since the one before, so that all meters compare."""
-    return allocation.allocate_energy(usable_readings(spark, data_dir))
+    tasks = sized_tasks(spark, METER_READINGS.size(spark, data_dir), allocation.TASK_BYTES)
+    return allocation.allocate_energy(usable_readings(spark, data_dir), tasks=tasks)
 
 
 ALLOCATED_ENERGY_SQL = f"""

@@ -12,9 +12,15 @@ from kilowatch.functions.times import HOUR, SECOND, micros, period_number
 from kilowatch.reports.consumption import DERIVED_DECIMALS
 from kilowatch.rules import DEFAULT_RULES, UsageRules
 
+# Stored bytes of readings for one task. Its sorts and hash tables take about 30 times as much.
+TASK_BYTES = 8 << 20
+
 
 def allocate_energy(
-    readings: DataFrame, longest: timedelta = HOUR, rules: UsageRules = DEFAULT_RULES
+    readings: DataFrame,
+    longest: timedelta = HOUR,
+    rules: UsageRules = DEFAULT_RULES,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per household and window: the ``allocated_kwh`` and the ``covered_seconds`` behind them.
 
@@ -24,13 +30,17 @@ def allocate_energy(
 
     Only a window's first reading can reach back into other windows. So readings are reduced to
     one row per window before a household's series, which the calendar bounds, is put in order.
+
+    Every step keeps about a row per reading, so each is shared among ``tasks``. Without them
+    Spark sizes tasks by compressed bytes, which puts millions of readings into one.
     """
     length, first = micros(rules.window), F.col("first")
     previous = F.lag("last").over(Window.partitionBy("household_id").orderBy("number"))
     since = F.when(first - previous <= micros(longest), previous).otherwise(first)
     windows_back = F.ceil((F.col("number") * length - F.col("since")) / length)
     reached = (
-        _window_outlines(readings, rules)
+        _window_outlines(readings, rules, tasks)
+        .transform(_shared_among, tasks, "household_id")
         .withColumn("since", since)
         .withColumn("back", F.explode(F.sequence(F.lit(0), windows_back)))
     )
@@ -50,13 +60,15 @@ def allocate_energy(
     )
 
 
-def _window_outlines(readings: DataFrame, rules: UsageRules) -> DataFrame:
+def _window_outlines(readings: DataFrame, rules: UsageRules, tasks: int | None) -> DataFrame:
     """Per window: the microseconds of its first and last reading, its first energy and the rest."""
     window, time, energy = ["household_id", "number"], F.col("event_time"), F.col("energy_kwh")
     return (
-        readings.groupBy("household_id", time)
+        readings.transform(_shared_among, tasks, "household_id", "event_time")
+        .groupBy("household_id", time)
         .agg(F.max(energy).alias("energy_kwh"))
         .withColumn("number", period_number(time, rules.window))
+        .transform(_shared_among, tasks, *window)
         .withColumn("is_first", F.row_number().over(Window.partitionBy(*window).orderBy(time)) == 1)
         .groupBy(*window)
         .agg(
@@ -66,3 +78,8 @@ def _window_outlines(readings: DataFrame, rules: UsageRules) -> DataFrame:
             F.sum(F.when(F.col("is_first"), 0.0).otherwise(energy)).alias("later_kwh"),
         )
     )
+
+
+def _shared_among(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Stand in for the next step's shuffle with one whose partitions Spark does not merge."""
+    return rows.repartition(tasks, *keys) if tasks else rows

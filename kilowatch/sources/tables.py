@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch import schemas
 from kilowatch.filesystem import Location
+from kilowatch.session import shuffle_partitions
 from kilowatch.sinks.formats import PARQUET
 from kilowatch.sources.topics import FolderTopic
 
@@ -16,6 +17,8 @@ from kilowatch.sources.topics import FolderTopic
 SMALLEST_TASK_BYTES = 256 << 10
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+_MOST_TASKS_PER_CORE = 64
+
 
 def busy_cores(spark: SparkSession, stored_bytes: int) -> int:
     """How many of the cores a table of that size has work for, if each row needs decoding."""
@@ -23,6 +26,17 @@ def busy_cores(spark: SparkSession, stored_bytes: int) -> int:
     return max(1, min(spark.sparkContext.defaultParallelism, worthwhile))
 
 
+def sized_tasks(spark: SparkSession, stored_bytes: int, task_bytes: int) -> int:
+    """Enough tasks, equally many for each busy core, that none gets more than ``task_bytes``.
+
+    Input that is huge for its cluster gets larger tasks, which spill, instead of ever more of
+    them, unless the session itself shuffles into that many partitions.
+    """
+    cores = busy_cores(spark, stored_bytes)
+    wanted = cores * max(1, math.ceil(stored_bytes / (cores * task_bytes)))
+    return min(wanted, max(cores * _MOST_TASKS_PER_CORE, shuffle_partitions(spark)))
+
+
 @dataclass(frozen=True)
 class Table:
     """A table with a declared schema."""
@@ -33,6 +47,9 @@ class Table:
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
+    def size(self, spark: SparkSession, data_dir: str) -> int:
+        return Location(spark, self.path(data_dir)).size()
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return PARQUET.read(spark, self.path(data_dir), self.schema)
 
@@ -46,7 +63,7 @@ class Table:
 
     def _spread_tasks(self, spark: SparkSession, data_dir: str) -> int | None:
         """The tasks that the table can keep busy, if its scan would leave half of them idle."""
-        size = Location(spark, self.path(data_dir)).size()
+        size = self.size(spark, data_dir)
         scanning, wanted = max(1, size / _SMALLEST_SPLIT_BYTES), busy_cores(spark, size)
         return wanted if scanning <= wanted / 2 else None
 
