@@ -42,7 +42,8 @@ QUALIFY readings_so_far = min(readings_so_far) OVER (PARTITION BY household_id,
 def sliding_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the 2 kWh limit to 15-minute windows that start every 5 minutes."""
     rules = UsageRules(slide=timedelta(minutes=5))
-    output = meter_replay(spark, data_dir).play(start_alert_job, rules=rules, console_rows=0)
+    replay = meter_replay(spark, data_dir, keys_per_message=rules.window // rules.slide)
+    output = replay.play(start_alert_job, rules=rules, console_rows=0)
     return HouseholdOutput(output).alerts.read(spark)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, SparkSession
@@ -11,11 +12,16 @@ from pyspark.sql import functions as F
 from kilowatch.filesystem import Location
 from kilowatch.session import ROCKSDB_STATE, SHUFFLE_PARTITIONS
 from kilowatch.sinks.formats import PARQUET
-from kilowatch.sources.tables import busy_cores
+from kilowatch.sources.tables import busy_cores, sized_tasks
 from kilowatch.sources.topics import FolderTopic
 from kilowatch.streaming.launch import Launch, RunningJob
 from kilowatch.workspace import scratch_folder
 
+# Stored bytes of a batch for one task, if each message adds to one key. A task holds all its keys
+# of a batch in hash tables, which take about eight times as much.
+_TASK_BYTES = 32 << 20
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 # Nobody watches a replay's count of state rows, which costs a lookup before every write.
 _STATE_STORE = {
     **ROCKSDB_STATE,
@@ -48,7 +54,8 @@ class Replay:
     Without ``stops`` a job streams the stored messages in place. With them the messages are cut
     by arrival time into deliveries, and the job is stopped and restarted in between. For a job
     that needs the ``payloads_only``, the deliveries leave out offsets and arrival times. A job
-    whose state does not grow with the households says how many ``expected_keys`` it has.
+    whose state does not grow with the households says how many ``expected_keys`` it has. One with
+    overlapping windows says to how many keys a message adds, as ``keys_per_message``.
     """
 
     def __init__(
@@ -59,11 +66,15 @@ class Replay:
         from_latest: bool = False,
         payloads_only: bool = False,
         expected_keys: int | None = None,
+        keys_per_message: int = 1,
     ) -> None:
         folder, input_bytes = scratch_folder(spark, "replay"), Location(spark, stored.path).size()
+        # A delivery is one batch, and may hold all messages wherever the stops lie.
+        batch_bytes = 0 if expected_keys else input_bytes * keys_per_message
         self._spark = spark
         self._stored = stored
         self._stops = stops
+        self._split_bytes = _TASK_BYTES // keys_per_message
         self._delivered_columns = "value" if payloads_only else "*"
         self._undelivered = f"{folder}/undelivered"
         self.topic = FolderTopic(f"{folder}/topic") if stops else stored
@@ -72,7 +83,7 @@ class Replay:
             f"{folder}/checkpoint",
             from_latest=from_latest,
             until_caught_up=True,
-            settings=replay_settings(spark, input_bytes, folder, expected_keys),
+            settings=replay_settings(spark, input_bytes, folder, expected_keys, batch_bytes),
         )
 
     def deliveries(self) -> Iterator[int]:
@@ -93,7 +104,9 @@ class Replay:
 
     def run(self, start: Callable[..., RunningJob], **arguments) -> None:
         """Start a job and wait until it has caught up with what has been delivered."""
-        start(self._spark, self.topic, output=self.output, launch=self.launch, **arguments).wait()
+        spark = self._spark
+        with _scanning_in_splits(spark, self._split_bytes):
+            start(spark, self.topic, output=self.output, launch=self.launch, **arguments).wait()
 
     def play(self, start: Callable[..., RunningJob], **arguments) -> str:
         """Run a job once after each delivery and return its output folder."""
@@ -103,17 +116,44 @@ class Replay:
 
 
 def replay_settings(
-    spark: SparkSession, input_bytes: int, checkpoint: str, expected_keys: int | None = None
+    spark: SparkSession,
+    input_bytes: int,
+    checkpoint: str,
+    expected_keys: int | None = None,
+    batch_bytes: int = 0,
 ) -> dict[str, str]:
     """Settings for a replay of that many stored bytes. Those that the session has set itself win.
 
     Each state partition opens a store and writes files in every batch, so there is at most one
     per core and per expected key, however large the input is. The stores lie on disk and may
     outgrow the memory.
+
+    The keys of a single batch do pass through memory, and Spark never splits a state partition.
+    So where one batch of ``batch_bytes`` is too much for that number of partitions, or for the
+    session's, the number is raised.
     """
     cores = busy_cores(spark, input_bytes)
     partitions = str(min(cores, expected_keys or cores))
     settings = {SHUFFLE_PARTITIONS: partitions, **_STATE_STORE, **_SHARED_CLASS_LOADER}
     if Location(spark, checkpoint).is_on_local_disk():
         settings |= _LOCAL_DISK_CHECKPOINTS
-    return {name: spark.conf.get(name, None) or value for name, value in settings.items()}
+    settings = {name: spark.conf.get(name, None) or value for name, value in settings.items()}
+    if batch_bytes > int(settings[SHUFFLE_PARTITIONS]) * _TASK_BYTES:
+        settings[SHUFFLE_PARTITIONS] = str(sized_tasks(spark, batch_bytes, _TASK_BYTES))
+    return settings
+
+
+@contextmanager
+def _scanning_in_splits(spark: SparkSession, split_bytes: int) -> Iterator[None]:
+    """Limit the splits of file scans for a block, unless the session has a limit of its own.
+
+    A file stream takes the limit from the session that defined it, not from a launch's settings.
+    """
+    if spark.conf.get(_SPLIT_BYTES, None):
+        yield
+        return
+    spark.conf.set(_SPLIT_BYTES, split_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SPLIT_BYTES)
